@@ -1,0 +1,196 @@
+"""The exact nearest neighbours of sets by Jaccard similarity, without comparing all pairs.
+
+* Items with equal members are searched for once, as one set.
+* Two short sets meet on the subset that they share. Of all sets of one size that contain a
+  subset, only the first few by id can be among anyone's best, so the work stays linear even if a
+  third of all sets are alike.
+* A long set has too many subsets. It looks up its rarest members, one of which every partner
+  must have.
+"""
+
+import math
+from dataclasses import dataclass
+from fractions import Fraction
+from itertools import combinations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from cinelake.operators.joins import salted_join
+from cinelake.operators.ranking import top_k_per_group
+from cinelake.scratch import materialize
+
+MAX_SHORT_SET = 8
+
+
+@dataclass(frozen=True)
+class Search:
+    """How many partners are wanted per item, and what a partner must have in common with it."""
+
+    partners: int
+    min_shared: int
+    min_similarity: Fraction
+    max_short_set: int = MAX_SHORT_SET
+
+
+def most_similar(items: DataFrame, search: Search) -> DataFrame:
+    """Each item's best partners, by similarity descending and then by id.
+
+    `items` has a unique `id` and `members`, an array of distinct non-null values. The result has
+    the columns `id`, `place`, `similar_id`, `shared` and `similarity`.
+    """
+    items = materialize(
+        items.where(F.size("members") >= search.min_shared).select(
+            "id", F.sort_array("members").alias("members")
+        )
+    )
+    sets = materialize(_distinct_sets(items, search))
+    shortlists = _shortlists(sets, search).join(sets, "set_id").select("members", "shortlist")
+    others = F.filter("shortlist", lambda partner: partner["similar_id"] != F.col("id"))
+    return (
+        salted_join(items, shortlists, ["members"], spread_by="id")
+        .select("id", F.posexplode(F.slice(others, 1, search.partners)).alias("index", "partner"))
+        .select(
+            "id",
+            (F.col("index") + 1).alias("place"),
+            "partner.similar_id",
+            "partner.shared",
+            "partner.similarity",
+        )
+    )
+
+
+def _distinct_sets(items: DataFrame, search: Search) -> DataFrame:
+    """One row per set with its first ids: one more than wanted, as an item skips itself."""
+    return (
+        top_k_per_group(items, ["members"], ["id"], search.partners + 1)
+        .groupBy("members")
+        .agg(F.sort_array(F.collect_list("id")).alias("ids"))
+        .select(F.get("ids", 0).alias("set_id"), "ids", "members", F.size("members").alias("size"))
+    )
+
+
+def _shortlists(sets: DataFrame, search: Search) -> DataFrame:
+    """For each set, the best items in order, its own included."""
+    overlaps = sets.where(F.size("ids") > 1).select(
+        "set_id",
+        "size",
+        F.col("ids").alias("other_ids"),
+        F.col("size").alias("other_size"),
+        F.col("size").alias("shared"),
+    )
+    overlaps = overlaps.unionByName(_overlaps_of_short_sets(sets, search))
+    shortest_long = sets.where(F.col("size") > search.max_short_set).agg(F.min("size")).first()[0]
+    if shortest_long:
+        in_reach = sets.where(F.col("size") >= math.ceil(search.min_similarity * shortest_long))
+        overlaps = overlaps.unionByName(_overlaps_with_long_sets(in_reach, search))
+    candidates = overlaps.select(
+        "set_id",
+        F.explode("other_ids").alias("similar_id"),
+        "shared",
+        (F.col("shared") / _union_size()).alias("similarity"),
+    )
+    best = top_k_per_group(
+        candidates, ["set_id"], [F.desc("similarity"), "similar_id"], search.partners + 1
+    )
+    entry = F.struct("place", "similar_id", "shared", "similarity")
+    return best.groupBy("set_id").agg(F.sort_array(F.collect_list(entry)).alias("shortlist"))
+
+
+def _overlaps_of_short_sets(sets: DataFrame, search: Search) -> DataFrame:
+    """The best short partners of each short set.
+
+    A best partner always leads the group of the full subset that the two share. Another set may
+    be met on a smaller subset only, which understates an overlap that would have lost anyway.
+    """
+    subsets = _subsets(sets.where(F.col("size") <= search.max_short_set), search)
+    leader = F.struct(
+        F.col("set_id").alias("other_id"),
+        F.col("ids").alias("other_ids"),
+        F.col("size").alias("other_size"),
+    )
+    leaders = (
+        top_k_per_group(subsets, ["subset", "size"], ["set_id"], search.partners + 1)
+        .groupBy("subset")
+        .agg(F.collect_list(leader).alias("leaders"))
+        .where(F.size("leaders") > 1)
+    )
+    return (
+        salted_join(subsets.drop("ids"), leaders.hint("merge"), ["subset"], spread_by="set_id")
+        .select("set_id", "size", F.size("subset").alias("shared"), F.inline("leaders"))
+        .where((F.col("set_id") != F.col("other_id")) & _qualifies(search))
+        .groupBy("set_id", "size", "other_ids", "other_size")
+        .agg(F.max("shared").alias("shared"))
+    )
+
+
+def _subsets(sets: DataFrame, search: Search) -> DataFrame:
+    """One row per set and subset that is large enough to be shared with a partner."""
+
+    def masks(size: int) -> str:
+        fewest = max(search.min_shared, math.ceil(search.min_similarity * size))
+        picks = (pick for n in range(fewest, size + 1) for pick in combinations(range(size), n))
+        return f"array({', '.join(str(sum(1 << i for i in pick)) for pick in picks)})"
+
+    by_size = ", ".join(masks(size) for size in range(search.max_short_set + 1))
+    masks_by_size = F.expr(f"array({by_size})").cast("array<array<int>>")
+    picked = F.filter("members", lambda _, index: F.getbit("mask", index) == 1)
+    return sets.withColumn("mask", F.explode(F.get(masks_by_size, F.col("size")))).select(
+        "set_id", "ids", "size", picked.alias("subset")
+    )
+
+
+def _overlaps_with_long_sets(sets: DataFrame, search: Search) -> DataFrame:
+    """Every qualifying pair in which a set is long, in both directions."""
+    pairs = materialize(_candidates_of_long_sets(sets, search))
+    others = sets.toDF("other_id", "other_ids", "other_members", "other_size")
+    overlaps = (
+        pairs.join(sets, "set_id")
+        .join(others, "other_id")
+        .withColumn("shared", F.size(F.array_intersect("members", "other_members")))
+        .where(_qualifies(search))
+    )
+    both_ways = F.stack(
+        F.lit(2),
+        *["set_id", "size", "other_ids", "other_size"],
+        *["other_id", "other_size", "ids", "size"],
+    )
+    return overlaps.select(both_ways.alias("set_id", "size", "other_ids", "other_size"), "shared")
+
+
+def _candidates_of_long_sets(sets: DataFrame, search: Search) -> DataFrame:
+    """Pair each long set with the sets, no longer than it, that hold one of its rarest members."""
+    size, other_size = F.col("size"), F.col("other_size")
+    ratio = search.min_similarity
+    fewest_shared = F.ceil(size * ratio.numerator / ratio.denominator)
+
+    postings = sets.select("set_id", "size", F.explode("members").alias("member"))
+    counted = salted_join(
+        postings.where(size > search.max_short_set),
+        postings.groupBy("member").count(),
+        ["member"],
+        spread_by="set_id",
+    )
+    rarity = F.row_number().over(Window.partitionBy("set_id").orderBy("count", "member"))
+    probes = counted.withColumn("rarity", rarity).where(
+        (F.col("rarity") <= size - fewest_shared + 1) & (F.col("count") > 1)
+    )
+    met = salted_join(
+        postings.toDF("other_id", "other_size", "member"), probes, ["member"], spread_by="other_id"
+    )
+    is_shorter = (other_size < size) | ((other_size == size) & (met.other_id < met.set_id))
+    return (
+        met.where(is_shorter & (other_size >= fewest_shared))
+        .select("set_id", "other_id")
+        .distinct()
+    )
+
+
+def _union_size() -> Column:
+    return F.col("size") + F.col("other_size") - F.col("shared")
+
+
+def _qualifies(search: Search) -> Column:
+    shared, ratio = F.col("shared"), search.min_similarity
+    alike = shared * ratio.denominator >= _union_size() * ratio.numerator
+    return alike & (shared >= search.min_shared)

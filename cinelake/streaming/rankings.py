@@ -1,0 +1,106 @@
+"""Rankings that are kept live from the message stream."""
+
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from cinelake.functions.instants import microseconds, period_start
+from cinelake.functions.ratings import comparable, weighted_rating
+from cinelake.operators.joins import dimension_join
+from cinelake.operators.ranking import top_k, top_k_per_group
+from cinelake.plans import feed
+from cinelake.plans.catalog import UNRANKED_GENRES
+from cinelake.scratch import materialize
+from cinelake.sinks.keyed_table import TableLayout
+from cinelake.sinks.result_tables import ResultTables
+from cinelake.streaming.run import StreamRun
+
+TOP_MOVIES_TABLE = "live_top_movies"
+
+# Trend windows last four periods, and one starts with every period.
+TREND_PERIOD = timedelta(hours=6)
+PERIODS_PER_WINDOW = 4
+
+_REPORT = "struct<sent_at: timestamp, msg_offset: bigint, vote_count: int>"
+PERIOD_ENDS = TableLayout(
+    "period_ends",
+    f"period timestamp, movie_id bigint, first {_REPORT}, last {_REPORT}",
+    ["period", "movie_id"],
+)
+# A window in which no movie gained has one row without a place, which replaces its old ranking.
+TRENDING = TableLayout(
+    "trending_movies",
+    "window_start timestamp, place int, movie_id bigint, votes_gained bigint",
+    ["window_start"],
+)
+
+
+def start_top_movies(
+    messages: DataFrame, genres: DataFrame, tables: ResultTables, run: StreamRun, k: int = 100
+) -> StreamingQuery:
+    """After each batch, replace `TOP_MOVIES_TABLE` with the `k` best movies by weighted rating.
+
+    Only a movie's newest message counts, so a movie can fall as well as rise.
+    """
+    unranked = genres.where(F.col("name").isin(*UNRANKED_GENRES)).agg(F.collect_set("id")).first()
+    is_unranked = F.arrays_overlap("genre_ids", F.lit(unranked[0]).cast("array<bigint>"))
+    score = weighted_rating(F.col("vote_average"), F.col("vote_count")).alias("weighted_rating")
+    order = [comparable(F.col("weighted_rating")).desc(), "movie_id"]
+
+    def write(movies: DataFrame, _: int) -> None:
+        scored = movies.where(
+            F.col("vote_average").isNotNull()
+            & (F.col("vote_count") >= 0)
+            & ~is_unranked.eqNullSafe(True)
+        ).select("movie_id", "title", "vote_average", "vote_count", score)
+        place = F.row_number().over(Window.orderBy(*order)).alias("place")
+        tables.replace(TOP_MOVIES_TABLE, top_k(scored, order, k).select(place, "*"))
+
+    latest = feed.latest_movies(messages, ["title", "vote_average", "vote_count", "genre_ids"])
+    return run.each_batch(latest.drop("first_seen", "last_seen", "messages"), "complete", write)
+
+
+def start_trending(messages: DataFrame, folder: str, run: StreamRun, k: int = 10) -> StreamingQuery:
+    """Keep the `k` movies that gained most votes in each sliding 24-hour window.
+
+    The state holds each movie's first and last report per period, not per window, and a batch
+    ranks only the windows that its messages fall into.
+    """
+    period_ends = PERIOD_ENDS.open(messages.sparkSession, folder)
+    trending = TRENDING.open(messages.sparkSession, folder)
+    report = feed.by_age("vote_count")
+    ends = (
+        feed.identified(messages, ["vote_count"])
+        .where(F.col("vote_count").isNotNull())
+        .groupBy(period_start(F.col("sent_at"), TREND_PERIOD).alias("period"), "movie_id")
+        .agg(F.min(report).alias("first"), F.max(report).alias("last"))
+    )
+
+    def write(batch: DataFrame, number: int) -> None:
+        periods = period_ends.upsert(batch, number).select("period").distinct()
+        touched = materialize(periods.select(_windows_of_period()).distinct())
+        stored = period_ends.read().select("*", _windows_of_period())
+        gains = _gains(dimension_join(stored, touched, ["window_start"], "left_semi"))
+        best = top_k_per_group(gains, ["window_start"], [F.desc("votes_gained"), "movie_id"], k)
+        trending.upsert(touched.join(best, "window_start", "left"), number)
+
+    return run.each_batch(ends, "update", write)
+
+
+def read_trending(spark: SparkSession, folder: str) -> DataFrame:
+    """What `start_trending` has written."""
+    return TRENDING.read(spark, folder).where(F.col("place").isNotNull())
+
+
+def _windows_of_period() -> Column:
+    step = microseconds(TREND_PERIOD)
+    starts = [F.unix_micros("period") - back * step for back in range(PERIODS_PER_WINDOW)]
+    return F.explode(F.array(*map(F.timestamp_micros, starts))).alias("window_start")
+
+
+def _gains(ends: DataFrame) -> DataFrame:
+    gained = F.max("last")["vote_count"].cast("bigint") - F.min("first")["vote_count"]
+    gains = ends.groupBy("window_start", "movie_id").agg(gained.alias("votes_gained"))
+    return gains.where(F.col("votes_gained") > 0)
