@@ -7,3 +7,20 @@ its input is used up; given the same `output` again, it resumes.
 
 `sql/` states what each exact query returns, in DuckDB's dialect; see `statements`.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from cinelake.queries import catalog, genres, learning, people, quality, reports, service, streams
+
+
+def by_name() -> dict[str, Callable[..., DataFrame]]:
+    """All queries: the public functions of this package's query modules."""
+    return {
+        name: function
+        for module in (reports, catalog, service, streams, quality, genres, people, learning)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

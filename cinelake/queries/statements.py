@@ -1,40 +1,51 @@
 """What the exact queries return, stated a second time as DuckDB SQL over the input tables.
 
-`sql/<query>.sql` is a single SELECT. It may use the named subqueries in `sql/shared/`, which are
-put in front of it here.
+`sql/<query>.sql` is a single SELECT. It may read from other queries and from the subqueries in
+`sql/shared/` by name. A first line like `-- Read raw_rows from catalog_upsert.` gives one of
+those subqueries another source.
 """
 
 import re
+from functools import cache
 from importlib.resources import files
 
-_FOLDER = files(__package__) / "sql"
+_SOURCE = re.compile(r"\b(?:FROM|JOIN) (\w+)")
+_OTHER_SOURCE = re.compile(r"-- Read (\w+) from (\w+)\.")
 
 
 def names() -> list[str]:
     """The queries that have a statement."""
-    return _statement_names(_FOLDER)
+    return sorted(_texts("sql"))
 
 
 def statement(name: str) -> str:
     """The SQL of the query `name`, which needs nothing but the input tables."""
-    text = (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
-    shared: dict[str, str] = {}
-    _add_shared(text, shared)
-    if not shared:
-        return text
-    definitions = ",\n".join(f"{used} AS (\n{body})" for used, body in shared.items())
-    return f"WITH {definitions}\nSELECT * FROM (\n{text})"
-
-
-def _add_shared(text: str, found: dict[str, str]) -> None:
-    """Add the shared subqueries that `text` mentions, each after those that it uses itself."""
-    for name in _statement_names(_FOLDER / "shared"):
-        if name not in found and re.search(rf"\b{name}\b", text):
-            body = (_FOLDER / "shared" / f"{name}.sql").read_text(encoding="utf-8")
-            _add_shared(body, found)
-            found[name] = body
-
-
-def _statement_names(folder) -> list[str]:
-    file_names = (entry.name for entry in folder.iterdir())
-    return sorted(name.removesuffix(".sql") for name in file_names if name.endswith(".sql"))
+    return complete(_texts("sql")[name])
+
+
+def complete(select: str) -> str:
+    """Put the definitions of everything that `select` reads from in front of it."""
+    available = {**_texts("sql"), **_texts("sql/shared")}
+    if other := _OTHER_SOURCE.match(select):
+        available[other[1]] = f"SELECT * FROM {other[2]}\n"
+    definitions = []
+
+    def define_sources(text: str) -> None:
+        for source in _SOURCE.findall(text):
+            if body := available.pop(source, None):
+                define_sources(body)
+                definitions.append(f"{source} AS (\n{body})")
+
+    define_sources(select)
+    if not definitions:
+        return select
+    return "WITH " + ",\n".join(definitions) + f"\nSELECT * FROM (\n{select})"
+
+
+@cache
+def _texts(folder: str) -> dict[str, str]:
+    return {
+        entry.name.removesuffix(".sql"): entry.read_text(encoding="utf-8")
+        for entry in (files(__package__) / folder).iterdir()
+        if entry.name.endswith(".sql")
+    }

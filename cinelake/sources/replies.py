@@ -62,3 +62,4 @@ class Endpoint:
 NOW_PLAYING = Endpoint("results", only_status_200=False)
 BEST_RATED = Endpoint("results", only_status_200=True)
 CREDITS = Endpoint("cast", only_status_200=True)
+GENRE_LIST = Endpoint("genres", only_status_200=True)
