@@ -24,7 +24,7 @@ class Network:
 
     links: `node`, `neighbour` and `weight`. Every node is linked to itself. A link that the
         node's home also stands for has a second row, of weight -1.
-    crowds: `crowd` and `node`, or None if no group is a crowd.
+    crowds: each `crowd` with its members as `neighbour`, or None if no group is a crowd.
     homes: `node`, `crowd` and `crowd_size`, or None likewise.
     """
 
@@ -70,7 +70,7 @@ def build_network(groups: DataFrame, max_small_group: int = MAX_SMALL_GROUP) ->
     links = listed.withColumn("weight", F.lit(1)).union(
         also_at_home.select("node", "neighbour", F.lit(-1))
     )
-    return Network(links, crowds.drop("crowd_size"), homes)
+    return Network(links, _as_neighbours(crowds), homes)
 
 
 def _away_from_home(crowds: DataFrame, homes: DataFrame) -> DataFrame:

@@ -44,12 +44,12 @@ def pagerank(network: Network, damping: float = 0.85, tolerance: float = 0.005)
 
 
 class _Iteration:
-    """One pass of every node's estimate to its neighbours."""
+    """One pass in which every node gathers its share of its neighbours' estimates."""
 
     def __init__(self, network: Network, damping: float):
         self._network = network
         self._damping = damping
-        self._hubs = hot_keys(network.links, ["node"])
+        self._hubs = hot_keys(network.links, ["neighbour"])
         if network.crowds is not None:
             self._large_homes = hot_keys(network.homes, ["crowd"])
 
@@ -58,11 +58,11 @@ class _Iteration:
         # A node's own figures travel along its link to itself, so one join is enough.
         own = ["degree", "estimate", "previous"]
         share = F.try_divide("estimate", "degree").alias("share")
-        senders = state.select("node", *own, share)
+        senders = state.select(F.col("node").alias("neighbour"), *own, share)
         sent = salted_join(
-            self._network.links, senders, ["node"], spread_by="neighbour", hot=self._hubs
+            self._network.links, senders, ["neighbour"], spread_by="node", hot=self._hubs
         ).select(
-            F.col("neighbour").alias("node"),
+            "node",
             (F.col("weight") * F.col("share")).alias("share"),
             *[F.when(F.col("node") == F.col("neighbour"), F.col(name)).alias(name) for name in own],
         )
@@ -83,7 +83,7 @@ class _Iteration:
 
     def _sent_by_homes(self, senders: DataFrame) -> DataFrame:
         members = salted_join(
-            self._network.crowds, senders, ["node"], spread_by="crowd", hot=self._hubs
+            self._network.crowds, senders, ["neighbour"], spread_by="crowd", hot=self._hubs
         )
         totals = members.groupBy("crowd").agg(F.sum("share").alias("share"))
         return salted_join(

@@ -18,10 +18,10 @@ MAX_HOT_KEYS = 1000
 _CELL_OVERHEAD_BYTES = 16
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int = HOT_KEY_ROWS) -> list[int]:
-    """The hashes of the commonest keys that have at least `min_rows` rows."""
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The hashes of the commonest keys that have at least `HOT_KEY_ROWS` rows."""
     counts = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
-    commonest = counts.where(F.col("count") >= min_rows).orderBy(F.desc("count"))
+    commonest = counts.where(F.col("count") >= HOT_KEY_ROWS).orderBy(F.desc("count"))
     return [row.key_hash for row in commonest.take(MAX_HOT_KEYS)]
 
 

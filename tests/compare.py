@@ -1,6 +1,8 @@
 """Comparing Spark results with expected rows and with the library's SQL statements."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -19,7 +21,7 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
 
 
 def run_sql(data_dir: Path | str, select: str) -> pa.Table:
-    """Run SQL that may use the library's shared subqueries on the tables in `data_dir`."""
+    """Run DuckDB SQL on the tables in `data_dir`."""
     with duckdb.connect() as database:
         for name in TABLES:
             path = Path(data_dir, f"{name}.parquet")
@@ -43,10 +45,18 @@ def assert_same_rows(actual, expected) -> None:
 def assert_matches_statement(result: DataFrame, name: str, data_dir: Path | str) -> None:
     """`result` has the columns and rows that the SQL statement of the query `name` gives."""
     expected = run_sql(data_dir, statements.statement(name))
+    assert expected.num_rows > 0, "the tables do not exercise this query"
     assert result.columns == expected.column_names
     assert_same_rows(result, expected)
 
 
+def physical_plan(result: DataFrame) -> str:
+    """The text that `explain` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
 def _plain(value):
     if isinstance(value, datetime) and value.tzinfo:
         return value.astimezone(timezone.utc).replace(tzinfo=None)

@@ -1,11 +1,13 @@
 """Fixtures shared by all tests."""
 
 import os
+import uuid
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from cinelake.operators import joins
 from tests.awkward_tables import awkward_tables
 from tests.builders import add_file
 
@@ -18,6 +20,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
         .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={scratch}")
+        .config("spark.sql.maxMetadataStringLength", "1000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(scratch / "shared"))
@@ -61,8 +64,15 @@ def empty_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def as_if_large(spark):
-    """Plan small inputs as large ones would be: nothing is broadcast or coalesced unasked."""
+def database() -> str:
+    """The URL of a new in-memory database inside Spark's own process; no server is involved."""
+    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+
+
+@pytest.fixture
+def as_if_large(spark, monkeypatch):
+    """Treat small inputs like large ones: keys get hot, and Spark broadcasts nothing unasked."""
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 4)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
