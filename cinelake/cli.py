@@ -22,6 +22,7 @@ from cinelake.session import job_session
 from cinelake.sinks.result_tables import ResultTables, open_tables
 from cinelake.sources import json_files
 from cinelake.sources.catalog_csv import read_catalog_files, record_cells
+from cinelake.sources.csv_records import read_csv_records
 from cinelake.sources.tables import stream_parquet
 from cinelake.sources.topics import Topic, open_topic
 from cinelake.streaming import casts, movies, rankings, routing, totals
@@ -29,7 +30,7 @@ from cinelake.streaming.run import StreamRun
 
 _OPTIONS = {
     "source": "delivered catalog: CSV files, or a table of CSV records named *.parquet",
-    "records": "Parquet table of the CSV records of later exports",
+    "exports": "later exports: CSV files, or a table of CSV records named *.parquet",
     "raw-zone": "folder of the landed CSV folders",
     "tables": "folder or JDBC URL of the result tables",
     "topic": "folder of messages, or kafka://host:port/topic",
@@ -44,7 +45,7 @@ _OPTIONS = {
     "every": "run until stopped, with a batch this often, such as '20 seconds'",
     "batch-size": "files (or Kafka messages) per batch",
 }
-_STREAM_OPTIONS = "checkpoint [every] [batch-size]"
+_RUN_OPTIONS = "checkpoint [every] [batch-size]"
 
 _MESSAGE_STREAMS = {
     "archive": routing.start_archive,
@@ -84,19 +85,19 @@ def _parser() -> argparse.ArgumentParser:
 
     add("land", _land, "source raw-zone")
     add("reports", _reports, "raw-zone tables")
-    add("feed", _feed, f"arrivals topic {_STREAM_OPTIONS}")
-    add("vote-totals", _vote_totals, f"topic tables {_STREAM_OPTIONS}")
-    add("run-all", _run_all, f"source raw-zone topic tables {_STREAM_OPTIONS}")
+    add("feed", _feed, f"arrivals topic {_RUN_OPTIONS}")
+    add("vote-totals", _vote_totals, f"topic tables {_RUN_OPTIONS}")
+    add("run-all", _run_all, f"source raw-zone topic tables {_RUN_OPTIONS}")
     add("load-genres", _load_genres, "pages genres raw-zone")
     add("load-cast", _load_cast, "credits raw-zone")
     add("load-typed-catalog", _load_typed_catalog, "genres raw-zone")
-    add("merge", _merge, "raw-zone records output [tables]")
-    add("stream", _stream, f"topic output {_STREAM_OPTIONS}", list(_MESSAGE_STREAMS))
-    add("stream-genres", _stream_genres, f"topic genres tables {_STREAM_OPTIONS}", [*_GENRE_STREAMS])
-    add("stream-casts", _stream_casts, f"arrivals output {_STREAM_OPTIONS}")
-    add("watch", _watch, f"topic {_STREAM_OPTIONS}")
-    add("train", _train, "raw-zone output", list(training.MODELS))
-    add("score", _score, "raw-zone model tables", list(training.MODELS))
+    add("merge", _merge, "raw-zone exports output [tables]")
+    add("stream", _stream, f"topic output {_RUN_OPTIONS}", [*_MESSAGE_STREAMS])
+    add("stream-genres", _stream_genres, f"topic genres tables {_RUN_OPTIONS}", [*_GENRE_STREAMS])
+    add("stream-casts", _stream_casts, f"arrivals output {_RUN_OPTIONS}")
+    add("watch", _watch, f"topic {_RUN_OPTIONS}")
+    add("train", _train, "raw-zone output", [*training.MODELS])
+    add("score", _score, "raw-zone model tables", [*training.MODELS])
     add("query", _query, "data [output] [tables]", sorted(queries.by_name()))
     return parser
 
@@ -177,7 +178,7 @@ def _load_typed_catalog(spark: SparkSession, args: Namespace) -> None:
 
 def _merge(spark: SparkSession, args: Namespace) -> None:
     """Apply later exports to the stored catalog, its genre income and its rating history."""
-    records = spark.read.schema(schemas.CSV_RECORD).parquet(args.records)
+    records = _table_or_files(spark, args.exports, schemas.CSV_RECORD, read_csv_records)
     stored = StoredCatalog(spark, args.output)
     stored.initialize(raw_zone.landed_catalog(spark, args.raw_zone))
     stored.track_income()

@@ -21,10 +21,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def is_file(spark: SparkSession, path: str) -> bool:
-    """Whether `path` is a single file."""
+def file_size(spark: SparkSession, path: str) -> int | None:
+    """The bytes of the single file at `path`, or None if there is a folder or nothing."""
     system, location = _resolve(spark, path)
-    return system.exists(location) and system.getFileStatus(location).isFile()
+    if system.exists(location) and (status := system.getFileStatus(location)).isFile():
+        return status.getLen()
+    return None
 
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:

@@ -12,26 +12,22 @@ from cinelake.sinks.result_tables import ResultTables
 _UNUSED_COLUMNS = ("stars_id", "stars_name", "description")
 
 
-def build_reports(raw: DataFrame, tables: ResultTables) -> None:
-    """Replace every report table. If one cannot be written, the job fails."""
-    spark = raw.sparkSession
-    with scratch_scope(spark):
+def build_reports(raw: DataFrame, tables: ResultTables) -> dict[str, DataFrame]:
+    """Replace every report table and return them by name. A failed write fails the job."""
+    spark, writes = raw.sparkSession, {}
+    # Each report ends in a few small tasks. Run together, they keep the cluster busy.
+    with scratch_scope(spark), ThreadPoolExecutor() as pool:
+
+        def submit(name: str, rows: DataFrame) -> None:
+            writes[name] = pool.submit(inheritable_thread_target(spark)(tables.replace), name, rows)
+
         movies = materialize(catalog.clean(raw).drop(*_UNUSED_COLUMNS))
-        ranges = reports.income_ranges(movies)
-        results = {
-            "top_100_movies": reports.top_movies(movies),
-            "income_by_genre": reports.income_by_genre(movies),
-            "directors_income": reports.directors_income(movies),
-            "movies_in_certificate_category": reports.certificate_counts(movies),
-            "highest_grossing_movies": reports.highest_grossing(movies, ranges),
-            "lowest_grossing_movies": reports.lowest_grossing(movies, ranges),
-            "movie_duration_percentage": reports.duration_percentages(movies),
-        }
-        # Each report ends in a few small tasks. Run together, they keep the cluster busy.
-        with ThreadPoolExecutor(len(results)) as pool:
-            writes = [
-                pool.submit(inheritable_thread_target(spark)(tables.replace), name, rows)
-                for name, rows in results.items()
-            ]
-        for write in writes:
-            write.result()
+        submit("top_100_movies", reports.top_movies(movies))
+        submit("income_by_genre", reports.income_by_genre(movies))
+        submit("directors_income", reports.directors_income(movies))
+        submit("movies_in_certificate_category", reports.certificate_counts(movies))
+        submit("movie_duration_percentage", reports.duration_percentages(movies))
+        entries = reports.beside_income_range(movies)
+        submit("highest_grossing_movies", reports.highest_grossing(entries))
+        submit("lowest_grossing_movies", reports.lowest_grossing(entries))
+    return {name: write.result() for name, write in writes.items()}

@@ -12,7 +12,7 @@ from cinelake.models.rating import RatingModel
 from cinelake.models.segments import segment_centres, segment_movies
 from cinelake.plans import catalog
 from cinelake.scratch import materialize
-from cinelake.sinks.result_tables import FolderTables, publish
+from cinelake.sinks.result_tables import FolderTables
 
 Model = IncomeModel | RatingModel | GenreModel
 MODELS: dict[str, type[Model]] = {"income": IncomeModel, "rating": RatingModel, "genre": GenreModel}
@@ -33,10 +33,10 @@ def train_and_score(kind: type[Model], raw: DataFrame, folder: str) -> DataFrame
     except NothingToLearnError:
         logger.warning("%s has no movies to learn from; no model was saved.", kind.__name__)
         guesses = movies.select(*columns, kind.fallback().alias(kind.PREDICTED))
-        return publish(tables, "predictions", guesses)
+        return tables.replace("predictions", guesses)
 
     model.save(child(folder, "model"))
-    scored = publish(tables, "predictions", model.predict(movies).select(*columns, kind.PREDICTED))
+    scored = tables.replace("predictions", model.predict(movies).select(*columns, kind.PREDICTED))
     tables.replace("evaluation", model.evaluate(scored))
     return scored
 
@@ -50,7 +50,7 @@ def score(kind: type[Model], raw: DataFrame, folder: str) -> DataFrame:
 def build_segments(raw: DataFrame, folder: str) -> DataFrame:
     """Write `movie_segments` and `segment_centres` below `folder`, and return the former."""
     tables = FolderTables(folder)
-    segmented = publish(tables, "movie_segments", segment_movies(catalog.clean(raw)))
+    segmented = tables.replace("movie_segments", segment_movies(catalog.clean(raw)))
     tables.replace("segment_centres", segment_centres(segmented))
     return segmented
 

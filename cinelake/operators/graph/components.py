@@ -8,7 +8,7 @@ logarithmic number of passes, and later passes cost next to nothing.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.operators.joins import hot_keys, salted_join
+from cinelake.operators.joins import hot_among, salted_join
 from cinelake.scratch import RollingTable, materialize
 
 
@@ -22,9 +22,8 @@ def connected_components(groups: DataFrame) -> DataFrame:
     )
     passes = []
     while not passes or not edges.isEmpty():
-        ends = edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "neighbour"))
-        hubs = hot_keys(ends, ["node"])
-        parents = materialize(_pick_parents(ends, seed=len(passes)))
+        picked = materialize(_pick_parents(edges, seed=len(passes)))
+        parents, hubs = picked.drop("count"), hot_among(picked, ["node"])
         passes.append((parents, hubs))
         edges = stored.advance(_contract(edges, parents, hubs))
     return _name_components(materialize(_roots(passes)))
@@ -32,12 +31,15 @@ def connected_components(groups: DataFrame) -> DataFrame:
 
 def _draw(node: Column, seed: int) -> Column:
     """The node behind a lot that looks random but is the same on every retry."""
-    return F.struct(F.xxhash64(F.lit(seed), node).alias("lot"), node.alias("node"))
+    # Spark would compile a numeric seed into its code, and so compile anew for every pass.
+    return F.struct(F.xxhash64(F.lit(str(seed)), node).alias("lot"), node.alias("node"))
 
 
-def _pick_parents(ends: DataFrame, seed: int) -> DataFrame:
+def _pick_parents(edges: DataFrame, seed: int) -> DataFrame:
+    """Each `node` with its `parent` and the `count` of its edges."""
+    ends = edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "neighbour"))
     lowest = F.least(F.min(_draw(F.col("neighbour"), seed)), _draw(F.col("node"), seed))
-    return ends.groupBy("node").agg(lowest["node"].alias("parent"))
+    return ends.groupBy("node").agg(lowest["node"].alias("parent"), F.count("*").alias("count"))
 
 
 def _contract(edges: DataFrame, parents: DataFrame, hubs: list[int]) -> DataFrame:

@@ -1,8 +1,8 @@
-"""The distinct links between the members of groups, without pairing up a large group.
+"""Who is linked to whom, as lists of neighbours and not as a row for each pair.
 
-Members of a small group are linked directly, a bounded number of links each. A larger group is a
-crowd. A node's largest crowd is its home, and its links to that crowd are never listed: they are
-accounted for by the crowd's size or total.
+A node's list is the union of the member lists of its groups. That is affordable for small groups.
+A larger group is a crowd, and a node's largest crowd is its home. The members of its home are
+never listed for a node: the crowd's size, or a total over the crowd, stands for them.
 """
 
 from dataclasses import dataclass
@@ -10,77 +10,95 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.operators.joins import salted_join, spread_join
+from cinelake.operators.joins import dimension_join, spread_join
 from cinelake.scratch import materialize
 
 MAX_SMALL_GROUP = 200
+# A node whose groups add up to more entries than this has its list cut into parts of this size.
+ENTRIES_PER_PART = 20_000
 
-_CROWD_PARTS = 32
+_TASKS_PER_CROWD = 32
 
 
 @dataclass(frozen=True)
 class Network:
-    """A node's neighbours and itself are its weighted `links` plus the members of its home.
+    """A node and each of its neighbours occur exactly once, in its `lists` or in its home.
 
-    links: `node`, `neighbour` and `weight`. Every node is linked to itself. A link that the
-        node's home also stands for has a second row, of weight -1.
-    crowds: each `crowd` with its members as `neighbour`, or None if no group is a crowd.
-    homes: `node`, `crowd` and `crowd_size`, or None likewise.
+    lists: `node`, `part` and `neighbours`, an array.
+    homes: `node`, `crowd` and `crowd_size`, or None if no group is a crowd.
+    crowds: `crowd` and `members`, or None likewise.
     """
 
-    links: DataFrame
-    crowds: DataFrame | None = None
+    lists: DataFrame
     homes: DataFrame | None = None
+    crowds: DataFrame | None = None
 
     def degrees(self) -> DataFrame:
         """Each `node` with its `degree`: the exact number of other nodes linked to it."""
-        counts = self.links.select("node", "weight")
+        sizes = self.lists.select("node", F.size("neighbours").alias("size"))
         if self.homes is not None:
-            counts = counts.union(self.homes.select("node", "crowd_size"))
-        return counts.groupBy("node").agg((F.sum("weight") - 1).alias("degree"))
+            sizes = sizes.union(self.homes.select("node", "crowd_size"))
+        return sizes.groupBy("node").agg((F.sum("size") - 1).alias("degree"))
 
 
 def build_network(groups: DataFrame, max_small_group: int = MAX_SMALL_GROUP) -> Network:
     """The network of `groups`, which are read several times."""
-    is_crowd = F.size("members") > max_small_group
-    pairs = (
-        groups.where(~is_crowd)
-        .select(F.explode("members").alias("node"), "members")
-        .select("node", F.explode("members").alias("neighbour"))
+    sized = groups.select("group", "members", F.size("members").alias("size"))
+    is_crowd = F.col("size") > max_small_group
+    met = _per_member(sized.where(~is_crowd)).select("node", "members")
+    if sized.where(is_crowd).isEmpty():
+        return Network(_unite(met))
+
+    crowds = materialize(sized.where(is_crowd))
+    largest = F.max(F.struct(F.col("size").alias("crowd_size"), F.col("group").alias("crowd")))
+    homes = materialize(
+        _per_member(crowds).groupBy("node").agg(largest.alias("home")).select("node", "home.*")
     )
-    if groups.where(is_crowd).isEmpty():
-        return Network(pairs.distinct().withColumn("weight", F.lit(1)))
-
-    crowds = materialize(
-        groups.where(is_crowd)
-        .select(
-            F.col("group").alias("crowd"),
-            F.size("members").alias("crowd_size"),
-            F.explode("members").alias("node"),
-        )
-        .repartition("crowd", "node")
+    visits = dimension_join(_per_member(sized).drop("members"), homes, ["node"]).where(
+        F.col("group") != F.col("crowd")
     )
-    largest = F.max(F.struct("crowd_size", "crowd")).alias("home")
-    homes = materialize(crowds.groupBy("node").agg(largest).select("node", "home.*"))
-    to_self = homes.select("node", F.col("node").alias("neighbour"))
-    listed = materialize(pairs.union(to_self).union(_away_from_home(crowds, homes)).distinct())
-    also_at_home = salted_join(listed, homes, ["node"], spread_by="neighbour").join(
-        _as_neighbours(crowds), ["crowd", "neighbour"], "left_semi"
+    met_away = spread_join(
+        visits,
+        materialize(_strangers(visits, sized, crowds)),
+        ["crowd", "group", "size"],
+        spread_by="node",
+        where=is_crowd,
+        salts=_TASKS_PER_CROWD,
     )
-    links = listed.withColumn("weight", F.lit(1)).union(
-        also_at_home.select("node", "neighbour", F.lit(-1))
-    )
-    return Network(links, _as_neighbours(crowds), homes)
+    met = dimension_join(met, homes, ["node"], "left_anti").union(met_away.select(*met.columns))
+    return Network(_unite(met), homes, crowds.select(F.col("group").alias("crowd"), "members"))
+
 
+def _per_member(groups: DataFrame) -> DataFrame:
+    return groups.withColumn("node", F.explode("members"))
 
-def _away_from_home(crowds: DataFrame, homes: DataFrame) -> DataFrame:
-    """The links from the nodes that are in several crowds to the members of their other ones."""
-    guests = crowds.join(homes, ["node", "crowd"], "left_anti")
-    met = spread_join(
-        guests, _as_neighbours(crowds), ["crowd"], spread_by="node", salts=_CROWD_PARTS
+
+def _strangers(visits: DataFrame, groups: DataFrame, crowds: DataFrame) -> DataFrame:
+    """The `members` of a visited `group` that are not in the visitors' home `crowd`.
+
+    Visitors from one home share this list, so crowds that are much alike add next to nothing.
+    """
+    at_home = _per_member(crowds).select(F.col("group").alias("crowd"), "node")
+    return (
+        _per_member(visits.select("crowd", "group").distinct().join(groups, "group"))
+        .drop("members")
+        .join(at_home, ["crowd", "node"], "left_anti")
+        .groupBy("crowd", "group", "size")
+        .agg(F.collect_list("node").alias("members"))
     )
-    return met.select("node", "neighbour")
 
 
-def _as_neighbours(crowds: DataFrame) -> DataFrame:
-    return crowds.select("crowd", F.col("node").alias("neighbour"))
+def _unite(met: DataFrame) -> DataFrame:
+    """The union of each node's lists of `members`, in disjoint parts of bounded size."""
+    parts = F.col("parts")
+    needed = F.ceil(F.sum(F.size("members")) / ENTRIES_PER_PART).alias("parts")
+    busy = materialize(met.groupBy("node").agg(needed).where(parts > 1))
+    one_by_one = F.transform("members", lambda member: F.array(member))
+    pieces = F.when(parts.isNull(), F.array("members")).otherwise(one_by_one)
+    part = F.when(parts.isNull(), 0).otherwise(F.pmod(F.xxhash64("piece"), parts))
+    return (
+        dimension_join(met, busy, ["node"], "left")
+        .withColumn("piece", F.explode(pieces))
+        .groupBy("node", part.alias("part"))
+        .agg(F.array_distinct(F.flatten(F.collect_set("piece"))).alias("neighbours"))
+    )

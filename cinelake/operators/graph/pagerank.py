@@ -5,19 +5,21 @@ Varga, 1961). At a damping of 0.85 each step shrinks the error by 0.56 instead o
 takes under a third of the passes over the links.
 """
 
-from collections.abc import Iterator
 from dataclasses import replace
-from itertools import islice
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.operators.graph.network import Network
-from cinelake.operators.joins import hot_keys, salted_join
+from cinelake.operators.joins import hot_among, salted_join
 from cinelake.scratch import RollingTable, materialize
+from cinelake.session import shuffle_partitions
 
-# Steps within one query share a single shuffle of the links.
-_STEPS_PER_QUERY = 5
+# Steps within one query share a single shuffle of the neighbour lists.
+_STEPS_PER_QUERY = 3
+# What a node carries from step to step. The acceleration `weight` is the same for all nodes, but
+# as a literal it would make Spark compile new code for every step.
+_STATE = ("degree", "estimate", "previous", "weight")
 
 
 def pagerank(network: Network, damping: float = 0.85, tolerance: float = 0.005) -> DataFrame:
@@ -25,78 +27,99 @@ def pagerank(network: Network, damping: float = 0.85, tolerance: float = 0.005)
 
     rank(p) = 1 - damping + damping * sum(rank(q) / degree(q) for q linked to p).
     """
-    network = replace(network, links=materialize(network.links))
-    iteration = _Iteration(network, damping)
-    # With crowds a step reads the state twice, so chaining steps would multiply the work.
-    steps = _STEPS_PER_QUERY if network.crowds is None else 1
-    weights = _chebyshev_weights(damping)
-    stored = RollingTable(network.links.sparkSession)
-
+    network = replace(network, lists=materialize(network.lists))
+    stored = RollingTable(network.lists.sparkSession)
     start = F.when(F.col("degree") > 0, 1.0).otherwise(1 - damping)
-    state = network.degrees().withColumns({"estimate": start, "previous": start})
+    state = stored.advance(
+        network.degrees().withColumns({"estimate": start, "previous": start, "weight": F.lit(1.0)})
+    )
+    routes = _Routes(network, _hubs(state))
+
     error, per_link = float("inf"), 0.0
     while error > tolerance:
-        for weight in islice(weights, steps):
-            state = iteration.step(state, weight)
+        for _ in range(_STEPS_PER_QUERY):
+            state = _next_state(routes.exchange(state), damping)
         state = stored.advance(state)
         error, per_link = _error_bound(state, damping, per_link)
     return state.select("node", "degree", "rank")
 
 
-class _Iteration:
-    """One pass in which every node gathers its share of its neighbours' estimates."""
-
-    def __init__(self, network: Network, damping: float):
-        self._network = network
-        self._damping = damping
-        self._hubs = hot_keys(network.links, ["neighbour"])
-        if network.crowds is not None:
-            self._large_homes = hot_keys(network.homes, ["crowd"])
-
-    def step(self, state: DataFrame, weight: float) -> DataFrame:
-        """The next state: `rank` is the plain update and `estimate` the accelerated one."""
-        # A node's own figures travel along its link to itself, so one join is enough.
-        own = ["degree", "estimate", "previous"]
-        share = F.try_divide("estimate", "degree").alias("share")
-        senders = state.select(F.col("node").alias("neighbour"), *own, share)
-        sent = salted_join(
-            self._network.links, senders, ["neighbour"], spread_by="node", hot=self._hubs
-        ).select(
-            "node",
-            (F.col("weight") * F.col("share")).alias("share"),
-            *[F.when(F.col("node") == F.col("neighbour"), F.col(name)).alias(name) for name in own],
-        )
-        if self._network.crowds is not None:
-            sent = sent.unionByName(self._sent_by_homes(senders), allowMissingColumns=True)
-        received = sent.groupBy("node").agg(
-            F.sum("share").alias("total"), *[F.max(name).alias(name) for name in own]
+class _Routes:
+    """How a node's share gets to its neighbours and back to itself.
+
+    It goes straight to the listed ones. The nodes that are at home in a crowd pool their shares
+    with one of them, the host, which passes the sum on to every member.
+    """
+
+    def __init__(self, network: Network, hubs: list[int]):
+        self._hubs = hubs
+        self._lists = network.lists.withColumn("host", F.lit(None))
+        self._hosted = None
+        if network.homes is not None:
+            hosts = network.homes.groupBy("crowd").agg(F.min("node").alias("host"))
+            to_hosts = network.homes.join(hosts, "crowd").select(
+                "node", F.array_distinct(F.array("node", "host")).alias("neighbours"), "host"
+            )
+            self._lists = network.lists.unionByName(materialize(to_hosts), allowMissingColumns=True)
+            self._hosted = materialize(
+                hosts.join(network.crowds, "crowd").select(F.col("host").alias("node"), "members")
+            )
+
+    def exchange(self, state: DataFrame) -> DataFrame:
+        """The state with `total`: the sum of the node's own share and those of its neighbours."""
+        host, target = F.col("host"), F.col("target")
+        received = _deliver(
+            salted_join(self._lists, state, ["node"], spread_by="part", hot=self._hubs),
+            F.col("neighbours"),
+            total=F.when(host.isNull(), _share()),
+            pooled=F.when(host == target, _share()),
         )
-        from_others = F.coalesce(F.col("total") - F.try_divide("estimate", "degree"), F.lit(0.0))
-        rank = 1 - self._damping + self._damping * from_others
-        return received.select(
-            "node",
-            "degree",
-            rank.alias("rank"),
-            (weight * rank + (1 - weight) * F.col("previous")).alias("estimate"),
-            F.col("estimate").alias("previous"),
+        if self._hosted is None:
+            return received
+        own_total = F.when(F.col("node") == target, F.col("total"))
+        return _deliver(
+            received.join(self._hosted, "node", "left"),
+            F.coalesce("members", F.array("node")),
+            total=F.zeroifnull(own_total) + F.zeroifnull("pooled"),
         )
 
-    def _sent_by_homes(self, senders: DataFrame) -> DataFrame:
-        members = salted_join(
-            self._network.crowds, senders, ["neighbour"], spread_by="crowd", hot=self._hubs
-        )
-        totals = members.groupBy("crowd").agg(F.sum("share").alias("share"))
-        return salted_join(
-            self._network.homes, totals, ["crowd"], spread_by="node", hot=self._large_homes
-        ).select("node", "share")
-
-
-def _chebyshev_weights(damping: float) -> Iterator[float]:
-    yield 1.0
-    weight = 2.0
-    while True:
-        weight = 1 / (1 - damping**2 * weight / 4)
-        yield weight
+
+def _hubs(state: DataFrame) -> list[int]:
+    """The nodes whose links alone would be a large part of a task's work."""
+    links = state.agg(F.sum("degree")).first()[0] or 0
+    large = state.where(F.col("degree") > links / shuffle_partitions(state.sparkSession) / 2)
+    return hot_among(large.withColumnRenamed("degree", "count"), ["node"])
+
+
+def _deliver(senders: DataFrame, targets: Column, **amounts: Column) -> DataFrame:
+    """Sum `amounts` per target. A node sends its own state to itself, which saves a join."""
+    to_self = F.col("target") == F.col("node")
+    own_state = [F.max(F.when(to_self, F.col(name))).alias(name) for name in _STATE]
+    return (
+        senders.withColumn("target", F.explode(targets))
+        .groupBy("target")
+        .agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()], *own_state)
+        .withColumnRenamed("target", "node")
+    )
+
+
+def _share() -> Column:
+    return F.try_divide("estimate", "degree")
+
+
+def _next_state(received: DataFrame, damping: float) -> DataFrame:
+    """`rank` is the plain update and `estimate` the accelerated one."""
+    rank = 1 - damping + damping * F.zeroifnull(F.col("total") - _share())
+    weight = F.col("weight")
+    pull = F.when(weight == 1, 1 / 2).otherwise(weight / 4)
+    return received.select(
+        "node",
+        "degree",
+        rank.alias("rank"),
+        (weight * rank + (1 - weight) * F.col("previous")).alias("estimate"),
+        F.col("estimate").alias("previous"),
+        (1 / (1 - damping**2 * pull)).alias("weight"),
+    )
 
 
 def _error_bound(state: DataFrame, damping: float, per_link: float) -> tuple[float, float]:

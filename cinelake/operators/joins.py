@@ -20,9 +20,12 @@ _CELL_OVERHEAD_BYTES = 16
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """The hashes of the commonest keys that have at least `HOT_KEY_ROWS` rows."""
-    counts = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
-    commonest = counts.where(F.col("count") >= HOT_KEY_ROWS).orderBy(F.desc("count"))
-    return [row.key_hash for row in commonest.take(MAX_HOT_KEYS)]
+    return _commonest(rows.groupBy(F.xxhash64(*keys).alias("key_hash")).count())
+
+
+def hot_among(counts: DataFrame, keys: Sequence[str]) -> list[int]:
+    """`hot_keys` of rows that are already counted: `counts` has each key once, with its `count`."""
+    return _commonest(counts.select(F.xxhash64(*keys).alias("key_hash"), "count"))
 
 
 def salted_join(
@@ -105,6 +108,11 @@ def dimension_join(
     return split_join(rows, table, keys, how)
 
 
+def _commonest(counts: DataFrame) -> list[int]:
+    commonest = counts.where(F.col("count") >= HOT_KEY_ROWS).orderBy(F.desc("count"))
+    return [row.key_hash for row in commonest.take(MAX_HOT_KEYS)]
+
+
 def _is_hot(rows: DataFrame, keys: Sequence[str], hot: Sequence[int]) -> Column:
     """A test for either side of the join. Hashes depend on types, so it uses those of `rows`."""
     typed = [F.col(key).try_cast(rows.schema[key].dataType.simpleString()) for key in keys]

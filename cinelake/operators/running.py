@@ -43,7 +43,7 @@ def with_preceding(
     """Add one column per fold, computed over the earlier rows of the row's group.
 
     The row itself is not included. `keys` must not be null and may be empty, for one group of
-    all rows. `order` must have no ties within a group.
+    all rows. Rows that tie in `order` are taken in any order.
     """
     # Range boundaries come from a sample, so the slice numbers are stored before they are used.
     sliced = materialize(

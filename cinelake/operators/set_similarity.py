@@ -16,7 +16,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinelake.operators.joins import salted_join
+from cinelake.operators.joins import hot_among, salted_join
 from cinelake.operators.ranking import top_k_per_group
 from cinelake.scratch import materialize
 
@@ -103,7 +103,7 @@ def _overlaps_of_short_sets(sets: DataFrame, search: Search) -> DataFrame:
     A best partner always leads the group of the full subset that the two share. Another set may
     be met on a smaller subset only, which understates an overlap that would have lost anyway.
     """
-    subsets = _subsets(sets.where(F.col("size") <= search.max_short_set), search)
+    subsets = _repeated(_subsets(sets.where(F.col("size") <= search.max_short_set), search))
     leader = F.struct(
         F.col("set_id").alias("other_id"),
         F.col("ids").alias("other_ids"),
@@ -140,6 +140,15 @@ def _subsets(sets: DataFrame, search: Search) -> DataFrame:
     )
 
 
+def _repeated(subsets: DataFrame) -> DataFrame:
+    """Most subsets occur in one set only. Counting their hashes rules them out cheaply."""
+    hashed = subsets.withColumn("hash", F.xxhash64("subset"))
+    counts = materialize(hashed.groupBy("hash").count().where(F.col("count") > 1))
+    hot = hot_among(counts, ["hash"])
+    kept = salted_join(hashed, counts, ["hash"], "left_semi", spread_by="set_id", hot=hot)
+    return materialize(kept.drop("hash"))
+
+
 def _overlaps_with_long_sets(sets: DataFrame, search: Search) -> DataFrame:
     """Every qualifying pair in which a set is long, in both directions."""
     pairs = materialize(_candidates_of_long_sets(sets, search))

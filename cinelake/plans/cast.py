@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cinelake.operators.graph.network import build_network
 from cinelake.operators.ranking import first_per_key, with_row_numbers
+from cinelake.operators.running import max_of, with_preceding
 from cinelake.schemas import CAST_MEMBER, only
 from cinelake.scratch import materialize
 from cinelake.sources.replies import CREDITS
@@ -56,6 +57,29 @@ def credit_worklist(listed: DataFrame, replies: DataFrame) -> DataFrame:
     return numbered.select("movie_id", "position", "attempts", "has_credits")
 
 
+def cast_changes(replies: DataFrame) -> DataFrame:
+    """Who joined or left a movie's cast between one usable reply and the next."""
+    casts = materialize(
+        CREDITS.usable(replies, only(CAST_MEMBER, ["id"])).select(
+            "movie_id", "fetch_id", F.array_compact("items.id").alias("people")
+        )
+    )
+    previous = {"previous_fetch_id": max_of(F.col("fetch_id"))}
+    steps = with_preceding(casts.drop("people"), ["movie_id"], ["fetch_id"], previous).dropna()
+    people = casts.drop("movie_id")
+    changes = F.stack(
+        F.lit(2),
+        *[F.lit("joined"), F.array_except("people", "previous_people")],
+        *[F.lit("left"), F.array_except("previous_people", "people")],
+    )
+    return (
+        steps.join(people, "fetch_id")
+        .join(people.toDF("previous_fetch_id", "previous_people"), "previous_fetch_id")
+        .select(*steps.columns, changes.alias("change", "people"))
+        .select(*steps.columns, F.explode("people").alias("person_id"), "change")
+    )
+
+
 def gender_by_genre(movie_genres: DataFrame, replies: DataFrame) -> DataFrame:
     """How the roles of each genre divide by gender.
 
@@ -69,8 +93,9 @@ def gender_by_genre(movie_genres: DataFrame, replies: DataFrame) -> DataFrame:
         .groupBy("movie_id", gender)
         .agg(F.count("*").alias("roles"), F.count_if(F.col("order") == LEAD_ORDER).alias("leads"))
     )
+    named_genres = movie_genres.select("movie_id", "genre_name").dropna().distinct()
     totals = (
-        per_movie.join(movie_genres.select("movie_id", "genre_name").dropna().distinct(), "movie_id")
+        per_movie.join(named_genres, "movie_id")
         .groupBy("genre_name", "gender")
         .agg(
             F.sum("roles").alias("roles"),

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
 from cinelake.functions.text import first_year, number_after, without_spaces
+from cinelake.operators.as_of import as_of_join
 from cinelake.operators.joins import dimension_join
 from cinelake.operators.lists import explode_numbered
-from cinelake.plans import catalog
+from cinelake.plans import catalog, feed
 from cinelake.schemas import FEED_MOVIE, only, record
 from cinelake.sources.replies import BEST_RATED
 
@@ -41,7 +42,7 @@ def listed_movies(pages: DataFrame, fields: Sequence[str] = tuple(FEED_MOVIE.nam
     return (
         explode_numbered(usable, F.col("items"), "movie")
         .where(F.col("movie").isNotNull())
-        .select("fetch_id", "page", "position", "movie.*")
+        .select("fetch_id", "fetched_at", "page", "position", "movie.*")
     )
 
 
@@ -64,6 +65,30 @@ def with_genre_names(rows: DataFrame, genres: DataFrame) -> DataFrame:
     return dimension_join(rows, names, ["genre_id"], "left")
 
 
+def vote_gaps(pages: DataFrame, messages: DataFrame) -> DataFrame:
+    """Each listed movie's votes, beside the last count that the feed had sent when it was fetched.
+
+    The reported columns are null if the feed had not mentioned the movie by then.
+    """
+    listed = listed_movies(pages, ["id", "vote_count"]).withColumnRenamed("id", "movie_id")
+    reports = (
+        feed.identified(messages, ["vote_count"])
+        .where(F.col("vote_count").isNotNull())
+        .select("movie_id", F.col("sent_at").alias("fetched_at"), "msg_offset", "vote_count")
+    )
+    identified = listed.where(F.col("movie_id").isNotNull())
+    return as_of_join(identified, reports, ["movie_id"], "fetched_at", "feed").select(
+        "fetch_id",
+        "position",
+        "movie_id",
+        "fetched_at",
+        F.col("vote_count").alias("listed_votes"),
+        F.col("feed.fetched_at").alias("reported_at"),
+        F.col("feed.vote_count").alias("reported_votes"),
+        (F.col("vote_count").cast("bigint") - F.col("feed.vote_count")).alias("vote_gap"),
+    )
+
+
 def typed_catalog_genres(movies: DataFrame, genres: DataFrame) -> DataFrame:
     """One row per clean movie and genre entry, with numeric ids and years.
 

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.functions.text import first_year
+from cinelake.functions.text import first_year, without_spaces
 from cinelake.operators.edit_distance import within_one_edit
-from cinelake.operators.joins import salted_join
+from cinelake.operators.joins import dimension_join, salted_join
 from cinelake.plans import catalog, feed
 from cinelake.scratch import materialize
 
@@ -14,14 +14,7 @@ _KEY = ["text", "year"]
 
 def exact_matches(messages: DataFrame, movies: DataFrame) -> DataFrame:
     """Every feed movie with the most voted clean movie of the same title and year, if any."""
-    most_voted = F.struct(F.col("votes").isNull(), -F.col("votes").cast("bigint"), "id", "rating")
-    entries = (
-        _catalog_titles(movies, "rating", "votes")
-        .groupBy(*_KEY)
-        .agg(F.count("*").alias("candidates"), F.min(most_voted).alias("best"))
-    )
-    feed_movies = materialize(_feed_titles(messages, "vote_average"))
-    return salted_join(feed_movies, entries, _KEY, "left", spread_by="movie_id").select(
+    return _with_best_match(messages, "vote_average", movies, "rating", "left").select(
         "movie_id",
         "title",
         F.coalesce("candidates", F.lit(0)).alias("candidates"),
@@ -30,6 +23,37 @@ def exact_matches(messages: DataFrame, movies: DataFrame) -> DataFrame:
     )
 
 
+def genre_agreement(messages: DataFrame, movies: DataFrame, genres: DataFrame) -> DataFrame:
+    """Per genre of the genre list, the exactly matched movies that both sources or one give it to.
+
+    `agreement` is the share of those movies on which the feed and the catalog agree.
+    """
+    matched = materialize(
+        _with_best_match(messages, "genre_ids", movies, "genre", "inner").select(
+            "movie_id", "genre_ids", "best.genre"
+        )
+    )
+    names = genres.select("id", without_spaces(F.col("name"))).toDF("genre_id", "genre").dropna()
+    feed_ids = matched.select("movie_id", F.explode("genre_ids").alias("genre_id"))
+    entries = matched.select("movie_id", F.explode(catalog.genre_set()).alias("genre"))
+    in_feed = dimension_join(feed_ids, names, ["genre_id"]).select(*entries.columns)
+    in_catalog = dimension_join(entries, names.select("genre").distinct(), ["genre"])
+    both = F.count_if(F.col("in_feed") & F.col("in_catalog"))
+    return (
+        in_feed.withColumn("from_feed", F.lit(True))
+        .unionByName(in_catalog.withColumn("from_feed", F.lit(False)))
+        .groupBy("movie_id", "genre")
+        .agg(F.max("from_feed").alias("in_feed"), (~F.min("from_feed")).alias("in_catalog"))
+        .groupBy("genre")
+        .agg(
+            both.alias("in_both"),
+            F.count_if(~F.col("in_catalog")).alias("feed_only"),
+            F.count_if(~F.col("in_feed")).alias("catalog_only"),
+            (both / F.count("*")).alias("agreement"),
+        )
+    )
+
+
 def fuzzy_matches(messages: DataFrame, movies: DataFrame) -> DataFrame:
     """For feed movies without an exact match, all clean movies within one edit and one year.
 
@@ -53,6 +77,20 @@ def fuzzy_matches(messages: DataFrame, movies: DataFrame) -> DataFrame:
     return pairs.select("movie_id", "catalog_id", "edits", "year_gap")
 
 
+def _with_best_match(
+    messages: DataFrame, field: str, movies: DataFrame, column: str, how: str
+) -> DataFrame:
+    """Feed movies with their `field`, their `candidates`, and the `best` one's id and `column`."""
+    most_voted = F.struct(F.col("votes").isNull(), -F.col("votes").cast("bigint"), "id", column)
+    entries = (
+        _catalog_titles(movies, column, "votes")
+        .groupBy(*_KEY)
+        .agg(F.count("*").alias("candidates"), F.min(most_voted).alias("best"))
+    )
+    feed_movies = materialize(_feed_titles(messages, field))
+    return salted_join(feed_movies, entries, _KEY, how, spread_by="movie_id")
+
+
 def _catalog_titles(movies: DataFrame, *columns: str) -> DataFrame:
     distinct = catalog.one_per_id(movies, ["id", "name", "year", *columns])
     return distinct.select("id", *columns, *_match_key("name", "year")).dropna(subset=_KEY)

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from cinelake.functions.text import comma_list, first_year, trimmed_comma_list
 from cinelake.operators.lists import explode_numbered, explode_parallel
+from cinelake.operators.pairs import recurring_pairs
 from cinelake.operators.ranking import top_k
 from cinelake.operators.running import max_of, sum_of, with_preceding
 from cinelake.plans import catalog
+from cinelake.scratch import materialize
 
 
 def movie_credits(raw: DataFrame) -> DataFrame:
@@ -37,7 +39,7 @@ def movie_credits(raw: DataFrame) -> DataFrame:
 
 
 def directory(credit_rows: DataFrame) -> DataFrame:
-    """One row per person in `movie_credits`, under their commonest name, with their movie counts."""
+    """One row per person in `movie_credits`, with their commonest name and movie counts."""
     names = (
         credit_rows.where(F.col("person_name") != "")
         .groupBy("person_id", "person_name")
@@ -87,19 +89,18 @@ def stars_income(movies: DataFrame, k: int = 100) -> DataFrame:
 
 def director_star_pairs(movies: DataFrame) -> DataFrame:
     """Directors and stars who share at least two clean movies, and how those movies did."""
-    distinct = catalog.one_per_id(movies, ["rating", "gross_income", "directors_id", "stars_id"])
-    return (
-        distinct.withColumn("stars", catalog.star_set())
-        .withColumn("director_id", F.explode(catalog.director_set()))
-        .withColumn("star_id", F.explode("stars"))
-        .where(F.col("director_id") != F.col("star_id"))
-        .groupBy("director_id", "star_id")
-        .agg(
-            F.count("*").alias("movies"),
-            F.avg("rating").alias("avg_rating"),
-            F.coalesce(F.sum("gross_income"), F.lit(0.0)).alias("total_gross"),
-        )
-        .where(F.col("movies") >= 2)
+    columns = ["id", "rating", "gross_income", "directors_id", "stars_id"]
+    teams = catalog.one_per_id(movies, columns).select(
+        F.col("id").alias("group"),
+        catalog.director_set().alias("lefts"),
+        catalog.star_set().alias("rights"),
+        "rating",
+        "gross_income",
+    )
+    total_gross = F.zeroifnull(F.sum("gross_income"))
+    pairs = recurring_pairs(materialize(teams), F.avg("rating"), total_gross)
+    return pairs.where(F.col("left") != F.col("right")).toDF(
+        "director_id", "star_id", "movies", "avg_rating", "total_gross"
     )
 
 

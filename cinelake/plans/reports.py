@@ -1,4 +1,4 @@
-"""The seven dashboard reports. Each takes clean movies and counts repeated rows again."""
+"""The seven dashboard reports. They start from clean movies and count repeated rows again."""
 
 from collections.abc import Sequence
 
@@ -60,22 +60,18 @@ def certificate_counts(
     movies: DataFrame, accepted: Sequence[str] = ACCEPTED_CERTIFICATES
 ) -> DataFrame:
     """The number of movies with each accepted certificate, highest first."""
-    return (
-        movies.where(F.col("certificate").isin(*accepted))
-        .groupBy("certificate")
-        .count()
-        .orderBy(F.desc("count"), "certificate")
-    )
+    counts = movies.where(F.col("certificate").isin(*accepted)).groupBy("certificate").count()
+    return counts.orderBy(F.desc("count"), "certificate")
 
 
-def highest_grossing(movies: DataFrame, ranges: DataFrame | None = None) -> DataFrame:
-    """Each genre's highest-grossing movies, with all ties. See `beside_income_range`."""
-    return _at_bound(beside_income_range(movies, ranges), "max_gross_income")
+def highest_grossing(entries: DataFrame) -> DataFrame:
+    """Each genre's highest-grossing movies, with all ties, from `beside_income_range`."""
+    return _at_bound(entries, "max_gross_income")
 
 
-def lowest_grossing(movies: DataFrame, ranges: DataFrame | None = None) -> DataFrame:
-    """Each genre's lowest-grossing movies, with all ties. See `beside_income_range`."""
-    return _at_bound(beside_income_range(movies, ranges), "min_gross_income")
+def lowest_grossing(entries: DataFrame) -> DataFrame:
+    """Each genre's lowest-grossing movies, with all ties, from `beside_income_range`."""
+    return _at_bound(entries, "min_gross_income")
 
 
 def duration_percentages(movies: DataFrame) -> DataFrame:
@@ -95,29 +91,19 @@ def genre_entries(movies: DataFrame) -> DataFrame:
     return catalog.genre_checked(movies).withColumn("genre", F.explode("genre"))
 
 
-def income_ranges(movies: DataFrame) -> DataFrame:
-    """Each genre's number of earning entries and their least and greatest income, materialized."""
-    ranges = _earning_entries(movies).groupBy("genre").agg(
+def beside_income_range(movies: DataFrame) -> DataFrame:
+    """The genre entries with a known income, each beside the count and range of its genre's.
+
+    A window would sort a whole genre in one task, so the ranges are aggregated and joined back.
+    """
+    # The catalog writes 0 for an unknown income.
+    entries = genre_entries(movies.where(F.col("gross_income") != 0))
+    ranges = entries.groupBy("genre").agg(
         F.count("*").alias("genre_rows"),
         F.min("gross_income").alias("min_gross_income"),
         F.max("gross_income").alias("max_gross_income"),
     )
-    return materialize(ranges)
-
-
-def beside_income_range(movies: DataFrame, ranges: DataFrame | None = None) -> DataFrame:
-    """The genre entries of movies with a known income, each with its genre's `income_ranges`.
-
-    A window would sort a whole genre in one task. The ranges are joined back instead, and can be
-    passed in to share them between reports.
-    """
-    ranges = income_ranges(movies) if ranges is None else ranges
-    return dimension_join(_earning_entries(movies), ranges, ["genre"])
-
-
-def _earning_entries(movies: DataFrame) -> DataFrame:
-    """The catalog writes 0 for an unknown income."""
-    return genre_entries(movies.where(F.col("gross_income") != 0))
+    return dimension_join(entries, materialize(ranges), ["genre"])
 
 
 def _at_bound(entries: DataFrame, bound: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cinelake.filesystem import child
 from cinelake.plans import catalog
 from cinelake.scratch import new_folder
-from cinelake.sinks.result_tables import open_tables, publish
+from cinelake.sinks.result_tables import open_tables
 from cinelake.sources.tables import read_table
 from cinelake.streaming.run import StreamRun
 
@@ -22,7 +22,7 @@ def output_or_new(spark: SparkSession, output: str | None) -> str:
 
 def published(name: str, rows: DataFrame, output: str | None) -> DataFrame:
     """Replace the table `name` in the folder or database `output`, and read it back."""
-    return publish(open_tables(output_or_new(rows.sparkSession, output)), name, rows)
+    return open_tables(output_or_new(rows.sparkSession, output)).replace(name, rows)
 
 
 def until_used_up(folder: str, name: str) -> StreamRun:

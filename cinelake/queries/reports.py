@@ -14,13 +14,13 @@ from cinelake.jobs.run_all import run_all
 from cinelake.operators.lists import lists_as_text
 from cinelake.plans import reports
 from cinelake.queries.common import clean_catalog, output_or_new, published, until_used_up
-from cinelake.sinks.result_tables import FolderTables, ResultTables, open_tables
+from cinelake.sinks.result_tables import FolderTables, open_tables
 from cinelake.sources.catalog_csv import record_cells
 from cinelake.sources.tables import read_table, stream_table
 from cinelake.streaming.totals import KEY_TOTALS_TABLE
 
 # The columns of each table that an overview shows as label, movie id and measure.
-_REPORT_OVERVIEW = {
+_OVERVIEW_COLUMNS = {
     "top_100_movies": ("name", "id", "weighted_rating"),
     "income_by_genre": ("genre", None, "avg_gross_income"),
     "directors_income": ("director_name", None, "avg_gross_income"),
@@ -28,8 +28,8 @@ _REPORT_OVERVIEW = {
     "highest_grossing_movies": ("genre", "id", "gross_income"),
     "lowest_grossing_movies": ("genre", "id", "gross_income"),
     "movie_duration_percentage": ("duration", None, "percentage"),
+    KEY_TOTALS_TABLE: ("key", None, "total_vote_count"),
 }
-_STREAM_OVERVIEW = {KEY_TOTALS_TABLE: ("key", None, "total_vote_count")}
 
 
 def top_100_movies(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -64,16 +64,16 @@ def highest_grossing_movies(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Each genre's highest-grossing movies, with all ties."""
-    highest = reports.highest_grossing(clean_catalog(spark, data_dir))
-    return published("highest_grossing_movies", highest, output)
+    entries = reports.beside_income_range(clean_catalog(spark, data_dir))
+    return published("highest_grossing_movies", reports.highest_grossing(entries), output)
 
 
 def lowest_grossing_movies(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Each genre's lowest-grossing movies among those with a known income, with all ties."""
-    lowest = reports.lowest_grossing(clean_catalog(spark, data_dir))
-    return published("lowest_grossing_movies", lowest, output)
+    entries = reports.beside_income_range(clean_catalog(spark, data_dir))
+    return published("lowest_grossing_movies", reports.lowest_grossing(entries), output)
 
 
 def movie_duration_percentage(
@@ -87,34 +87,31 @@ def movie_duration_percentage(
 def batch_reports_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replace all seven report tables, and return an overview of every row written."""
     tables = open_tables(output_or_new(spark, output))
-    build_reports(read_table(spark, data_dir, "movies_raw"), tables)
-    return _overview(spark, tables, _REPORT_OVERVIEW)
+    return _overview(build_reports(read_table(spark, data_dir, "movies_raw"), tables))
 
 
 def run_all_jobs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Land the CSV records, report on them and total the messages, all in the folder `output`."""
     folder = output_or_new(spark, output)
     tables = FolderTables(folder)
-    run_all(
+    written = run_all(
         record_cells(read_table(spark, data_dir, "movie_csv_records")),
         stream_table(spark, data_dir, "movie_messages"),
         child(folder, "raw"),
         tables,
         until_used_up(folder, KEY_TOTALS_TABLE),
     )
-    return _overview(spark, tables, _REPORT_OVERVIEW | _STREAM_OVERVIEW)
+    return _overview({**written, KEY_TOTALS_TABLE: tables.read(spark, KEY_TOTALS_TABLE)})
 
 
-def _overview(
-    spark: SparkSession, tables: ResultTables, columns: dict[str, tuple[str, str | None, str]]
-) -> DataFrame:
-    parts = [
-        tables.read(spark, name).select(
+def _overview(tables: dict[str, DataFrame]) -> DataFrame:
+    def long_form(name: str) -> DataFrame:
+        label, movie_id, measure = _OVERVIEW_COLUMNS[name]
+        return tables[name].select(
             F.lit(name).alias("table_name"),
             F.col(label).alias("label"),
             (F.col(movie_id) if movie_id else F.lit(None).cast("string")).alias("movie_id"),
             F.col(measure).cast("double").alias("measure"),
         )
-        for name, (label, movie_id, measure) in columns.items()
-    ]
-    return reduce(DataFrame.union, parts)
+
+    return reduce(DataFrame.union, map(long_form, tables))

@@ -20,7 +20,14 @@ def pages_to_messages(spark: SparkSession, data_dir: str, output: str | None = N
 
 def listed_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movies on the best-rated pages, as one typed table."""
-    return lists_as_json(listings.listed_movies(read_table(spark, data_dir, "rated_pages")))
+    listed = listings.listed_movies(read_table(spark, data_dir, "rated_pages"))
+    return lists_as_json(listed.drop("fetched_at"))
+
+
+def listing_vote_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The votes on the best-rated pages against the live feed's at that time, to see which lags."""
+    pages = read_table(spark, data_dir, "rated_pages")
+    return listings.vote_gaps(pages, read_table(spark, data_dir, "movie_messages"))
 
 
 def movies_and_genres(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -42,6 +49,11 @@ def credit_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     return cast.credit_worklist(listed, read_table(spark, data_dir, "credit_replies"))
 
 
+def cast_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who joined or left a movie's cast each time that its credits were fetched again."""
+    return cast.cast_changes(read_table(spark, data_dir, "credit_replies"))
+
+
 def cast_gender_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """How roles and lead roles divide by gender in each genre."""
     listed = listings.movie_genre_ids(read_table(spark, data_dir, "rated_pages"))
@@ -60,6 +72,13 @@ def catalog_feed_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.exact_matches(messages, clean_catalog(spark, data_dir))
 
 
+def genre_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the feed and the catalog agree on each genre, over the movies that are in both."""
+    messages = read_table(spark, data_dir, "movie_messages")
+    genres = read_table(spark, data_dir, "genre_dim")
+    return matching.genre_agreement(messages, clean_catalog(spark, data_dir), genres)
+
+
 def fuzzy_title_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog entries within one typo and one year of the feed movies that match none exactly."""
     messages = read_table(spark, data_dir, "movie_messages")

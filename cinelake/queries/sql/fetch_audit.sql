@@ -1,11 +1,4 @@
 SELECT source, timezone('UTC', fetched_at)::DATE AS fetch_date, outcome, count(*) AS requests,
        sum(if(outcome = 'ok', len(items), 0))::BIGINT AS items
-FROM (
-    SELECT *, CASE WHEN status IS NULL THEN 'no_answer'
-                   WHEN NOT accepted THEN 'refused'
-                   WHEN document IS NULL THEN 'malformed'
-                   WHEN items IS NULL THEN 'no_list'
-                   WHEN len(items) = 0 THEN 'empty'
-                   ELSE 'ok' END AS outcome
-    FROM reply_rows)
+FROM reply_outcomes
 GROUP BY 1, 2, 3

@@ -67,6 +67,7 @@ class KeyedTable:
         self.spark = spark
         self.path = child(folder, layout.name)
         self.schema = layout.schema()
+        self._key_columns = list(layout.keys)
         self._key = F.struct(*layout.keys).alias("_key")
         self._skewed = layout.skewed
         self._snapshot_every = layout.snapshot_every
@@ -79,7 +80,8 @@ class KeyedTable:
     def read(self, before: int | None = None, keys_of: DataFrame | None = None) -> DataFrame:
         """The current rows, or the rows as they were before version `before`.
 
-        With `keys_of`, only the rows whose keys occur in that DataFrame.
+        With `keys_of`, only the rows whose keys occur in that DataFrame. A filter on the key
+        columns of the result is pushed down to the files.
         """
         parts = self._parts(before)
         if not parts:
@@ -93,7 +95,7 @@ class KeyedTable:
             kept = self._match(rows, changed, "left_anti", self._skewed)
             if keys_of is not None:
                 changed = self._match(changed, keys_of, "left_semi")
-            age = F.rank().over(Window.partitionBy("_key").orderBy(F.desc("_version")))
+            age = F.rank().over(Window.partitionBy(*self._key_columns).orderBy(F.desc("_version")))
             newest = changed.withColumn("_age", age).where(F.col("_age") == 1)
             rows = kept.unionByName(newest.drop("_age"))
         return rows.select(*self.schema.names)
@@ -119,7 +121,8 @@ class KeyedTable:
         settled = self._parts(before=version)
         if len(settled) > self._snapshot_every:
             in_use = self._parts()
-            self._write(self.read(before=version), _Part(settled[-1].version, is_snapshot=True))
+            rows = self.read(before=version).sortWithinPartitions(*self._key_columns)
+            self._write(rows, _Part(settled[-1].version, is_snapshot=True))
             # What was in use until now stays until the next snapshot, for readers still at work.
             self._written.remove(keep=tuple(map(self._path_of, in_use + self._parts())))
 

@@ -7,6 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cinelake.filesystem import child
 from cinelake.operators.lists import lists_as_json
+from cinelake.scratch import materialize, scratch_scope
+
+# Truncating keeps the grants, indexes and views that dashboards have on a table.
+_JDBC_DEFAULTS = {"truncate": "true", "numPartitions": "32", "batchsize": "10000"}
+_POSTGRES_DEFAULTS = {"driver": "org.postgresql.Driver", "reWriteBatchedInserts": "true"}
+_JDBC_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
@@ -15,9 +21,11 @@ class FolderTables:
 
     root: str
 
-    def replace(self, name: str, rows: DataFrame) -> None:
-        """Make `rows` the whole content of the table."""
-        rows.write.mode("overwrite").parquet(child(self.root, name))
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+        """Make `rows` the whole content of the table, and return them as stored."""
+        path = child(self.root, name)
+        rows.write.mode("overwrite").parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         """The table's rows."""
@@ -35,17 +43,36 @@ class JdbcTables:
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    def replace(self, name: str, rows: DataFrame) -> None:
-        """Make `rows` the whole content of the table. A failed write raises."""
-        if not self.url.startswith("jdbc:postgresql:"):
-            rows = lists_as_json(rows)
-        # Truncating keeps the grants, indexes and views that dashboards have on the table.
-        defaults = {"truncate": "true", "numPartitions": "32", "batchsize": "10000"}
-        rows.write.jdbc(self.url, name, "overwrite", {**defaults, **self.options})
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+        """Make `rows` the whole content of the table, and return them as stored.
+
+        The rows are computed before the table is touched. So a query that fails leaves the old
+        rows in place, and the limit on connections does not limit the tasks that compute them.
+        """
+        spark = rows.sparkSession
+        with scratch_scope(spark):
+            staged = materialize(rows if self._is_postgres() else lists_as_json(rows))
+            expected = staged.count()
+            # An executor that is lost just after committing has its rows inserted a second time.
+            for _ in range(_JDBC_ATTEMPTS):
+                staged.write.jdbc(self.url, name, "overwrite", self._properties())
+                if self._count(spark, name) == expected:
+                    return self.read(spark, name)
+        raise RuntimeError(f"The table {name} does not hold the {expected} rows written to it.")
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         """The table's rows."""
-        return spark.read.jdbc(self.url, name, properties=dict(self.options))
+        return spark.read.jdbc(self.url, name, properties=self._properties())
+
+    def _count(self, spark: SparkSession, name: str) -> int:
+        return self.read(spark, f"(SELECT COUNT(*) AS row_count FROM {name}) counted").first()[0]
+
+    def _is_postgres(self) -> bool:
+        return self.url.startswith("jdbc:postgresql:")
+
+    def _properties(self) -> dict[str, str]:
+        dialect = _POSTGRES_DEFAULTS if self._is_postgres() else {}
+        return {**_JDBC_DEFAULTS, **dialect, **self.options}
 
 
 ResultTables = FolderTables | JdbcTables
@@ -56,9 +83,3 @@ def open_tables(location: str, options: Mapping[str, str] | None = None) -> Resu
     if location.startswith("jdbc:"):
         return JdbcTables(location, options or {})
     return FolderTables(location)
-
-
-def publish(tables: ResultTables, name: str, rows: DataFrame) -> DataFrame:
-    """Replace the table with `rows` and return them as read back."""
-    tables.replace(name, rows)
-    return tables.read(rows.sparkSession, name)

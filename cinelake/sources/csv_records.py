@@ -1,0 +1,96 @@
+"""The records of CSV files, read in parallel even if cells hold line breaks.
+
+Spark's CSV source gives each such file to one task, because a task in the middle of a file cannot
+know whether it starts inside quotes. Here each block of a file is worked out for both cases. The
+blocks' summaries, one small row each, then settle which case applies.
+
+A position in a file has one of two states: 0 outside a quoted cell and 1 inside. The arrays
+`begins`, `ends` and `new_records` are indexed by the state that is assumed at an earlier position.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from cinelake.functions.csv_cells import ends_inside_quotes
+from cinelake.schemas import CSV_RECORD
+
+_STATES = (0, 1)
+
+
+def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """One row of `CSV_RECORD` per record, headers and blank ones included.
+
+    A record ends at a line feed outside quotes. `delivered_at` is when its file was last changed.
+    """
+    in_block = Window.partitionBy("file", "block").orderBy("line")
+    lines = _with_begins(_read_lines(spark, path), in_block)
+    begins = F.get("begins", F.col("block_begins"))
+    numbered = lines.join(_block_beginnings(lines), ["file", "block"]).withColumns(
+        {
+            "record_no": F.col("records_before") + F.sum(1 - begins).over(in_block),
+            "is_whole": (begins == 0) & (F.col("ends")[0] == 0),
+        }
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("block", "line", "text")))
+    rejoined = (
+        numbered.where(~F.col("is_whole"))
+        .groupBy("file", "record_no")
+        .agg(F.array_join(in_order["text"], "\n").alias("text"))
+    )
+    records = numbered.where("is_whole").select(*rejoined.columns).union(rejoined)
+    return records.select(
+        "file.file_name",
+        "record_no",
+        "file.file_modification_time",
+        F.regexp_replace("text", r"\r\z", ""),
+    ).toDF(*CSV_RECORD.names)
+
+
+def _read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each line with the state that it `ends` in, for either state at its own beginning."""
+    text = F.col("value")
+    readings = [text, F.concat(F.lit('"'), text)]
+    about_file = [f"_metadata.file_{name}" for name in ("path", "name", "modification_time")]
+    return spark.read.text(path, lineSep="\n").select(
+        F.struct(*about_file).alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"),
+        text.alias("text"),
+        F.array(*[ends_inside_quotes(reading).cast("int") for reading in readings]).alias("ends"),
+    )
+
+
+def _with_begins(pieces: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Add the state that each piece `begins` in, for either state before the window's first.
+
+    A piece keeps the state, flips it, or settles it whatever it was. So the state follows from
+    the last piece that settled it and the number of flips since.
+    """
+    from_outside, from_inside = (F.col("ends")[state] for state in _STATES)
+    flips = F.col("flips")
+    settles = F.when(from_outside == from_inside, from_outside + flips)
+    begins = [(F.coalesce("settled", F.lit(state)) + flips) % 2 for state in _STATES]
+    return (
+        pieces.withColumn("flips", _earlier(F.count_if(from_outside > from_inside), in_order))
+        .withColumn("settled", _earlier(F.last(settles, ignorenulls=True), in_order))
+        .select(*pieces.columns, F.array(*begins).cast("array<int>").alias("begins"))
+    )
+
+
+def _block_beginnings(lines: DataFrame) -> DataFrame:
+    """Per block, the state that it begins in and the number of records that start before it."""
+    begins = [F.col("begins")[state] for state in _STATES]
+    blocks = lines.groupBy("file", "block").agg(
+        F.array(*[F.max_by(F.get("ends", state), "line") for state in begins]).alias("ends"),
+        F.array(*[F.sum(1 - state) for state in begins]).alias("new_records"),
+    )
+    in_file = Window.partitionBy("file").orderBy("block")
+    state = F.col("begins")[0]
+    records_before = F.zeroifnull(_earlier(F.sum(F.get("new_records", state)), in_file))
+    return _with_begins(blocks, in_file).select(
+        "file", "block", state.alias("block_begins"), records_before.alias("records_before")
+    )
+
+
+def _earlier(aggregate: Column, in_order: WindowSpec) -> Column:
+    return aggregate.over(in_order.rowsBetween(Window.unboundedPreceding, -1))

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cinelake import schemas
-from cinelake.filesystem import child, glob_escape, is_file
+from cinelake.filesystem import child, file_size, glob_escape
+from cinelake.session import default_parallelism
 
 TABLES = {
     "movies_raw": schemas.RAW_MOVIE,
@@ -16,6 +17,11 @@ TABLES = {
     "genre_dim": schemas.GENRE,
 }
 
+# Columns of JSON or CSV text, which takes far longer to parse than to shuffle.
+_UNPARSED_COLUMNS = {"csv_text", "value", "body"}
+MIN_BYTES_TO_SPREAD = 4 * 2**20
+_ROW_GROUP_BYTES = 128 * 2**20
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the table `name` lies in the data folder."""
@@ -24,12 +30,14 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table, read with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    return _spread_single_file(spark.read.schema(TABLES[name]).parquet(path), path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream of its files, those that are there and those still to come."""
-    return stream_parquet(spark, table_path(data_dir, name), TABLES[name])
+    path = table_path(data_dir, name)
+    return _spread_single_file(stream_parquet(spark, path, TABLES[name]), path)
 
 
 def stream_parquet(
@@ -39,7 +47,16 @@ def stream_parquet(
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if is_file(spark, path):
+    if file_size(spark, path) is not None:
         # The file source refuses a single file, but takes a pattern that matches only that file.
         path = f"{glob_escape(path[:-1])}[{glob_escape(path[-1])}]"
     return reader.parquet(path)
+
+
+def _spread_single_file(rows: DataFrame, path: str) -> DataFrame:
+    """Let all cores parse the text of a file that has too few row groups to occupy them."""
+    size, cores = file_size(rows.sparkSession, path) or 0, default_parallelism(rows.sparkSession)
+    has_few_row_groups = MIN_BYTES_TO_SPREAD <= size <= cores * _ROW_GROUP_BYTES / 2
+    if has_few_row_groups and _UNPARSED_COLUMNS.intersection(rows.columns):
+        return rows.repartition(cores)
+    return rows

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cinelake.schemas import MESSAGE
+from cinelake.session import default_parallelism
 from cinelake.sources.tables import stream_parquet
 
 _KAFKA_SCHEME = "kafka://"
@@ -56,13 +57,13 @@ class KafkaTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The messages as a stream, from the oldest one kept unless `options` say otherwise."""
-        reader = spark.readStream.format("kafka").option("startingOffsets", "earliest")
+        # Without minPartitions, a topic of one partition would be parsed by one task.
+        reader = spark.readStream.format("kafka").options(
+            startingOffsets="earliest", minPartitions=default_parallelism(spark)
+        )
         if self.batch_size:
             reader = reader.option("maxOffsetsPerTrigger", self.batch_size)
-        records = reader.options(subscribe=self.name, **self._connection()).load()
-        # Offsets repeat across partitions. This number is unique and keeps each partition's order.
-        offset = F.col("offset") * _MAX_KAFKA_PARTITIONS + F.col("partition")
-        return records.select(offset, "timestamp", "key", "value").toDF(*MESSAGE.names)
+        return kafka_messages(reader.options(subscribe=self.name, **self._connection()).load())
 
     def send(self, messages: DataFrame) -> None:
         """Append a batch of messages."""
@@ -81,6 +82,13 @@ class KafkaTopic:
 Topic = FolderTopic | KafkaTopic
 
 
+def kafka_messages(records: DataFrame) -> DataFrame:
+    """The rows of Spark's Kafka source as messages."""
+    # Offsets repeat across partitions. This number is unique and keeps each partition's order.
+    offset = F.col("offset") * _MAX_KAFKA_PARTITIONS + F.col("partition")
+    return records.select(offset, "timestamp", "key", "value").toDF(*MESSAGE.names)
+
+
 def open_topic(
     location: str, batch_size: int | None = None, options: Mapping[str, str] | None = None
 ) -> Topic:

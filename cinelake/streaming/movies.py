@@ -82,16 +82,14 @@ def start_playing_runs(messages: DataFrame, folder: str, run: StreamRun) -> Stre
     A batch rebuilds the runs of its own movies, so a late message can join two stored runs.
     """
     table = PLAYING_RUNS.open(messages.sparkSession, folder)
-    measures = [F.sum("messages").alias("messages"), F.max("peak_popularity").alias("peak_popularity")]
 
     def write(batch: DataFrame, number: int) -> None:
         pieces = materialize(_run_pieces(batch))
         known = pieces.unionByName(table.read(before=number, keys_of=pieces))
-        runs = merge_intervals(known, ["movie_id"], "run_start", "run_end", MAX_GAP_IN_RUN, measures)
-        table.upsert(runs, number)
+        table.upsert(_joined_runs(known), number)
 
-    sightings = feed.identified(messages, ["popularity"]).select("movie_id", "sent_at", "popularity")
-    return run.each_batch(sightings, "append", write)
+    sightings = feed.identified(messages, ["popularity"])
+    return run.each_batch(sightings.select("movie_id", "sent_at", "popularity"), "append", write)
 
 
 def _vote_changes(reports: DataFrame) -> DataFrame:
@@ -122,3 +120,11 @@ def _run_pieces(sightings: DataFrame) -> DataFrame:
         )
         .drop("period")
     )
+
+
+def _joined_runs(pieces: DataFrame) -> DataFrame:
+    measures = [
+        F.sum("messages").alias("messages"),
+        F.max("peak_popularity").alias("peak_popularity"),
+    ]
+    return merge_intervals(pieces, ["movie_id"], "run_start", "run_end", MAX_GAP_IN_RUN, measures)

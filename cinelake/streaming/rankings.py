@@ -81,7 +81,7 @@ def start_trending(messages: DataFrame, folder: str, run: StreamRun, k: int = 10
     def write(batch: DataFrame, number: int) -> None:
         periods = period_ends.upsert(batch, number).select("period").distinct()
         touched = materialize(periods.select(_windows_of_period()).distinct())
-        stored = period_ends.read().select("*", _windows_of_period())
+        stored = period_ends.read().where(_within(touched)).select("*", _windows_of_period())
         gains = _gains(dimension_join(stored, touched, ["window_start"], "left_semi"))
         best = top_k_per_group(gains, ["window_start"], [F.desc("votes_gained"), "movie_id"], k)
         trending.upsert(touched.join(best, "window_start", "left"), number)
@@ -100,6 +100,14 @@ def _windows_of_period() -> Column:
     return F.explode(F.array(*map(F.timestamp_micros, starts))).alias("window_start")
 
 
+def _within(windows: DataFrame) -> Column:
+    """Whether a period lies in the span of `windows`, as a test that lets files be skipped."""
+    start = F.unix_micros("window_start")
+    last_period = start + (PERIODS_PER_WINDOW - 1) * microseconds(TREND_PERIOD)
+    span = windows.agg(F.min(start), F.max(last_period)).first()
+    return F.col("period").between(*[F.timestamp_micros(F.lit(end or 0)) for end in span])
+
+
 def _gains(ends: DataFrame) -> DataFrame:
     gained = F.max("last")["vote_count"].cast("bigint") - F.min("first")["vote_count"]
     gains = ends.groupBy("window_start", "movie_id").agg(gained.alias("votes_gained"))

@@ -73,7 +73,7 @@ def read_triaged(spark: SparkSession, folder: str, output: str = QUARANTINE) ->
 
 
 def start_archive(messages: DataFrame, folder: str, run: StreamRun) -> StreamingQuery:
-    """Store every message byte for byte, in the part of `ARCHIVE_FOLDER` for its UTC `sent_date`."""
+    """Store every message byte for byte in `ARCHIVE_FOLDER`, divided by UTC `sent_date`."""
     dated = messages.withColumn("sent_date", utc_date(F.col("sent_at")))
     return run.start(_to_folder(dated, child(folder, ARCHIVE_FOLDER)).partitionBy("sent_date"))
 

@@ -38,7 +38,11 @@ DAILY_MOVIES = TableLayout(
 def start_vote_totals(messages: DataFrame, tables: ResultTables, run: StreamRun) -> StreamingQuery:
     """After each batch, replace `KEY_TOTALS_TABLE` with the vote total of every message key."""
     totals = feed.vote_totals(feed.counting(messages), "key").drop("messages")
-    return run.each_batch(totals, "complete", lambda rows, _: tables.replace(KEY_TOTALS_TABLE, rows))
+
+    def write(rows: DataFrame, _: int) -> None:
+        tables.replace(KEY_TOTALS_TABLE, rows)
+
+    return run.each_batch(totals, "complete", write)
 
 
 def start_genre_totals(

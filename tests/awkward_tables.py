@@ -14,7 +14,11 @@ TITLES = [
     "A very long title that goes on and on", "A very long title that goes on and in",
 ]
 TEXTS = ["plain", " padded ", 'a "b", c', "two\nlines", "cr\r\nlf\r", "back\\", "é😀\t", "", None]
-GENRES = ["Drama", "Drama", " Comedy", "Sci Fi", "War", "Adult", "adult", "", "\tNews", "3D", "Épic"]
+GENRES = [
+    "Drama", "Drama", " Comedy", "Sci Fi", "War", "Adult", "adult", "", "\tNews", "3D", "Épic",
+]
+YEARS = ["(2019)", "2020", "(II) (2021)", "(2016–2019)", "0995", "(III)", None]
+RELEASE_DATES = ["2019-05-01", "2020-02-29", "2021", "2018", "2022-01-01", "2015", "", "soon", None]
 DURATIONS = [
     "60 min", "61 min", "095 min", "120 min", "121 min", "180 min", "181 min", "2147483647 min",
 ] * 4 + ["0 min", "95min", " 95 min", "95 min\n", "2147483648 min", "９５ min", "", None]
@@ -55,13 +59,13 @@ def _movie(random: Random) -> dict:
         chosen = random.choices(entries, k=random.randint(0, longest))
         return None if random.random() < 0.05 else random.choice([",", ", "]).join(chosen)
 
-    people = [f"nm{number}" for number in range(14)] + ["nm007", "NM1", "unknown", "", "nm 2", "nmé"]
+    people = [f"nm{n}" for n in range(14)] + ["nm007", "NM1", "unknown", "", "nm 2", "nmé"]
     names = ["Ann Lee", "ann lee", "Bo, Jr.", " Çy ", "", "😀", "￮"]
     bad_ids = ["TT1", " tt1", "tt1 ", "tt", "1", "", None, "tt" + "9" * 19]
     return {
         "id": random.choice(bad_ids) if random.random() < 0.1 else f"tt{random.randrange(300)}",
         "name": random.choice(TITLES),
-        "year": random.choice(["(2019)", "2020", "(II) (2021)", "(2016–2019)", "0995", "(III)", None]),
+        "year": random.choice(YEARS),
         "rating": random.choice([7.0, 7.0, 8.5, 2.25, 0.0, 10.0, None]),
         "certificate": random.choice(["PG", "R", "r", "PG ", "Not Rated", "", None]),
         "duration": random.choice(DURATIONS),
@@ -83,12 +87,13 @@ def _record(random: Random, movies: list[dict]) -> str:
     if random.random() < 0.2:
         cells[7] = random.choice(["1,234", "1234.0", "+5", " 5", "3000000000", "007", None])
     line = csv_line(cells)
-    damaged = ["", "  ", ",", csv_line(cells[:9]), line + ",x", line + ',"open', '"tt1"x' + line[3:]]
+    misquoted = [line + ',"open', '"tt1"x' + line[3:]]
+    damaged = ["", "  ", ",", csv_line(cells[:9]), line + ",x", *misquoted]
     return random.choice(damaged) if random.random() < 0.15 else line
 
 
 def _with_gaps(random: Random, fields: dict[str, list]) -> dict:
-    return {name: random.choice(values) for name, values in fields.items() if random.random() < 0.95}
+    return {name: random.choice(pool) for name, pool in fields.items() if random.random() < 0.95}
 
 
 def _feed_movie(random: Random) -> dict:
@@ -106,7 +111,7 @@ def _feed_movie(random: Random) -> dict:
             "title": [*TITLES, 1917, True],
             "overview": TEXTS,
             "original_language": ["en", "EN", "", None],
-            "release_date": ["2019-05-01", "2018", "2022-01-01", "2015", "", "soon", None],
+            "release_date": RELEASE_DATES,
             "unknown": [{"id": 1, "vote_count": [2, {"a": None}]}],
         },
     )
@@ -143,7 +148,8 @@ def _items(random: Random, make_item) -> list:
 
 def _page(random: Random, number: int) -> dict:
     body = _with_gaps(random, {"id": ["list-1", "List-1", "é", "", 12, None]})
-    return _reply(random, number * 3, {**body, "results": _items(random, _feed_movie)})
+    items = _items(random, _feed_movie)
+    return _reply(random, number * 3, {**body, "results": items}, page=number % 9)
 
 
 def _cast_member(random: Random) -> dict:

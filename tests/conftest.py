@@ -8,9 +8,14 @@ import pytest
 from pyspark.sql import SparkSession
 
 from cinelake.operators import joins
+from cinelake.operators.graph import network
+from cinelake.session import STARTUP_SETTINGS
 from tests.awkward_tables import awkward_tables
 from tests.builders import add_file
 
+# The tests run thousands of short jobs, which fill the JVM's default space for compiled code.
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,9 +24,9 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
-        .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={scratch}")
+        .config("spark.driver.extraJavaOptions", f"{JVM_OPTIONS} -Dderby.system.home={scratch}")
         .config("spark.sql.maxMetadataStringLength", "1000")
-        .config("spark.ui.enabled", "false")
+        .config(map=STARTUP_SETTINGS)
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(scratch / "shared"))
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
@@ -70,15 +75,28 @@ def database() -> str:
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
+def settings(spark):
+    """A function that changes session settings until the test ends."""
+    changed = []
+
+    def change(values: dict[str, str]) -> None:
+        changed.extend(values)
+        for name, value in values.items():
+            spark.conf.set(name, value)
+
+    yield change
+    for name in changed:
+        spark.conf.unset(name)
+
+
+@pytest.fixture
+def as_if_large(settings, monkeypatch):
     """Treat small inputs like large ones: keys get hot, and Spark broadcasts nothing unasked."""
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 4)
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    monkeypatch.setattr(network, "ENTRIES_PER_PART", 25)
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )

@@ -31,7 +31,8 @@ def assert_quantiles(spark, data_dir) -> None:
     select = "SELECT genre, list_sort(list(gross_income)) FROM genre_entries WHERE gross_income > 0"
     incomes = dict(exact(data_dir, f"{select} GROUP BY genre"))
     rows = sorted(rows_of(genres.approx_gross_quantiles(spark, data_dir)))
-    assert [row[:2] for row in rows] == [(g, p) for g in sorted(incomes) for p in (25, 50, 75, 90, 99)]
+    percents = (25, 50, 75, 90, 99)
+    assert [row[:2] for row in rows] == [(g, p) for g in sorted(incomes) for p in percents]
     assert rows == sorted(rows, key=lambda row: (row[0], row[3]))
     for genre, percent, count, income in rows:
         values = incomes[genre]

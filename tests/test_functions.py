@@ -49,7 +49,8 @@ def test_first_year_is_the_first_four_digits(spark):
 
 
 def test_comma_lists_keep_empty_entries(spark):
-    assert_maps(spark, text.comma_list, {" Sci Fi,,\tA ": ["SciFi", "", "\tA"], "": [""], None: None})
+    cases = {" Sci Fi,,\tA ": ["SciFi", "", "\tA"], "": [""], None: None}
+    assert_maps(spark, text.comma_list, cases)
     assert_maps(spark, text.trimmed_comma_list, {" Ann Lee , ,\tBo": ["Ann Lee", "", "\tBo"]})
 
 
@@ -77,7 +78,8 @@ def test_cells_are_those_of_pythons_csv_reader(spark):
 
 
 def test_broken_quoting_is_found(spark):
-    assert not any(evaluate(spark, csv_cells.has_sound_quoting, ['a,"b', '"a"b,c', '"a" ,b', '"""']))
+    broken = ['a,"b', '"a"b,c', '"a" ,b', '"""']
+    assert not any(evaluate(spark, csv_cells.has_sound_quoting, broken))
 
 
 def test_json_fields_of_the_wrong_type_are_null(spark):

@@ -89,6 +89,12 @@ def test_a_huge_group_is_not_paired_up(spark):
     assert_same_rows(degrees.groupBy("degree").count(), [(49_999, 49_998), (50_000, 2), (2, 1)])
 
 
+def test_huge_groups_that_are_alike_are_not_paired_up(spark):
+    crowd = [f"p{number}" for number in range(50_000)]
+    degrees = build_network(as_groups(spark, [crowd, crowd, [*crowd[1:], "guest"]])).degrees()
+    assert_same_rows(degrees.groupBy("degree").count(), [(50_000, 49_999), (49_999, 2)])
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("max_small_group", [10, 1000], ids=["mixed", "no crowds"])
 def test_pagerank_meets_its_tolerance(spark, groups, max_small_group):

@@ -19,9 +19,9 @@ TARGETS = {"income": ("gross_income", "9e11"), "rating": ("rating", 1.0), "genre
 @pytest.fixture(scope="module")
 def trained(spark, sample_dir, tmp_path_factory) -> dict[str, tuple]:
     """Per model, its folder and its predictions for the sample catalog."""
-    results = {}
+    raw, results = read_table(spark, sample_dir, "movies_raw"), {}
     for name, kind in training.MODELS.items():
-        folder, raw = str(tmp_path_factory.mktemp(name)), read_table(spark, sample_dir, "movies_raw")
+        folder = str(tmp_path_factory.mktemp(name))
         results[name] = folder, rows_of(training.train_and_score(kind, raw, folder))
     return results
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cinelake.operators import ranking
+from cinelake.operators.as_of import as_of_join
 from cinelake.operators.intervals import merge_intervals
 from cinelake.operators.running import max_of, sum_of, with_preceding
 from tests.builders import at, frame
@@ -47,6 +48,24 @@ def test_a_hot_group_is_shared_between_tasks(rows, events):
     assert max(task[1] for task in tasks) < len(events) / 4
 
 
+def test_as_of_join_takes_the_last_entry_up_to_each_time(spark, events):
+    history = [(key, step % 50, step) for key, step, _ in events[:300]]
+    asked = [(key, step % 60 - 5) for key, step, _ in events]
+    expected = []
+    for key, time in asked:
+        earlier = [entry[1:] for entry in history if entry[0] == key and entry[1] <= time]
+        expected.append((key, time, *max(earlier, default=(None, None))))
+    joined = as_of_join(
+        frame(spark, asked, "key string, time int"),
+        frame(spark, history, "key string, time int, step int"),
+        ["key"],
+        "time",
+        "last",
+    )
+    flat = joined.select("key", "time", F.col("last.time").alias("since"), "last.step")
+    assert_same_rows(flat, expected)
+
+
 def test_row_numbers_have_no_gaps(rows, events):
     in_order = sorted(events, key=lambda event: -event[1])
     expected = [(*event, number) for number, event in enumerate(in_order, start=1)]

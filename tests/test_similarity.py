@@ -50,7 +50,8 @@ def varied_sets(seed: int) -> dict[str, set]:
 )
 def test_partners_are_those_of_all_pairs(spark, search):
     sets = varied_sets(search.partners)
-    items = frame(spark, [(k, list(v)) for k, v in sets.items()], "id string, members array<string>")
+    rows = [(name, list(members)) for name, members in sets.items()]
+    items = frame(spark, rows, "id string, members array<string>")
     assert_same_rows(most_similar(items, search), best_partners(sets, search))
 
 

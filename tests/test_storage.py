@@ -7,15 +7,16 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from cinelake import scratch
 from cinelake.filesystem import OwnFolders
 from cinelake.sinks.csv_folder import replace_csv
 from cinelake.sinks.keyed_table import TableLayout
-from cinelake.sinks.result_tables import open_tables, publish
+from cinelake.sinks.result_tables import open_tables
 from tests.builders import frame
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, physical_plan, rows_of
 
 LAYOUT = TableLayout("table", "key string, value int", ["key"], snapshot_every=3)
 
@@ -48,7 +49,7 @@ def test_a_database_table_is_replaced_with_lists_as_json(spark, database):
     tables.replace("movies", frame(spark, [("old", 1, [])], schema))
     rows = [("é" * 50_000, 2, ["Drama", 'a"\t']), (None, None, None), ("", 0, [""])]
     expected = [("é" * 50_000, 2, '["Drama","a\\"\\t"]'), (None, None, None), ("", 0, '[""]')]
-    assert_same_rows(publish(tables, "movies", frame(spark, rows, schema)), expected)
+    assert_same_rows(tables.replace("movies", frame(spark, rows, schema)), expected)
 
 
 def test_a_failed_database_write_is_raised(spark):
@@ -56,6 +57,27 @@ def test_a_failed_database_write_is_raised(spark):
         open_tables("jdbc:derby:memory:never-created").replace("movies", spark.range(1))
 
 
+def test_a_failed_query_leaves_the_database_table_as_it_was(spark, database):
+    tables = open_tables(database)
+    tables.replace("movies", spark.range(1))
+    failing = F.when(F.col("id") < 7, F.col("id")).otherwise(F.raise_error(F.lit("bad input")))
+    with pytest.raises(Exception, match="bad input"):
+        tables.replace("movies", spark.range(8).select(failing.alias("id")))
+    assert rows_of(tables.read(spark, "movies")) == [(0,)]
+
+
+def test_rows_that_a_repeated_task_inserted_twice_do_not_stay(spark, database, monkeypatch):
+    write, repeats = DataFrameWriter.jdbc, ["append"]
+
+    def write_and_repeat_once(writer, url, name, mode, properties):
+        write(writer, url, name, mode, properties)
+        if repeats:
+            write(writer, url, name, repeats.pop(), properties)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_and_repeat_once)
+    assert_same_rows(open_tables(database).replace("movies", spark.range(2)), [(0,), (1,)])
+
+
 def test_credentials_are_not_printed():
     # The address and password are made up for the test.
     tables = open_tables("jdbc:postgresql://db/movies?password=hunter2", {"password": "hunter2"})
@@ -81,6 +103,15 @@ def test_upserts_replace_all_rows_of_their_keys(spark, tmp_path, skewed):
     assert len(list(Path(table.path).iterdir())) <= 2 * LAYOUT.snapshot_every
 
 
+def test_a_filter_on_the_key_reaches_the_files_of_every_version(spark, tmp_path):
+    table = LAYOUT.open(spark, str(tmp_path))
+    for version in range(2):
+        table.upsert(frame(spark, [("a", version), ("b", version)], table.schema), version)
+    later_keys = table.read().where("key > 'a'")
+    assert physical_plan(later_keys).count("GreaterThan(key,a)") == 2
+    assert rows_of(later_keys) == [("b", 1)]
+
+
 def test_only_the_newest_version_can_be_written_again(spark, tmp_path):
     table = LAYOUT.open(spark, str(tmp_path))
     for version, key in enumerate("abcde"):

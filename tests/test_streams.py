@@ -15,7 +15,13 @@ from cinelake.streaming import routing, totals
 from cinelake.streaming.run import StreamRun
 from tests.awkward_tables import awkward_tables
 from tests.builders import add_file, at, message, reply
-from tests.compare import assert_matches_statement, assert_same_rows, physical_plan, rows_of, run_sql
+from tests.compare import (
+    assert_matches_statement,
+    assert_same_rows,
+    physical_plan,
+    rows_of,
+    run_sql,
+)
 
 QUERIES = queries.by_name()
 STREAMS = [name for name in statements.names() if name.startswith(("stream_", "feed_"))]
@@ -66,8 +72,9 @@ def test_a_failed_write_fails_the_batch_and_loses_nothing(spark, tmp_path):
     messages = stream_table(spark, str(tmp_path), "movie_messages")
     run = StreamRun(str(tmp_path / "checkpoint"))
     (tmp_path / "a-file").write_text("no folder can be made in here")
+    unwritable = FolderTables(str(tmp_path / "a-file"))
     with pytest.raises(StreamingQueryException):
-        totals.start_vote_totals(messages, FolderTables(f"{tmp_path}/a-file"), run).awaitTermination()
+        totals.start_vote_totals(messages, unwritable, run).awaitTermination()
 
     tables = FolderTables(str(tmp_path / "tables"))
     totals.start_vote_totals(messages, tables, run).awaitTermination()
