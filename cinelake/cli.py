@@ -6,6 +6,7 @@ so on. Database credentials come from CINELAKE_DB_USER and CINELAKE_DB_PASSWORD.
 
 import argparse
 import inspect
+import logging
 import os
 from argparse import Namespace
 from collections.abc import Sequence
@@ -66,6 +67,8 @@ _GENRE_STREAMS = {"totals": totals.start_genre_totals, "top-movies": rankings.st
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("cinelake").setLevel(logging.INFO)
     spark = job_session(f"cinelake {args.command}")
     with scratch_scope(spark):
         args.job(spark, args)

@@ -6,11 +6,20 @@ field of the wrong type is null and the other fields stay.
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructType, VariantType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    StringType,
+    StructField,
+    StructType,
+    VariantType,
+)
 
 from cinelake.schemas import record
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_MARK = "_end_of_text"
 
 
 def json_object(text: Column, schema: StructType) -> Column:
@@ -20,18 +29,21 @@ def json_object(text: Column, schema: StructType) -> Column:
     Catalyst does not copy a generator into the filters above it, which it would do with a plain
     `from_json`, so the text is parsed once however many fields are used.
     """
-    # from_json stops at the first closing brace. An envelope makes it read to the end of the text.
+    # from_json stops at the first closing brace. In a list, and followed by a marked last item,
+    # the text has to be read to its end.
+    item = StructType([*schema, StructField(_MARK, BooleanType())])
     envelope = F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}')),
-        record(values=ArrayType(schema), closed=BooleanType(), fault=StringType()),
+        F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_MARK}":true}}]}}')),
+        record(items=ArrayType(item), fault=StringType()),
         {**_STRICT, "columnNameOfCorruptRecord": "fault"},
     )
 
     def content(parsed: Column) -> Column:
+        items = parsed["items"]
         # A fault may be a wrong type or bad syntax. Only those few rows are read a second time.
         sound = parsed["fault"].isNull() | F.json_object_keys(text).isNotNull()
-        whole = parsed["closed"] & (F.size(parsed["values"]) == 1)
-        return F.when(whole & sound, F.get(parsed["values"], 0))
+        whole = (F.size(items) == 2) & F.get(items, 1)[_MARK]
+        return F.when(whole & sound, F.get(items, 0).dropFields(_MARK))
 
     return F.explode(F.transform(F.array(envelope), content))
 

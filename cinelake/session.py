@@ -2,14 +2,13 @@
 
 from pyspark.sql import SparkSession
 
-# Iterations and streams run the same plans again and again. These settings let Spark reuse the
-# code that it compiled for them, and must be given before the session starts.
+# Iterations and streams run the same plans again and again. These settings make a plan cheaper to
+# build and let Spark reuse the code it compiled. They must be given before the session starts.
 STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
 }
 
 # Streaming state grows with the number of movies, so it is kept on disk and not on the heap.
@@ -24,7 +23,8 @@ _SQL_DEFAULTS = {
 
 def job_session(name: str) -> SparkSession:
     """A session for one job. Master, memory and partition counts come from `spark-submit`."""
-    spark = SparkSession.builder.appName(name).config(map=STARTUP_SETTINGS).getOrCreate()
+    builder = SparkSession.builder.appName(name).config("spark.ui.enabled", "false")
+    spark = builder.config(map=STARTUP_SETTINGS).getOrCreate()
     for setting, value in _SQL_DEFAULTS.items():
         if spark.conf.get(setting, None) is None:
             spark.conf.set(setting, value)

@@ -1,5 +1,6 @@
 """Named result tables that each run replaces, in a folder or in a database."""
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -14,6 +15,8 @@ _JDBC_DEFAULTS = {"truncate": "true", "numPartitions": "32", "batchsize": "10000
 _POSTGRES_DEFAULTS = {"driver": "org.postgresql.Driver", "reWriteBatchedInserts": "true"}
 _JDBC_ATTEMPTS = 3
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class FolderTables:
@@ -25,6 +28,7 @@ class FolderTables:
         """Make `rows` the whole content of the table, and return them as stored."""
         path = child(self.root, name)
         rows.write.mode("overwrite").parquet(path)
+        logger.info("Replaced %s.", path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
@@ -57,6 +61,7 @@ class JdbcTables:
             for _ in range(_JDBC_ATTEMPTS):
                 staged.write.jdbc(self.url, name, "overwrite", self._properties())
                 if self._count(spark, name) == expected:
+                    logger.info("Replaced the table %s with %d rows.", name, expected)
                     return self.read(spark, name)
         raise RuntimeError(f"The table {name} does not hold the {expected} rows written to it.")
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cinelake.functions.csv_cells import ends_inside_quotes
 from cinelake.schemas import CSV_RECORD
+from cinelake.scratch import materialize
 
 _STATES = (0, 1)
 
@@ -25,11 +26,12 @@ def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
     in_block = Window.partitionBy("file", "block").orderBy("line")
     lines = _with_begins(_read_lines(spark, path), in_block)
     begins = F.get("begins", F.col("block_begins"))
-    numbered = lines.join(_block_beginnings(lines), ["file", "block"]).withColumns(
-        {
-            "record_no": F.col("records_before") + F.sum(1 - begins).over(in_block),
-            "is_whole": (begins == 0) & (F.col("ends")[0] == 0),
-        }
+    numbered = materialize(
+        lines.join(_block_beginnings(lines), ["file", "block"]).select(
+            *lines.drop("begins", "ends").columns,
+            (F.col("records_before") + F.sum(1 - begins).over(in_block)).alias("record_no"),
+            ((begins == 0) & (F.col("ends")[0] == 0)).alias("is_whole"),
+        )
     )
     in_order = F.sort_array(F.collect_list(F.struct("block", "line", "text")))
     rejoined = (

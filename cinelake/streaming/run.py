@@ -1,5 +1,6 @@
 """How a stream is run: where its progress is saved and when its batches start."""
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -9,6 +10,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from cinelake.scratch import scratch_scope
 from cinelake.sinks.keyed_table import TableLayout
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -40,6 +43,7 @@ class StreamRun:
         def write_and_tidy(batch: DataFrame, number: int) -> None:
             with scratch_scope(batch.sparkSession):
                 write(batch, number)
+            logger.info("Wrote batch %d of the stream at %s.", number, self.checkpoint)
 
         return self.start(rows.writeStream.outputMode(output_mode).foreachBatch(write_and_tidy))
 

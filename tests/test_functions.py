@@ -100,6 +100,7 @@ def test_only_one_whole_object_is_well_formed(spark):
     broken = [
         None, "", "null", "[]", '[{"id": 1}]', '{"id": 1', '{"id": 1,}', "{'id': 1}", '{"id": 1} x',
         '{"id": 1}]}', '{"id": 1},{"id": 2}', '{"id": 1, "genre_ids": [1 2]}', '{"id": NaN}',
+        '{"id": 1}], "crew": [{"id": 2}', '{"id": 1}, {"id": 2}], "crew": [{"id": 3}',
     ]
     assert_maps(spark, lambda value: json_object(value, schema), dict.fromkeys(broken))
 
