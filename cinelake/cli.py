@@ -26,7 +26,7 @@ from cinelake.sources.catalog_csv import read_catalog_files, record_cells
 from cinelake.sources.csv_records import read_csv_records
 from cinelake.sources.tables import stream_parquet
 from cinelake.sources.topics import Topic, open_topic
-from cinelake.streaming import casts, movies, rankings, routing, totals
+from cinelake.streaming import casts, movies, routing, top_movies, totals, trending
 from cinelake.streaming.run import StreamRun
 
 _OPTIONS = {
@@ -59,9 +59,9 @@ _MESSAGE_STREAMS = {
     "latest-movies": movies.start_latest_movies,
     "vote-changes": movies.start_vote_changes,
     "playing-runs": movies.start_playing_runs,
-    "trending": rankings.start_trending,
+    "trending": trending.start_trending,
 }
-_GENRE_STREAMS = {"totals": totals.start_genre_totals, "top-movies": rankings.start_top_movies}
+_GENRE_STREAMS = {"totals": totals.start_genre_totals, "top-movies": top_movies.start_top_movies}
 
 
 def main(argv: Sequence[str] | None = None) -> None:

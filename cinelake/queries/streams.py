@@ -12,7 +12,7 @@ from cinelake.queries.common import output_or_new, until_used_up
 from cinelake.sinks.result_tables import FolderTables
 from cinelake.sources.tables import read_table, stream_table
 from cinelake.sources.topics import FolderTopic
-from cinelake.streaming import casts, movies, rankings, routing, totals
+from cinelake.streaming import casts, movies, routing, top_movies, totals, trending
 from cinelake.streaming.run import StreamRun
 
 
@@ -43,8 +43,8 @@ def stream_top_100_movies(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """The weighted top 100, kept live from each movie's newest figures."""
-    job = rankings.start_top_movies
-    return _run_with_genres(job, rankings.TOP_MOVIES_TABLE, spark, data_dir, output)
+    job = top_movies.start_top_movies
+    return _run_with_genres(job, top_movies.TOP_MOVIES_TABLE, spark, data_dir, output)
 
 
 def stream_movie_vote_totals(
@@ -124,8 +124,8 @@ def stream_trending_movies(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """The ten movies that gained most votes in each sliding 24-hour window."""
-    folder = _run(rankings.start_trending, "trending", spark, data_dir, output)
-    return rankings.read_trending(spark, folder)
+    folder = _run(trending.start_trending, "trending", spark, data_dir, output)
+    return trending.read_trending(spark, folder)
 
 
 def stream_cast_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cinelake.operators.lists import explode_numbered
-from cinelake.plans.cast import newest_casts
+from cinelake.schemas import CAST_MEMBER, only
 from cinelake.sinks.keyed_table import TableLayout
+from cinelake.sources.replies import CREDITS
 from cinelake.streaming.run import StreamRun
 
-# One row per movie. An empty cast still records its fetch_id, so an older reply cannot undo it.
+# One row per movie, so that a shorter or empty cast leaves no members of the old one behind.
 CASTS = TableLayout(
     "casts",
     "movie_id bigint, fetch_id bigint, "
@@ -20,15 +21,11 @@ CASTS = TableLayout(
 
 def start_cast_upsert(replies: DataFrame, folder: str, run: StreamRun) -> StreamingQuery:
     """Replace a movie's whole cast whenever a usable reply with a higher `fetch_id` arrives."""
-    table = CASTS.open(replies.sparkSession, folder)
-
-    def write(batch: DataFrame, number: int) -> None:
-        arrived = newest_casts(batch, ["id", "name", "character", "order"])
-        stored = table.read(before=number).select("movie_id", F.col("fetch_id").alias("stored_id"))
-        is_newer = F.col("stored_id").isNull() | (F.col("fetch_id") > F.col("stored_id"))
-        table.upsert(arrived.join(stored, "movie_id", "left").where(is_newer), number)
-
-    return run.each_batch(replies.select("movie_id", "fetch_id", "status", "body"), "append", write)
+    usable = CREDITS.usable(replies, only(CAST_MEMBER, ["id", "name", "character", "order"]))
+    newest = usable.groupBy("movie_id").agg(
+        F.max("fetch_id").alias("fetch_id"), F.max_by("items", "fetch_id").alias("cast")
+    )
+    return run.upsert(newest, CASTS, folder)
 
 
 def read_cast_members(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,24 +1,19 @@
-"""Rankings that are kept live from the message stream."""
+"""The movies that gain most votes, ranked per sliding window as messages arrive."""
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cinelake.functions.instants import microseconds, period_start
-from cinelake.functions.ratings import comparable, weighted_rating
 from cinelake.operators.joins import dimension_join
-from cinelake.operators.ranking import top_k, top_k_per_group
+from cinelake.operators.ranking import top_k_per_group
 from cinelake.plans import feed
-from cinelake.plans.catalog import UNRANKED_GENRES
 from cinelake.scratch import materialize
 from cinelake.sinks.keyed_table import TableLayout
-from cinelake.sinks.result_tables import ResultTables
 from cinelake.streaming.run import StreamRun
 
-TOP_MOVIES_TABLE = "live_top_movies"
-
 # Trend windows last four periods, and one starts with every period.
 TREND_PERIOD = timedelta(hours=6)
 PERIODS_PER_WINDOW = 4
@@ -37,31 +32,6 @@ TRENDING = TableLayout(
 )
 
 
-def start_top_movies(
-    messages: DataFrame, genres: DataFrame, tables: ResultTables, run: StreamRun, k: int = 100
-) -> StreamingQuery:
-    """After each batch, replace `TOP_MOVIES_TABLE` with the `k` best movies by weighted rating.
-
-    Only a movie's newest message counts, so a movie can fall as well as rise.
-    """
-    unranked = genres.where(F.col("name").isin(*UNRANKED_GENRES)).agg(F.collect_set("id")).first()
-    is_unranked = F.arrays_overlap("genre_ids", F.lit(unranked[0]).cast("array<bigint>"))
-    score = weighted_rating(F.col("vote_average"), F.col("vote_count")).alias("weighted_rating")
-    order = [comparable(F.col("weighted_rating")).desc(), "movie_id"]
-
-    def write(movies: DataFrame, _: int) -> None:
-        scored = movies.where(
-            F.col("vote_average").isNotNull()
-            & (F.col("vote_count") >= 0)
-            & ~is_unranked.eqNullSafe(True)
-        ).select("movie_id", "title", "vote_average", "vote_count", score)
-        place = F.row_number().over(Window.orderBy(*order)).alias("place")
-        tables.replace(TOP_MOVIES_TABLE, top_k(scored, order, k).select(place, "*"))
-
-    latest = feed.latest_movies(messages, ["title", "vote_average", "vote_count", "genre_ids"])
-    return run.each_batch(latest.drop("first_seen", "last_seen", "messages"), "complete", write)
-
-
 def start_trending(messages: DataFrame, folder: str, run: StreamRun, k: int = 10) -> StreamingQuery:
     """Keep the `k` movies that gained most votes in each sliding 24-hour window.
 

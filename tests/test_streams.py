@@ -8,13 +8,14 @@ from pyspark.errors import StreamingQueryException
 
 from cinelake import queries
 from cinelake.queries import service, statements
+from cinelake.sinks.keyed_table import KeyedTable
 from cinelake.sinks.result_tables import FolderTables
 from cinelake.sources.tables import stream_table, table_path
 from cinelake.sources.topics import FolderTopic
-from cinelake.streaming import routing, totals
+from cinelake.streaming import routing, top_movies, totals
 from cinelake.streaming.run import StreamRun
 from tests.awkward_tables import awkward_tables
-from tests.builders import add_file, at, message, reply
+from tests.builders import add_file, at, frame, message, reply
 from tests.compare import (
     assert_matches_statement,
     assert_same_rows,
@@ -104,6 +105,38 @@ def test_only_changed_movies_are_written(spark, tmp_path):
     assert rows_of(spark.read.parquet(str(newest))) == [(1, 2, 6.0)]
 
 
+def test_all_movies_are_ranked_again_only_when_the_leaders_run_out(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(top_movies, "LEADERS_PER_PLACE", 2)
+    read, tables_read = KeyedTable.read, []
+
+    def recording_read(table, **arguments):
+        tables_read.append(Path(table.path).name)
+        return read(table, **arguments)
+
+    def best_two(step: int, ratings: dict[int, float | None]) -> tuple[list[int], int]:
+        bodies = [{"id": n, "vote_count": 500, "vote_average": r} for n, r in ratings.items()]
+        add_file(tmp_path, "movie_messages", [message(step * 10 + b["id"], b) for b in bodies])
+        messages = stream_table(spark, str(tmp_path), "movie_messages")
+        tables, run = FolderTables(str(tmp_path)), StreamRun(str(tmp_path / "checkpoint"))
+        genres = frame(spark, [], "genre_dim")
+        top_movies.start_top_movies(messages, genres, tables, run, k=2).awaitTermination()
+        ranking = tables.read(spark, top_movies.TOP_MOVIES_TABLE).orderBy("place").collect()
+        return [row.movie_id for row in ranking], tables_read.count("scores")
+
+    monkeypatch.setattr(KeyedTable, "read", recording_read)
+    assert best_two(0, {1: 9.0, 2: 8.0, 3: 7.0, 4: 6.0, 5: 5.0, 6: 4.0}) == ([1, 2], 1)
+    assert best_two(1, {1: 4.5, 2: None, 6: 7.0}) == ([3, 6], 1)
+    assert best_two(2, {3: 1.0, 6: 1.0}) == ([4, 5], 2)
+
+
+def test_printing_passes_on_the_messages_under_the_vote_limit(spark, tmp_path):
+    add_file(tmp_path, "movie_messages", [report(1, 999), report(2, 1000)])
+    messages = stream_table(spark, str(tmp_path), "movie_messages")
+    query = routing.start_printing(messages, StreamRun(str(tmp_path / "checkpoint")))
+    query.awaitTermination()
+    assert query.lastProgress.sink.numOutputRows == 1
+
+
 def test_a_late_message_joins_two_runs(spark, tmp_path):
     apart = [report(1, 5, hours=0), report(2, 5, hours=12), report(3, 5, hours=18, microseconds=1)]
     runs = run_in_steps(spark, tmp_path, "stream_playing_runs", apart, [report(4, 5, hours=6)])
