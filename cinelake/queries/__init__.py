@@ -5,6 +5,7 @@ also takes `output`, the place to write to, and returns what it wrote as read ba
 `output` it writes to a new folder in the cluster's shared folder. A streaming query runs until
 its input is used up; given the same `output` again, it resumes.
 
+`cinelake.plans.catalog` defines which movies are clean, genre-checked, rankable and distinct.
 `sql/` states what each exact query returns, in DuckDB's dialect; see `statements`.
 """
 

@@ -12,42 +12,64 @@ from cinelake.sources.tables import read_table
 
 
 def land_raw_movies(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Land the delivered CSV records in the raw zone `output`, every cell as unchanged text."""
+    """Copy the delivered CSV records into the raw zone, keeping each cell exactly as it came.
+
+    The raw zone is what later jobs can always be rerun from, so nothing is trimmed or converted.
+    Only headers and blank records are left out. An empty or missing cell is null.
+    """
     cells = record_cells(read_table(spark, data_dir, "movie_csv_records"))
     return land_catalog(cells, output_or_new(spark, output))
 
 
 def read_typed_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered CSV records with the catalog's types. A bad number is null; no row is lost."""
+    """The delivered CSV records as raw catalog rows, with `rating` and `votes` as numbers.
+
+    Cells are taken by position, because exports rename their headers. A cell that is not a number
+    becomes null and its row stays.
+    """
     return with_types(record_cells(read_table(spark, data_dir, "movie_csv_records")))
 
 
 def clean_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalog rows with a valid id and duration, with numbers and lists read from text."""
+    """The usable part of the catalog, with durations, incomes and lists read from their text.
+
+    All reports start from these rows; see `catalog.clean`. Lists are shown joined by commas.
+    """
     return lists_as_text(clean_catalog(spark, data_dir))
 
 
 def genre_checked_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean movies whose first genre looks like a genre."""
+    """The clean movies whose genre list can be trusted.
+
+    When a scraped row is shifted, its genre cell holds something else. A first entry that does not
+    start with A to Z gives that away.
+    """
     movies = catalog.genre_checked(clean_catalog(spark, data_dir))
     return lists_as_text(movies.select("id", "name", "year", "genre"))
 
 
 def rankable_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The genre-checked movies that are not adult films, game shows or animation."""
+    """The genre-checked movies that charts admit: no adult films, game shows or animation."""
     movies = catalog.rankable(clean_catalog(spark, data_dir))
     return lists_as_text(movies.select("id", "name", "year", "genre", "rating", "votes"))
 
 
 def distinct_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One whole clean row per movie id: the one with most votes."""
+    """The clean catalog with each movie id once, for analyses in which a movie must count once.
+
+    Votes grow over time, so the row with most votes is taken as the latest scrape. It is kept
+    whole.
+    """
     return lists_as_text(catalog.one_per_id(clean_catalog(spark, data_dir)))
 
 
 def publish_lists_as_json(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Publish the clean catalog with its lists as JSON text, for targets without a list type."""
+    """Store the clean catalog as the table `clean_catalog`, with each list as a JSON array in text.
+
+    This is for databases and tools without arrays. A null list stays null.
+    """
     movies = clean_catalog(spark, data_dir)
     rows = movies.select("id", "name", "duration", "gross_income", *catalog.LIST_COLUMNS)
     return published("clean_catalog", lists_as_json(rows), output)
@@ -56,19 +78,30 @@ def publish_lists_as_json(
 def typed_catalog_genres(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Write the catalog with numeric ids and years, one row per genre, tied to the genre list."""
+    """Write the catalog in numeric form, one row per movie and genre, to a CSV folder.
+
+    Movie ids, director ids and years become numbers, and each genre gets its id from the service's
+    genre list. Whatever cannot be converted or found is null.
+    """
     raw, genres = (read_table(spark, data_dir, name) for name in ("movies_raw", "genre_dim"))
     return load_typed_catalog(raw, genres, output_or_new(spark, output))
 
 
 def catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the later exports would add to the catalog or change in it."""
+    """A dry run of `catalog_upsert`: per exported id, whether it is added, changed or unchanged.
+
+    For a changed movie it names the columns that differ and the votes gained.
+    """
     raw = read_table(spark, data_dir, "movies_raw")
     return exports.changes(raw, read_table(spark, data_dir, "movie_csv_records"))
 
 
 def catalog_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge the later exports into the stored catalog by movie id."""
+    """Keep a stored catalog current: an id's newest exported record replaces all of its rows.
+
+    Returns the whole catalog, in which `source_file` names the export behind an updated row.
+    Exports may arrive late or twice, as their names and not their arrival decide which is newest.
+    """
     stored = StoredCatalog(spark, output_or_new(spark, output))
     stored.initialize(read_table(spark, data_dir, "movies_raw"))
     stored.merge(read_table(spark, data_dir, "movie_csv_records"))
@@ -78,7 +111,11 @@ def catalog_upsert(spark: SparkSession, data_dir: str, output: str | None = None
 def refresh_income_by_genre(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Bring the stored genre income up to date from just the rows that the exports replace."""
+    """Update the stored genre income from just the rows that the exports add and replace.
+
+    The result is that of `income_by_genre` on the merged catalog, together with each genre's number
+    of `entries` and how many of them have an income.
+    """
     stored = StoredCatalog(spark, output_or_new(spark, output))
     stored.initialize(read_table(spark, data_dir, "movies_raw"))
     stored.track_income()
@@ -87,7 +124,11 @@ def refresh_income_by_genre(
 
 
 def rating_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep each movie's ratings across the exports, as versions with a start and an end."""
+    """Track how each movie's rating moved from export to export.
+
+    A version lasts from the file in which a rating first appears to the file in which it next
+    changes. `to_file` is null for the current one.
+    """
     history = RatingHistory(spark, output_or_new(spark, output))
     history.merge(read_table(spark, data_dir, "movie_csv_records"))
     return history.read()

@@ -7,41 +7,67 @@ from cinelake.queries.common import clean_catalog, published
 
 
 def gross_against_genre(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every earning movie beside the count, lowest and highest income of its genre."""
+    """Where each movie's income lies between the least and the greatest of its genre.
+
+    One row per genre-checked movie with a known income and genre entry. `range_position` runs from
+    0 to 1, and is null if all of the genre's incomes are equal.
+    """
     return genres.gross_against_genre(clean_catalog(spark, data_dir))
 
 
 def top_movies_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten best movies of each genre by weighted rating."""
+    """A chart for each genre: its ten distinct rankable movies with the highest weighted rating."""
     return rankings.top_per_genre(clean_catalog(spark, data_dir))
 
 
 def full_weighted_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole catalog ranked by weighted rating, with the prior taken from the data."""
+    """A place and a percentile for every distinct movie that has a rating and votes.
+
+    Ratings are pulled towards the catalog's own mean, as strongly as by its median number of votes,
+    so the weighting suits any catalog. Equal scores share a place.
+    """
     return rankings.full_ranking(clean_catalog(spark, data_dir))
 
 
 def genre_year_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each genre's output, rating and income year by year, with growth and a running total."""
+    """How each genre developed: its distinct movies, mean rating and total income per year.
+
+    `gross_growth` compares with the calendar year before, if that had a positive total.
+    `movies_so_far` is the genre's output up to that year.
+    """
     return genres.year_trends(clean_catalog(spark, data_dir))
 
 
 def dashboard_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Counts and averages by genre, certificate and running-time class, with all subtotals."""
+    """Ready-made totals for a dashboard that filters by genre, certificate and running-time class.
+
+    `level` says which of the three a row is broken down by. A distinct movie counts once in any
+    row, so the totals over all genres are not sums of the genres' rows.
+    """
     totals = genres.dashboard_totals(clean_catalog(spark, data_dir))
     return published("dashboard_totals", totals, output)
 
 
 def genre_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which genres are combined, how much more often than by chance, and what such movies earn."""
+    """The genres that go together, with the distinct movies they share and their average income.
+
+    A `lift` above 1 means that two genres meet more often than their sizes would suggest.
+    """
     return genres.genre_pairs(clean_catalog(spark, data_dir))
 
 
 def approx_gross_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The approximate median and spread of income per genre."""
+    """What a typical movie of each genre earns: five percentiles of the positive incomes.
+
+    Averages mostly reflect the biggest hits. Each value here is an actual income, whose rank is off
+    by at most 0.05%.
+    """
     return estimates.gross_quantiles(clean_catalog(spark, data_dir))
 
 
 def approx_people_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many different people work in each genre, by decade and overall."""
+    """The size of each genre's workforce of directors and stars, per decade and over 'all'.
+
+    The counts come from sketches, with a standard error under 1%.
+    """
     return estimates.people_per_genre(clean_catalog(spark, data_dir))

@@ -1,4 +1,8 @@
-"""Predictions and segments. The folder `output` also gets the model and its evaluation."""
+"""Predictions and segments.
+
+No model learns from the movies marked `held_out`, about a fifth. The folder `output` gets the
+predictions, the model, and its error on those movies beside that of a constant answer.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,23 +18,37 @@ from cinelake.sources.tables import read_table
 def predict_gross_income(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Learn what movies earn, and estimate it for every movie, also those without an income."""
+    """Fill the gaps in the box-office figures with an estimate for every distinct movie.
+
+    Incomes span many orders of magnitude, so both the actual and the predicted one are base-10
+    logarithms.
+    """
     raw = read_table(spark, data_dir, "movies_raw")
     return train_and_score(IncomeModel, raw, output_or_new(spark, output))
 
 
 def predict_rating(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Learn the rating to expect of a movie from its people, genres and length."""
+    """The rating that each distinct movie could be expected to get from what is known at release.
+
+    The inputs are its people's other movies, and its year, length, genres and certificate.
+    """
     raw = read_table(spark, data_dir, "movies_raw")
     return train_and_score(RatingModel, raw, output_or_new(spark, output))
 
 
 def predict_genres(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Learn genres from plot summaries, and suggest one for every movie."""
+    """A genre for every distinct movie from its plot summary, to repair unusable genre lists.
+
+    `genre` is the movie's own list, or null if that fails the genre check.
+    """
     raw = read_table(spark, data_dir, "movies_raw")
     return lists_as_text(train_and_score(GenreModel, raw, output_or_new(spark, output)))
 
 
 def movie_segments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Group movies into eight segments by rating, audience size and length."""
+    """Let the data choose eight classes of movies, by rating, number of votes and length.
+
+    Returns each rated movie's standardised position and its `segment`. The table `segment_centres`
+    describes the classes.
+    """
     return build_segments(read_table(spark, data_dir, "movies_raw"), output_or_new(spark, output))

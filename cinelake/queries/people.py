@@ -8,45 +8,78 @@ from cinelake.sources.tables import read_table
 
 
 def movie_people(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per director and star entry of each movie, with readable names."""
+    """The catalog's credits: one row for each director and star entry of each clean movie.
+
+    Names are paired with ids by their place in the lists and keep their inner spaces. A comma
+    within a name shifts the names after it.
+    """
     return people.movie_credits(read_table(spark, data_dir, "movies_raw"))
 
 
 def people_directory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per director or star, under one agreed name."""
+    """Everyone in the credits once, under their commonest name, with their movies per role.
+
+    `spellings` is the number of different names that the catalog has for the id.
+    """
     return people.directory(movie_people(spark, data_dir))
 
 
 def stars_income(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 100 stars whose movies have the highest average gross income."""
+    """The hundred best-earning stars, by the average income of their movies.
+
+    As in `directors_income`, a person is an id together with a name. `credits` shows how many roles
+    an average rests on.
+    """
     return people.stars_income(clean_catalog(spark, data_dir))
 
 
 def director_star_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Directors and stars who work together repeatedly, and how their shared movies do."""
+    """The lasting partnerships of a director and a star, with the ratings and income they achieved.
+
+    A pair needs two distinct movies together. Directing oneself does not count.
+    """
     return people.director_star_pairs(clean_catalog(spark, data_dir))
 
 
 def director_careers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each director's career movie by movie: gaps, rating changes and average income so far."""
+    """Each director's distinct movies in order of year, each compared with the one before.
+
+    Shows the years in between, the change in rating, and the career's average income up to that
+    movie. Movies without a year are left out.
+    """
     return people.director_careers(clean_catalog(spark, data_dir))
 
 
 def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each movie, up to five others made by largely the same people."""
+    """Recommendations: each movie's five closest others by the people they share.
+
+    Two movies must share at least two people, and at least half of all people in either. The search
+    is exact.
+    """
     return collaboration.similar_movies(clean_catalog(spark, data_dir))
 
 
 def collaboration_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Directors and stars in groups that are connected through shared movies."""
+    """The separate circles of the industry: people whom no chain of shared movies ties to others.
+
+    One row per director or star, with the size of their group, which is named after its first id.
+    """
     return collaboration.collaboration_groups(clean_catalog(spark, data_dir))
 
 
 def people_influence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How central each director and star is among the people who worked together."""
+    """The PageRank of each director and star, in the network of people who share a movie.
+
+    `influence` averages 1 over those with `partners` and is 0.15 for those without. Every value is
+    within half a percent of the exact one.
+    """
     return collaboration.influence(clean_catalog(spark, data_dir))
 
 
 def degrees_of_separation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many shared movies separate each director and star from the busiest person."""
+    """Each person's distance, in shared movies, from whoever is in most movies.
+
+    Following `via_id` gives a shortest chain back to that person. Both columns are null for people
+    whom no chain reaches.
+    """
     return collaboration.degrees_of_separation(clean_catalog(spark, data_dir))

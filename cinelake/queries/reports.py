@@ -33,20 +33,32 @@ _OVERVIEW_COLUMNS = {
 
 
 def top_100_movies(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The 100 best movies by a rating weighted by its number of votes."""
+    """The all-time chart: the hundred rankable movies with the highest weighted rating.
+
+    Weighting keeps a movie with a handful of enthusiastic votes off the top. Movies that cannot be
+    scored come last, and a repeated catalog row takes a place of its own.
+    """
     best = reports.top_movies(clean_catalog(spark, data_dir))
     return lists_as_text(published("top_100_movies", best, output))
 
 
 def income_by_genre(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Each genre's average gross income, highest first."""
+    """What a movie of each genre earns on average, highest first.
+
+    A genre-checked movie counts in each genre that it lists. An income of 0 is part of the average
+    and an unreadable one is not.
+    """
     averages = reports.income_by_genre(clean_catalog(spark, data_dir))
     stored = published("income_by_genre", averages, output)
     return stored.orderBy(F.desc_nulls_last("avg_gross_income"), "genre")
 
 
 def directors_income(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The 100 directors whose movies have the highest average gross income."""
+    """The hundred best-earning directors, by the average income of their movies.
+
+    Directors are told apart by id and name together, but only the name is shown, so namesakes each
+    have a row. Names have no spaces, as in the clean catalog.
+    """
     best = reports.directors_income(clean_catalog(spark, data_dir))
     return published("directors_income", best, output)
 
@@ -54,7 +66,10 @@ def directors_income(spark: SparkSession, data_dir: str, output: str | None = No
 def movies_in_certificate_category(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """The number of movies with each accepted age certificate, highest first."""
+    """How the clean catalog divides over the age certificates, commonest first.
+
+    Certificates outside `reports.ACCEPTED_CERTIFICATES` are taken for scraping noise and left out.
+    """
     counts = reports.certificate_counts(clean_catalog(spark, data_dir))
     stored = published("movies_in_certificate_category", counts, output)
     return stored.orderBy(F.desc("count"), "certificate")
@@ -63,7 +78,10 @@ def movies_in_certificate_category(
 def highest_grossing_movies(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Each genre's highest-grossing movies, with all ties."""
+    """Each genre's box-office record, and every movie that holds it.
+
+    Only genre-checked movies with a known income take part; the catalog writes 0 for unknown.
+    """
     entries = reports.beside_income_range(clean_catalog(spark, data_dir))
     return published("highest_grossing_movies", reports.highest_grossing(entries), output)
 
@@ -71,7 +89,10 @@ def highest_grossing_movies(
 def lowest_grossing_movies(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Each genre's lowest-grossing movies among those with a known income, with all ties."""
+    """Each genre's smallest known income, and every movie that earned just that.
+
+    Only genre-checked movies take part. An income of 0 means unknown, but a negative one counts.
+    """
     entries = reports.beside_income_range(clean_catalog(spark, data_dir))
     return published("lowest_grossing_movies", reports.lowest_grossing(entries), output)
 
@@ -79,19 +100,30 @@ def lowest_grossing_movies(
 def movie_duration_percentage(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """The percentage of movies in each of four running-time classes."""
+    """How the clean catalog divides into up to one, two, three and more hours, in percent.
+
+    Percentages have two decimals. A class without movies has no row.
+    """
     shares = reports.duration_percentages(clean_catalog(spark, data_dir))
     return published("movie_duration_percentage", shares, output)
 
 
 def batch_reports_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Replace all seven report tables, and return an overview of every row written."""
+    """Refresh all seven dashboard tables from one cleaning of the catalog.
+
+    Returns every row written, as `table_name`, `label`, `movie_id` and `measure`, so that a run can
+    be inspected or compared with another at a glance.
+    """
     tables = open_tables(output_or_new(spark, output))
     return _overview(build_reports(read_table(spark, data_dir, "movies_raw"), tables))
 
 
 def run_all_jobs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Land the CSV records, report on them and total the messages, all in the folder `output`."""
+    """Land the CSV records, report on what was landed, and total the messages.
+
+    Everything is written below the folder `output`. Returns the overview of `batch_reports_job`
+    with the stream's totals as an eighth table.
+    """
     folder = output_or_new(spark, output)
     tables = FolderTables(folder)
     written = run_all(

@@ -12,79 +12,129 @@ from cinelake.sources.topics import open_topic
 
 
 def pages_to_messages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Send one keyed JSON message per movie of each playing page to the topic `output`."""
+    """Send the movies on the stored playing pages to the topic `output`, one message each.
+
+    The key is the id of the polled list and the value is the movie's JSON. Failed and unreadable
+    pages are skipped. Returns what was sent, with the page and position that it came from.
+    """
     items = materialize(feed.page_items(read_table(spark, data_dir, "playing_pages")))
     open_topic(output_or_new(spark, output)).send(feed.as_messages(items))
     return items.drop("fetched_at")
 
 
 def listed_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The movies on the best-rated pages, as one typed table."""
+    """The stored best-rated pages as one table, with a typed row for each movie on each page.
+
+    Failed and unreadable pages are skipped. `genre_ids` is shown as JSON text.
+    """
     listed = listings.listed_movies(read_table(spark, data_dir, "rated_pages"))
     return lists_as_json(listed.drop("fetched_at"))
 
 
 def listing_vote_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The votes on the best-rated pages against the live feed's at that time, to see which lags."""
+    """The votes on the best-rated pages against the live feed's at that time, to see which lags.
+
+    One row per listed movie with an id. The feed's side is the last count sent at or before the
+    fetch, and null if there was none yet.
+    """
     pages = read_table(spark, data_dir, "rated_pages")
     return listings.vote_gaps(pages, read_table(spark, data_dir, "movie_messages"))
 
 
 def movies_and_genres(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write one row per best-rated movie and genre to the raw zone `output`."""
+    """Write the best-rated movies to a CSV folder, once for each of their genres, by genre name.
+
+    A genre id that the genre list lacks gives a row with a null name. A movie without genres gives
+    no row.
+    """
     pages, genres = (read_table(spark, data_dir, name) for name in ("rated_pages", "genre_dim"))
     return load_genres(pages, genres, output_or_new(spark, output))
 
 
 def movie_cast(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the best-rated movies' genres, and then their cast, to the raw zone `output`."""
+    """Run `movies_and_genres`, and then write the cast of its movies to a second CSV folder.
+
+    One row per cast member. Credits may have been fetched several times, and only a movie's newest
+    usable reply is taken.
+    """
     raw_zone = output_or_new(spark, output)
     movies_and_genres(spark, data_dir, raw_zone)
     return load_cast(read_table(spark, data_dir, "credit_replies"), raw_zone)
 
 
 def credit_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The numbered ids of the movies whose credits are wanted, and which still lack them."""
+    """The to-do list of the credits fetcher: every best-rated movie, and whether it is done.
+
+    Movies are numbered in the text order of their ids, so that fetchers can divide the list and
+    pick it up again. `attempts` counts all requests, failed ones too.
+    """
     listed = listings.movie_genre_ids(read_table(spark, data_dir, "rated_pages"))
     return cast.credit_worklist(listed, read_table(spark, data_dir, "credit_replies"))
 
 
 def cast_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Who joined or left a movie's cast each time that its credits were fetched again."""
+    """Who joined or left a movie's cast each time that its credits were fetched again.
+
+    Each usable reply is compared, by person id, with the movie's usable reply before it.
+    """
     return cast.cast_changes(read_table(spark, data_dir, "credit_replies"))
 
 
 def cast_gender_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How roles and lead roles divide by gender in each genre."""
+    """Who gets the parts in each genre: roles, leads and movies per gender, and their share.
+
+    Covers the best-rated movies and their newest casts. A missing gender is counted as 0, unknown,
+    and a lead is the first-billed role.
+    """
     listed = listings.movie_genre_ids(read_table(spark, data_dir, "rated_pages"))
     named = listings.with_genre_names(listed, read_table(spark, data_dir, "genre_dim"))
     return cast.gender_by_genre(named, read_table(spark, data_dir, "credit_replies"))
 
 
 def actor_filmographies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each actor's movies, lead roles and number of fellow actors."""
+    """The newest casts by actor: which movies, how many leads and how many co-stars.
+
+    One row per person id. `co_stars` is exact and counts a colleague once, however many movies the
+    two share.
+    """
     return cast.filmographies(read_table(spark, data_dir, "credit_replies"))
 
 
 def catalog_feed_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feed movie's catalog entry by title and year, and the gap between the two ratings."""
+    """Look up each feed movie in the catalog, and show how far their ratings are apart.
+
+    The two sources share no ids, so they are matched on lower-cased title and year. Of several
+    candidates the most voted wins. A feed movie without a match keeps its row.
+    """
     messages = read_table(spark, data_dir, "movie_messages")
     return matching.exact_matches(messages, clean_catalog(spark, data_dir))
 
 
 def genre_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the feed and the catalog agree on each genre, over the movies that are in both."""
+    """How far the feed and the catalog agree on each genre, over the movies that are in both.
+
+    Movies are matched as in `catalog_feed_match`. Only genres of the service's genre list can be
+    compared.
+    """
     messages = read_table(spark, data_dir, "movie_messages")
     genres = read_table(spark, data_dir, "genre_dim")
     return matching.genre_agreement(messages, clean_catalog(spark, data_dir), genres)
 
 
 def fuzzy_title_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catalog entries within one typo and one year of the feed movies that match none exactly."""
+    """Near misses for the feed movies that `catalog_feed_match` leaves unmatched.
+
+    Lists every catalog movie whose title is at most one character off and whose year is at most one
+    off, for someone to confirm.
+    """
     messages = read_table(spark, data_dir, "movie_messages")
     return matching.fuzzy_matches(messages, clean_catalog(spark, data_dir))
 
 
 def approx_frequent_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The movies that the feed repeats most, with approximate counts."""
+    """The movies that dominate the feed, and with it the vote totals, found with a sketch.
+
+    Has every movie with at least 0.5% of the messages that name a movie, and none with under 0.4%.
+    Counts are off by less than 0.1% of those messages.
+    """
     return estimates.frequent_movies(read_table(spark, data_dir, "movie_messages"))

@@ -17,13 +17,20 @@ from cinelake.streaming.run import StreamRun
 
 
 def stream_vote_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Running vote totals per message key, of movies with under 1000 votes."""
+    """Add up, per polled list, the votes of the lesser-known movies on the feed.
+
+    The table `movies_total_ratings` is replaced after every batch. A message counts if its movie
+    has under 1000 votes, and counts again when it is sent again.
+    """
     messages = stream_table(spark, data_dir, "movie_messages")
     return _total_votes(messages, output_or_new(spark, output))
 
 
 def feed_to_vote_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The live side from end to end: pages become messages on a topic, and those are totalled."""
+    """Stream the playing pages onto a topic, and then run `stream_vote_totals` on that topic.
+
+    The feeder and the consumer share nothing but the topic, and each has its own checkpoint.
+    """
     folder = output_or_new(spark, output)
     topic = FolderTopic(child(folder, "topic"))
     pages = stream_table(spark, data_dir, "playing_pages")
@@ -34,7 +41,11 @@ def feed_to_vote_totals(spark: SparkSession, data_dir: str, output: str | None =
 def stream_genre_vote_totals(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Running vote totals per genre, named from the genre list."""
+    """The vote totals by genre, in a table that is replaced after every batch.
+
+    A message counts once in each genre that it lists. An id that the genre list lacks has a null
+    name.
+    """
     job = totals.start_genre_totals
     return _run_with_genres(job, totals.GENRE_TOTALS_TABLE, spark, data_dir, output)
 
@@ -42,7 +53,11 @@ def stream_genre_vote_totals(
 def stream_top_100_movies(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """The weighted top 100, kept live from each movie's newest figures."""
+    """The live chart: the hundred feed movies with the highest weighted rating right now.
+
+    A movie is scored on its newest message alone. The genres that the batch chart leaves out are
+    left out here too.
+    """
     job = top_movies.start_top_movies
     return _run_with_genres(job, top_movies.TOP_MOVIES_TABLE, spark, data_dir, output)
 
@@ -50,7 +65,7 @@ def stream_top_100_movies(
 def stream_movie_vote_totals(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Running vote totals per movie, writing only the movies that changed."""
+    """The vote totals by movie. There are many movies, so a batch writes only those it changed."""
     folder = _run(totals.start_movie_totals, "movie_totals", spark, data_dir, output)
     return totals.MOVIE_TOTALS.read(spark, folder)
 
@@ -58,13 +73,19 @@ def stream_movie_vote_totals(
 def stream_distinct_vote_totals(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Running vote totals per key in which a message that is sent again counts once."""
+    """The vote totals per polled list, not inflated by messages that are sent again.
+
+    Messages with the same key and the same value count once, however far apart they arrive.
+    """
     folder = _run(totals.start_distinct_totals, "distinct_totals", spark, data_dir, output)
     return totals.DISTINCT_TOTALS.read(spark, folder)
 
 
 def stream_hourly_votes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Vote totals per key and UTC hour, corrected when messages come late."""
+    """The vote totals per polled list and UTC hour of sending, to plot them over time.
+
+    An hour is never closed: a late message corrects the hour that it belongs to.
+    """
     folder = _run(totals.start_hourly_totals, "hourly_totals", spark, data_dir, output)
     return totals.HOURLY_TOTALS.read(spark, folder)
 
@@ -72,7 +93,10 @@ def stream_hourly_votes(spark: SparkSession, data_dir: str, output: str | None =
 def stream_approx_daily_movies(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """About how many different movies play per day and language, without keeping their ids."""
+    """How varied the programme is: about how many different movies play per day and language.
+
+    `messages` is exact. `movies` comes from a sketch of fixed size, with a standard error under 1%.
+    """
     folder = _run(totals.start_daily_movies, "daily_movies", spark, data_dir, output)
     return totals.DAILY_MOVIES.read(spark, folder)
 
@@ -80,13 +104,20 @@ def stream_approx_daily_movies(
 def stream_parsed_movies(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Each message with under 1000 votes as a typed row."""
+    """Append the messages that count towards the totals to a table, with a column for each field.
+
+    `genre_ids` is shown as JSON text. `routing.start_printing` prints the same rows instead.
+    """
     folder = _run(routing.start_parsed_movies, "parsed_movies", spark, data_dir, output)
     return lists_as_json(routing.read_parsed_movies(spark, folder))
 
 
 def stream_dead_letters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The messages whose vote count cannot be read, set aside with the reason."""
+    """Quarantine the messages without a readable vote count, which the totals skip without a word.
+
+    Returns the quarantine, with a `reason` for each message. All other messages go to a second
+    output; see `routing.read_triaged`.
+    """
     folder = _run(routing.start_triage, "triage", spark, data_dir, output)
     return routing.read_triaged(spark, folder, routing.QUARANTINE).drop("sent_at")
 
@@ -94,7 +125,10 @@ def stream_dead_letters(spark: SparkSession, data_dir: str, output: str | None =
 def stream_message_archive(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Every message, stored by day so that the topic can be replayed and read in batch."""
+    """Keep a copy of the topic that outlives its retention, in one folder per UTC day of sending.
+
+    Messages are stored byte for byte, unreadable ones too, and returned with key and value as text.
+    """
     folder = _run(routing.start_archive, "archive", spark, data_dir, output)
     texts = [F.col(name).cast("string") for name in ("key", "value")]
     return routing.read_archive(spark, folder).select("msg_offset", "sent_date", "sent_at", *texts)
@@ -103,19 +137,30 @@ def stream_message_archive(
 def stream_latest_movies(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """The current figures of every movie seen on the feed."""
+    """Where each feed movie stands: its newest figures, and when and how often it was seen.
+
+    Newest goes by the time of sending, so a message that arrives late does not set a movie back.
+    """
     folder = _run(movies.start_latest_movies, "latest_movies", spark, data_dir, output)
     return movies.LATEST_MOVIES.read(spark, folder)
 
 
 def stream_vote_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """How many votes a movie gained or lost from one accepted report to the next."""
+    """An event for each time that a movie's vote count moves, with the votes gained or lost.
+
+    Most messages only repeat the last count, and give no event. Neither does one that was sent
+    before a message that has already been taken into account.
+    """
     folder = _run(movies.start_vote_changes, "vote_changes", spark, data_dir, output)
     return movies.read_vote_changes(spark, folder)
 
 
 def stream_playing_runs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The unbroken periods during which each movie was reported as playing."""
+    """When each movie was showing: stretches of messages with no gap of over six hours.
+
+    One row per movie and run, with its number of messages and its peak popularity. A late message
+    can close a gap and so turn two runs into one.
+    """
     folder = _run(movies.start_playing_runs, "playing_runs", spark, data_dir, output)
     return movies.PLAYING_RUNS.read(spark, folder)
 
@@ -123,13 +168,21 @@ def stream_playing_runs(spark: SparkSession, data_dir: str, output: str | None =
 def stream_trending_movies(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """The ten movies that gained most votes in each sliding 24-hour window."""
+    """What is trending: the ten biggest gains in votes over 24 hours, for a window every six hours.
+
+    A gain is a movie's last count in the window minus its first. Late messages correct the windows
+    that they fall into.
+    """
     folder = _run(trending.start_trending, "trending", spark, data_dir, output)
     return trending.read_trending(spark, folder)
 
 
 def stream_cast_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Each movie's cast from its newest usable credits reply."""
+    """Follow the credits replies, so that each movie always has the cast that was fetched last.
+
+    Returns one row per cast member. A newer reply replaces the cast as a whole, and a failed or
+    older one changes nothing.
+    """
     folder = _run(casts.start_cast_upsert, "casts", spark, data_dir, output, "credit_replies")
     return casts.read_cast_members(spark, folder)
 
