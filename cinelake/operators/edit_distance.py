@@ -9,7 +9,8 @@ word does not bring them together.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BLOCKS = 16
+# Up to this length a block is one code point. The bound keeps the keys of a runaway text few.
+BLOCKS = 128
 
 
 def within_one_edit(sought: DataFrame, known: DataFrame, blocks: int = BLOCKS) -> DataFrame:

@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 from cinelake.operators.joins import dimension_join, spread_join
 from cinelake.scratch import materialize
 
-MAX_SMALL_GROUP = 200
+# Small groups give at most this many list entries per membership, on average.
+ENTRIES_PER_MEMBERSHIP = 64
 # A node whose groups add up to more entries than this has its list cut into parts of this size.
 ENTRIES_PER_PART = 20_000
 
+# Beyond this size a group is always a crowd, and its visitors are dealt out over several tasks.
+_MAX_MEMBERS_PER_TASK = 1000
 _TASKS_PER_CROWD = 32
 
 
@@ -41,10 +44,13 @@ class Network:
         return sizes.groupBy("node").agg((F.sum("size") - 1).alias("degree"))
 
 
-def build_network(groups: DataFrame, max_small_group: int = MAX_SMALL_GROUP) -> Network:
-    """The network of `groups`, which are read several times."""
+def build_network(groups: DataFrame, max_small_group: int | None = None) -> Network:
+    """The network of `groups`, which are read several times.
+
+    Unless it is given, the size up to which a group is small is chosen from the groups' sizes.
+    """
     sized = groups.select("group", "members", F.size("members").alias("size"))
-    is_crowd = F.col("size") > max_small_group
+    is_crowd = F.col("size") > (max_small_group or _affordable_size(sized))
     met = _per_member(sized.where(~is_crowd)).select("node", "members")
     if sized.where(is_crowd).isEmpty():
         return Network(_unite(met))
@@ -62,13 +68,22 @@ def build_network(groups: DataFrame, max_small_group: int = MAX_SMALL_GROUP) ->
         materialize(_strangers(visits, sized, crowds)),
         ["crowd", "group", "size"],
         spread_by="node",
-        where=is_crowd,
+        where=F.col("size") > _MAX_MEMBERS_PER_TASK,
         salts=_TASKS_PER_CROWD,
     )
     met = dimension_join(met, homes, ["node"], "left_anti").union(met_away.select(*met.columns))
     return Network(_unite(met), homes, crowds.select(F.col("group").alias("crowd"), "members"))
 
 
+def _affordable_size(groups: DataFrame) -> int:
+    """Crowds cost extra joins, so a few larger groups pass as small if the lists stay in budget."""
+    size = F.col("size")
+    entries = F.try_divide(F.sum(size * size), F.sum(size))
+    per_membership = groups.where(size <= _MAX_MEMBERS_PER_TASK).agg(entries).first()[0] or 0
+    in_budget = per_membership <= ENTRIES_PER_MEMBERSHIP
+    return _MAX_MEMBERS_PER_TASK if in_budget else ENTRIES_PER_MEMBERSHIP
+
+
 def _per_member(groups: DataFrame) -> DataFrame:
     return groups.withColumn("node", F.explode("members"))
 

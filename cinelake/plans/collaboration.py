@@ -10,7 +10,8 @@ from cinelake.operators.graph.distances import distances_from, memberships
 from cinelake.operators.graph.network import build_network
 from cinelake.operators.graph.pagerank import pagerank
 from cinelake.operators.ranking import top_k
-from cinelake.operators.set_similarity import Search, most_similar
+from cinelake.operators.similarity.nearest import most_similar
+from cinelake.operators.similarity.search import Search
 from cinelake.plans import catalog
 from cinelake.scratch import materialize
 

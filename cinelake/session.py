@@ -25,12 +25,20 @@ def job_session(name: str) -> SparkSession:
     """A session for one job. Master, memory and partition counts come from `spark-submit`."""
     builder = SparkSession.builder.appName(name).config("spark.ui.enabled", "false")
     spark = builder.config(map=STARTUP_SETTINGS).getOrCreate()
-    for setting, value in _SQL_DEFAULTS.items():
+    defaults = dict(_SQL_DEFAULTS)
+    if is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(default_parallelism(spark))
+    for setting, value in defaults.items():
         if spark.conf.get(setting, None) is None:
             spark.conf.set(setting, value)
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs on one machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle is spread over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

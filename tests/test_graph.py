@@ -95,6 +95,13 @@ def test_huge_groups_that_are_alike_are_not_paired_up(spark):
     assert_same_rows(degrees.groupBy("degree").count(), [(50_000, 49_999), (49_999, 2)])
 
 
+def test_a_large_cast_in_many_groups_is_not_listed_for_its_members(spark):
+    regulars = [f"p{number}" for number in range(150)]
+    network = build_network(as_groups(spark, [[*regulars, "guest"], *[regulars] * 200]))
+    assert network.lists.isEmpty()
+    assert_same_rows(network.degrees().groupBy("degree").count(), [(150, 151)])
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("max_small_group", [10, 1000], ids=["mixed", "no crowds"])
 def test_pagerank_meets_its_tolerance(spark, groups, max_small_group):

@@ -6,8 +6,9 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from cinelake.operators.edit_distance import within_one_edit
-from cinelake.operators.set_similarity import Search, most_similar
+from cinelake.operators.edit_distance import BLOCKS, within_one_edit
+from cinelake.operators.similarity.nearest import most_similar
+from cinelake.operators.similarity.search import Search
 from tests.builders import frame
 from tests.compare import assert_same_rows
 
@@ -28,6 +29,11 @@ def best_partners(sets: dict[str, set], search: Search) -> list[tuple]:
     return rows
 
 
+def as_items(spark, sets: dict[str, set]):
+    rows = [(name, list(members)) for name, members in sets.items()]
+    return frame(spark, rows, "id string, members array<string>")
+
+
 def varied_sets(seed: int) -> dict[str, set]:
     """Families of sets of very different sizes, whose members are swapped, added and dropped."""
     random = Random(seed)
@@ -45,26 +51,41 @@ def varied_sets(seed: int) -> dict[str, set]:
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize(
     "search",
-    [SEARCH, Search(2, 1, Fraction(1, 3), max_short_set=4), Search(30, 3, Fraction(7, 10))],
+    [
+        SEARCH,
+        Search(2, 1, Fraction(1, 3), max_short_set=4, max_rare_count=20),
+        Search(30, 3, Fraction(7, 10), max_rare_count=1000),
+    ],
     ids=["usual", "loose", "strict"],
 )
 def test_partners_are_those_of_all_pairs(spark, search):
     sets = varied_sets(search.partners)
-    rows = [(name, list(members)) for name, members in sets.items()]
-    items = frame(spark, rows, "id string, members array<string>")
-    assert_same_rows(most_similar(items, search), best_partners(sets, search))
+    assert_same_rows(most_similar(as_items(spark, sets), search), best_partners(sets, search))
 
 
-def test_a_huge_family_of_similar_sets_is_not_paired_up(spark):
+@pytest.mark.parametrize("regulars", ["abc", "abcdefghijkl"], ids=["short", "long"])
+def test_a_huge_family_of_similar_sets_is_not_paired_up(spark, regulars):
     """All 900 million pairs of these episodes qualify."""
     episodes = 30_000
     guest = F.concat(F.lit("guest"), "id")
-    items = spark.range(episodes).withColumn("members", F.array(*map(F.lit, "abc"), guest))
+    items = spark.range(episodes).withColumn("members", F.array(*map(F.lit, regulars), guest))
     partners = most_similar(items, SEARCH).groupBy("similar_id", "similarity").count()
-    expected = [(first, 0.6, episodes - 1) for first in range(5)] + [(5, 0.6, 5)]
+    alike = len(regulars) / (len(regulars) + 2)
+    expected = [(first, alike, episodes - 1) for first in range(5)] + [(5, alike, 5)]
     assert_same_rows(partners, expected)
 
 
+def test_a_shared_guest_counts_within_and_between_long_families(spark):
+    random = Random(1)
+    series = [[f"r{number}" for number in range(start, start + 10)] for start in (0, 1, 3)]
+    guests = [f"g{number}" for number in range(150)]
+    sets = {
+        f"m{number}": {*random.choice(series), *random.sample(guests, random.randint(0, 3))}
+        for number in range(400)
+    }
+    assert_same_rows(most_similar(as_items(spark, sets), SEARCH), best_partners(sets, SEARCH))
+
+
 def edit_distance(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, start=1):
@@ -74,7 +95,7 @@ def edit_distance(a: str, b: str) -> int:
     return row[-1]
 
 
-@pytest.mark.parametrize("blocks", [1, 3, 16])
+@pytest.mark.parametrize("blocks", [1, 3, 16, BLOCKS])
 def test_no_single_edit_is_missed(spark, blocks):
     random = Random(blocks)
     long = "the quick brown 😀 jumps over the lazy dög"
