@@ -32,7 +32,8 @@ from cinelake.streaming.run import StreamRun
 _OPTIONS = {
     "source": "delivered catalog: CSV files, or a table of CSV records named *.parquet",
     "exports": "later exports: CSV files, or a table of CSV records named *.parquet",
-    "raw-zone": "folder of the landed CSV folders",
+    "raw-zone": "folder that delivered data is landed in",
+    "format": "format of the landed catalog; csv unless given",
     "tables": "folder or JDBC URL of the result tables",
     "topic": "folder of messages, or kafka://host:port/topic",
     "pages": "pages of movies: a table named *.parquet, or saved JSON files",
@@ -86,7 +87,7 @@ def _parser() -> argparse.ArgumentParser:
         for option in options.split():
             _add_option(command, option.strip("[]"), required=not option.startswith("["))
 
-    add("land", _land, "source raw-zone")
+    add("land", _land, "source raw-zone [format]")
     add("reports", _reports, "raw-zone tables")
     add("feed", _feed, f"arrivals topic {_RUN_OPTIONS}")
     add("vote-totals", _vote_totals, f"topic tables {_RUN_OPTIONS}")
@@ -110,6 +111,7 @@ def _add_option(command: argparse.ArgumentParser, name: str, required: bool) ->
     command.add_argument(
         f"--{name}",
         type=int if name == "batch-size" else str,
+        choices=("csv", "parquet") if name == "format" else None,
         default=default,
         required=required and default is None,
         help=_OPTIONS[name],
@@ -134,7 +136,8 @@ def _setting(text: str) -> tuple[str, str]:
 
 def _land(spark: SparkSession, args: Namespace) -> None:
     """Land the delivered catalog in the raw zone, every cell as unchanged text."""
-    raw_zone.land_catalog(_delivered_cells(spark, args.source), args.raw_zone)
+    cells = _delivered_cells(spark, args.source)
+    raw_zone.land_catalog(cells, args.raw_zone, as_parquet=args.format == "parquet")
 
 
 def _reports(spark: SparkSession, args: Namespace) -> None:

@@ -1,15 +1,16 @@
-"""The jobs that fill the raw zone with CSV folders. A rerun replaces a job's folder.
+"""The jobs that fill the raw zone. A rerun replaces a job's folder.
 
 Each job returns its rows as read back from the folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinelake.filesystem import child
+from cinelake.filesystem import child, find
 from cinelake.operators.lists import lists_as_text
 from cinelake.plans import cast, catalog, listings
 from cinelake.schemas import CATALOG_CELLS
 from cinelake.sinks.csv_folder import read_csv, replace_csv
+from cinelake.sinks.result_tables import FolderTables
 from cinelake.sources.catalog_csv import with_types
 
 CATALOG_FOLDER = "movies"
@@ -18,14 +19,22 @@ CAST_FOLDER = "cast"
 TYPED_CATALOG_FOLDER = "typed_catalog_genres"
 
 
-def land_catalog(cells: DataFrame, raw_zone: str) -> DataFrame:
-    """Land delivered catalog rows with every cell as unchanged text."""
+def land_catalog(cells: DataFrame, raw_zone: str, as_parquet: bool = False) -> DataFrame:
+    """Land delivered catalog rows with every cell as unchanged text.
+
+    CSV can be opened with any tool. Parquet lets later jobs read only the columns they need.
+    """
+    if as_parquet:
+        return FolderTables(raw_zone).replace(CATALOG_FOLDER, cells)
     return replace_csv(cells, child(raw_zone, CATALOG_FOLDER))
 
 
 def landed_catalog(spark: SparkSession, raw_zone: str) -> DataFrame:
-    """The landed catalog with the raw catalog's types."""
-    return with_types(read_csv(spark, child(raw_zone, CATALOG_FOLDER), CATALOG_CELLS))
+    """The landed catalog, in whichever format it is, with the raw catalog's types."""
+    folder = child(raw_zone, CATALOG_FOLDER)
+    if find(spark, folder, "part-00000-*.parquet"):
+        return with_types(spark.read.schema(CATALOG_CELLS).parquet(folder))
+    return with_types(read_csv(spark, folder, CATALOG_CELLS))
 
 
 def load_genres(pages: DataFrame, genres: DataFrame, raw_zone: str) -> DataFrame:

@@ -9,6 +9,8 @@ word does not bring them together.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinelake.session import shuffle_partitions
+
 # Up to this length a block is one code point. The bound keeps the keys of a runaway text few.
 BLOCKS = 128
 
@@ -41,8 +43,10 @@ def _block_keys(texts: DataFrame, known_length: Column, blocks: int) -> DataFram
 
     before = F.left(text, boundary(block))
     after = F.right(text, length - boundary(block + 1))
+    # Spark would size the tasks by the texts, and not by the many keys that are made from them.
     return (
-        texts.select("text", known_length.alias("length"))
+        texts.repartition(shuffle_partitions(texts.sparkSession), "text")
+        .select("text", known_length.alias("length"))
         .where(length > 0)
         .withColumn("block", F.explode(F.sequence(F.lit(0), count - 1)))
         .select("text", F.xxhash64(length, block, before, after).alias("key"))

@@ -69,19 +69,14 @@ def spread_join(
 
 
 def split_join(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    *,
-    hot: Sequence[int] | None = None,
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join to a table with one row per key: hot keys by broadcast, the others by shuffle.
 
     Unlike salting, this also copes with rows that are exact copies. At most `MAX_HOT_KEYS` rows
     are broadcast. Both sides are read more than once, so they should be cheap to read.
     """
-    hot = hot_keys(rows, keys) if hot is None else hot
+    hot = hot_keys(rows, keys)
     if not hot:
         return rows.join(table, list(keys), how)
     is_hot = _is_hot(rows, keys, hot)

@@ -5,7 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.functions.text import comma_list, grouped_number, has_unit, number_with_unit
+from cinelake.functions.text import (
+    comma_list,
+    grouped_number,
+    has_unit,
+    number_with_unit,
+    trimmed_comma_list,
+)
 from cinelake.operators.ranking import first_per_key
 from cinelake.schemas import CATALOG_COLUMNS
 
@@ -22,17 +28,19 @@ DURATION_CLASSES = ((60, "Less than 1 hour"), (120, "1-2 hours"), (180, "2-3 hou
 LONGEST_CLASS = "More than 3 hours"
 
 
-def clean(raw: DataFrame) -> DataFrame:
+def clean(raw: DataFrame, keep_inner_spaces: bool = False) -> DataFrame:
     """Keep the rows with a movie id and a positive duration, and read their text.
 
     `duration` becomes minutes, `gross_income` a number (null if unreadable), and `genre`,
-    `directors_id` and `directors_name` lists without spaces. Repeated rows stay.
+    `directors_id` and `directors_name` lists. Their entries lose all spaces, or with
+    `keep_inner_spaces` only the outer ones. Repeated rows stay.
     """
+    split = trimmed_comma_list if keep_inner_spaces else comma_list
     return raw.where(has_movie_id() & (_minutes() > 0)).withColumns(
         {
             "duration": _minutes(),
             "gross_income": grouped_number(F.col("gross_income")),
-            **{name: comma_list(F.col(name)) for name in LIST_COLUMNS},
+            **{name: split(F.col(name)) for name in LIST_COLUMNS},
         }
     )
 

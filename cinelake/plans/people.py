@@ -18,19 +18,18 @@ def movie_credits(raw: DataFrame) -> DataFrame:
     Names are paired with ids by position and keep their inner spaces.
     """
 
-    def in_role(role: str, ids: str, names: str) -> Column:
+    def in_role(role: str, ids: Column, names: Column) -> Column:
         # Only ids make credits, so a missing list of names must not hide them.
         entries = F.arrays_zip(
-            trimmed_comma_list(F.col(ids)).alias("person_id"),
-            F.coalesce(trimmed_comma_list(F.col(names)), F.array()).alias("person_name"),
+            ids.alias("person_id"), F.coalesce(names, F.array()).alias("person_name")
         )
         return F.struct(F.lit(role).alias("role"), entries.alias("entries"))
 
+    stars = [trimmed_comma_list(F.col(name)) for name in ("stars_id", "stars_name")]
     roles = F.array(
-        in_role("director", "directors_id", "directors_name"),
-        in_role("star", "stars_id", "stars_name"),
+        in_role("director", F.col("directors_id"), F.col("directors_name")), in_role("star", *stars)
     )
-    lists = catalog.clean(raw.withColumn("roles", roles)).select("id", F.inline("roles"))
+    lists = catalog.clean(raw, keep_inner_spaces=True).select("id", F.inline(roles))
     return (
         explode_numbered(lists, F.col("entries"), "entry")
         .select("id", "role", "position", "entry.*")

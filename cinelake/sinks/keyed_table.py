@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cinelake.filesystem import OwnFolders, child, find
-from cinelake.operators.joins import split_join
+from cinelake.operators.joins import dimension_join
 
 
 @dataclass(frozen=True)
@@ -149,4 +149,4 @@ class KeyedTable:
         self, rows: DataFrame, others: DataFrame, how: str, skewed: bool = False
     ) -> DataFrame:
         keys = others.select(self._key).distinct()
-        return split_join(rows, keys, ["_key"], how, hot=None if skewed else [])
+        return dimension_join(rows, keys, ["_key"], how) if skewed else rows.join(keys, "_key", how)

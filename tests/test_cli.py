@@ -4,6 +4,7 @@ import pytest
 
 from cinelake import cli, queries
 from cinelake.jobs.deliveries import RatingHistory, StoredCatalog
+from cinelake.jobs.raw_zone import landed_catalog
 from cinelake.sinks.result_tables import open_tables
 from cinelake.sources.tables import table_path
 from cinelake.streaming import totals
@@ -53,6 +54,14 @@ def test_running_everything_again_replaces_reports_and_resumes(spark, run, tmp_p
     assert rows_of(stored("movies_total_ratings")) == [("k", 10.0)]
 
 
+def test_landing_in_either_format_replaces_what_was_landed_before(spark, run, tmp_path):
+    for number, file_format in enumerate(["csv", "parquet", "csv"]):
+        row = movie(f"tt{number}", name=' "padded" ')
+        deliver(tmp_path / "movies.csv", row)
+        run("land", source=tmp_path / "movies.csv", raw_zone=tmp_path / "raw", format=file_format)
+        assert rows_of(landed_catalog(spark, str(tmp_path / "raw"))) == [tuple(row.values())]
+
+
 def test_later_csv_files_are_merged_into_the_landed_catalog(spark, run, tmp_path, monkeypatch):
     monkeypatch.setenv("CINELAKE_RAW_ZONE", str(tmp_path / "raw"))
     deliver(tmp_path / "first.csv", movie(), movie("tt2"))
