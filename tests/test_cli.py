@@ -7,7 +7,7 @@ from cinelake.jobs.deliveries import RatingHistory, StoredCatalog
 from cinelake.jobs.raw_zone import landed_catalog
 from cinelake.sinks.result_tables import open_tables
 from cinelake.sources.tables import table_path
-from cinelake.streaming import totals
+from cinelake.streaming import casts, routing, totals
 from tests.builders import add_file, export, message, movie
 from tests.compare import assert_matches_statement, assert_same_rows, rows_of
 
@@ -84,6 +84,39 @@ def test_the_feeder_and_the_consumer_meet_on_a_topic(spark, run, awkward_dir, tm
     assert_matches_statement(stored, "feed_to_vote_totals", awkward_dir)
 
 
+def test_the_archive_can_be_replayed_as_a_topic(spark, run, awkward_dir, tmp_path):
+    topic = table_path(awkward_dir, "movie_messages")
+    run("stream", "archive", topic=topic, output=tmp_path, checkpoint=tmp_path / "archiver")
+    run(
+        "stream-genres",
+        "totals",
+        topic=tmp_path / routing.ARCHIVE_FOLDER,
+        genres=table_path(awkward_dir, "genre_dim"),
+        tables=tmp_path,
+        checkpoint=tmp_path / "replay",
+    )
+    stored = open_tables(str(tmp_path)).read(spark, totals.GENRE_TOTALS_TABLE)
+    assert_matches_statement(stored, "stream_genre_vote_totals", awkward_dir)
+
+
+def test_casts_follow_their_replies_file_by_file(spark, run, awkward_dir, tmp_path):
+    replies = table_path(awkward_dir, "credit_replies")
+    run("stream-casts", arrivals=replies, output=tmp_path, checkpoint=tmp_path / "at", batch_size=1)
+    members = casts.read_cast_members(spark, str(tmp_path))
+    assert_matches_statement(members, "stream_cast_upsert", awkward_dir)
+
+
+def test_a_trained_model_scores_a_later_delivery(spark, run, tmp_path):
+    source, raw_zone = tmp_path / "movies.csv", tmp_path / "raw"
+    deliver(source, movie(genre="War", description="a battle"), movie("tt2", description="a kiss"))
+    run("land", source=source, raw_zone=raw_zone)
+    run("train", "genre", raw_zone=raw_zone, output=tmp_path / "model")
+    deliver(source, movie("tt3", genre=None, description="The last BATTLE"))
+    run("land", source=source, raw_zone=raw_zone)
+    run("score", "genre", raw_zone=raw_zone, model=tmp_path / "model", tables=tmp_path)
+    assert rows_of(open_tables(str(tmp_path)).read(spark, "predicted_genre")) == [("tt3", "War")]
+
+
 def test_the_cast_loader_follows_the_genre_loader(spark, run, awkward_dir, tmp_path):
     pages, genres, replies = (
         table_path(awkward_dir, name) for name in ("rated_pages", "genre_dim", "credit_replies")
