@@ -37,7 +37,8 @@ def train_and_score(kind: type[Model], raw: DataFrame, folder: str) -> DataFrame
 
     model.save(child(folder, "model"))
     scored = tables.replace("predictions", model.predict(movies).select(*columns, kind.PREDICTED))
-    tables.replace("evaluation", model.evaluate(scored))
+    evaluation = tables.replace("evaluation", model.evaluate(scored))
+    logger.info("Trained %s: %s", kind.__name__, evaluation.first().asDict())
     return scored
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.operators.running import max_of, with_preceding
+from cinelake.scratch import materialize
 
 
 def as_of_join(
@@ -17,7 +18,10 @@ def as_of_join(
     the greatest by the remaining columns is the last.
     """
     entry = F.struct(at, *history.drop(at, *keys).columns).alias("_entry")
-    timeline = rows.unionByName(history.select(*keys, at, entry), allowMissingColumns=True)
+    # Sorting reads its input twice, the first time to choose where to cut it.
+    timeline = materialize(
+        rows.unionByName(history.select(*keys, at, entry), allowMissingColumns=True)
+    )
     # The hash lets the rows of a single key and time be cut into slices too.
     order = [at, F.col("_entry").isNull(), F.xxhash64(*timeline.columns)]
     return (

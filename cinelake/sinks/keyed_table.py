@@ -8,7 +8,6 @@ interrupted write leaves the table as it was. There must be one writer at a time
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -67,10 +66,7 @@ class KeyedTable:
         self.spark = spark
         self.path = child(folder, layout.name)
         self.schema = layout.schema()
-        self._key_columns = list(layout.keys)
-        self._key = F.struct(*layout.keys).alias("_key")
-        self._skewed = layout.skewed
-        self._snapshot_every = layout.snapshot_every
+        self._layout = layout
         self._written = OwnFolders(spark)
 
     def next_version(self) -> int:
@@ -83,22 +79,18 @@ class KeyedTable:
         With `keys_of`, only the rows whose keys occur in that DataFrame. A filter on the key
         columns of the result is pushed down to the files.
         """
-        parts = self._parts(before)
+        parts, skewed = self._parts(before), self._layout.skewed
         if not parts:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
             return self.spark.range(1).select(*nulls).limit(0)
-        rows, *changes = [self._scan(part) for part in parts]
+        base, *changes = parts
+        rows = self._scan(base)
         if keys_of is not None:
-            rows = self._match(rows, keys_of, "left_semi", self._skewed)
-        if changes:
-            changed = reduce(DataFrame.union, changes)
-            kept = self._match(rows, changed, "left_anti", self._skewed)
-            if keys_of is not None:
-                changed = self._match(changed, keys_of, "left_semi")
-            age = F.rank().over(Window.partitionBy(*self._key_columns).orderBy(F.desc("_version")))
-            newest = changed.withColumn("_age", age).where(F.col("_age") == 1)
-            rows = kept.unionByName(newest.drop("_age"))
-        return rows.select(*self.schema.names)
+            rows = self._match(rows, keys_of, "left_semi", skewed)
+        if not changes:
+            return rows
+        unchanged = self._match(rows, self._scan(*changes), "left_anti", skewed)
+        return unchanged.union(self._newest(changes, keys_of))
 
     def upsert(self, rows: DataFrame, version: int) -> DataFrame:
         """Store `rows` as `version` and return them as stored.
@@ -114,14 +106,34 @@ class KeyedTable:
         part = _Part(version, is_snapshot=False)
         self._write(rows.select(*columns), part)
         self._snapshot_if_due(version)
-        return self._scan(part).select(*self.schema.names)
+        return self._scan(part)
+
+    def _newest(self, changes: list[_Part], keys_of: DataFrame | None) -> DataFrame:
+        """Each key's rows from the last of `changes` that has it. Folder names sort by version."""
+        folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+        rows = self._scan(*changes).withColumn("_folder", folder)
+        if keys_of is not None:
+            rows = self._match(rows, keys_of, "left_semi")
+        if len(changes) > 1:
+            age = F.rank().over(Window.partitionBy(*self._layout.keys).orderBy(F.desc("_folder")))
+            rows = rows.withColumn("_age", age).where(F.col("_age") == 1)
+        return rows.select(*self.schema.names)
+
+    def _match(
+        self, rows: DataFrame, others: DataFrame, how: str, skewed: bool = False
+    ) -> DataFrame:
+        """Keep or drop the `rows` whose key is in `others`. In a struct, null equals null."""
+        key = F.struct(*self._layout.keys).alias("_key")
+        keyed, keys = rows.select("*", key), others.select(key).distinct()
+        join = dimension_join if skewed else DataFrame.join
+        return join(keyed, keys, ["_key"], how).drop("_key")
 
     def _snapshot_if_due(self, version: int) -> None:
         """The newest `version` could still be rewritten, so a snapshot ends at the one before."""
         settled = self._parts(before=version)
-        if len(settled) > self._snapshot_every:
+        if len(settled) > self._layout.snapshot_every:
             in_use = self._parts()
-            rows = self.read(before=version).sortWithinPartitions(*self._key_columns)
+            rows = self.read(before=version).sortWithinPartitions(*self._layout.keys)
             self._write(rows, _Part(settled[-1].version, is_snapshot=True))
             # What was in use until now stays until the next snapshot, for readers still at work.
             self._written.remove(keep=tuple(map(self._path_of, in_use + self._parts())))
@@ -136,17 +148,10 @@ class KeyedTable:
     def _path_of(self, part: _Part) -> str:
         return child(self.path, part.name)
 
-    def _scan(self, part: _Part) -> DataFrame:
-        rows = self.spark.read.schema(self.schema).parquet(self._path_of(part))
-        return rows.select("*", self._key, F.lit(part.version).alias("_version"))
+    def _scan(self, *parts: _Part) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*map(self._path_of, parts))
 
     def _write(self, rows: DataFrame, part: _Part) -> None:
         self._written.claim(self._path_of(part))
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.mode("overwrite").parquet(self._path_of(part))
-
-    def _match(
-        self, rows: DataFrame, others: DataFrame, how: str, skewed: bool = False
-    ) -> DataFrame:
-        keys = others.select(self._key).distinct()
-        return dimension_join(rows, keys, ["_key"], how) if skewed else rows.join(keys, "_key", how)

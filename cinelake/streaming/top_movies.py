@@ -59,6 +59,7 @@ def start_top_movies(
 
 
 def _score(genres: DataFrame) -> Column:
+    """The weighted rating, or null for a movie with negative votes or one of a few genres."""
     unranked = genres.where(F.col("name").isin(*UNRANKED_GENRES)).agg(F.collect_set("id")).first()
     is_unranked = F.arrays_overlap("genre_ids", F.lit(unranked[0]).cast("array<bigint>"))
     is_ranked = (F.col("vote_count") >= 0) & ~is_unranked.eqNullSafe(True)
@@ -83,6 +84,7 @@ def _updated_leaders(leaders: DataFrame, changed: DataFrame, length: int) -> Dat
         F.lit(last.standing.score).alias("score"),
         F.lit(last.standing.movie_id).cast("bigint").alias("movie_id"),
     )
+    # Neither broadcast has more than `length` rows.
     replaced = changed.join(F.broadcast(leaders), "movie_id", "left_semi")
     unchanged = leaders.join(F.broadcast(replaced), "movie_id", "left_anti")
     return materialize(_best(unchanged.union(changed.where(_standing() <= floor)), length))
