@@ -94,10 +94,9 @@ def _strangers(visits: DataFrame, groups: DataFrame, crowds: DataFrame) -> DataF
     Visitors from one home share this list, so crowds that are much alike add next to nothing.
     """
     at_home = _per_member(crowds).select(F.col("group").alias("crowd"), "node")
+    visited = visits.select("crowd", "group").distinct().join(groups, "group")
     return (
-        _per_member(visits.select("crowd", "group").distinct().join(groups, "group"))
-        .drop("members")
-        .join(at_home, ["crowd", "node"], "left_anti")
+        dimension_join(_per_member(visited).drop("members"), at_home, at_home.columns, "left_anti")
         .groupBy("crowd", "group", "size")
         .agg(F.collect_list("node").alias("members"))
     )
