@@ -18,6 +18,7 @@ from cinelake.operators.similarity.search import (
     own_overlaps,
 )
 from cinelake.scratch import materialize
+from cinelake.session import shuffle_partitions
 
 
 def overlaps(sets: DataFrame, search: Search) -> DataFrame:
@@ -82,8 +83,10 @@ def _look_up(probes: DataFrame, postings: DataFrame, search: Search) -> DataFram
 def _compare(pairs: DataFrame, sets: DataFrame, search: Search) -> DataFrame:
     """The qualifying overlaps among `pairs` of `set_id` and `other_id`."""
     others = sets.toDF("other_id", "other_ids", "other_members", "other_size")
+    # Alike sets compress so well that Spark would leave all the comparing to a few tasks.
     return (
         salted_join(materialize(pairs.distinct()), others, ["other_id"], spread_by="set_id")
+        .repartition(shuffle_partitions(sets.sparkSession), "set_id")
         .join(sets, "set_id")
         .withColumn("shared", F.size(F.array_intersect("members", "other_members")))
         .where(search.qualifies())
