@@ -1,6 +1,7 @@
 """Path operations on any file system that Spark can reach (HDFS, object stores, local disk)."""
 
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -35,6 +36,13 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or []]
 
 
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file. It is an error if `path` exists."""
+    system, location = _resolve(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(content)
+
+
 class OwnFolders:
     """Remembers the folders that this run created, and can remove those and no others."""
 

@@ -5,7 +5,7 @@ A written table cuts the lineage, outlives any executor and tells the planner it
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -36,19 +36,20 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, and return them as read from a table in the shared folder."""
-    return _store(rows, new_folder(rows.sparkSession, "scratch"))
+    return _store(rows, new_folder(rows.sparkSession, "scratch"), _open_scope.get())
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Remove the tables materialized inside the block when it ends.
 
-    Results that depend on them must be written or collected within the block.
+    Results that depend on them must be written or collected within the block, or be given to the
+    function that the block receives, which materializes them in a table that outlives it.
     """
-    folders = OwnFolders(spark)
+    enclosing, folders = _open_scope.get(), OwnFolders(spark)
     token = _open_scope.set(folders)
     try:
-        yield
+        yield lambda rows: _store(rows, new_folder(spark, "result"), enclosing)
     finally:
         _open_scope.reset(token)
         folders.remove()
@@ -64,13 +65,13 @@ class RollingTable:
         """Materialize `rows`, which may be computed from the previous step."""
         path = new_folder(rows.sparkSession, "step")
         self._steps.claim(path)
-        stored = _store(rows, path)
+        stored = _store(rows, path, _open_scope.get())
         self._steps.remove(keep=(path,))
         return stored
 
 
-def _store(rows: DataFrame, path: str) -> DataFrame:
-    if scope := _open_scope.get():
+def _store(rows: DataFrame, path: str, scope: OwnFolders | None) -> DataFrame:
+    if scope:
         scope.claim(path)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

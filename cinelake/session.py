@@ -1,4 +1,7 @@
-"""The Spark session that the command line runs jobs in."""
+"""The Spark session that the command line runs jobs in, and the settings that jobs rely on."""
+
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -34,9 +37,22 @@ def job_session(name: str) -> SparkSession:
     return spark
 
 
+@contextmanager
+def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply, inside the block, those of `defaults` that the user has not set."""
+    unset = [setting for setting in defaults if spark.conf.get(setting, None) is None]
+    for setting in unset:
+        spark.conf.set(setting, defaults[setting])
+    try:
+        yield
+    finally:
+        for setting in unset:
+            spark.conf.unset(setting)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole session runs on one machine."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
