@@ -1,7 +1,7 @@
 """Byte-level BPE that encodes each distinct word once.
 
-Such a tokenizer never merges across the point where whitespace follows anything else, so a text's
-ids are those of its words, each taken with the whitespace before it.
+Such a tokenizer never merges across a point where whitespace follows anything else, or a stop
+follows a letter. So a text's ids are those of its words, each with the whitespace before it.
 """
 
 from functools import lru_cache
@@ -20,8 +20,12 @@ CACHED_WORDS = 600_000
 _MAX_CACHED_WORD_BYTES = 32
 _WORDS_PER_CALL = 512
 _SPACE_OR_NEWLINE = byte_class((0x0A, 0x0A), (0x20, 0x20))
+_STOP = byte_class((0x2C, 0x2C), (0x2E, 0x2E))
+_LETTER = byte_class((0x41, 0x5A), (0x61, 0x7A))
 _ENDS_WHITESPACE = np.zeros(256, bool)
 _ENDS_WHITESPACE[[chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()]] = True
+# At 256 * a + b: whether a word ends between the bytes a and b.
+_IS_CUT = (np.outer(~_ENDS_WHITESPACE, _SPACE_OR_NEWLINE) | np.outer(_LETTER, _STOP)).ravel()
 
 
 class WordEncoder:
@@ -44,7 +48,7 @@ class WordEncoder:
         """The ids of all texts end to end, and the bounds between which each text's ids lie."""
         data, offsets = byte_view(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = _SPACE_OR_NEWLINE[data[1:]] & ~_ENDS_WHITESPACE[data[:-1]]
+        is_cut[1:-1] = _IS_CUT.take(data[:-1] * np.uint16(256) + data[1:])
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_array(data, cuts).dictionary_encode()
