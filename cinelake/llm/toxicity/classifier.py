@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.llm.corpus import keyed, texts, working_tables
+from cinelake.llm.near_dedup.sketches import shingle_sets
 from cinelake.llm.tasks import Columns, map_partitions, map_texts, slices
 from cinelake.llm.toxicity.kneser_ney import BigramCounts, BigramModel, shared_backoff
 from cinelake.llm.toxicity.stems import Stems, select_stems
@@ -20,6 +21,7 @@ from cinelake.scratch import materialize
 # One example in this many is kept from a trial model, to see what log-ratios unseen texts get.
 CALIBRATION_FOLDS = 4
 
+_FAMILY_WORDS = 5
 _NEWTON_STEPS = 50
 
 
@@ -96,9 +98,9 @@ def fit_toxicity(
     """Learn from the documents that `labels` (`doc_id`, `toxic` as 0 or 1) marks.
 
     At most `examples_per_class` labelled documents of each class are used, chosen by a hash of
-    their id. This bounds the size of the model. Null ids and labels teach nothing. An id or a text
-    that occurs several times counts once, as toxic if any of its labels says so. Without toxic
-    examples every score is 0; with only toxic ones it is 1.
+    their id. This bounds the size of the model. Null ids and labels teach nothing. An id that
+    occurs several times counts once, as toxic if any of its labels says so, and copies of a text
+    count once in their class. Without toxic examples every score is 0; with only those it is 1.
     """
     with working_tables(docs.sparkSession):
         examples = materialize(_examples(docs, labels, examples_per_class))
@@ -121,7 +123,19 @@ def _examples(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
     )
     chosen = texts(docs).join(F.broadcast(toxic.union(ordinary)), "doc_id")
     one_per_id = chosen.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
-    return one_per_id.groupBy("text").agg(F.max("toxic").alias("toxic"))
+    return _one_per_family(one_per_id)
+
+
+def _one_per_family(examples: DataFrame) -> DataFrame:
+    """Thin out near copies, or every word of a much-copied toxic text would look like an insult."""
+
+    def with_least_shingle(batches):
+        for batch in slices(batches):
+            least = [own[:1].tobytes() for own in shingle_sets(batch["text"], _FAMILY_WORDS)]
+            yield [batch["toxic"], batch["text"], least]
+
+    marked = map_partitions(examples, with_least_shingle, "toxic boolean, text string, least binary")
+    return marked.groupBy("least", "toxic").agg(F.max("text").alias("text")).drop("least")
 
 
 def _fit_models(examples: DataFrame) -> ClassModels:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cinelake.llm.arrays import LOWER_ALPHANUMERIC, owners_of, split_words
 from cinelake.llm.tasks import map_partitions, slices
+from cinelake.operators.ranking import first_per_key
 from cinelake.scratch import materialize
 
 # A stem is a word's beginning of one of these lengths, or the whole word with its end mark.
@@ -57,12 +58,17 @@ def select_stems(examples: DataFrame) -> Stems:
     if not (totals.toxic and totals.ordinary):
         return Stems([])
     beginnings = F.array("word", *(F.substring("word", 1, length) for length in STEM_LENGTHS))
-    stems = words.withColumn("stem", F.explode(F.array_distinct(beginnings))).groupBy("stem")
-    lifted = MIN_LIFT * totals.toxic
-    tested = stems.agg(*sums).withColumn("evidence", _evidence(lifted / (lifted + totals.ordinary)))
-    telling = tested.where(F.col("evidence") >= MIN_EVIDENCE).collect()
-    telling.sort(key=lambda row: (-row.evidence, -len(row.stem), row.stem))
-    return Stems([row.stem for row in telling])
+    options = words.withColumn("stem", F.explode(F.array_distinct(beginnings)))
+    share = MIN_LIFT * totals.toxic / (MIN_LIFT * totals.toxic + totals.ordinary)
+
+    def telling(assigned: DataFrame) -> DataFrame:
+        tested = assigned.groupBy("stem").agg(*sums).select("stem", _evidence(share))
+        return tested.where(F.col("evidence") >= MIN_EVIDENCE)
+
+    # A short stem may pass only thanks to a longer one, so it is tested again on what it is left.
+    order = [F.desc("evidence"), F.length("stem").desc(), "stem"]
+    chosen = first_per_key(options.join(telling(options), "stem"), ["word"], order)
+    return Stems([row.stem for row in telling(chosen).orderBy(order).collect()])
 
 
 def _evidence(share: float) -> Column:
@@ -74,7 +80,7 @@ def _evidence(share: float) -> Column:
         return F.when(observed > 0, 2 * observed * F.log(observed / expected)).otherwise(0)
 
     statistic = term(toxic, uses * share) + term(ordinary, uses * (1 - share))
-    return F.when(toxic > uses * share, statistic).otherwise(0)
+    return F.when(toxic > uses * share, statistic).otherwise(0).alias("evidence")
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
