@@ -42,6 +42,8 @@ _KNOWN_FORM = re.compile(
     | (?:md5|sha(?:1|256|384|512))-.+       # integrity hashes of web resources and packages
     | Qm[1-9A-HJ-NP-Za-km-z]{44}            # content identifiers
     | [0-7][0-9A-HJKMNP-TV-Z]{25}           # ULIDs
+    | (?:[A-Z]++[0-9]{0,4}(?:_|$)){3,}+     # names of constants
+    | (?:[a-z]++[0-9]{0,4}(?:[_/-]|$)){3,}+ # names and paths in lower case
     """,
     re.VERBOSE,
 )
