@@ -22,10 +22,10 @@ def connected_components(groups: DataFrame) -> DataFrame:
     )
     passes = []
     while not passes or not edges.isEmpty():
-        picked = materialize(_pick_parents(edges, seed=len(passes)))
+        picked = materialize(pick_parents(edges, seed=len(passes)))
         parents, hubs = picked.drop("count"), hot_among(picked, ["node"])
         passes.append((parents, hubs))
-        edges = stored.advance(_contract(edges, parents, hubs))
+        edges = stored.advance(contract(edges, parents, hubs))
     return _name_components(materialize(_roots(passes)))
 
 
@@ -35,14 +35,14 @@ def _draw(node: Column, seed: int) -> Column:
     return F.struct(F.xxhash64(F.lit(str(seed)), node).alias("lot"), node.alias("node"))
 
 
-def _pick_parents(edges: DataFrame, seed: int) -> DataFrame:
+def pick_parents(edges: DataFrame, seed: int) -> DataFrame:
     """Each `node` with its `parent` and the `count` of its edges."""
     ends = edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "neighbour"))
     lowest = F.least(F.min(_draw(F.col("neighbour"), seed)), _draw(F.col("node"), seed))
     return ends.groupBy("node").agg(lowest["node"].alias("parent"), F.count("*").alias("count"))
 
 
-def _contract(edges: DataFrame, parents: DataFrame, hubs: list[int]) -> DataFrame:
+def contract(edges: DataFrame, parents: DataFrame, hubs: list[int]) -> DataFrame:
     """The distinct edges between different parents."""
     half = salted_join(edges, parents.toDF("a", "of_a"), ["a"], spread_by="b", hot=hubs)
     both = salted_join(half, parents.toDF("b", "of_b"), ["b"], spread_by="a", hot=hubs)
