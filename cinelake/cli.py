@@ -10,6 +10,7 @@ import logging
 import os
 from argparse import Namespace
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,10 +21,11 @@ from cinelake.jobs.reports import build_reports
 from cinelake.jobs.run_all import run_all
 from cinelake.scratch import scratch_scope
 from cinelake.session import job_session
+from cinelake.sinks.keyed_table import superseded_folders
 from cinelake.sinks.result_tables import ResultTables, open_tables
 from cinelake.sources import json_files
-from cinelake.sources.catalog_csv import read_catalog_files, record_cells
-from cinelake.sources.csv_records import read_csv_records
+from cinelake.sources.catalog_csv import record_cells
+from cinelake.sources.csv_files import read_csv_records
 from cinelake.sources.tables import stream_parquet
 from cinelake.sources.topics import Topic, open_topic
 from cinelake.streaming import casts, movies, routing, top_movies, totals, trending
@@ -32,6 +34,7 @@ from cinelake.streaming.run import StreamRun
 _OPTIONS = {
     "source": "delivered catalog: CSV files, or a table of CSV records named *.parquet",
     "exports": "later exports: CSV files, or a table of CSV records named *.parquet",
+    "records": "whether cells of CSV files hold line breaks; single-line unless given",
     "raw-zone": "folder that delivered data is landed in",
     "format": "format of the landed catalog; csv unless given",
     "tables": "folder or JDBC URL of the result tables",
@@ -42,11 +45,13 @@ _OPTIONS = {
     "arrivals": "folder in which Parquet files of stored replies arrive",
     "output": "folder that the job writes to",
     "model": "output folder of an earlier training",
+    "keyed-table": "folder of a table that a stream or merge keeps up to date",
     "data": "folder of the input tables",
     "checkpoint": "folder for the stream's progress and state",
     "every": "run until stopped, with a batch this often, such as '20 seconds'",
     "batch-size": "files (or Kafka messages) per batch",
 }
+_CHOICES = {"format": ("csv", "parquet"), "records": ("single-line", "multi-line")}
 _RUN_OPTIONS = "checkpoint [every] [batch-size]"
 
 _MESSAGE_STREAMS = {
@@ -87,15 +92,16 @@ def _parser() -> argparse.ArgumentParser:
         for option in options.split():
             _add_option(command, option.strip("[]"), required=not option.startswith("["))
 
-    add("land", _land, "source raw-zone [format]")
+    add("land", _land, "source [records] raw-zone [format]")
     add("reports", _reports, "raw-zone tables")
     add("feed", _feed, f"arrivals topic {_RUN_OPTIONS}")
     add("vote-totals", _vote_totals, f"topic tables {_RUN_OPTIONS}")
-    add("run-all", _run_all, f"source raw-zone topic tables {_RUN_OPTIONS}")
+    add("run-all", _run_all, f"source [records] raw-zone [format] topic tables {_RUN_OPTIONS}")
     add("load-genres", _load_genres, "pages genres raw-zone")
     add("load-cast", _load_cast, "credits raw-zone")
     add("load-typed-catalog", _load_typed_catalog, "genres raw-zone")
-    add("merge", _merge, "raw-zone exports output [tables]")
+    add("merge", _merge, "raw-zone exports [records] output [tables]")
+    add("superseded", _superseded, "keyed-table")
     add("stream", _stream, f"topic output {_RUN_OPTIONS}", [*_MESSAGE_STREAMS])
     add("stream-genres", _stream_genres, f"topic genres tables {_RUN_OPTIONS}", [*_GENRE_STREAMS])
     add("stream-casts", _stream_casts, f"arrivals output {_RUN_OPTIONS}")
@@ -111,7 +117,7 @@ def _add_option(command: argparse.ArgumentParser, name: str, required: bool) ->
     command.add_argument(
         f"--{name}",
         type=int if name == "batch-size" else str,
-        choices=("csv", "parquet") if name == "format" else None,
+        choices=_CHOICES.get(name),
         default=default,
         required=required and default is None,
         help=_OPTIONS[name],
@@ -136,7 +142,7 @@ def _setting(text: str) -> tuple[str, str]:
 
 def _land(spark: SparkSession, args: Namespace) -> None:
     """Land the delivered catalog in the raw zone, every cell as unchanged text."""
-    cells = _delivered_cells(spark, args.source)
+    cells = record_cells(_records(spark, args.source, args))
     raw_zone.land_catalog(cells, args.raw_zone, as_parquet=args.format == "parquet")
 
 
@@ -158,8 +164,8 @@ def _vote_totals(spark: SparkSession, args: Namespace) -> None:
 
 def _run_all(spark: SparkSession, args: Namespace) -> None:
     """Run land, reports and vote-totals, in that order."""
-    cells, messages = _delivered_cells(spark, args.source), _topic(args).read(spark)
-    run_all(cells, messages, args.raw_zone, _tables(args), _run(args))
+    cells, messages = record_cells(_records(spark, args.source, args)), _topic(args).read(spark)
+    run_all(cells, messages, args.raw_zone, _tables(args), _run(args), args.format == "parquet")
 
 
 def _load_genres(spark: SparkSession, args: Namespace) -> None:
@@ -184,7 +190,7 @@ def _load_typed_catalog(spark: SparkSession, args: Namespace) -> None:
 
 def _merge(spark: SparkSession, args: Namespace) -> None:
     """Apply later exports to the stored catalog, its genre income and its rating history."""
-    records = _table_or_files(spark, args.exports, schemas.CSV_RECORD, read_csv_records)
+    records = _records(spark, args.exports, args)
     stored = StoredCatalog(spark, args.output)
     stored.initialize(raw_zone.landed_catalog(spark, args.raw_zone))
     stored.track_income()
@@ -194,6 +200,12 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
         _tables(args).replace("refreshed_income_by_genre", stored.income_by_genre())
 
 
+def _superseded(spark: SparkSession, args: Namespace) -> None:
+    """List the folders of a keyed table that merges have replaced, and that can be deleted."""
+    for path in superseded_folders(spark, args.keyed_table):
+        print(path)
+
+
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run one of the message streams that write to a folder."""
     start = _MESSAGE_STREAMS[args.kind]
@@ -241,10 +253,9 @@ def _query(spark: SparkSession, args: Namespace) -> None:
         result.show(truncate=40)
 
 
-def _delivered_cells(spark: SparkSession, path: str) -> DataFrame:
-    if _is_table(path):
-        return record_cells(spark.read.schema(schemas.CSV_RECORD).parquet(path))
-    return read_catalog_files(spark, path)
+def _records(spark: SparkSession, path: str, args: Namespace) -> DataFrame:
+    read_files = partial(read_csv_records, multi_line=args.records == "multi-line")
+    return _table_or_files(spark, path, schemas.CSV_RECORD, read_files)
 
 
 def _genres(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -260,12 +271,7 @@ def _is_table(path: str) -> bool:
 
 
 def _tables(args: Namespace) -> ResultTables:
-    credentials = {
-        option: os.environ[variable]
-        for option, variable in (("user", "CINELAKE_DB_USER"), ("password", "CINELAKE_DB_PASSWORD"))
-        if variable in os.environ
-    }
-    return open_tables(args.tables, credentials | dict(args.jdbc_option))
+    return open_tables(args.tables, dict(args.jdbc_option))
 
 
 def _topic(args: Namespace) -> Topic:

@@ -10,14 +10,19 @@ from cinelake.streaming.totals import start_vote_totals
 
 
 def run_all(
-    cells: DataFrame, messages: DataFrame, raw_zone: str, tables: ResultTables, run: StreamRun
+    cells: DataFrame,
+    messages: DataFrame,
+    raw_zone: str,
+    tables: ResultTables,
+    run: StreamRun,
+    as_parquet: bool = False,
 ) -> dict[str, DataFrame]:
     """Land the catalog `cells`, report on what was landed, and total the stream of `messages`.
 
     A rerun replaces the landed folder and the reports, and resumes the stream. Returns the
     report tables by name once the stream has ended.
     """
-    land_catalog(cells, raw_zone)
+    land_catalog(cells, raw_zone, as_parquet)
     reports = build_reports(landed_catalog(cells.sparkSession, raw_zone), tables)
     start_vote_totals(messages, tables, run).awaitTermination()
     return reports

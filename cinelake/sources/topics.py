@@ -83,7 +83,11 @@ Topic = FolderTopic | KafkaTopic
 
 
 def kafka_messages(records: DataFrame) -> DataFrame:
-    """The rows of Spark's Kafka source as messages."""
+    """The rows of Spark's Kafka source as messages.
+
+    Kafka knows an order of arrival only within a partition. A job that depends on that order, such
+    as the vote changes, needs all messages about a movie in one partition.
+    """
     # Offsets repeat across partitions. This number is unique and keeps each partition's order.
     offset = F.col("offset") * _MAX_KAFKA_PARTITIONS + F.col("partition")
     return records.select(offset, "timestamp", "key", "value").toDF(*MESSAGE.names)

@@ -67,7 +67,7 @@ def test_later_csv_files_are_merged_into_the_landed_catalog(spark, run, tmp_path
     deliver(tmp_path / "first.csv", movie(), movie("tt2"))
     deliver(tmp_path / "later.csv", movie("tt2", rating=9.0, description="two\nlines"))
     run("land", source=tmp_path / "first.csv")
-    run("merge", exports=tmp_path / "later.csv", output=tmp_path / "out")
+    run("merge", exports=tmp_path / "later.csv", records="multi-line", output=tmp_path / "out")
 
     merged = StoredCatalog(spark, str(tmp_path / "out")).read()
     expected = [("tt1", "A plot.", None), ("tt2", "two\nlines", "later.csv")]

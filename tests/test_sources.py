@@ -1,49 +1,68 @@
 """Reading delivered files and topics. The damaged CSV and JSON text is made up for the tests."""
 
-import csv
-import io
 import json
 from random import Random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from cinelake.plans import cast, listings
 from cinelake.schemas import CATALOG_COLUMNS, MESSAGE
-from cinelake.sources import json_files, tables, topics
+from cinelake.sources import csv_files, json_files, tables, topics
 from cinelake.sources.catalog_csv import read_catalog_files
-from cinelake.sources.csv_records import read_csv_records
+from cinelake.sources.csv_files import read_csv_records
 from tests.awkward_tables import awkward_tables
-from tests.builders import START, csv_line, frame
+from tests.builders import START, csv_line, frame, message
 from tests.compare import assert_same_rows, physical_plan, rows_of
 
 
 @pytest.fixture
 def tiny_blocks(settings):
-    """Cut files every few hundred bytes, so that many blocks begin inside a quoted cell."""
+    """Cut files every few hundred bytes, so that many tasks share each."""
     settings({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "0"})
 
 
-def records_by_python(text: str) -> list[str]:
-    lines = text.split("\n")
-    reader, ends = csv.reader(io.StringIO(text, newline="\n")), [0]
-    for _ in reader:
-        ends.append(reader.line_num)
-    return ["\n".join(lines[start:end]) for start, end in zip(ends, ends[1:])]
-
-
 @pytest.mark.usefixtures("tiny_blocks", "as_if_large")
-def test_records_are_those_of_pythons_csv_reader(spark, tmp_path):
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_records_come_back_as_written_and_in_order(spark, tmp_path, multi_line):
     random, expected = Random(1), []
-    texts = {
-        "noise.csv": "".join(random.choices([*'aé ,,""\n'], k=20_000)) + "a",
-        "long-cell.csv": 'head\n1,"' + 'line, ""quoted""\n\n' * 300 + '",2\n3,4',
-        "never-closed.csv": 'head\n1,2\n3,"' + "text\n" * 300 + "end",
-    }
-    for name, text in texts.items():
-        (tmp_path / name).write_bytes(text.encode())
-        expected += [(name, *record) for record in enumerate(records_by_python(text), start=1)]
-    assert_same_rows(read_csv_records(spark, str(tmp_path)).drop("delivered_at"), expected)
+    alphabet = [*'aé😀 ,,""\\\t\r', *["\n", "\r\n"] * multi_line]
+    for name, line_end in (("unix.csv", "\n"), ("windows.csv", "\r\n")):
+        cells = ["".join(random.choices(alphabet, k=random.randint(0, 9))) for _ in range(900)]
+        records = [csv_line(cells[first : first + 3]) for first in range(0, 900, 3)]
+        (tmp_path / name).write_bytes(line_end.join(records).encode())
+        expected += [(name, *record) for record in enumerate(records, start=1)]
+    records = read_csv_records(spark, str(tmp_path), multi_line)
+    assert_same_rows(records.drop("delivered_at"), expected)
+
+
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_a_files_rows_do_not_depend_on_its_neighbours(spark, tmp_path, multi_line):
+    (tmp_path / "odd.csv").write_bytes(b'head\ntt1,a\rb\n\t\n"x,y"\r\n""\n')
+    other = "two\nlines" if multi_line else "one line"
+    (tmp_path / "other.csv").write_text(f'head\ntt2,"{other}"\n')
+    cells = read_catalog_files(spark, str(tmp_path), multi_line).select("id", "name")
+    expected = [("tt1", "a\rb"), ("\t", None), ("x,y", None), (None, None), ("tt2", other)]
+    assert_same_rows(cells, expected)
+
+
+@pytest.mark.parametrize("multi_line", [False, True])
+@pytest.mark.parametrize(
+    "text", ['tt1,"open\ntt2,b\n', '"open\ntt2,b\n', 'tt1,"open\ntt2,b\ntt3,"c"\n']
+)
+def test_a_quote_that_never_closes_is_reported(spark, tmp_path, text, multi_line):
+    (tmp_path / "broken.csv").write_text(f"head\n{text}")
+    with pytest.raises(Exception, match="broken.csv never closes"):
+        read_csv_records(spark, str(tmp_path), multi_line)
+
+
+def test_an_open_quote_gathers_no_more_than_the_limit(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "MAX_CELL_CHARS", 100)
+    (tmp_path / "broken.csv").write_text('head\ntt1,"open\n' + "tt2,b\n" * 20_000)
+    with pytest.raises(Exception, match="maximum number of characters"):
+        read_csv_records(spark, str(tmp_path), multi_line=True)
 
 
 @pytest.mark.usefixtures("tiny_blocks")
@@ -56,7 +75,7 @@ def test_catalog_files_give_their_cells_unchanged(spark, tmp_path, line_end, lin
     (tmp_path / "movies.csv").write_bytes(line_end.join([*lines, ""]).encode())
     movies += [("tt1", "short", *[None] * 12), ("x",) * len(CATALOG_COLUMNS)]
     expected = [tuple(None if cell in (None, "") else str(cell) for cell in row) for row in movies]
-    assert_same_rows(read_catalog_files(spark, str(tmp_path)), expected)
+    assert_same_rows(read_catalog_files(spark, str(tmp_path), line_breaks), expected)
 
 
 def test_saved_json_files_feed_the_loaders(spark, tmp_path):
@@ -116,3 +135,28 @@ def test_kafka_offsets_become_unique_and_keep_their_order(spark):
     offsets = [row[0] for row in rows_of(messages)]
     assert messages.schema == MESSAGE
     assert offsets == sorted(set(offsets))
+
+
+def test_what_the_kafka_connector_is_told(spark, awkward_dir, monkeypatch):
+    told, stream = [], tables.stream_table(spark, awkward_dir, "movie_messages")
+
+    def note(builder, **settings):
+        told[-1].update(settings)
+        return builder
+
+    for builder in (DataStreamReader, DataStreamWriter, DataFrameWriter):
+        monkeypatch.setattr(builder, "format", lambda own, name: told.append({"as": name}) or own)
+        monkeypatch.setattr(builder, "options", note)
+        monkeypatch.setattr(builder, "option", lambda own, key, value: note(own, **{key: value}))
+    monkeypatch.setattr(DataStreamReader, "load", lambda reader: None)
+    monkeypatch.setattr(DataFrameWriter, "save", lambda writer: None)
+    monkeypatch.setattr(topics, "kafka_messages", lambda records: records)
+
+    topic = topics.open_topic("kafka://a:1/movies", 500, {"kafka.security.protocol": "SSL"})
+    topic.read(spark)
+    topic.send(frame(spark, [message(1, {})], "movie_messages"))
+    topic.writer(stream)
+    connection = {"as": "kafka", "kafka.bootstrap.servers": "a:1", "kafka.security.protocol": "SSL"}
+    reading = {"subscribe": "movies", "startingOffsets": "earliest", "maxOffsetsPerTrigger": 500}
+    assert told[0].pop("minPartitions") == spark.sparkContext.defaultParallelism
+    assert told == [connection | reading, *[connection | {"topic": "movies"}] * 2]
