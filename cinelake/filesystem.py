@@ -30,6 +30,12 @@ def file_size(spark: SparkSession, path: str) -> int | None:
     return None
 
 
+def folder_size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files below the folder `path`."""
+    system, location = _resolve(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below `folder` that match a glob pattern."""
     system, location = _resolve(spark, child(glob_escape(folder), pattern))

@@ -47,8 +47,8 @@ class StoredCatalog:
     def merge(self, records: DataFrame) -> None:
         """Apply the updates among CSV `records` that are newer than what is stored."""
         version = self._next_merge()
-        updates = self._newer_than_stored(exports.newest_updates(records))
         with scratch_scope(records.sparkSession):
+            updates = self._newer_than_stored(materialize(exports.newest_updates(records)))
             if self._tracks_income():
                 updates = materialize(updates)
                 self._post_income(updates, version)
@@ -74,7 +74,7 @@ class StoredCatalog:
         return self._ledger.next_version() > 0
 
     def _newer_than_stored(self, updates: DataFrame) -> DataFrame:
-        updated = self._movies.read().where(F.col("source_file").isNotNull())
+        updated = self._movies.read(keys_of=updates).where(F.col("source_file").isNotNull())
         applied = updated.select("id", exports.export_order().alias("applied"))
         is_newer = F.col("applied").isNull() | (exports.export_order() > F.col("applied"))
         return updates.join(applied, "id", "left").where(is_newer).drop("applied")

@@ -34,9 +34,14 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return child(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """An unused path in the shared folder, which is removed when the open scope ends."""
+    return _claimed(spark, _open_scope.get())
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, and return them as read from a table in the shared folder."""
-    return _store(rows, new_folder(rows.sparkSession, "scratch"), _open_scope.get())
+    return _store(rows, scratch_folder(rows.sparkSession))
 
 
 @contextmanager
@@ -49,7 +54,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
     enclosing, folders = _open_scope.get(), OwnFolders(spark)
     token = _open_scope.set(folders)
     try:
-        yield lambda rows: _store(rows, new_folder(spark, "result"), enclosing)
+        yield lambda rows: _store(rows, _claimed(spark, enclosing))
     finally:
         _open_scope.reset(token)
         folders.remove()
@@ -63,15 +68,20 @@ class RollingTable:
 
     def advance(self, rows: DataFrame) -> DataFrame:
         """Materialize `rows`, which may be computed from the previous step."""
-        path = new_folder(rows.sparkSession, "step")
+        path = scratch_folder(rows.sparkSession)
         self._steps.claim(path)
-        stored = _store(rows, path, _open_scope.get())
+        stored = _store(rows, path)
         self._steps.remove(keep=(path,))
         return stored
 
 
-def _store(rows: DataFrame, path: str, scope: OwnFolders | None) -> DataFrame:
+def _claimed(spark: SparkSession, scope: OwnFolders | None) -> str:
+    path = new_folder(spark, "scratch")
     if scope:
         scope.claim(path)
+    return path
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -1,20 +1,25 @@
 """Upserts on plain Parquet, at a cost that depends on the change and not on the table.
 
 Each upsert is a numbered version: the folder `changes-<n>` holds the rows of the keys it changed.
-Every so often a `snapshot-<n>` is added, which holds the whole table as of version n, so that
-readers need not go further back. A folder counts once Spark has marked it as complete, so an
-interrupted write leaves the table as it was. There must be one writer at a time.
+To keep the folders few, the newest are merged into `snapshot-<last>-<first>`. An older folder joins
+such a merge only once the changes after it have grown to its own size, so a row is rewritten a
+logarithmic number of times. Each folder is laid out by key, so looking up keys reads their buckets.
+
+A folder counts once Spark has marked it as complete, so an interrupted write leaves the table as
+it was. There must be one writer at a time.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cinelake.filesystem import OwnFolders, child, find
+from cinelake.filesystem import OwnFolders, child, find, folder_size
 from cinelake.operators.joins import dimension_join
+from cinelake.sinks.key_buckets import KeyBuckets
 
 
 @dataclass(frozen=True)
@@ -22,14 +27,14 @@ class TableLayout:
     """The name, columns (as DDL) and keys of a keyed table. Null is a key like any other.
 
     Set `skewed` if a single key can hold a large part of the first version. Later versions must
-    bring few rows per key.
+    bring few rows per key. A merge waits until it can replace more than `snapshot_every` folders.
     """
 
     name: str
     columns: str
     keys: Sequence[str]
     skewed: bool = False
-    snapshot_every: int = 20
+    snapshot_every: int = 8
 
     def schema(self) -> StructType:
         """The table's columns."""
@@ -44,19 +49,27 @@ class TableLayout:
         return self.open(spark, folder).read()
 
 
-@dataclass(frozen=True, order=True)
+@dataclass(frozen=True)
 class _Part:
-    version: int
-    is_snapshot: bool
+    """A complete folder, which holds the outcome of the versions from `first` to `last`."""
+
+    name: str
+    first: int
+    last: int
 
     @classmethod
     def named(cls, name: str) -> "_Part":
-        kind, version = name.split("-")
-        return cls(int(version), kind == "snapshot")
+        kind, last, first, *_ = [*name.split("-"), "0"]
+        return cls(name, int(last if kind == "changes" else first), int(last))
+
 
-    @property
-    def name(self) -> str:
-        return f"{'snapshot' if self.is_snapshot else 'changes'}-{self.version:010d}"
+def superseded_folders(spark: SparkSession, table_path: str) -> list[str]:
+    """The folders of a keyed table that merges have replaced, and that no new reader will open.
+
+    A job removes only folders that it wrote itself. Those of earlier runs are left to their owner.
+    """
+    complete = _complete_parts(spark, table_path)
+    return sorted(child(table_path, part.name) for part in {*complete} - {*_in_use(complete)})
 
 
 class KeyedTable:
@@ -71,26 +84,19 @@ class KeyedTable:
 
     def next_version(self) -> int:
         """The number after the newest complete version; 0 for a table without one."""
-        return max((part.version for part in self._parts()), default=-1) + 1
+        return max((part.last for part in self._parts()), default=-1) + 1
 
     def read(self, before: int | None = None, keys_of: DataFrame | None = None) -> DataFrame:
         """The current rows, or the rows as they were before version `before`.
 
-        With `keys_of`, only the rows whose keys occur in that DataFrame. A filter on the key
-        columns of the result is pushed down to the files.
+        With `keys_of`, only the rows whose keys occur in that DataFrame, which is read several
+        times. A filter on the key columns of the result is pushed down to the files.
         """
-        parts, skewed = self._parts(before), self._layout.skewed
+        parts = self._parts(before)
         if not parts:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
             return self.spark.range(1).select(*nulls).limit(0)
-        base, *changes = parts
-        rows = self._scan(base)
-        if keys_of is not None:
-            rows = self._match(rows, keys_of, "left_semi", skewed)
-        if not changes:
-            return rows
-        unchanged = self._match(rows, self._scan(*changes), "left_anti", skewed)
-        return unchanged.union(self._newest(changes, keys_of))
+        return self._combine(parts, keys_of)
 
     def upsert(self, rows: DataFrame, version: int) -> DataFrame:
         """Store `rows` as `version` and return them as stored.
@@ -103,21 +109,27 @@ class KeyedTable:
                 "beginning needs a new table."
             )
         columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
-        part = _Part(version, is_snapshot=False)
-        self._write(rows.select(*columns), part)
-        self._snapshot_if_due(version)
-        return self._scan(part)
-
-    def _newest(self, changes: list[_Part], keys_of: DataFrame | None) -> DataFrame:
-        """Each key's rows from the last of `changes` that has it. Folder names sort by version."""
-        folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-        rows = self._scan(*changes).withColumn("_folder", folder)
+        stored = self._write(rows.select(*columns), f"changes-{version:010d}")
+        self._merge_if_due(version)
+        return stored.read()
+
+    def _combine(self, parts: list[_Part], keys_of: DataFrame | None = None) -> DataFrame:
+        """Each key's rows from the last of `parts` that has it."""
+        skewed = self._layout.skewed
+        rows, *changes = [self._folder(part).read(keys_of) for part in parts]
+        if keys_of is not None:
+            rows = self._match(rows, keys_of, "left_semi", skewed)
+        if not changes:
+            return rows
+        numbered = [change.withColumn("_turn", F.lit(turn)) for turn, change in enumerate(changes)]
+        changed = reduce(DataFrame.union, numbered)
         if keys_of is not None:
-            rows = self._match(rows, keys_of, "left_semi")
+            changed = self._match(changed, keys_of, "left_semi")
+        unchanged = self._match(rows, changed, "left_anti", skewed)
         if len(changes) > 1:
-            age = F.rank().over(Window.partitionBy(*self._layout.keys).orderBy(F.desc("_folder")))
-            rows = rows.withColumn("_age", age).where(F.col("_age") == 1)
-        return rows.select(*self.schema.names)
+            age = F.rank().over(Window.partitionBy(*self._layout.keys).orderBy(F.desc("_turn")))
+            changed = changed.withColumn("_age", age).where(F.col("_age") == 1)
+        return unchanged.union(changed.select(*self.schema.names))
 
     def _match(
         self, rows: DataFrame, others: DataFrame, how: str, skewed: bool = False
@@ -128,30 +140,44 @@ class KeyedTable:
         join = dimension_join if skewed else DataFrame.join
         return join(keyed, keys, ["_key"], how).drop("_key")
 
-    def _snapshot_if_due(self, version: int) -> None:
-        """The newest `version` could still be rewritten, so a snapshot ends at the one before."""
-        settled = self._parts(before=version)
-        if len(settled) > self._layout.snapshot_every:
+    def _merge_if_due(self, version: int) -> None:
+        """The newest `version` could still be rewritten, so a merge ends at the one before."""
+        due = self._parts(before=version)
+        if len(due) <= self._layout.snapshot_every:
+            return
+        sizes = [folder_size(self.spark, self._path_of(part)) for part in due]
+        while due and sizes[0] > sum(sizes[1:]):
+            due, sizes = due[1:], sizes[1:]
+        if len(due) > self._layout.snapshot_every:
             in_use = self._parts()
-            rows = self.read(before=version).sortWithinPartitions(*self._layout.keys)
-            self._write(rows, _Part(settled[-1].version, is_snapshot=True))
-            # What was in use until now stays until the next snapshot, for readers still at work.
+            self._write(self._combine(due), f"snapshot-{due[-1].last:010d}-{due[0].first:010d}")
+            # What was in use until now stays until the next merge, for readers still at work.
             self._written.remove(keep=tuple(map(self._path_of, in_use + self._parts())))
 
     def _parts(self, before: int | None = None) -> list[_Part]:
-        """The complete folders from the newest snapshot on, oldest first."""
-        markers = find(self.spark, self.path, "{changes,snapshot}-*/_SUCCESS")
-        parts = sorted(_Part.named(marker.split("/")[-2]) for marker in markers)
-        parts = [part for part in parts if before is None or part.version < before]
-        return parts[max((i for i, part in enumerate(parts) if part.is_snapshot), default=0) :]
+        complete = _complete_parts(self.spark, self.path)
+        return _in_use([part for part in complete if before is None or part.last < before])
 
     def _path_of(self, part: _Part) -> str:
         return child(self.path, part.name)
 
-    def _scan(self, *parts: _Part) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*map(self._path_of, parts))
+    def _folder(self, part: _Part) -> KeyBuckets:
+        return KeyBuckets(self.spark, self._path_of(part), self.schema, self._layout.keys)
+
+    def _write(self, rows: DataFrame, name: str) -> KeyBuckets:
+        self._written.claim(child(self.path, name))
+        return KeyBuckets.write(rows, child(self.path, name), self._layout.keys)
+
+
+def _complete_parts(spark: SparkSession, table_path: str) -> list[_Part]:
+    markers = find(spark, table_path, "{changes,snapshot}-*/_SUCCESS")
+    return [_Part.named(marker.split("/")[-2]) for marker in markers]
+
 
-    def _write(self, rows: DataFrame, part: _Part) -> None:
-        self._written.claim(self._path_of(part))
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.mode("overwrite").parquet(self._path_of(part))
+def _in_use(parts: list[_Part]) -> list[_Part]:
+    """The fewest parts that cover every version, oldest first."""
+    chain = []
+    for part in sorted(parts, key=lambda part: (-part.last, part.first)):
+        if not chain or part.last < chain[0].first:
+            chain.insert(0, part)
+    return chain

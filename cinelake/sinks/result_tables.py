@@ -1,6 +1,7 @@
 """Named result tables that each run replaces, in a folder or in a database."""
 
 import logging
+import os
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -14,6 +15,7 @@ from cinelake.scratch import materialize, scratch_scope
 _JDBC_DEFAULTS = {"truncate": "true", "numPartitions": "32", "batchsize": "10000"}
 _POSTGRES_DEFAULTS = {"driver": "org.postgresql.Driver", "reWriteBatchedInserts": "true"}
 _JDBC_ATTEMPTS = 3
+_CREDENTIALS = {"user": "CINELAKE_DB_USER", "password": "CINELAKE_DB_PASSWORD"}
 
 logger = logging.getLogger(__name__)
 
@@ -84,7 +86,11 @@ ResultTables = FolderTables | JdbcTables
 
 
 def open_tables(location: str, options: Mapping[str, str] | None = None) -> ResultTables:
-    """The tables in the database at a `jdbc:` URL, or else in the folder `location`."""
-    if location.startswith("jdbc:"):
-        return JdbcTables(location, options or {})
-    return FolderTables(location)
+    """The tables in the database at a `jdbc:` URL, or else in the folder `location`.
+
+    Credentials that `options` lack are taken from CINELAKE_DB_USER and CINELAKE_DB_PASSWORD.
+    """
+    if not location.startswith("jdbc:"):
+        return FolderTables(location)
+    given = {key: os.environ[name] for key, name in _CREDENTIALS.items() if name in os.environ}
+    return JdbcTables(location, {**given, **(options or {})})

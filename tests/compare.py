@@ -5,6 +5,7 @@ import math
 from contextlib import redirect_stdout
 from datetime import datetime, timezone
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
@@ -57,6 +58,11 @@ def physical_plan(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+def bytes_scanned(result: DataFrame) -> int:
+    """The size of all files that `result` is read from."""
+    return sum(Path(urlparse(file).path).stat().st_size for file in result.inputFiles())
+
+
 def _plain(value):
     if isinstance(value, datetime) and value.tzinfo:
         return value.astimezone(timezone.utc).replace(tzinfo=None)

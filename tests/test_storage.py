@@ -7,16 +7,17 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 
 from cinelake import scratch
 from cinelake.filesystem import OwnFolders
+from cinelake.sinks import key_buckets
 from cinelake.sinks.csv_folder import replace_csv
-from cinelake.sinks.keyed_table import TableLayout
+from cinelake.sinks.keyed_table import TableLayout, superseded_folders
 from cinelake.sinks.result_tables import open_tables
 from tests.builders import frame
-from tests.compare import assert_same_rows, physical_plan, rows_of
+from tests.compare import assert_same_rows, bytes_scanned, physical_plan, rows_of
 
 LAYOUT = TableLayout("table", "key string, value int", ["key"], snapshot_every=3)
 
@@ -78,6 +79,25 @@ def test_rows_that_a_repeated_task_inserted_twice_do_not_stay(spark, database, m
     assert_same_rows(open_tables(database).replace("movies", spark.range(2)), [(0,), (1,)])
 
 
+def test_what_the_postgresql_connector_is_told(spark, monkeypatch):
+    # The address and credentials are made up for the test.
+    url, written = "jdbc:postgresql://db/movies", []
+    monkeypatch.setenv("CINELAKE_DB_USER", "analyst")
+    monkeypatch.setenv("CINELAKE_DB_PASSWORD", "hunter2")
+
+    def record_write(writer, *arguments):
+        written.append((writer._df.dtypes, *arguments))
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", record_write)
+    monkeypatch.setattr(DataFrameReader, "jdbc", lambda *_, properties: spark.range(1, 2))
+    rows = frame(spark, [(["Drama"],)], "genre array<string>")
+    open_tables(url, {"batchsize": "5"}).replace("movies", rows)
+    [(types, *target, properties)] = written
+    assert (types, target) == ([("genre", "array<string>")], [url, "movies", "overwrite"])
+    expected = {"user": "analyst", "password": "hunter2", "truncate": "true", "batchsize": "5"}
+    assert properties.items() >= {**expected, "driver": "org.postgresql.Driver"}.items()
+
+
 def test_credentials_are_not_printed():
     # The address and password are made up for the test.
     tables = open_tables("jdbc:postgresql://db/movies?password=hunter2", {"password": "hunter2"})
@@ -103,6 +123,28 @@ def test_upserts_replace_all_rows_of_their_keys(spark, tmp_path, skewed):
     assert len(list(Path(table.path).iterdir())) <= 2 * LAYOUT.snapshot_every
 
 
+def test_one_key_costs_a_small_part_of_a_large_table(spark, tmp_path, monkeypatch):
+    def stored_bytes() -> int:
+        return sum(file.stat().st_size for file in tmp_path.rglob("*.parquet"))
+
+    monkeypatch.setattr(key_buckets, "BUCKET_BYTES", 2**16)
+    keys = spark.range(200_000).select(F.nullif("id", F.lit(7)).alias("key"), F.hash("id"))
+    LAYOUT.open(spark, str(tmp_path)).upsert(keys.toDF("key", "value"), 0)
+    whole = stored_bytes()
+    for version, key in enumerate([None, "5", "new", "5", "6", "5"], start=1):
+        table = LAYOUT.open(spark, str(tmp_path))
+        change = frame(spark, [(key, version)], table.schema)
+        before = table.read(keys_of=change)
+        assert before.count() == (key != "new") and bytes_scanned(before) < whole / 10
+        table.upsert(change, version)
+
+    assert stored_bytes() < 1.02 * whole
+    assert table.read(keys_of=change.limit(0)).isEmpty()
+    assert table.read().count() == 200_001 and rows_of(table.read(keys_of=change)) == [("5", 6)]
+    superseded = [Path(path).name for path in superseded_folders(spark, table.path)]
+    assert superseded == [f"changes-{version:010d}" for version in range(1, 5)]
+
+
 def test_a_filter_on_the_key_reaches_the_files_of_every_version(spark, tmp_path):
     table = LAYOUT.open(spark, str(tmp_path))
     for version in range(2):
@@ -153,6 +195,14 @@ def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     assert lasting.exists() and not passing.exists()
 
 
+def test_a_kept_table_outlives_its_scope_but_not_the_enclosing_one(spark):
+    with scratch.scratch_scope(spark):
+        with scratch.scratch_scope(spark) as keep:
+            kept = keep(scratch.materialize(spark.range(3)))
+        assert kept.count() == 3
+    assert not Path(urlparse(kept.inputFiles()[0]).path).exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
