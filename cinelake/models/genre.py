@@ -2,26 +2,32 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.filesystem import child
 from cinelake.models.holdout import hit_report, training_movies
+from cinelake.operators.joins import dimension_join
 from cinelake.plans import catalog
+from cinelake.scratch import materialize
 
-# The model keeps one weight per genre and word, so these bound it at 32 MB.
-MAX_GENRES = 64
-MAX_WORDS = 2**16
+# A word's probability in a genre is this much its share there, and for the rest its share overall.
+_OWN_SHARE = 0.3
+# Every movie holds this word, whose weights are the genres' priors.
+_ANY_MOVIE = ""
+# Weights are whole numbers, so that their sum does not depend on the order of adding.
+_WEIGHT_UNITS = 10**6
 
 
 @dataclass(frozen=True)
 class GenreModel:
-    """Naive Bayes on the words of the whole description. A movie teaches each of its genres."""
+    """Naive Bayes on the words of the whole description. A movie teaches each of its genres.
 
-    pipeline: PipelineModel
+    `words` has each `word` with its `weights` for the genres in which it occurs. It grows with the
+    catalog, so it is a table that is joined, and no word or genre is left out of it.
+    """
+
+    words: DataFrame
 
     COLUMNS = ("id", "genre", "description")
     ACTUAL = "genre"
@@ -40,46 +46,54 @@ class GenreModel:
     @classmethod
     def train(cls, movies: DataFrame) -> "GenreModel":
         """Learn from the genre-checked clean movies that are not held out."""
-        training = _with_words(training_movies(movies, cls.actual()))
-        genres = _commonest_genres(training)
-        vectorizer = CountVectorizer(inputCol="words", outputCol="features", vocabSize=MAX_WORDS)
-        vocabulary = vectorizer.fit(training)
-        examples = (
-            vocabulary.transform(training)
-            .select("features", F.explode(catalog.genre_set()).alias("genre"))
-            .withColumn("label", F.array_position(F.lit(genres), F.col("genre")) - 1)
-            .where(F.col("label") >= 0)
+        examples = training_movies(movies, cls.actual()).withColumn("genres", catalog.genre_set())
+        uses = examples.select("genres", _each_word()).withColumn("genre", F.explode("genres"))
+        counts = materialize(uses.groupBy("word", "genre").count())
+        totals = materialize(counts.groupBy("genre").agg(F.sum("count").alias("in_genre")))
+        all_uses = totals.agg(F.sum("in_genre")).first()[0]
+
+        def weigh(use: Column) -> Column:
+            lift = use["count"] / use["in_genre"] / F.col("overall_share")
+            evidence = F.log1p(lift * _OWN_SHARE / (1 - _OWN_SHARE))
+            weight = F.when(F.col("word") == _ANY_MOVIE, F.log(use["count"])).otherwise(evidence)
+            whole = (weight * _WEIGHT_UNITS).cast("long")
+            return F.struct(use["genre"].alias("genre"), whole.alias("weight"))
+
+        by_word = dimension_join(counts, totals, ["genre"]).groupBy("word").agg(
+            (F.sum("count") / all_uses).alias("overall_share"),
+            F.collect_list(F.struct("genre", "count", "in_genre")).alias("uses"),
         )
-        naming = IndexToString(inputCol="prediction", outputCol=cls.PREDICTED, labels=genres)
-        return cls(PipelineModel([vocabulary, NaiveBayes().fit(examples), naming]))
+        return cls(materialize(by_word.select("word", F.transform("uses", weigh).alias("weights"))))
 
     def predict(self, movies: DataFrame) -> DataFrame:
-        """Add the prediction to rows with a `description`."""
-        return self.pipeline.transform(_with_words(movies)).select(*movies.columns, self.PREDICTED)
+        """Add the prediction to rows with a distinct `id` and a `description`. Ties go by name."""
+        known = dimension_join(movies.select("id", _each_word()), self.words, ["word"])
+        scores = known.select("id", F.inline("weights")).groupBy("id", "genre")
+        best = scores.agg(F.sum("weight").alias("weight")).groupBy("id")
+        return movies.join(best.agg(_heaviest().alias(self.PREDICTED)), "id")
 
     def evaluate(self, scored: DataFrame) -> DataFrame:
         """The held-out hit rate of the scored training table, beside the commonest genre's."""
-        commonest = self.pipeline.stages[-1].getLabels()[0]
-        return hit_report(scored, self.ACTUAL, self.PREDICTED, commonest)
+        priors = self.words.where(F.col("word") == _ANY_MOVIE).select(F.inline("weights"))
+        return hit_report(scored, self.ACTUAL, self.PREDICTED, priors.agg(_heaviest()).first()[0])
 
     def save(self, path: str) -> None:
         """Store the model in a folder, in place of an earlier one."""
-        self.pipeline.write().overwrite().save(child(path, "classifier"))
+        self.words.write.mode("overwrite").parquet(child(path, "words"))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "GenreModel":
         """The model that `save` stored."""
-        return cls(PipelineModel.read().session(spark).load(child(path, "classifier")))
+        return cls(spark.read.parquet(child(path, "words")))
 
 
-def _with_words(movies: DataFrame) -> DataFrame:
-    """Add the distinct `words` of the description. The empty word stands for having none."""
+def _each_word() -> Column:
+    """A row for each distinct `word` of the description."""
     # Going through upper case also equates letters such as 'ß' with what they are capitalised to.
     text = F.lower(F.upper(F.coalesce("description", F.lit(""))))
-    spaced = F.trim(F.regexp_replace(text, r"[^\p{L}\p{M}\p{N}]+", " "))
-    return movies.withColumn("words", F.array_distinct(F.split(spaced, " ")))
+    words = F.array_append(F.split(text, r"[^\p{L}\p{M}\p{N}]+"), _ANY_MOVIE)
+    return F.explode(F.array_distinct(words)).alias("word")
 
 
-def _commonest_genres(training: DataFrame) -> list[str]:
-    counts = training.select(F.explode(catalog.genre_set()).alias("genre")).groupBy("genre").count()
-    return [row.genre for row in counts.orderBy(F.desc("count"), "genre").take(MAX_GENRES)]
+def _heaviest() -> Column:
+    return F.min(F.struct(-F.col("weight"), "genre"))["genre"]

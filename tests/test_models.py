@@ -52,6 +52,18 @@ def test_held_out_genres_are_hit_far_more_often_than_by_the_baseline(spark, trai
     assert {row[3] for row in rows} <= seen.keys() - {""}
 
 
+def test_every_genre_and_every_word_is_learnt(spark, tmp_path):
+    """Each of 400 genres has 200 common words, and a rare one that alone gives it away."""
+    movies = []
+    for genre in range(400):
+        common = " ".join(f"w{genre}x{number}" for number in range(200))
+        plots = {1: f"a clue{genre} {common}", 2: f"a {common}", 5: f"a clue{genre}"}
+        movies += [movie(f"tt{genre}{n}", genre=f"G{genre}", description=plots[n]) for n in plots]
+    raw = frame(spark, movies, "movies_raw")
+    training.train_and_score(training.MODELS["genre"], raw, str(tmp_path))
+    assert reported(spark, str(tmp_path)) == (1.0, 1 / 400)
+
+
 @pytest.mark.parametrize("name", training.MODELS)
 def test_held_out_answers_influence_no_prediction(spark, sample_dir, trained, tmp_path, name):
     column, value = TARGETS[name]
