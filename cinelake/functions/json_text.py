@@ -4,6 +4,10 @@ Text that is not exactly one well-formed JSON object has no fields. In a well-fo
 field of the wrong type is null and the other fields stay.
 """
 
+import re
+import uuid
+from collections.abc import Iterator
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -19,7 +23,13 @@ from pyspark.sql.types import (
 from cinelake.schemas import record
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_MARK = "_end_of_text"
+# Drawn anew in every process, so that no data can contain it.
+_MARK = f"m{uuid.uuid4().hex}"
+
+# Spark's parser rewrites a number with a fraction or exponent through a double when it gives it as
+# text. Such a number is therefore put in quotes beforehand.
+_FRACTIONAL = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?+(?:[eE][+-]?\d++)?+(?=\s*+[,\]}])"
+_UP_TO_FRACTIONAL = r'''(?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|-?\d++(?![.eE]))*+'''
 
 
 def json_object(text: Column, schema: StructType) -> Column:
@@ -32,8 +42,9 @@ def json_object(text: Column, schema: StructType) -> Column:
     # from_json stops at the first closing brace. In a list, and followed by a marked last item,
     # the text has to be read to its end.
     item = StructType([*schema, StructField(_MARK, BooleanType())])
+    end = F.lit(f',{{"{_MARK}":true}}]}}')
     envelope = F.from_json(
-        F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_MARK}":true}}]}}')),
+        F.concat(F.lit('{"items":['), _quoted_numbers(text, schema), end),
         record(items=ArrayType(item), fault=StringType()),
         {**_STRICT, "columnNameOfCorruptRecord": "fault"},
     )
@@ -42,12 +53,22 @@ def json_object(text: Column, schema: StructType) -> Column:
         items = parsed["items"]
         # A fault may be a wrong type or bad syntax. Only those few rows are read a second time.
         sound = parsed["fault"].isNull() | F.json_object_keys(text).isNotNull()
-        whole = (F.size(items) == 2) & F.get(items, 1)[_MARK]
+        whole = (F.size(items) == 2) & F.get(items, 1)[_MARK] & F.is_valid_utf8(text)
         return F.when(whole & sound, F.get(items, 0).dropFields(_MARK))
 
     return F.explode(F.transform(F.array(envelope), content))
 
 
+def shield_numbers(text: Column) -> Column:
+    """JSON in which each number with a fraction or exponent is a marked string."""
+    return F.regexp_replace(text, rf"\G({_UP_TO_FRACTIONAL})({_FRACTIONAL})", f'$1"{_MARK}$2"')
+
+
+def restore_numbers(part: Column) -> Column:
+    """A part of shielded JSON, or one of its values as text, with the numbers as they were."""
+    return F.regexp_replace(part, f'"?{_MARK}([^"]*+)"?', "$1")
+
+
 def list_field(text: Column, name: str, item_type: DataType) -> Column:
     """The list `name` of a JSON object, or null if it has no such list."""
     return F.from_json(text, record(**{name: ArrayType(item_type)}), _STRICT)[name]
@@ -66,7 +87,29 @@ def mixed_list_as_json(text: Column, name: str) -> Column:
 
 
 def mixed_list_as_structs(text: Column, name: str, schema: StructType) -> Column:
-    """Each item in the list `name` as a struct. An item that is not an object has null fields."""
-    return F.transform(
-        mixed_list_as_json(text, name), lambda item: F.from_json(item, schema, _STRICT)
-    )
+    """Each item in the list `name` as a struct."""
+    items = mixed_list_as_json(_quoted_numbers(text, schema), name)
+    return F.transform(items, lambda item: item_fields(item, schema))
+
+
+def item_fields(item: Column, schema: StructType) -> Column:
+    """Well-formed JSON as a struct. An item that is not an object has null fields."""
+    return F.from_json(item, schema, _STRICT)
+
+
+def _quoted_numbers(text: Column, schema: StructType) -> Column:
+    """JSON in which a number in one of the schema's text fields reads as it is written."""
+    names = "|".join(map(re.escape, dict.fromkeys(_text_fields(schema))))
+    if not names:
+        return text
+    return F.regexp_replace(text, rf'("(?:{names})"\s*+:\s*+)({_FRACTIONAL})', '$1"$2"')
+
+
+def _text_fields(kind: DataType) -> Iterator[str]:
+    if isinstance(kind, ArrayType):
+        yield from _text_fields(kind.elementType)
+    elif isinstance(kind, StructType):
+        for field in kind:
+            if field.dataType == StringType():
+                yield field.name
+            yield from _text_fields(field.dataType)

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.functions.json_text import json_object
+from cinelake.functions.json_text import item_fields, json_object
 from cinelake.operators.lists import explode_numbered
 from cinelake.schemas import FEED_MOVIE, only
 from cinelake.sources.replies import NOW_PLAYING
@@ -24,24 +24,30 @@ def page_items(pages: DataFrame) -> DataFrame:
 
     The key is the id of the polled list, not of the movie, and empty if the page has none.
     """
-    usable = NOW_PLAYING.usable(pages, only(FEED_MOVIE, ["id", "vote_count"]))
-    entries = F.arrays_zip(F.col("items").alias("movie"), F.col("item_texts").alias("text"))
-    return explode_numbered(usable, entries, "entry").select(
+    items = explode_numbered(NOW_PLAYING.verbatim(pages), F.col("item_texts"), "item")
+    movie = item_fields(F.col("item"), only(FEED_MOVIE, ["id", "vote_count"]))
+    return items.withColumn("movie", movie).select(
         "fetch_id",
         "fetched_at",
         "position",
         F.coalesce("body_id", F.lit("")).alias("key"),
-        F.coalesce("entry.text", F.lit("{}")).alias("value"),
-        F.col("entry.movie.id").alias("movie_id"),
-        "entry.movie.vote_count",
+        F.coalesce("item", F.lit("{}")).alias("value"),
+        F.col("movie.id").alias("movie_id"),
+        "movie.vote_count",
     )
 
 
 def as_messages(items: DataFrame) -> DataFrame:
-    """`page_items` as UTF-8 messages, numbered in the order in which they were fetched."""
-    page_start = F.try_multiply("fetch_id", F.lit(_POSITIONS_PER_PAGE))
+    """`page_items` as UTF-8 messages, numbered in the order in which they were fetched.
+
+    It is an error if that number would not be unique: for a page of over 65,536 items, or a
+    `fetch_id` beyond 2**47.
+    """
+    offset = F.try_add(F.try_multiply("fetch_id", F.lit(_POSITIONS_PER_PAGE)), "position")
+    fits = F.col("position") <= _POSITIONS_PER_PAGE
+    refusal = F.format_string("No message offset for item %d of fetch %d.", "position", "fetch_id")
     return items.select(
-        (page_start + F.col("position")).alias("msg_offset"),
+        F.coalesce(F.when(fits, offset), F.raise_error(refusal)).alias("msg_offset"),
         F.col("fetched_at").alias("sent_at"),
         F.col("key").cast("binary"),
         F.col("value").cast("binary"),

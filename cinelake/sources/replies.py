@@ -8,9 +8,10 @@ from pyspark.sql.types import ArrayType, StringType, StructType
 
 from cinelake.functions.json_text import (
     json_object,
-    list_field,
     mixed_list_as_json,
     mixed_list_as_structs,
+    restore_numbers,
+    shield_numbers,
 )
 from cinelake.schemas import record
 
@@ -33,7 +34,6 @@ class Endpoint:
         well_formed: whether the body is a JSON object.
         body_id: the object's own `id`, as text.
         items: its list with the fields of `item_schema`, or null if there is no list.
-        item_texts: the same items as JSON text.
         """
         body, name = F.col("body"), self.list_name
         document = F.col("_document")
@@ -48,9 +48,6 @@ class Endpoint:
             F.when(typed, document[name])
             .when(untyped, mixed_list_as_structs(body, name, item_schema))
             .alias("items"),
-            F.when(typed, list_field(body, name, StringType()))
-            .when(untyped, mixed_list_as_json(body, name))
-            .alias("item_texts"),
         )
 
     def usable(self, replies: DataFrame, item_schema: StructType) -> DataFrame:
@@ -58,6 +55,24 @@ class Endpoint:
         parsed = self.parse(replies.where(self.accepted()), item_schema)
         return parsed.where(F.col("items").isNotNull())
 
+    def verbatim(self, replies: DataFrame) -> DataFrame:
+        """The usable replies with `body_id` and `item_texts`, the JSON text of each item."""
+        body, name = shield_numbers(F.col("body")), self.list_name
+        schema = record(id=StringType(), **{name: ArrayType(StringType())})
+        document = F.col("_document")
+        # Read as text, a string item loses its quotes. A list that may hold one is read again.
+        only_objects = F.forall(document[name], lambda item: item.isNull() | item.startswith("{"))
+        lookalikes = F.col("body").contains('"{') | F.col("body").contains('"\\u007')
+        texts = F.when(only_objects & ~lookalikes, document[name])
+        parsed = replies.where(self.accepted()).withColumn("_document", json_object(body, schema))
+        return parsed.where(document[name].isNotNull()).select(
+            *replies.columns,
+            restore_numbers(document["id"]).alias("body_id"),
+            F.transform(texts.otherwise(mixed_list_as_json(body, name)), restore_numbers).alias(
+                "item_texts"
+            ),
+        )
+
 
 NOW_PLAYING = Endpoint("results", only_status_200=False)
 BEST_RATED = Endpoint("results", only_status_200=True)

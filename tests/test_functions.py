@@ -89,6 +89,8 @@ def test_json_fields_of_the_wrong_type_are_null(spark):
         '{"vote_count": 5.0, "popularity": "NaN", "title": "\\u00e9"}': (None, None, "é"),
         '{"vote_count": "5", "popularity": [1], "title": true}': (None, None, "true"),
         ' {"vote_count": 3000000000, "popularity": 1.5}\n': (None, 1.5, None),
+        '{"title": 12345678.5, "popularity": 1e2}': (None, 100.0, "12345678.5"),
+        '{"x": "\\"title\\": 1.0,", "title" : -1.10E+400 }': (None, None, "-1.10E+400"),
         "{}": (None, None, None),
     }
     expected = {body: dict(zip(schema.names, fields)) for body, fields in cases.items()}
@@ -101,10 +103,16 @@ def test_only_one_whole_object_is_well_formed(spark):
         None, "", "null", "[]", '[{"id": 1}]', '{"id": 1', '{"id": 1,}', "{'id': 1}", '{"id": 1} x',
         '{"id": 1}]}', '{"id": 1},{"id": 2}', '{"id": 1, "genre_ids": [1 2]}', '{"id": NaN}',
         '{"id": 1}], "crew": [{"id": 2}', '{"id": 1}, {"id": 2}], "crew": [{"id": 3}',
+        '{"id":1,"vote_count":5},{"_end_of_text":true}]} junk',
     ]
     assert_maps(spark, lambda value: json_object(value, schema), dict.fromkeys(broken))
 
 
+def test_invalid_utf8_is_not_well_formed(spark):
+    text = F.lit(b'{"id": 1, "title": "\xff"}').cast("string")
+    assert spark.range(1).select(json_object(text, only(FEED_MOVIE, ["id"]))).first()[0] is None
+
+
 def test_dates_and_hours_are_those_of_utc(spark):
     before_midnight = datetime(2024, 2, 28, 23, 59, 59, 999_999, timezone.utc)
     before_epoch = datetime(1969, 12, 31, 23, 30, tzinfo=timezone.utc)
