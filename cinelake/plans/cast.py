@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelake.operators.graph.network import build_network
+from cinelake.operators.joins import dimension_join
 from cinelake.operators.ranking import first_per_key, with_row_numbers
 from cinelake.operators.running import max_of, with_preceding
 from cinelake.schemas import CAST_MEMBER, only
@@ -31,12 +32,9 @@ def wanted_movies(listed: DataFrame) -> DataFrame:
 
 
 def movie_cast(listed: DataFrame, replies: DataFrame) -> DataFrame:
-    """One row per member of the newest cast of each movie in `listed`."""
-    return (
-        newest_casts(replies, _CAST_COLUMNS)
-        .join(wanted_movies(listed), "movie_id", "left_semi")
-        .select("movie_id", F.inline(F.array_compact("cast")))
-    )
+    """One row per member of the newest cast of each movie in `listed`. No other is parsed."""
+    wanted = dimension_join(replies, materialize(wanted_movies(listed)), ["movie_id"], "left_semi")
+    return newest_casts(wanted, _CAST_COLUMNS).select("movie_id", F.inline(F.array_compact("cast")))
 
 
 def credit_worklist(listed: DataFrame, replies: DataFrame) -> DataFrame:

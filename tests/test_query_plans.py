@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from cinelake.plans import catalog, feed, listings, rankings, reports
+from cinelake.plans import cast, catalog, feed, listings, rankings, reports
 from cinelake.sources.tables import read_table
 from tests.compare import physical_plan
 
@@ -66,3 +66,8 @@ def test_a_message_is_parsed_once_and_only_for_the_fields_in_use(table):
     plan = physical_plan(feed.vote_totals(feed.counting(table("movie_messages")), "key"))
     assert plan.count("from_json") == 1 and "overview" not in plan
     assert shuffles(plan) == 1
+
+
+def test_only_the_casts_of_wanted_movies_are_parsed(spark, table):
+    plan = physical_plan(cast.movie_cast(spark.range(3).toDF("movie_id"), table("credit_replies")))
+    assert plan.index("BroadcastHashJoin") > plan.rindex("from_json")
