@@ -3,7 +3,8 @@
 A partner must hold one of the set's rarer members (prefix filtering: Chaudhuri, Ganti and Kaushik,
 2006). Each set looks up those that are rare in absolute terms. What is left of a set is its core,
 and sets of one core and size are a family. They are equally like any set with which they share no
-rare member, so a family looks up its core once, and only its first few sets can be found.
+rare member, so a family looks up the signatures of its core once, and only its first few sets can
+be found.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -17,6 +18,7 @@ from cinelake.operators.similarity.search import (
     distinct_sets,
     own_overlaps,
 )
+from cinelake.operators.similarity.signatures import candidate_pairs
 from cinelake.scratch import materialize
 from cinelake.session import shuffle_partitions
 
@@ -39,8 +41,8 @@ def _pairs_by_family(common: DataFrame, search: Search) -> DataFrame:
         .where(search.is_enough(F.size("members"), F.col("size")))
     )
     families = materialize(distinct_sets(cores, search))
-    postings = _postings(families)
-    between = _compare(_look_up(_probes(postings, search), postings, search), families, search)
+    pairs = _both_ways(candidate_pairs(_postings(families), search), search)
+    between = _compare(pairs, families, search)
     within = own_overlaps(families.where(F.col("size") > search.max_short_set), search)
     best = best_items(between.union(within), search).join(families, "set_id")
     return (
@@ -70,13 +72,16 @@ def _probes(postings: DataFrame, search: Search) -> DataFrame:
 def _look_up(probes: DataFrame, postings: DataFrame, search: Search) -> DataFrame:
     """Pair, in both directions, each probing set with the no longer ones that hold its probe."""
     holders = postings.select("member", "set_id", "size").toDF("member", "other_id", "other_size")
+    return _both_ways(salted_join(holders, probes, ["member"], spread_by="other_id"), search)
+
+
+def _both_ways(met: DataFrame, search: Search) -> DataFrame:
+    """The pairs in which the other set is no longer but long enough, in both directions."""
     size, other_size = F.col("size"), F.col("other_size")
     is_before = (other_size < size) | ((other_size == size) & (F.col("other_id") < F.col("set_id")))
     both_ways = F.stack(F.lit(2), "set_id", "other_id", "other_id", "set_id")
-    return (
-        salted_join(holders, probes, ["member"], spread_by="other_id")
-        .where(is_before & search.is_enough(other_size, size))
-        .select(both_ways.alias("set_id", "other_id"))
+    return met.where(is_before & search.is_enough(other_size, size)).select(
+        both_ways.alias("set_id", "other_id")
     )
 
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cinelake.operators.edit_distance import BLOCKS, within_one_edit
+from cinelake.operators.similarity import long_sets
 from cinelake.operators.similarity.nearest import most_similar
 from cinelake.operators.similarity.search import Search
 from tests.builders import frame
@@ -86,6 +87,33 @@ def test_a_shared_guest_counts_within_and_between_long_families(spark):
     assert_same_rows(most_similar(as_items(spark, sets), SEARCH), best_partners(sets, SEARCH))
 
 
+def test_long_sets_from_one_small_pool_are_not_paired_up(spark, monkeypatch):
+    compare, compared = long_sets._compare, []
+
+    def counting_compare(pairs, *arguments):
+        compared.append(pairs.count())
+        return compare(pairs, *arguments)
+
+    monkeypatch.setattr(long_sets, "_compare", counting_compare)
+    random, pool = Random(1), [f"p{number}" for number in range(100)]
+    casts = [random.sample(pool, 10) for _ in range(900)]
+    casts += [cast[:7] + random.sample(pool, 3) for cast in casts[:100]]
+    sets = {f"m{number}": set(cast) for number, cast in enumerate(casts)}
+    assert_same_rows(most_similar(as_items(spark, sets), SEARCH), best_partners(sets, SEARCH))
+    assert sum(compared) < 0.03 * 1000 * 999
+
+
+def test_partners_just_at_the_threshold_are_found_across_all_sizes(spark):
+    """The shared members are the commonest, which leaves the fewest signatures to meet on."""
+    search, sets = Search(50, 2, Fraction(1, 2), max_rare_count=1), {}
+    for size in (9, 10, 15, 16, 17, 31, 32, 33, 63, 64, 65, 130):
+        people = [f"p{size}-{number}" for number in range(2 * size)]
+        sets[f"whole{size}"] = set(people[:size])
+        sets[f"half{size}"] = set(people[size // 2 : size])
+        sets[f"shifted{size}"] = set(people[size // 3 : size + size // 3])
+    assert_same_rows(most_similar(as_items(spark, sets), search), best_partners(sets, search))
+
+
 def edit_distance(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, start=1):
