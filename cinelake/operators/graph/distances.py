@@ -1,6 +1,7 @@
 """Breadth-first search that steps from nodes to their groups and on to the members.
 
-No group is expanded into pairs, so a step costs no more than a pass over the memberships.
+No group is expanded into pairs or entered twice. The memberships are stored by node and by group,
+so a step reads the buckets of its frontier, and a long chain does not scan the network each time.
 """
 
 from functools import reduce
@@ -9,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.operators.joins import hot_keys, salted_join
-from cinelake.scratch import RollingTable, materialize
+from cinelake.scratch import RollingTable, materialize, scratch_folder
+from cinelake.sinks.key_buckets import KeyBuckets
 
 _MAX_LEVEL_TABLES = 32
 
@@ -26,49 +28,43 @@ def distances_from(groups: DataFrame, origins: DataFrame) -> DataFrame:
     node that no chain of links reaches. `groups` are read several times.
     """
     members = memberships(groups)
-    nodes = materialize(members.select("node").distinct())
-    hubs, crowds = hot_keys(members, ["node"]), hot_keys(members, ["group"])
-    trimmed = RollingTable(groups.sparkSession)
+    by_node, by_group = _Index(members, "node", "group"), _Index(members, "group", "node")
+    nodes = members.select("node").distinct()
 
     no_node = F.lit(None).cast(nodes.schema["node"].dataType)
     frontier = materialize(origins.select("node", F.lit(0).alias("distance"), no_node.alias("via")))
     levels, previous = [frontier], frontier
-    in_play, settled = nodes.count(), 0
-    while size := frontier.count():
-        # Links have no direction, so a neighbour was either reached in the last two levels or
-        # not at all.
-        following = _neighbours(members, frontier, hubs, crowds).join(
+    entries, entered = RollingTable(groups.sparkSession), members.limit(0)
+    while not frontier.isEmpty():
+        # Links have no direction, so a group was either entered in the last step or not at all,
+        # and a neighbour was either reached in the last two or not at all.
+        touched = by_node.join(frontier.drop("via")).groupBy("group", "distance")
+        entered = entries.advance(
+            touched.agg(F.min("node").alias("via")).join(entered, "group", "left_anti")
+        )
+        reached = by_group.join(entered).groupBy("node", (F.col("distance") + 1).alias("distance"))
+        following = reached.agg(F.min("via").alias("via")).join(
             frontier.union(previous), "node", "left_anti"
         )
         previous, frontier = frontier, materialize(following)
-        settled += size
-        if 2 * settled > in_play:
-            members = trimmed.advance(
-                salted_join(
-                    members, _union(levels), ["node"], "left_anti", spread_by="group", hot=hubs
-                )
-            )
-            in_play, settled = in_play - settled, 0
         if len(levels) >= _MAX_LEVEL_TABLES:
             levels = [materialize(_union(levels))]
         levels.append(frontier)
     return nodes.join(_union(levels), "node", "left")
 
 
-def _neighbours(
-    members: DataFrame, frontier: DataFrame, hubs: list[int], crowds: list[int]
-) -> DataFrame:
-    """Every node that shares a group with the frontier, and the least such frontier node."""
-    entered = (
-        salted_join(members, frontier.drop("via"), ["node"], spread_by="group", hot=hubs)
-        .groupBy("group", "distance")
-        .agg(F.min("node").alias("via"))
-    )
-    return (
-        salted_join(members, entered, ["group"], spread_by="node", hot=crowds)
-        .groupBy("node", (F.col("distance") + 1).alias("distance"))
-        .agg(F.min("via").alias("via"))
-    )
+class _Index:
+    """The memberships, laid out by one of their two columns."""
+
+    def __init__(self, members: DataFrame, key: str, other: str):
+        self._key, self._other = key, other
+        self._buckets = KeyBuckets.write(members, scratch_folder(members.sparkSession), [key])
+        self._hot = hot_keys(self._buckets.read(), [key])
+
+    def join(self, rows: DataFrame) -> DataFrame:
+        """The memberships of the keys in `rows`, with the columns of both."""
+        members = self._buckets.read(keys_of=rows)
+        return salted_join(members, rows, [self._key], spread_by=self._other, hot=self._hot)
 
 
 def _union(tables: list[DataFrame]) -> DataFrame:

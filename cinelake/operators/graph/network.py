@@ -2,7 +2,9 @@
 
 A node's list is the union of the member lists of its groups. That is affordable for small groups.
 A larger group is a crowd, and a node's largest crowd is its home. The members of its home are
-never listed for a node: the crowd's size, or a total over the crowd, stands for them.
+never listed for a node: the crowd's size, or a total over the crowd, stands for them. Nodes that
+are in just the same crowds form a circle. Whom they meet in their other crowds is listed once, for
+the circle's `speaker`.
 """
 
 from dataclasses import dataclass
@@ -10,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.operators.joins import dimension_join, spread_join
+from cinelake.operators.joins import dimension_join, salted_join, spread_join
 from cinelake.scratch import materialize
 
 # Small groups give at most this many list entries per membership, on average.
@@ -25,22 +27,27 @@ _TASKS_PER_CROWD = 32
 
 @dataclass(frozen=True)
 class Network:
-    """A node and each of its neighbours occur exactly once, in its `lists` or in its home.
+    """A node and each of its neighbours occur once: in its `lists`, its home or its circle's lists.
 
     lists: `node`, `part` and `neighbours`, an array.
-    homes: `node`, `crowd` and `crowd_size`, or None if no group is a crowd.
+    homes: `node`, `crowd`, `crowd_size` and `speaker`, or None if no group is a crowd.
     crowds: `crowd` and `members`, or None likewise.
+    circle_lists: `speaker`, `part` and `neighbours`, or None likewise.
     """
 
     lists: DataFrame
     homes: DataFrame | None = None
     crowds: DataFrame | None = None
+    circle_lists: DataFrame | None = None
 
     def degrees(self) -> DataFrame:
         """Each `node` with its `degree`: the exact number of other nodes linked to it."""
-        sizes = self.lists.select("node", F.size("neighbours").alias("size"))
+        size = F.size("neighbours")
+        sizes = self.lists.select("node", size.alias("size"))
         if self.homes is not None:
-            sizes = sizes.union(self.homes.select("node", "crowd_size"))
+            away = self.circle_lists.groupBy("speaker").agg(F.sum(size).alias("away"))
+            homes = salted_join(self.homes, away, ["speaker"], "left", spread_by="node")
+            sizes = sizes.union(homes.select("node", F.col("crowd_size") + F.zeroifnull("away")))
         return sizes.groupBy("node").agg((F.sum("size") - 1).alias("degree"))
 
 
@@ -56,12 +63,9 @@ def build_network(groups: DataFrame, max_small_group: int | None = None) -> Netw
         return Network(_unite(met))
 
     crowds = materialize(sized.where(is_crowd))
-    largest = F.max(F.struct(F.col("size").alias("crowd_size"), F.col("group").alias("crowd")))
-    homes = materialize(
-        _per_member(crowds).groupBy("node").agg(largest.alias("home")).select("node", "home.*")
-    )
+    homes = materialize(_homes(crowds))
     visits = dimension_join(_per_member(sized).drop("members"), homes, ["node"]).where(
-        F.col("group") != F.col("crowd")
+        (F.col("group") != F.col("crowd")) & (~is_crowd | (F.col("node") == F.col("speaker")))
     )
     met_away = spread_join(
         visits,
@@ -71,8 +75,35 @@ def build_network(groups: DataFrame, max_small_group: int | None = None) -> Netw
         where=F.col("size") > _MAX_MEMBERS_PER_TASK,
         salts=_TASKS_PER_CROWD,
     )
-    met = dimension_join(met, homes, ["node"], "left_anti").union(met_away.select(*met.columns))
-    return Network(_unite(met), homes, crowds.select(F.col("group").alias("crowd"), "members"))
+    circle_lists = materialize(
+        _unite(met_away.where(is_crowd).select(*met.columns)).withColumnRenamed("node", "speaker")
+    )
+    met = dimension_join(met, homes, ["node"], "left_anti").union(
+        _new_to_circle(met_away.where(~is_crowd), circle_lists)
+    )
+    crowds = crowds.select(F.col("group").alias("crowd"), "members")
+    return Network(_unite(met), homes, crowds, circle_lists)
+
+
+def _homes(crowds: DataFrame) -> DataFrame:
+    """Each node's home and speaker. A circle is known by a 128-bit hash of its set of crowds."""
+    largest = F.max(F.struct(F.col("size").alias("crowd_size"), F.col("group").alias("crowd")))
+    circle = F.array(*[F.bit_xor(F.xxhash64(F.lit(seed), "group")) for seed in range(2)])
+    by_node = _per_member(crowds).groupBy("node")
+    homes = materialize(by_node.agg(largest.alias("home"), circle.alias("circle")))
+    speakers = homes.groupBy("circle").agg(F.min("node").alias("speaker"))
+    spoken_for = salted_join(homes, speakers, ["circle"], spread_by="node")
+    return spoken_for.select("node", "home.*", "speaker")
+
+
+def _new_to_circle(met: DataFrame, circle_lists: DataFrame) -> DataFrame:
+    """Each `node` with those `members` of a group that its circle does not list already."""
+    if circle_lists.isEmpty():
+        return met.select("node", "members")
+    listed = circle_lists.select("speaker", F.explode("neighbours").alias("member"))
+    each = materialize(met.select("node", "speaker", F.explode("members").alias("member")))
+    new = salted_join(each, listed, ["speaker", "member"], "left_anti", spread_by="node")
+    return new.select("node", F.array("member").alias("members"))
 
 
 def _affordable_size(groups: DataFrame) -> int:

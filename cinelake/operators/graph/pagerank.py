@@ -48,42 +48,53 @@ class _Routes:
     """How a node's share gets to its neighbours and back to itself.
 
     It goes straight to the listed ones. The nodes that are at home in a crowd pool their shares
-    with one of them, the host, which passes the sum on to every member.
+    with one of them, the host, which passes the sum on to every member. The nodes of a circle do
+    the same with their speaker, which passes the sum on to the circle's lists.
     """
 
     def __init__(self, network: Network, hubs: list[int]):
         self._hubs = hubs
-        self._lists = network.lists.withColumn("host", F.lit(None))
-        self._hosted = None
+        self._lists, self._hosted = network.lists, None
         if network.homes is not None:
-            hosts = network.homes.groupBy("crowd").agg(F.min("node").alias("host"))
-            to_hosts = network.homes.join(hosts, "crowd").select(
-                "node", F.array_distinct(F.array("node", "host")).alias("neighbours"), "host"
-            )
+            payers, audiences = _pools(network)
+            to_hosts = payers.withColumn("neighbours", F.array_distinct(F.array("node", "host")))
             self._lists = network.lists.unionByName(materialize(to_hosts), allowMissingColumns=True)
-            self._hosted = materialize(
-                hosts.join(network.crowds, "crowd").select(F.col("host").alias("node"), "members")
-            )
+            to_self = audiences.select("node", F.array("node").alias("members")).distinct()
+            self._hosted = materialize(audiences.unionByName(to_self, allowMissingColumns=True))
 
     def exchange(self, state: DataFrame) -> DataFrame:
         """The state with `total`: the sum of the node's own share and those of its neighbours."""
-        host, target = F.col("host"), F.col("target")
+        senders = salted_join(self._lists, state, ["node"], spread_by="part", hot=self._hubs)
+        if self._hosted is None:
+            return _deliver(senders, F.col("neighbours"), total=_share())
+        pool, at_host = F.col("pool"), F.col("host") == F.col("target")
         received = _deliver(
-            salted_join(self._lists, state, ["node"], spread_by="part", hot=self._hubs),
+            senders,
             F.col("neighbours"),
-            total=F.when(host.isNull(), _share()),
-            pooled=F.when(host == target, _share()),
+            total=F.when(pool.isNull(), _share()),
+            home=F.when(at_host & (pool == "home"), _share()),
+            circle=F.when(at_host & (pool == "circle"), _share()),
         )
-        if self._hosted is None:
-            return received
-        own_total = F.when(F.col("node") == target, F.col("total"))
+        passed_on = F.when(pool == "home", F.col("home")).when(pool == "circle", F.col("circle"))
         return _deliver(
             received.join(self._hosted, "node", "left"),
             F.coalesce("members", F.array("node")),
-            total=F.zeroifnull(own_total) + F.zeroifnull("pooled"),
+            total=passed_on.otherwise(F.col("total")),
         )
 
 
+def _pools(network: Network) -> tuple[DataFrame, DataFrame]:
+    """Which `node` pays into which `host`'s `pool`, and the `members` that each pool goes to."""
+    home, circle = F.lit("home").alias("pool"), F.lit("circle")
+    hosts = network.homes.groupBy("crowd").agg(F.min("node").alias("host"))
+    at_home = salted_join(network.homes, hosts, ["crowd"], spread_by="node")
+    speakers = network.circle_lists.select("speaker").distinct()
+    in_circle = salted_join(network.homes, speakers, ["speaker"], spread_by="node")
+    payers = at_home.select("node", "host", home).union(in_circle.select("node", "speaker", circle))
+    crowds = hosts.join(network.crowds, "crowd").select(F.col("host").alias("node"), "members", home)
+    return payers, crowds.union(network.circle_lists.select("speaker", "neighbours", circle))
+
+
 def _hubs(state: DataFrame) -> list[int]:
     """The nodes whose links alone would be a large part of a task's work."""
     links = state.agg(F.sum("degree")).first()[0] or 0

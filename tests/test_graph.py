@@ -4,14 +4,16 @@ from collections import Counter, defaultdict
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from cinelake.operators.graph.components import connected_components
 from cinelake.operators.graph.distances import distances_from
 from cinelake.operators.graph.network import build_network
 from cinelake.operators.graph.pagerank import pagerank
 from cinelake.queries import people, statements
+from cinelake.sinks import key_buckets
 from tests.builders import frame
-from tests.compare import assert_same_rows, rows_of, run_sql
+from tests.compare import assert_same_rows, bytes_scanned, rows_of, run_sql
 
 
 def neighbours_in(groups: list[list[str]]) -> dict[str, set]:
@@ -95,6 +97,18 @@ def test_huge_groups_that_are_alike_are_not_paired_up(spark):
     assert_same_rows(degrees.groupBy("degree").count(), [(50_000, 49_999), (49_999, 2)])
 
 
+def test_huge_groups_that_overlap_by_half_are_not_paired_up(spark):
+    """Everyone in the overlap also has a small group of their own."""
+    town = [f"p{number}" for number in range(30_000)]
+    pairs = [[person, f"friend of {person}"] for person in town[10_000:20_000]]
+    network = build_network(as_groups(spark, [town[:20_000], town[10_000:], *pairs]))
+    lists = network.lists.union(network.circle_lists)
+    assert lists.agg(F.sum(F.size("neighbours"))).first()[0] == 40_000
+    ranks = pagerank(network).groupBy("degree").agg(F.count("*"), F.sum("rank")).collect()
+    assert sorted(row[:2] for row in ranks) == [(1, 10_000), (19_999, 20_000), (30_000, 10_000)]
+    assert sum(row[2] for row in ranks) == pytest.approx(40_000, rel=0.005)
+
+
 def test_a_large_cast_in_many_groups_is_not_listed_for_its_members(spark):
     regulars = [f"p{number}" for number in range(150)]
     network = build_network(as_groups(spark, [[*regulars, "guest"], *[regulars] * 200]))
@@ -123,6 +137,23 @@ def test_distances_and_the_way_back(spark, groups, origin):
     assert_same_rows(distances, expected_distances(origin, neighbours_in(groups)))
 
 
+def test_a_chain_is_followed_without_scanning_the_rest_of_the_network(spark, monkeypatch):
+    read, shares = key_buckets.KeyBuckets.read, []
+
+    def measured_read(folder, keys_of=None):
+        if keys_of is not None:
+            shares.append(bytes_scanned(read(folder, keys_of)) / bytes_scanned(read(folder)))
+        return read(folder, keys_of)
+
+    monkeypatch.setattr(key_buckets, "BUCKET_BYTES", 2**16)
+    monkeypatch.setattr(key_buckets.KeyBuckets, "read", measured_read)
+    links = spark.range(100_000).where("id != 5")
+    groups = links.selectExpr("id AS group", "array(id, id + 1) AS members")
+    reached = distances_from(groups, spark.range(1).toDF("node")).where("distance > 0")
+    assert_same_rows(reached, [(node, node, node - 1) for node in range(1, 6)])
+    assert len(shares) == 12 and max(shares) < 0.1
+
+
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
 def catalog(request) -> tuple[str, list[list[str]]]:
     """A data folder, and the people of each of its movies."""
