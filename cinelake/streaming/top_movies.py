@@ -27,7 +27,8 @@ _COLUMNS = (
 )
 # A movie that may not be ranked has a null weighted_rating.
 _SCORES = TableLayout("scores", _COLUMNS, ["movie_id"])
-# All leaders have the same key, so each version replaces the whole list.
+# All leaders have the same key, so each version replaces the whole list. One more row, without a
+# movie, lets an empty list do so too.
 _LEADERS = TableLayout("leaders", f"{_COLUMNS}, list int", ["list"])
 
 
@@ -43,13 +44,16 @@ def start_top_movies(
         layout.open(messages.sparkSession, run.checkpoint) for layout in (_SCORES, _LEADERS)
     )
     length = k * LEADERS_PER_PLACE
+    no_movie = messages.sparkSession.range(1).drop("id")
 
     def write(batch: DataFrame, number: int) -> None:
         changed = scores.upsert(batch, number)
-        best = _updated_leaders(leaders.read(before=number).drop("list"), changed, length)
+        listed = leaders.read(before=number).where(F.col("movie_id").isNotNull())
+        best = _updated_leaders(listed.drop("list"), changed, length)
         if best is None or best.count() < k:
             best = _best(scores.read(), length)
-        stored = leaders.upsert(best.withColumn("list", F.lit(0)), number).drop("list")
+        entries = best.unionByName(no_movie, allowMissingColumns=True)
+        stored = leaders.upsert(entries.withColumn("list", F.lit(0)), number).drop("list")
         place = F.row_number().over(Window.orderBy(_standing())).alias("place")
         tables.replace(TOP_MOVIES_TABLE, _best(stored, k).select(place, "*"))
 
