@@ -14,7 +14,6 @@ from cinelake.functions.instants import period_start
 from cinelake.functions.text import fingerprint
 from cinelake.plans import estimates, feed
 from cinelake.plans.listings import with_genre_names
-from cinelake.scratch import materialize
 from cinelake.sinks.keyed_table import TableLayout
 from cinelake.sinks.result_tables import ResultTables
 from cinelake.streaming.run import StreamRun
@@ -22,6 +21,7 @@ from cinelake.streaming.run import StreamRun
 KEY_TOTALS_TABLE = "movies_total_ratings"
 GENRE_TOTALS_TABLE = "genre_vote_totals"
 
+_COPY_LANES = 256
 _TOTALS = "messages bigint, total_vote_count double"
 MOVIE_TOTALS = TableLayout("movie_vote_totals", f"movie_id bigint, {_TOTALS}", ["movie_id"])
 DISTINCT_TOTALS = TableLayout("distinct_vote_totals", f"key string, {_TOTALS}", ["key"])
@@ -81,22 +81,15 @@ def start_daily_movies(messages: DataFrame, folder: str, run: StreamRun) -> Stre
 def start_distinct_totals(messages: DataFrame, folder: str, run: StreamRun) -> StreamingQuery:
     """Keep `DISTINCT_TOTALS` current, counting messages with the same key and value once.
 
-    `dropDuplicates` would send all copies of a message to one task. An aggregation merges them
-    before the shuffle. It reports a message in every batch that has a copy, and the message is
-    new if the first and the last batch to have seen it are the same one.
+    One `dropDuplicates` would send all copies of a message to one task, so a first one works on
+    `_COPY_LANES` shares of them and passes on at most that many.
     """
-    table = DISTINCT_TOTALS.open(messages.sparkSession, folder)
-    seen = (
-        feed.counting(messages)
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy("key", fingerprint(F.col("value")).alias("content"), "vote_count")
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+    identity = ["key", "content"]
+    counted = feed.counting(messages).select(
+        "key",
+        fingerprint(F.col("value")).alias("content"),
+        "vote_count",
+        F.pmod(F.xxhash64("msg_offset"), F.lit(_COPY_LANES)).alias("lane"),
     )
-
-    def write(batch: DataFrame, number: int) -> None:
-        gained = materialize(feed.vote_totals(batch.where("is_new"), "key"))
-        totals = gained.union(table.read(before=number, keys_of=gained)).groupBy("key")
-        sums = [F.sum(name).alias(name) for name in ("messages", "total_vote_count")]
-        table.upsert(totals.agg(*sums), number)
-
-    return run.each_batch(seen, "update", write)
+    distinct = counted.dropDuplicates([*identity, "lane"]).dropDuplicates(identity)
+    return run.upsert(feed.vote_totals(distinct, "key"), DISTINCT_TOTALS, folder)
