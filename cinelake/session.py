@@ -15,8 +15,7 @@ STARTUP_SETTINGS = {
 }
 
 # Streaming state grows with the number of movies, so it is kept on disk and not on the heap.
-_SQL_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
+STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -28,7 +27,7 @@ def job_session(name: str) -> SparkSession:
     """A session for one job. Master, memory and partition counts come from `spark-submit`."""
     builder = SparkSession.builder.appName(name).config("spark.ui.enabled", "false")
     spark = builder.config(map=STARTUP_SETTINGS).getOrCreate()
-    defaults = dict(_SQL_DEFAULTS)
+    defaults = {"spark.sql.session.timeZone": "UTC"}
     if is_local(spark):
         defaults["spark.sql.shuffle.partitions"] = str(default_parallelism(spark))
     for setting, value in defaults.items():

@@ -4,10 +4,11 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cinelake.scratch import scratch_scope
+from cinelake.session import STATE_SETTINGS, default_settings
 from cinelake.sinks.keyed_table import TableLayout
 
 logger = logging.getLogger(__name__)
@@ -27,9 +28,10 @@ class StreamRun:
     every: str | None = None
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
-        """Start a query that has been given its sink."""
+        """Start a query that has been given its sink. It keeps the settings that it starts with."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
+        with default_settings(SparkSession.active(), STATE_SETTINGS):
+            return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
     def each_batch(
         self, rows: DataFrame, output_mode: str, write: Callable[[DataFrame, int], object]
