@@ -5,10 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from cinelake.filesystem import child
 from cinelake.plans import catalog
 from cinelake.scratch import new_folder
-from cinelake.sinks.result_tables import open_tables
+from cinelake.sinks.result_tables import FolderTables, ResultTables, open_tables
 from cinelake.sources.tables import read_table
 from cinelake.streaming.run import StreamRun
 
+# Where result tables go: a folder, a JDBC URL, or tables that were opened with options.
+Destination = str | ResultTables | None
+
 
 def clean_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean rows of the raw catalog, with real lists."""
@@ -20,9 +23,21 @@ def output_or_new(spark: SparkSession, output: str | None) -> str:
     return output or new_folder(spark, "output")
 
 
-def published(name: str, rows: DataFrame, output: str | None) -> DataFrame:
+def tables_at(spark: SparkSession, output: Destination) -> ResultTables:
+    """The caller's result tables, or else those of a new folder."""
+    return output if isinstance(output, ResultTables) else open_tables(output_or_new(spark, output))
+
+
+def folder_beside(spark: SparkSession, tables: ResultTables, folder: str | None) -> str:
+    """Where a job keeps files and progress: `folder`, that of its tables, or else a new one."""
+    if isinstance(tables, FolderTables):
+        return folder or tables.root
+    return output_or_new(spark, folder)
+
+
+def published(name: str, rows: DataFrame, output: Destination) -> DataFrame:
     """Replace the table `name` in the folder or database `output`, and read it back."""
-    return open_tables(output_or_new(rows.sparkSession, output)).replace(name, rows)
+    return tables_at(rows.sparkSession, output).replace(name, rows)
 
 
 def until_used_up(folder: str, name: str) -> StreamRun:

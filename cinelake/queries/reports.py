@@ -1,6 +1,6 @@
 """The dashboard reports, one by one and as whole jobs.
 
-The `output` of a report is a folder or a JDBC URL.
+The `output` of a report is a folder, a JDBC URL, or what `open_tables` returns.
 """
 
 from functools import reduce
@@ -13,8 +13,14 @@ from cinelake.jobs.reports import build_reports
 from cinelake.jobs.run_all import run_all
 from cinelake.operators.lists import lists_as_text
 from cinelake.plans import reports
-from cinelake.queries.common import clean_catalog, output_or_new, published, until_used_up
-from cinelake.sinks.result_tables import FolderTables, open_tables
+from cinelake.queries.common import (
+    Destination,
+    clean_catalog,
+    folder_beside,
+    published,
+    tables_at,
+    until_used_up,
+)
 from cinelake.sources.catalog_csv import record_cells
 from cinelake.sources.tables import read_table, stream_table
 from cinelake.streaming.totals import KEY_TOTALS_TABLE
@@ -32,7 +38,7 @@ _OVERVIEW_COLUMNS = {
 }
 
 
-def top_100_movies(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def top_100_movies(spark: SparkSession, data_dir: str, output: Destination = None) -> DataFrame:
     """The all-time chart: the hundred rankable movies with the highest weighted rating.
 
     Weighting keeps a movie with a handful of enthusiastic votes off the top. Movies that cannot be
@@ -42,7 +48,7 @@ def top_100_movies(spark: SparkSession, data_dir: str, output: str | None = None
     return lists_as_text(published("top_100_movies", best, output))
 
 
-def income_by_genre(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def income_by_genre(spark: SparkSession, data_dir: str, output: Destination = None) -> DataFrame:
     """What a movie of each genre earns on average, highest first.
 
     A genre-checked movie counts in each genre that it lists. An income of 0 is part of the average
@@ -53,7 +59,7 @@ def income_by_genre(spark: SparkSession, data_dir: str, output: str | None = Non
     return stored.orderBy(F.desc_nulls_last("avg_gross_income"), "genre")
 
 
-def directors_income(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def directors_income(spark: SparkSession, data_dir: str, output: Destination = None) -> DataFrame:
     """The hundred best-earning directors, by the average income of their movies.
 
     Directors are told apart by id and name together, but only the name is shown, so namesakes each
@@ -64,7 +70,7 @@ def directors_income(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def movies_in_certificate_category(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: Destination = None
 ) -> DataFrame:
     """How the clean catalog divides over the age certificates, commonest first.
 
@@ -76,7 +82,7 @@ def movies_in_certificate_category(
 
 
 def highest_grossing_movies(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: Destination = None
 ) -> DataFrame:
     """Each genre's box-office record, and every movie that holds it.
 
@@ -87,7 +93,7 @@ def highest_grossing_movies(
 
 
 def lowest_grossing_movies(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: Destination = None
 ) -> DataFrame:
     """Each genre's smallest known income, and every movie that earned just that.
 
@@ -98,7 +104,7 @@ def lowest_grossing_movies(
 
 
 def movie_duration_percentage(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: Destination = None
 ) -> DataFrame:
     """How the clean catalog divides into up to one, two, three and more hours, in percent.
 
@@ -108,24 +114,26 @@ def movie_duration_percentage(
     return published("movie_duration_percentage", shares, output)
 
 
-def batch_reports_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def batch_reports_job(spark: SparkSession, data_dir: str, output: Destination = None) -> DataFrame:
     """Refresh all seven dashboard tables from one cleaning of the catalog.
 
     Returns every row written, as `table_name`, `label`, `movie_id` and `measure`, so that a run can
     be inspected or compared with another at a glance.
     """
-    tables = open_tables(output_or_new(spark, output))
+    tables = tables_at(spark, output)
     return _overview(build_reports(read_table(spark, data_dir, "movies_raw"), tables))
 
 
-def run_all_jobs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def run_all_jobs(
+    spark: SparkSession, data_dir: str, output: Destination = None, folder: str | None = None
+) -> DataFrame:
     """Land the CSV records, report on what was landed, and total the messages.
 
-    Everything is written below the folder `output`. Returns the overview of `batch_reports_job`
-    with the stream's totals as an eighth table.
+    The eight tables go to `output`. The raw zone and the stream's progress go to `folder`, or else
+    beside the tables. Returns the overview of `batch_reports_job` with the totals added.
     """
-    folder = output_or_new(spark, output)
-    tables = FolderTables(folder)
+    tables = tables_at(spark, output)
+    folder = folder_beside(spark, tables, folder)
     written = run_all(
         record_cells(read_table(spark, data_dir, "movie_csv_records")),
         stream_table(spark, data_dir, "movie_messages"),

@@ -1,4 +1,8 @@
-"""The streaming jobs, each run over a whole input table. `output` is a folder."""
+"""The streaming jobs, each run over a whole input table.
+
+`output` is a folder. For a job that replaces one result table it may also be a database; such a
+job resumes only if it is given a `folder` for its progress.
+"""
 
 from collections.abc import Callable
 
@@ -8,38 +12,49 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cinelake.filesystem import child
 from cinelake.operators.lists import lists_as_json
-from cinelake.queries.common import output_or_new, until_used_up
-from cinelake.sinks.result_tables import FolderTables
+from cinelake.queries.common import (
+    Destination,
+    folder_beside,
+    output_or_new,
+    tables_at,
+    until_used_up,
+)
+from cinelake.sinks.result_tables import ResultTables
 from cinelake.sources.tables import read_table, stream_table
 from cinelake.sources.topics import FolderTopic
 from cinelake.streaming import casts, movies, routing, top_movies, totals, trending
 from cinelake.streaming.run import StreamRun
 
 
-def stream_vote_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_vote_totals(
+    spark: SparkSession, data_dir: str, output: Destination = None, folder: str | None = None
+) -> DataFrame:
     """Add up, per polled list, the votes of the lesser-known movies on the feed.
 
     The table `movies_total_ratings` is replaced after every batch. A message counts if its movie
     has under 1000 votes, and counts again when it is sent again.
     """
-    messages = stream_table(spark, data_dir, "movie_messages")
-    return _total_votes(messages, output_or_new(spark, output))
+    messages, tables = stream_table(spark, data_dir, "movie_messages"), tables_at(spark, output)
+    return _total_votes(messages, tables, folder_beside(spark, tables, folder))
 
 
-def feed_to_vote_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def feed_to_vote_totals(
+    spark: SparkSession, data_dir: str, output: Destination = None, folder: str | None = None
+) -> DataFrame:
     """Stream the playing pages onto a topic, and then run `stream_vote_totals` on that topic.
 
     The feeder and the consumer share nothing but the topic, and each has its own checkpoint.
     """
-    folder = output_or_new(spark, output)
+    tables = tables_at(spark, output)
+    folder = folder_beside(spark, tables, folder)
     topic = FolderTopic(child(folder, "topic"))
     pages = stream_table(spark, data_dir, "playing_pages")
     routing.start_feeder(pages, topic, until_used_up(folder, "feeder")).awaitTermination()
-    return _total_votes(topic.read(spark), folder)
+    return _total_votes(topic.read(spark), tables, folder)
 
 
 def stream_genre_vote_totals(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: Destination = None, folder: str | None = None
 ) -> DataFrame:
     """The vote totals by genre, in a table that is replaced after every batch.
 
@@ -47,11 +62,11 @@ def stream_genre_vote_totals(
     name.
     """
     job = totals.start_genre_totals
-    return _run_with_genres(job, totals.GENRE_TOTALS_TABLE, spark, data_dir, output)
+    return _run_with_genres(job, totals.GENRE_TOTALS_TABLE, spark, data_dir, output, folder)
 
 
 def stream_top_100_movies(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: Destination = None, folder: str | None = None
 ) -> DataFrame:
     """The live chart: the hundred feed movies with the highest weighted rating right now.
 
@@ -59,7 +74,7 @@ def stream_top_100_movies(
     left out here too.
     """
     job = top_movies.start_top_movies
-    return _run_with_genres(job, top_movies.TOP_MOVIES_TABLE, spark, data_dir, output)
+    return _run_with_genres(job, top_movies.TOP_MOVIES_TABLE, spark, data_dir, output, folder)
 
 
 def stream_movie_vote_totals(
@@ -102,13 +117,17 @@ def stream_approx_daily_movies(
 
 
 def stream_parsed_movies(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, print_rows: bool = False
 ) -> DataFrame:
     """Append the messages that count towards the totals to a table, with a column for each field.
 
-    `genre_ids` is shown as JSON text. `routing.start_printing` prints the same rows instead.
+    `genre_ids` is shown as JSON text. With `print_rows`, every row that has not been printed yet is
+    also printed in full.
     """
     folder = _run(routing.start_parsed_movies, "parsed_movies", spark, data_dir, output)
+    if print_rows:
+        messages = stream_table(spark, data_dir, "movie_messages")
+        routing.start_printing(messages, until_used_up(folder, "printing")).awaitTermination()
     return lists_as_json(routing.read_parsed_movies(spark, folder))
 
 
@@ -203,21 +222,22 @@ def _run(
 
 
 def _run_with_genres(
-    start: Callable[[DataFrame, DataFrame, FolderTables, StreamRun], StreamingQuery],
+    start: Callable[[DataFrame, DataFrame, ResultTables, StreamRun], StreamingQuery],
     table: str,
     spark: SparkSession,
     data_dir: str,
-    output: str | None,
+    output: Destination,
+    folder: str | None,
 ) -> DataFrame:
     """Run a job that needs the genre list, and return the result table that it replaces."""
-    tables = FolderTables(output_or_new(spark, output))
+    tables = tables_at(spark, output)
+    run = until_used_up(folder_beside(spark, tables, folder), table)
     messages = stream_table(spark, data_dir, "movie_messages")
-    genres = read_table(spark, data_dir, "genre_dim")
-    start(messages, genres, tables, until_used_up(tables.root, table)).awaitTermination()
+    start(messages, read_table(spark, data_dir, "genre_dim"), tables, run).awaitTermination()
     return tables.read(spark, table)
 
 
-def _total_votes(messages: DataFrame, folder: str) -> DataFrame:
-    tables, name = FolderTables(folder), totals.KEY_TOTALS_TABLE
+def _total_votes(messages: DataFrame, tables: ResultTables, folder: str) -> DataFrame:
+    name = totals.KEY_TOTALS_TABLE
     totals.start_vote_totals(messages, tables, until_used_up(folder, name)).awaitTermination()
     return tables.read(messages.sparkSession, name)

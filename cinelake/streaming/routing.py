@@ -34,10 +34,15 @@ def start_parsed_movies(messages: DataFrame, folder: str, run: StreamRun) -> Str
     return run.start(_to_folder(_typed_rows(messages), child(folder, PARSED_FOLDER)))
 
 
-def start_printing(messages: DataFrame, run: StreamRun, rows: int = 1000) -> StreamingQuery:
-    """Print the first `rows` typed rows of each batch, with no cell cut short."""
-    console = _typed_rows(messages).writeStream.format("console")
-    return run.start(console.options(truncate=False, numRows=rows))
+def start_printing(messages: DataFrame, run: StreamRun) -> StreamingQuery:
+    """Print every typed row in full as a line of JSON, fetching one partition at a time."""
+
+    def print_rows(batch: DataFrame, _: int) -> None:
+        lines = batch.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
+        for (line,) in lines.toLocalIterator():
+            print(line)
+
+    return run.each_batch(_typed_rows(messages), "append", print_rows)
 
 
 def read_parsed_movies(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,13 +9,13 @@ from pyspark.errors import StreamingQueryException
 from cinelake import queries
 from cinelake.queries import service, statements
 from cinelake.sinks.keyed_table import KeyedTable
-from cinelake.sinks.result_tables import FolderTables
+from cinelake.sinks.result_tables import FolderTables, open_tables
 from cinelake.sources.tables import stream_table, table_path
 from cinelake.sources.topics import FolderTopic
 from cinelake.streaming import routing, top_movies, totals
 from cinelake.streaming.run import StreamRun
 from tests.awkward_tables import awkward_tables
-from tests.builders import add_file, at, frame, message, reply
+from tests.builders import add_file, at, export, frame, message, movie, reply
 from tests.compare import (
     assert_matches_statement,
     assert_same_rows,
@@ -129,12 +129,42 @@ def test_all_movies_are_ranked_again_only_when_the_leaders_run_out(spark, tmp_pa
     assert best_two(2, {3: 1.0, 6: 1.0}) == ([4, 5], 2)
 
 
-def test_printing_passes_on_the_messages_under_the_vote_limit(spark, tmp_path):
-    add_file(tmp_path, "movie_messages", [report(1, 999), report(2, 1000)])
-    messages = stream_table(spark, str(tmp_path), "movie_messages")
-    query = routing.start_printing(messages, StreamRun(str(tmp_path / "checkpoint")))
-    query.awaitTermination()
-    assert query.lastProgress.sink.numOutputRows == 1
+def test_a_chart_that_ran_empty_does_not_bring_its_old_leaders_back(spark, tmp_path):
+    def rated(offset: int, movie_id: int, rating: float | None) -> dict:
+        return message(offset, {"id": movie_id, "vote_count": 500, "vote_average": rating})
+
+    add_file(tmp_path / "data", "genre_dim", [])
+    steps = [[rated(n, n, 9.0) for n in range(120)], [rated(200 + n, n, None) for n in range(120)]]
+    chart = run_in_steps(spark, tmp_path, "stream_top_100_movies", *steps, [rated(400, 999, 5.0)])
+    assert rows_of(chart.select("place", "movie_id")) == [(1, 999)]
+    forget_last_commits(tmp_path / "out")
+    chart = run_in_steps(spark, tmp_path, "stream_top_100_movies", [])
+    assert rows_of(chart.select("place", "movie_id")) == [(1, 999)]
+
+
+def test_every_row_under_the_vote_limit_is_printed_in_full(spark, tmp_path, capsys):
+    rows = [message(n, {"vote_count": n - 500, "overview": "é" * 300}) for n in range(1501)]
+    add_file(tmp_path, "movie_messages", rows)
+    QUERIES["stream_parsed_movies"](spark, str(tmp_path), print_rows=True)
+    printed = map(json.loads, capsys.readouterr().out.splitlines())
+    expected = [(n, "é" * 300) for n in range(1500)]
+    assert_same_rows([(row["msg_offset"], row["overview"]) for row in printed], expected)
+
+
+def test_state_is_kept_on_disk_without_changing_the_session(spark, tmp_path):
+    run_in_steps(spark, tmp_path, "stream_movie_vote_totals", [report(1, 5)])
+    assert "RocksDB" in next(tmp_path.glob("out/checkpoints/*/offsets/0")).read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+@pytest.mark.parametrize("name", ["stream_vote_totals", "run_all_jobs"])
+def test_totals_are_replaced_in_a_database_and_resume(spark, tmp_path, database, name):
+    add_file(tmp_path, "movie_csv_records", export("day-1.csv", movie()))
+    for offset in (1, 2):
+        add_file(tmp_path, "movie_messages", [report(offset, 5)])
+        QUERIES[name](spark, str(tmp_path), database, folder=str(tmp_path / "out"))
+    assert rows_of(open_tables(database).read(spark, totals.KEY_TOTALS_TABLE)) == [("k", 10.0)]
+    assert len(list(tmp_path.glob("out/checkpoints/*/commits/[0-9]"))) == 2
 
 
 def test_a_late_message_joins_two_runs(spark, tmp_path):
@@ -197,6 +227,21 @@ def test_a_message_is_the_same_json_as_its_item(spark, tmp_path):
     assert [row.vote_count for row in rows] == [None, 7, *[None] * 6]
 
 
+@pytest.mark.parametrize("others", [[], ['"1.50"', "0.10"]], ids=["objects only", "mixed"])
+def test_a_message_keeps_the_text_of_its_numbers(spark, tmp_path, others):
+    items = ['{"popularity":1e400,"x":[0.12345678901234567890123,-1.50],"y":"2.50\\\\"}', *others]
+    page = reply(1, f'{{"id": 12345678.5, "results": [{", ".join(items)}]}}')
+    sent = run_in_steps(spark, tmp_path, "pages_to_messages", [page], table="playing_pages")
+    assert_same_rows(sent.select("key", "value"), [("12345678.5", item) for item in items])
+
+
+@pytest.mark.parametrize("fetch_id, items", [(2**47, 1), (1, 2**16 + 1)])
+def test_offsets_that_would_collide_are_an_error(spark, tmp_path, fetch_id, items):
+    page = reply(fetch_id, {"results": [{}] * items})
+    with pytest.raises(Exception, match=f"No message offset for item {items} of fetch {fetch_id}"):
+        run_in_steps(spark, tmp_path, "pages_to_messages", [page], table="playing_pages")
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 def test_messages_sent_in_batch_are_readable_by_the_stream(spark, request, tmp_path, tables):
     data_dir, topic = request.getfixturevalue(tables), table_path(str(tmp_path), "movie_messages")
