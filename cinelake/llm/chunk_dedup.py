@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.llm.arrays import byte_class, scramble, sliding_min, subdivide
-from cinelake.llm.corpus import keyed, working_tables
-from cinelake.llm.spans import cut_spans, merge_ranges, removed_bytes
+from cinelake.llm.corpus import KEY, keyed, working_tables
+from cinelake.llm.spans import cut_spans, merge_ranges, span_bytes
 from cinelake.llm.tasks import explode_texts
 from cinelake.operators.joins import hot_among, salted_join
 from cinelake.scratch import materialize
@@ -42,9 +42,10 @@ def remove_repeated_chunks(docs: DataFrame, *, radius: int = 20, min_bytes: int
     they reach `min_bytes`, so stock phrases stay; the defaults find passages of 50 words or more.
     The two chunks in which a passage begins and ends usually stay.
 
-    Returns `doc_id`, `n_bytes`, `n_removed`, the removed byte `spans` and the remaining `text`.
-    Null and empty texts give an empty text. Rows that tie in `doc_id`, null included, take nothing
-    from each other, so repeated rows have equal results.
+    Returns `doc_id`, `n_bytes`, `n_repeated` (bytes in such runs, first occurrences included),
+    `n_removed`, the removed byte `spans` and the remaining `text`. Null and empty texts give an
+    empty text. Rows that tie in `doc_id`, null included, take nothing from each other, so repeated
+    rows have equal results.
     """
     if radius < 3:
         raise ValueError("The radius must reach across a character: at least 3 bytes.")
@@ -56,14 +57,17 @@ def remove_repeated_chunks(docs: DataFrame, *, radius: int = 20, min_bytes: int
         )
         repeated = materialize(by_digest.where(F.col("count") > 1))
         placed = chunks.withColumn("place", F.xxhash64("id", "start"))
-        copies = salted_join(
-            placed, repeated, _DIGEST, spread_by="place", hot=hot_among(repeated, _DIGEST)
-        ).where((F.col("id") > F.col("owner")) | F.col("seen_above"))
-        spans = keep(merge_ranges(copies, min_bytes))
+        hot = hot_among(repeated, _DIGEST)
+        is_copy = (F.col("id") > F.col("owner")) | F.col("seen_above")
+        joined = salted_join(placed, repeated, _DIGEST, spread_by="place", hot=hot)
+        shared = materialize(joined.select(*KEY, "start", "end", is_copy.alias("is_copy")))
+        totals = merge_ranges(shared, min_bytes).select(*KEY, span_bytes().alias("n_repeated"))
+        spans = keep(totals.join(merge_ranges(shared.where("is_copy"), min_bytes), KEY, "left"))
     return cut_spans(docs, spans).select(
         "doc_id",
         "n_bytes",
-        removed_bytes().alias("n_removed"),
+        F.zeroifnull("n_repeated").alias("n_repeated"),
+        span_bytes().alias("n_removed"),
         "spans",
         F.col("kept").cast("string").alias("text"),
     )

@@ -16,7 +16,7 @@ from cinelake.llm.licenses.scan import scan_licenses
 from cinelake.llm.near_dedup.groups import find_near_copies
 from cinelake.llm.packing.sequences import pack_sequences
 from cinelake.llm.secret_scan import PATTERNS, scan_secrets
-from cinelake.llm.spans import removed_bytes
+from cinelake.llm.spans import span_bytes
 from cinelake.llm.suffix_dedup.repeats import remove_repeated_strings
 from cinelake.llm.token_counts import count_tokens
 from cinelake.llm.toxicity.classifier import ToxicityModel, fit_toxicity
@@ -91,7 +91,7 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_strings(read_corpus_table(spark, data_dir)).select(
         "doc_id",
         "n_bytes",
-        removed_bytes().alias("n_removed"),
+        span_bytes().alias("n_removed"),
         _size(F.col("spans")).alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
@@ -99,9 +99,8 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the passages that occurred before, and how much it lost."""
-    return remove_repeated_chunks(read_corpus_table(spark, data_dir)).select(
-        "doc_id", "n_bytes", "n_removed", _size(F.col("spans")).alias("n_spans"), "text"
-    )
+    cut = remove_repeated_chunks(read_corpus_table(spark, data_dir))
+    return cut.withColumn("spans", _size(F.col("spans"))).withColumnRenamed("spans", "n_spans")
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

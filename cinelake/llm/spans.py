@@ -2,13 +2,12 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from cinelake.llm.corpus import KEY, keyed
 from cinelake.llm.tasks import map_partitions, slices
 from cinelake.operators.joins import dimension_join
 
-_CUT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
-
 
 def merge_ranges(ranges: DataFrame, min_bytes: int = 1) -> DataFrame:
     """Each document's `spans`: the maximal runs of at least `min_bytes` that its ranges cover.
@@ -28,19 +27,24 @@ def merge_ranges(ranges: DataFrame, min_bytes: int = 1) -> DataFrame:
 
 
 def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """Each row's `doc_id`, `n_bytes`, removed `spans`, and the bytes `kept` between them."""
-    joined = dimension_join(keyed(docs), spans, KEY, "left").select(
-        "doc_id",
-        F.octet_length("text").cast("long").alias("n_bytes"),
-        F.coalesce("spans", F.array()).alias("spans"),
-        F.col("text").cast("binary"),
+    """Each row's `doc_id` and `n_bytes`, the columns of `spans`, and the bytes `kept` between."""
+    joined = dimension_join(keyed(docs), spans, KEY, "left").drop(*KEY)
+    joined = joined.withColumns(
+        {
+            "n_bytes": F.octet_length("text").cast("long"),
+            "spans": F.coalesce("spans", F.array()),
+            "text": F.col("text").cast("binary"),
+        }
     )
-    return map_partitions(joined, _cut, _CUT)
+    schema = StructType([*joined.drop("text").schema, StructField("kept", BinaryType())])
+    cut = map_partitions(joined, _cut, schema)
+    return cut.select("doc_id", "n_bytes", *spans.drop(*KEY).columns, "kept")
 
 
-def removed_bytes() -> Column:
-    """The number of bytes that `cut_spans` took out of a document."""
-    return F.col("n_bytes") - F.octet_length("kept")
+def span_bytes() -> Column:
+    """The number of bytes in a document's `spans`."""
+    lengths = F.transform("spans", lambda span: span["end"] - span["start"])
+    return F.aggregate(lengths, F.lit(0).cast("long"), lambda total, length: total + length)
 
 
 def _merged(ranges, min_bytes: int) -> list[tuple[int, int]]:

@@ -51,6 +51,7 @@ def test_passages_of_51_words_go_from_all_but_their_first_place(spark):
     result = by_id(remove_repeated_chunks(corpus(spark, texts)))
     losing = [n % 3 > 0 for n in range(150)] + [True, True, False, False]
     assert [result[n].n_removed > 0 for n in range(len(texts))] == losing
+    assert [result[n].n_repeated > 0 for n in range(len(texts))] == [True] * 152 + [False] * 2
     assert result[151].text == ""
 
     seen = set()
@@ -64,5 +65,5 @@ def test_passages_of_51_words_go_from_all_but_their_first_place(spark):
 
 
 def test_odd_rows_keep_their_texts(spark):
-    result = remove_repeated_chunks(corpus(spark, ODD_ROWS))
+    result = remove_repeated_chunks(corpus(spark, ODD_ROWS)).drop("n_repeated")
     assert_same_rows(result, [(n, len(utf8(text)), 0, [], text or "") for n, text in ODD_ROWS])
