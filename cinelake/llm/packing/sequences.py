@@ -69,8 +69,9 @@ def pack_sequences(
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
     """Each `sequence_id` with its `ids`, and the `offsets` and `doc_ids` of its pieces."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    joined = F.aggregate(in_order["ids"], F.lit(b""), lambda ids, more: F.concat(ids, more))
     return pieces.groupBy("sequence_id").agg(
-        F.aggregate(in_order["ids"], F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+        joined.alias("ids"),
         in_order["offset"].alias("offsets"),
         in_order["doc_id"].alias("doc_ids"),
     )

@@ -134,7 +134,8 @@ def _one_per_family(examples: DataFrame) -> DataFrame:
             least = [own[:1].tobytes() for own in shingle_sets(batch["text"], _FAMILY_WORDS)]
             yield [batch["toxic"], batch["text"], least]
 
-    marked = map_partitions(examples, with_least_shingle, "toxic boolean, text string, least binary")
+    schema = "toxic boolean, text string, least binary"
+    marked = map_partitions(examples, with_least_shingle, schema)
     return marked.groupBy("least", "toxic").agg(F.max("text").alias("text")).drop("least")
 
 

@@ -96,9 +96,9 @@ def test_odd_rows_can_be_read_back_from_their_sequences(spark, path, ids_of):
     assert assert_gapless(pieces, 64) == len(sequences)
     tokens = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in sequences}
     read_back = Counter(
-        (piece.doc_id, piece.doc_tokens, piece.start + i, tokens[piece.sequence_id][piece.offset + i])
-        for piece in pieces
-        for i in range(piece.length)
+        (row.doc_id, row.doc_tokens, row.start + i, tokens[row.sequence_id][row.offset + i])
+        for row in pieces
+        for i in range(row.length)
     )
     encoded = [(doc_id, [*ids_of(text), 0]) for doc_id, text in ODD_ROWS]
     assert read_back == Counter(

@@ -3,6 +3,7 @@
 import pytest
 
 import corpus_pipeline
+from cinelake.llm import __main__ as command_line
 from cinelake.llm import queries
 from cinelake.scratch import materialize
 from cinelake.sources.tables import table_path
@@ -85,3 +86,9 @@ def test_the_pipeline_packs_what_all_stages_kept(spark, planted_dir):
 def test_empty_tables_give_no_rows(spark, bare_dir, query):
     result = query(spark, bare_dir)
     assert result.columns[0] == "doc_id" and result.collect() == []
+
+
+def test_a_query_runs_from_the_command_line(spark, planted_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "job_session", lambda name: spark)
+    command_line.main(["secret_spans", "--data", planted_dir, "--output", str(tmp_path / "spans")])
+    assert spark.read.parquet(str(tmp_path / "spans")).count() == len(ROWS)
