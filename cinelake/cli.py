@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cinelake import queries, schemas
 from cinelake.jobs import raw_zone, training
+from cinelake.jobs.catalog_tables import publish_catalog
+from cinelake.jobs.compaction import MessageArchive
 from cinelake.jobs.deliveries import RatingHistory, StoredCatalog
 from cinelake.jobs.reports import build_reports
 from cinelake.jobs.run_all import run_all
@@ -28,13 +30,14 @@ from cinelake.sources.catalog_csv import record_cells
 from cinelake.sources.csv_files import read_csv_records
 from cinelake.sources.tables import stream_parquet
 from cinelake.sources.topics import Topic, open_topic
-from cinelake.streaming import casts, movies, routing, top_movies, totals, trending
+from cinelake.streaming import board, casts, ingest, movies, routing, top_movies, totals, trending
 from cinelake.streaming.run import StreamRun
 
 _OPTIONS = {
     "source": "delivered catalog: CSV files, or a table of CSV records named *.parquet",
     "exports": "later exports: CSV files, or a table of CSV records named *.parquet",
     "records": "whether cells of CSV files hold line breaks; single-line unless given",
+    "drop-folder": "folder in which CSV files of the catalog appear",
     "raw-zone": "folder that delivered data is landed in",
     "format": "format of the landed catalog; csv unless given",
     "tables": "folder or JDBC URL of the result tables",
@@ -94,6 +97,8 @@ def _parser() -> argparse.ArgumentParser:
 
     add("land", _land, "source [records] raw-zone [format]")
     add("reports", _reports, "raw-zone tables")
+    add("publish", _publish, "raw-zone tables")
+    add("ingest", _ingest, f"drop-folder output {_RUN_OPTIONS}")
     add("feed", _feed, f"arrivals topic {_RUN_OPTIONS}")
     add("vote-totals", _vote_totals, f"topic tables {_RUN_OPTIONS}")
     add("run-all", _run_all, f"source [records] raw-zone [format] topic tables {_RUN_OPTIONS}")
@@ -105,6 +110,8 @@ def _parser() -> argparse.ArgumentParser:
     add("stream", _stream, f"topic output {_RUN_OPTIONS}", [*_MESSAGE_STREAMS])
     add("stream-genres", _stream_genres, f"topic genres tables {_RUN_OPTIONS}", [*_GENRE_STREAMS])
     add("stream-casts", _stream_casts, f"arrivals output {_RUN_OPTIONS}")
+    add("stream-board", _stream_board, f"topic arrivals tables {_RUN_OPTIONS}")
+    add("compact", _compact, "output")
     add("watch", _watch, f"topic {_RUN_OPTIONS}")
     add("train", _train, "raw-zone output", [*training.MODELS])
     add("score", _score, "raw-zone model tables", [*training.MODELS])
@@ -151,6 +158,17 @@ def _reports(spark: SparkSession, args: Namespace) -> None:
     build_reports(raw_zone.landed_catalog(spark, args.raw_zone), _tables(args))
 
 
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    """Replace the five related tables of movies, genres and people."""
+    publish_catalog(raw_zone.landed_catalog(spark, args.raw_zone), _tables(args))
+
+
+def _ingest(spark: SparkSession, args: Namespace) -> None:
+    """Load each CSV file of a drop folder once, with a quarantine and a ledger."""
+    files = args.batch_size or ingest.FILES_PER_BATCH
+    ingest.start_ingest(spark, args.drop_folder, args.output, _run(args), files).awaitTermination()
+
+
 def _feed(spark: SparkSession, args: Namespace) -> None:
     """Send one message per movie of each arriving page of playing movies."""
     pages = stream_parquet(spark, args.arrivals, schemas.PAGE_REPLY, args.batch_size)
@@ -224,6 +242,21 @@ def _stream_casts(spark: SparkSession, args: Namespace) -> None:
     casts.start_cast_upsert(replies, args.output, _run(args)).awaitTermination()
 
 
+def _stream_board(spark: SparkSession, args: Namespace) -> None:
+    """Keep the table of playing movies and their lead actors current."""
+    messages = _topic(args).read(spark)
+    replies = stream_parquet(spark, args.arrivals, schemas.CREDIT_REPLY, args.batch_size)
+    board.start_playing_board(messages, replies, _tables(args), _run(args)).awaitTermination()
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Compact the archive in --output, and list the replaced files, which can then be deleted."""
+    archive = MessageArchive(spark, args.output)
+    archive.compact()
+    for path in archive.superseded():
+        print(path)
+
+
 def _watch(spark: SparkSession, args: Namespace) -> None:
     """Print the messages under the vote limit as typed rows."""
     routing.start_printing(_topic(args).read(spark), _run(args)).awaitTermination()

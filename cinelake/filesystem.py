@@ -1,6 +1,7 @@
 """Path operations on any file system that Spark can reach (HDFS, object stores, local disk)."""
 
 import re
+from collections.abc import Iterable
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -68,6 +69,15 @@ class OwnFolders:
             system.delete(location, True)
             self._paths.remove(path)
 
+    def remove_within(self, paths: Iterable[str]) -> None:
+        """Remove those of the full `paths` that lie within a claimed folder."""
+        located = [_resolve(self._spark, path) for path in self._paths]
+        own = tuple(f"{system.makeQualified(folder).toString()}/" for system, folder in located)
+        for path in paths:
+            if path.startswith(own):
+                system, location = _resolve(self._spark, path)
+                system.delete(location, True)
+
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

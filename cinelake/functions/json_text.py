@@ -29,7 +29,8 @@ _MARK = f"m{uuid.uuid4().hex}"
 # Spark's parser rewrites a number with a fraction or exponent through a double when it gives it as
 # text. Such a number is therefore put in quotes beforehand.
 _FRACTIONAL = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?+(?:[eE][+-]?\d++)?+(?=\s*+[,\]}])"
-_UP_TO_FRACTIONAL = r'''(?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|-?\d++(?![.eE]))*+'''
+_INSIDE_STRING = r'(?:[^"\\]++|\\.)*+'
+_UP_TO_FRACTIONAL = rf'(?:"{_INSIDE_STRING}"|[^"\d-]++|-?\d++(?![.eE]))*+'
 
 
 def json_object(text: Column, schema: StructType) -> Column:
@@ -69,6 +70,28 @@ def restore_numbers(part: Column) -> Column:
     return F.regexp_replace(part, f'"?{_MARK}([^"]*+)"?', "$1")
 
 
+def field_types(text: Column) -> Column:
+    """Each top-level `field` of a well-formed object and its `json_type`, in order, repeats too."""
+    # Once every string value is emptied, a value's text tells its type.
+    string_and_its_value = f'("{_INSIDE_STRING}")(?:\\s*+(:)\\s*+("){_INSIDE_STRING}")?+'
+    emptied = F.regexp_replace(text, string_and_its_value, "$1$2$3$3")
+
+    def typed(entry: Column) -> Column:
+        value = entry["value"]
+        kind = (
+            F.when(value.isNull(), "null")
+            .when(value == "", "text")
+            .when(value.isin("true", "false"), "boolean")
+            .when(value.startswith("["), "list")
+            .when(value.startswith("{"), "object")
+            .when(value.contains(".") | value.try_cast("bigint").isNull(), "number")
+            .otherwise("integer")
+        )
+        return F.struct(entry["key"].alias("field"), kind.alias("json_type"))
+
+    return F.transform(F.map_entries(F.from_json(emptied, "map<string, string>", _STRICT)), typed)
+
+
 def list_field(text: Column, name: str, item_type: DataType) -> Column:
     """The list `name` of a JSON object, or null if it has no such list."""
     return F.from_json(text, record(**{name: ArrayType(item_type)}), _STRICT)[name]

@@ -1,10 +1,12 @@
 """Train a model, save it, score the catalog with it and report how good it is."""
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame
 
 from cinelake.filesystem import child
+from cinelake.models.forecast import forecast_errors, forecast_votes
 from cinelake.models.genre import GenreModel
 from cinelake.models.holdout import NothingToLearnError, held_out
 from cinelake.models.income import IncomeModel
@@ -56,5 +58,14 @@ def build_segments(raw: DataFrame, folder: str) -> DataFrame:
     return segmented
 
 
+def build_forecast(messages: DataFrame, first_day: date, folder: str) -> DataFrame:
+    """Write `vote_forecast` and its `evaluation` below `folder`, and return the former."""
+    tables = FolderTables(folder)
+    forecast = tables.replace("vote_forecast", forecast_votes(messages, first_day))
+    evaluation = tables.replace("evaluation", forecast_errors(forecast))
+    logger.info("Forecast the votes from %s: %s", first_day, evaluation.first().asDict())
+    return forecast
+
+
 def _distinct_movies(kind: type[Model], raw: DataFrame) -> DataFrame:
     return materialize(catalog.one_per_id(catalog.clean(raw), kind.COLUMNS))

@@ -91,7 +91,8 @@ def _pools(network: Network) -> tuple[DataFrame, DataFrame]:
     speakers = network.circle_lists.select("speaker").distinct()
     in_circle = salted_join(network.homes, speakers, ["speaker"], spread_by="node")
     payers = at_home.select("node", "host", home).union(in_circle.select("node", "speaker", circle))
-    crowds = hosts.join(network.crowds, "crowd").select(F.col("host").alias("node"), "members", home)
+    crowds = hosts.toDF("crowd", "node").join(network.crowds, "crowd")
+    crowds = crowds.select("node", "members", home)
     return payers, crowds.union(network.circle_lists.select("speaker", "neighbours", circle))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cinelake.functions.text import first_year, without_spaces
 from cinelake.operators.edit_distance import within_one_edit
 from cinelake.operators.joins import dimension_join, salted_join
+from cinelake.operators.ranking import first_per_key
 from cinelake.plans import catalog, feed
 from cinelake.scratch import materialize
 
@@ -77,20 +78,58 @@ def fuzzy_matches(messages: DataFrame, movies: DataFrame) -> DataFrame:
     return pairs.select("movie_id", "catalog_id", "edits", "year_gap")
 
 
+def unified_movies(messages: DataFrame, movies: DataFrame) -> DataFrame:
+    """Every movie of either source once, with a rating pooled by votes where it is in both.
+
+    Of several feed movies that match one clean movie, the most voted is taken to be that movie.
+    """
+    known = materialize(
+        catalog.one_per_id(movies, ["id", "name", "year", "rating", "votes", "gross_income"])
+    )
+    playing = materialize(_feed_titles(messages, "vote_average", "vote_count", "popularity"))
+    entries = _best_entries(known.select("id", "votes", *_match_key("name", "year")))
+    matches = salted_join(playing, entries, _KEY, spread_by="movie_id").select("*", "best.id")
+    links = first_per_key(matches, ["id"], [F.desc_nulls_last("vote_count"), "movie_id"])
+    links = materialize(links.select("id", *playing.columns))
+
+    rows = known.join(links.drop("year"), "id", "left").withColumns(
+        {"title": F.col("name"), "year": first_year(F.col("year"))}
+    )
+    rows = rows.unionByName(playing.join(links, "movie_id", "left_anti"), allowMissingColumns=True)
+    source = F.when(F.isnull("id"), "feed").when(F.isnull("movie_id"), "catalog").otherwise("both")
+    votes = points = F.lit(0).cast("bigint")
+    for rating, count in (("rating", "votes"), ("vote_average", "vote_count")):
+        counted = F.when(F.isnotnull(rating) & (F.col(count) > 0), F.col(count))
+        votes += F.zeroifnull(counted)
+        points += F.zeroifnull(counted * F.col(rating))
+    return rows.select(
+        F.col("id").alias("catalog_id"),
+        "movie_id",
+        source.alias("source"),
+        "title",
+        "year",
+        "gross_income",
+        "popularity",
+        votes.alias("votes"),
+        F.try_divide(points, votes).alias("rating"),
+    )
+
+
 def _with_best_match(
     messages: DataFrame, field: str, movies: DataFrame, column: str, how: str
 ) -> DataFrame:
     """Feed movies with their `field`, their `candidates`, and the `best` one's id and `column`."""
-    most_voted = F.struct(F.col("votes").isNull(), -F.col("votes").cast("bigint"), "id", column)
-    entries = (
-        _catalog_titles(movies, column, "votes")
-        .groupBy(*_KEY)
-        .agg(F.count("*").alias("candidates"), F.min(most_voted).alias("best"))
-    )
+    entries = _best_entries(_catalog_titles(movies, column, "votes"), column)
     feed_movies = materialize(_feed_titles(messages, field))
     return salted_join(feed_movies, entries, _KEY, how, spread_by="movie_id")
 
 
+def _best_entries(titles: DataFrame, *columns: str) -> DataFrame:
+    most_voted = F.struct(F.col("votes").isNull(), -F.col("votes").cast("bigint"), "id", *columns)
+    by_title = titles.groupBy(*_KEY)
+    return by_title.agg(F.count("*").alias("candidates"), F.min(most_voted).alias("best"))
+
+
 def _catalog_titles(movies: DataFrame, *columns: str) -> DataFrame:
     distinct = catalog.one_per_id(movies, ["id", "name", "year", *columns])
     return distinct.select("id", *columns, *_match_key("name", "year")).dropna(subset=_KEY)

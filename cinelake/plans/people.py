@@ -37,9 +37,9 @@ def movie_credits(raw: DataFrame) -> DataFrame:
     )
 
 
-def directory(credit_rows: DataFrame) -> DataFrame:
-    """One row per person in `movie_credits`, with their commonest name and movie counts."""
-    names = (
+def commonest_names(credit_rows: DataFrame) -> DataFrame:
+    """Each named person in `movie_credits`, with their commonest name and number of spellings."""
+    return (
         credit_rows.where(F.col("person_name") != "")
         .groupBy("person_id", "person_name")
         .count()
@@ -49,6 +49,10 @@ def directory(credit_rows: DataFrame) -> DataFrame:
             F.count("*").alias("spellings"),
         )
     )
+
+
+def directory(credit_rows: DataFrame) -> DataFrame:
+    """One row per person in `movie_credits`, with their commonest name and movie counts."""
     work = (
         credit_rows.select("person_id", "role", "id")
         .distinct()
@@ -59,7 +63,7 @@ def directory(credit_rows: DataFrame) -> DataFrame:
         )
     )
     return (
-        work.join(names, "person_id", "left")
+        work.join(commonest_names(credit_rows), "person_id", "left")
         .fillna({"spellings": 0})
         .select("person_id", "person_name", "spellings", "directed", "starred")
     )

@@ -1,12 +1,17 @@
 """Landing, reading, cleaning and updating the catalog."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cinelake.jobs.catalog_tables import REFERENCES, publish_catalog
 from cinelake.jobs.deliveries import RatingHistory, StoredCatalog
 from cinelake.jobs.raw_zone import land_catalog, load_typed_catalog
+from cinelake.operators.joins import dimension_join
 from cinelake.operators.lists import lists_as_json, lists_as_text
-from cinelake.plans import catalog, exports
-from cinelake.queries.common import clean_catalog, output_or_new, published
+from cinelake.plans import catalog, exports, keywords
+from cinelake.queries.common import Destination, clean_catalog, output_or_new, published, tables_at
 from cinelake.sources.catalog_csv import record_cells, with_types
 from cinelake.sources.tables import read_table
 
@@ -132,3 +137,30 @@ def rating_history(spark: SparkSession, data_dir: str, output: str | None = None
     history = RatingHistory(spark, output_or_new(spark, output))
     history.merge(read_table(spark, data_dir, "movie_csv_records"))
     return history.read()
+
+
+def plot_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tag each distinct movie with the five words that best set its plot summary apart.
+
+    A word scores by how often the summary has it, times the logarithm of how rare it is.
+    """
+    return keywords.plot_keywords(clean_catalog(spark, data_dir))
+
+
+def publish_catalog_tables(
+    spark: SparkSession, data_dir: str, output: Destination = None
+) -> DataFrame:
+    """Publish the catalog as tables of movies, genres and people, and two that link them.
+
+    Returns every row as read back, with its `table_name`, and with what its keys stand for.
+    """
+    stored = publish_catalog(read_table(spark, data_dir, "movies_raw"), tables_at(spark, output))
+    stored["movies"] = stored["movies"].withColumnRenamed("id", "movie_id")
+    subjects = {"movies": "movie_id", "genres": "genre", "people": "person_id"}
+    for link, references in REFERENCES.items():
+        for key, target in references.items():
+            meanings = stored[target].select(F.col("row_key").alias(key), subjects[target])
+            stored[link] = dimension_join(stored[link], meanings, [key])
+    labelled = [rows.withColumn("table_name", F.lit(name)) for name, rows in stored.items()]
+    together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)
+    return together.select("table_name", *subjects.values(), "role", "name", "row_key")

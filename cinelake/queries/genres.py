@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinelake.plans import estimates, genres, rankings
+from cinelake.plans import correlations, estimates, genres, rankings
 from cinelake.queries.common import clean_catalog, published
 
 
@@ -71,3 +71,11 @@ def approx_people_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     The counts come from sketches, with a standard error under 1%.
     """
     return estimates.people_per_genre(clean_catalog(spark, data_dir))
+
+
+def catalog_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether longer, better-rated or more-voted movies earn more, per genre and overall.
+
+    Only positive values count. A coefficient is null where one of the two measures does not vary.
+    """
+    return correlations.correlations(clean_catalog(spark, data_dir))

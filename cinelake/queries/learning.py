@@ -4,9 +4,11 @@ No model learns from the movies marked `held_out`, about a fifth. The folder `ou
 predictions, the model, and its error on those movies beside that of a constant answer.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from cinelake.jobs.training import build_segments, train_and_score
+from cinelake.jobs.training import build_forecast, build_segments, train_and_score
 from cinelake.models.genre import GenreModel
 from cinelake.models.income import IncomeModel
 from cinelake.models.rating import RatingModel
@@ -52,3 +54,17 @@ def movie_segments(spark: SparkSession, data_dir: str, output: str | None = None
     describes the classes.
     """
     return build_segments(read_table(spark, data_dir, "movies_raw"), output_or_new(spark, output))
+
+
+def forecast_vote_counts(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    first_day: date = date(2024, 3, 4),
+) -> DataFrame:
+    """Each feed movie's vote count on the three days from `first_day`, from what was sent before.
+
+    Later messages only supply `actual_votes`, against which the forecast is judged.
+    """
+    messages = read_table(spark, data_dir, "movie_messages")
+    return build_forecast(messages, first_day, output_or_new(spark, output))

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cinelake.jobs.raw_zone import load_cast, load_genres
 from cinelake.operators.lists import lists_as_json
-from cinelake.plans import cast, estimates, feed, listings, matching
-from cinelake.queries.common import clean_catalog, output_or_new
+from cinelake.plans import cast, estimates, feed, listings, matching, series
+from cinelake.queries.common import Destination, clean_catalog, output_or_new, published
 from cinelake.scratch import materialize
 from cinelake.sources.tables import read_table
 from cinelake.sources.topics import open_topic
@@ -138,3 +138,21 @@ def approx_frequent_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     Counts are off by less than 0.1% of those messages.
     """
     return estimates.frequent_movies(read_table(spark, data_dir, "movie_messages"))
+
+
+def daily_movie_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A series without gaps for charts: each feed movie's last known figures on every UTC day.
+
+    `age_days` says how long ago they were sent. Messages without a sound vote count are left out.
+    """
+    return series.daily_figures(read_table(spark, data_dir, "movie_messages"))
+
+
+def unified_movies(spark: SparkSession, data_dir: str, output: Destination = None) -> DataFrame:
+    """One serving table of all movies of the catalog and the feed, with a rating pooled from both.
+
+    Movies are linked as in `catalog_feed_match`, and `source` says where each is known.
+    """
+    messages = read_table(spark, data_dir, "movie_messages")
+    unified = matching.unified_movies(messages, clean_catalog(spark, data_dir))
+    return published("unified_movies", unified, output)

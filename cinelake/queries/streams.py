@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cinelake.filesystem import child
+from cinelake.jobs.compaction import MessageArchive
 from cinelake.operators.lists import lists_as_json
 from cinelake.queries.common import (
     Destination,
@@ -22,7 +23,7 @@ from cinelake.queries.common import (
 from cinelake.sinks.result_tables import ResultTables
 from cinelake.sources.tables import read_table, stream_table
 from cinelake.sources.topics import FolderTopic
-from cinelake.streaming import casts, movies, routing, top_movies, totals, trending
+from cinelake.streaming import board, casts, movies, routing, top_movies, totals, trending
 from cinelake.streaming.run import StreamRun
 
 
@@ -149,8 +150,23 @@ def stream_message_archive(
     Messages are stored byte for byte, unreadable ones too, and returned with key and value as text.
     """
     folder = _run(routing.start_archive, "archive", spark, data_dir, output)
-    texts = [F.col(name).cast("string") for name in ("key", "value")]
-    return routing.read_archive(spark, folder).select("msg_offset", "sent_date", "sent_at", *texts)
+    return routing.read_archive(spark, folder).select(*_archived_columns())
+
+
+def compact_message_archive(
+    spark: SparkSession, data_dir: str, output: str | None = None, rows_per_file: int = 1_000_000
+) -> DataFrame:
+    """Archive the topic, and rewrite its finished days into few files, folding resent messages.
+
+    Messages with the same time, key and value become one row, which counts its `copies`. The newest
+    day stays as it is.
+    """
+    folder = output_or_new(spark, output)
+    archive = MessageArchive(spark, folder)
+    messages = stream_table(spark, data_dir, "movie_messages")
+    archive.start_appending(messages, until_used_up(folder, "archive")).awaitTermination()
+    archive.compact(rows_per_file)
+    return archive.read().select(*_archived_columns(), "copies")
 
 
 def stream_latest_movies(
@@ -206,6 +222,25 @@ def stream_cast_upsert(spark: SparkSession, data_dir: str, output: str | None =
     return casts.read_cast_members(spark, folder)
 
 
+def stream_playing_board(
+    spark: SparkSession, data_dir: str, output: Destination = None, folder: str | None = None
+) -> DataFrame:
+    """A live table of each playing movie with its lead actor, from the feed and the credits.
+
+    A movie shows as soon as it is on the feed, and is completed when its credits arrive.
+    """
+    tables = tables_at(spark, output)
+    run = until_used_up(folder_beside(spark, tables, folder), "playing_board")
+    streams = [stream_table(spark, data_dir, name) for name in ("movie_messages", "credit_replies")]
+    board.start_playing_board(*streams, tables, run).awaitTermination()
+    return tables.keyed(spark, board.PLAYING_BOARD).read()
+
+
+def _archived_columns() -> list:
+    texts = [F.col(name).cast("string") for name in ("key", "value")]
+    return ["msg_offset", "sent_date", "sent_at", *texts]
+
+
 def _run(
     start: Callable[[DataFrame, str, StreamRun], StreamingQuery],
     name: str,

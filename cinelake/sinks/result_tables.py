@@ -1,8 +1,9 @@
-"""Named result tables that each run replaces, in a folder or in a database."""
+"""Named result tables that are replaced or updated by key, in a folder or in a database."""
 
 import logging
 import os
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cinelake.filesystem import child
 from cinelake.operators.lists import lists_as_json
 from cinelake.scratch import materialize, scratch_scope
+from cinelake.sinks.keyed_table import KeyedTable, TableLayout
 
 # Truncating keeps the grants, indexes and views that dashboards have on a table.
 _JDBC_DEFAULTS = {"truncate": "true", "numPartitions": "32", "batchsize": "10000"}
@@ -37,6 +39,10 @@ class FolderTables:
         """The table's rows."""
         return spark.read.parquet(child(self.root, name))
 
+    def keyed(self, spark: SparkSession, layout: TableLayout) -> KeyedTable:
+        """A table that is updated by key."""
+        return layout.open(spark, self.root)
+
 
 @dataclass(frozen=True)
 class JdbcTables:
@@ -71,6 +77,32 @@ class JdbcTables:
         """The table's rows."""
         return spark.read.jdbc(self.url, name, properties=self._properties())
 
+    def keyed(self, spark: SparkSession, layout: TableLayout) -> "JdbcKeyedTable":
+        """A table that is updated by key."""
+        return JdbcKeyedTable(spark, self, layout)
+
+    def merge(self, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Replace the rows of the non-null `keys` that `rows` bring, in one transaction.
+
+        The executors write them to the table `<name>_changes`, and the database does the rest.
+        """
+        jvm, changes = rows.sparkSession._jvm, f"{name}_changes"
+        self.replace(changes, rows)
+        quoted = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier
+        same_key = " AND ".join(f"{changes}.{key} = {name}.{key}" for key in map(quoted, keys))
+        login = jvm.java.util.Properties()
+        login.putAll(self._properties())
+        with closing(jvm.java.sql.DriverManager.getConnection(self.url, login)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                run = connection.createStatement().executeUpdate
+                run(f"DELETE FROM {name} WHERE EXISTS (SELECT 1 FROM {changes} WHERE {same_key})")
+                run(f"INSERT INTO {name} SELECT * FROM {changes}")
+                connection.commit()
+            except Exception:
+                connection.rollback()
+                raise
+
     def _count(self, spark: SparkSession, name: str) -> int:
         return self.read(spark, f"(SELECT COUNT(*) AS row_count FROM {name}) counted").first()[0]
 
@@ -82,6 +114,27 @@ class JdbcTables:
         return {**_JDBC_DEFAULTS, **dialect, **self.options}
 
 
+@dataclass(frozen=True)
+class JdbcKeyedTable:
+    """A database table that is updated like a `KeyedTable`."""
+
+    spark: SparkSession
+    tables: JdbcTables
+    layout: TableLayout
+
+    def upsert(self, rows: DataFrame, version: int) -> None:
+        """Store the rows of some keys. Version 0 starts the table afresh. A repeat does no harm."""
+        rows = rows.select(*self.layout.schema().names)
+        if version == 0:
+            self.tables.replace(self.layout.name, rows)
+        else:
+            self.tables.merge(self.layout.name, rows, self.layout.keys)
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self.tables.read(self.spark, self.layout.name)
+
+
 ResultTables = FolderTables | JdbcTables
 
 

@@ -7,9 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from cinelake.jobs import training
+from cinelake.models.forecast import forecast_votes
 from cinelake.queries import learning, statements
 from cinelake.sources.tables import read_table, table_path
-from tests.builders import frame, movie
+from tests.builders import at, frame, message, movie
 from tests.compare import assert_same_rows, rows_of, run_sql
 
 # Per model, the raw column that it predicts and a value to overwrite it with.
@@ -124,6 +125,29 @@ def test_a_single_movie_is_enough_to_train(spark, tmp_path, name, answer):
     assert_same_rows([row[::3] for row in rows_of(scored)], [("tt1", answer), ("tt5", answer)])
 
 
+def test_the_forecast_beats_standing_still_and_ignores_the_future(spark, sample_dir, tmp_path):
+    forecast = learning.forecast_vote_counts(spark, sample_dir, str(tmp_path))
+    last, actual, predicted = np.log1p([row[2:] for row in rows_of(forecast.dropna())]).T
+    errors = np.abs(predicted - actual).mean(), np.abs(last - actual).mean()
+    assert len(actual) >= 300 and errors[0] <= 0.6 * errors[1]
+    assert reported(spark, str(tmp_path)) == pytest.approx(errors)
+
+    messages = read_table(spark, sample_dir, "movie_messages")
+    blind = forecast_votes(messages.where(messages.sent_at < at(days=11)), at(days=11).date())
+    assert_same_rows(blind.drop("actual_votes"), forecast.drop("actual_votes"))
+
+
+def test_a_forecast_is_never_negative_and_needs_only_one_report(spark):
+    counts = [(1, 900, 0), (1, 1, 1), (2, 7, 1), (3, 5, 2)]
+    rows = [
+        message(n, {"id": movie_id, "vote_count": votes}, sent_at=at(days=day))
+        for n, (movie_id, votes, day) in enumerate(counts)
+    ]
+    forecast = forecast_votes(frame(spark, rows, "movie_messages"), at(days=2).date()).collect()
+    assert sorted(row.movie_id for row in forecast) == [1, 1, 1, 2, 2, 2]
+    assert all(row.predicted_votes >= 0 for row in forecast)
+
+
 def test_segments_are_compact_and_settled(spark, sample_dir, tmp_path):
     rows = rows_of(learning.movie_segments(spark, sample_dir, str(tmp_path)))
     axes = ", ".join(

@@ -25,7 +25,7 @@ from tests.compare import (
 )
 
 QUERIES = queries.by_name()
-STREAMS = [name for name in statements.names() if name.startswith(("stream_", "feed_"))]
+STREAMS = [name for name in statements.names() if name.startswith(("stream_", "feed_to_"))]
 
 
 def forget_last_commits(output: Path) -> None:
@@ -48,7 +48,7 @@ def report(offset: int, votes: int, **sent) -> dict:
     return message(offset, {"id": 1, "vote_count": votes}, sent_at=at(**sent))
 
 
-@pytest.mark.parametrize("name", STREAMS)
+@pytest.mark.parametrize("name", [*STREAMS, "compact_message_archive"])
 def test_restarts_and_repeated_batches_change_nothing(spark, tmp_path, name):
     data_dir, output, tables = tmp_path / "data", tmp_path / "out", awkward_tables(seed=2)
     add_file(data_dir, "genre_dim", tables.pop("genre_dim"))
@@ -167,6 +167,24 @@ def test_totals_are_replaced_in_a_database_and_resume(spark, tmp_path, database,
     assert len(list(tmp_path.glob("out/checkpoints/*/commits/[0-9]"))) == 2
 
 
+def test_a_board_in_a_database_is_completed_from_either_side(spark, tmp_path, database):
+    def board(messages: list[dict], replies: list[dict]):
+        add_file(tmp_path, "movie_messages", messages)
+        add_file(tmp_path, "credit_replies", replies)
+        rows = QUERIES["stream_playing_board"](spark, str(tmp_path), database, str(tmp_path))
+        return rows.select("movie_id", "vote_count", "cast_size", "lead_name")
+
+    cast = [{"name": "Unbilled"}, None, {"name": "Lead", "order": 2}, {"name": "A", "order": 2}]
+    first = board([report(1, 5), message(2, {"id": 3})], [reply(1, {"cast": []}, movie_id=2)])
+    assert_same_rows(first, [(1, 5, None, None), (3, None, None, None)])
+    expected = [(1, 5, 3, "Lead"), (2, None, 0, None), (3, None, None, None)]
+    second = board([message(3, {"id": 2})], [reply(2, {"cast": cast}, movie_id=1)])
+    assert_same_rows(second, expected)
+    assert open_tables(database).read(spark, "playing_board_changes").count() == 2
+    forget_last_commits(tmp_path)
+    assert_same_rows(board([], []), expected)
+
+
 def test_a_late_message_joins_two_runs(spark, tmp_path):
     apart = [report(1, 5, hours=0), report(2, 5, hours=12), report(3, 5, hours=18, microseconds=1)]
     runs = run_in_steps(spark, tmp_path, "stream_playing_runs", apart, [report(4, 5, hours=6)])
