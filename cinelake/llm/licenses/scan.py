@@ -1,32 +1,25 @@
-"""The licence scan: one pass to weigh the licence words, and one to look them up.
+"""The licence scan: one pass over the corpus to weigh the licence words, and one to look them up.
 
-Matching starts from the word with the highest inverse document frequency in the corpus, so almost
-every document is ruled out by one empty lookup. No text is shuffled.
+No text is shuffled, and what the tasks share depends only on the templates.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from math import log
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.llm.arrays import LOWER_ALPHANUMERIC, split_words
 from cinelake.llm.corpus import texts
+from cinelake.llm.licenses.index import Occurrences, TemplateIndex
 from cinelake.llm.licenses.templates import NAMES, NOTICES, Template
 from cinelake.llm.tasks import Columns, map_partitions, map_texts, slices
 
-# How many words a notice's word may stand from its place, as after an inserted name or year.
-SLACK_WORDS = 3
-
 _MATCHES = (
     "n_words long, "
     "matches array<struct<word: long, label: string, coverage: double, is_name: boolean>>"
 )
-# A place is `row * _ROW_STRIDE + word`, so that no relative position reaches another document.
-_ROW_STRIDE = 2**32
 
 
 def scan_licenses(
@@ -36,57 +29,30 @@ def scan_licenses(
 
     Words are runs of digits, letters and non-ASCII characters, with A to Z lower-cased. A template
     matches where all its key phrases stand, and words that carry `min_coverage` of its weight.
-    A match has the `word` at which its first key phrase starts, the `label`, that `coverage`, and
+    A match has the `word` at which its rarest key phrase starts, the `label`, that `coverage`, and
     `is_name` for one of `NAMES`. Ids may be null or repeated; every row counts towards the weights.
     Null and empty texts have no words and no matches.
     """
     templates = [*NAMES, *notices]
     vocabulary = sorted({word for template in templates for word in template.words})
-    weights = _inverse_frequencies(texts(docs), vocabulary)
+    index = TemplateIndex(templates, _inverse_frequencies(texts(docs), vocabulary))
 
     def scan(part: pa.Array) -> Columns:
-        index = _Postings(part, vocabulary)
-        matches = [[] for _ in range(len(part))]
-        for template in templates:
-            for place, coverage in zip(*_match(index, template, weights, min_coverage)):
-                row, word = divmod(int(place), _ROW_STRIDE)
-                matches[row].append((word, template.label, coverage, template in NAMES))
-        return [index.word_counts, [sorted(found) for found in matches]]
+        found, matches = Occurrences(part, vocabulary), [[] for _ in range(len(part))]
+        for row, word, template, coverage in index.search(found, min_coverage):
+            matches[row].append((word, template.label, coverage, template in NAMES))
+        return [found.word_counts, list(map(sorted, matches))]
 
     return map_texts(texts(docs), scan, _MATCHES)
 
 
-class _Postings:
-    """The ascending places of each licence word in a slice of documents."""
-
-    def __init__(self, part: pa.Array, vocabulary: Sequence[bytes]):
-        words, bounds = split_words(pc.ascii_lower(part), LOWER_ALPHANUMERIC)
-        numbers = pc.index_in(words, pa.array(vocabulary, words.type)).fill_null(-1).to_numpy()
-        known = np.flatnonzero(numbers >= 0)
-        known = known[np.argsort(numbers[known], kind="stable")]
-        rows = np.searchsorted(bounds, known, side="right") - 1
-        places = rows * _ROW_STRIDE + known - bounds[rows]
-        cuts = np.searchsorted(numbers[known], np.arange(1, len(vocabulary)))
-        self.places = dict(zip(vocabulary, np.split(places, cuts)))
-        self.word_counts = np.diff(bounds)
-
-    def phrase_starts(self, phrase: Sequence[bytes], weights: Mapping[bytes, float]) -> np.ndarray:
-        """Where the words stand one after the other."""
-        (offset, rarest), *others = _rarest_first(phrase, weights)
-        starts = self.places[rarest] - offset
-        for offset, word in others:
-            starts = starts[_has_near(self.places[word], starts + offset, 0)]
-        return starts
-
-
 def _inverse_frequencies(rows: DataFrame, vocabulary: Sequence[bytes]) -> dict[bytes, float]:
     """The IDF of each licence word over all documents."""
 
     def count(batches):
         holding, documents = np.zeros(len(vocabulary), np.int64), 0
         for batch in slices(batches):
-            postings = _Postings(batch["text"], vocabulary).places.values()
-            holding += [len(np.unique(places // _ROW_STRIDE)) for places in postings]
+            holding += Occurrences(batch["text"], vocabulary).document_counts()
             documents += len(batch)
         yield [np.arange(len(vocabulary)), holding, np.full(len(vocabulary), documents)]
 
@@ -96,31 +62,3 @@ def _inverse_frequencies(rows: DataFrame, vocabulary: Sequence[bytes]) -> dict[b
         vocabulary[word]: 1 + log((1 + documents) / (1 + holding))
         for word, holding, documents in totals
     }
-
-
-def _match(
-    index: _Postings, template: Template, weights: Mapping[bytes, float], min_coverage: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """The places where the template's first key phrase starts a match, and their coverage."""
-    (lead_offset, lead), *other_phrases = template.key_phrases
-    origins = index.phrase_starts(lead, weights) - lead_offset
-    coverage = np.ones(len(origins))
-    if not len(origins):
-        return origins, coverage
-    total = sum(weights[word] for word in template.words)
-    for offset, word in _rarest_first(template.words, weights):
-        is_missing = ~_has_near(index.places[word], origins + offset, SLACK_WORDS)
-        coverage -= is_missing * weights[word] / total
-        origins, coverage = origins[coverage >= min_coverage], coverage[coverage >= min_coverage]
-    for offset, phrase in other_phrases:
-        is_present = _has_near(index.phrase_starts(phrase, weights), origins + offset, SLACK_WORDS)
-        origins, coverage = origins[is_present], coverage[is_present]
-    return origins + lead_offset, coverage
-
-
-def _rarest_first(words: Sequence[bytes], weights: Mapping[bytes, float]) -> list[tuple]:
-    return sorted(enumerate(words), key=lambda placed: -weights[placed[1]])
-
-
-def _has_near(places: np.ndarray, expected: np.ndarray, slack: int) -> np.ndarray:
-    return places.searchsorted(expected + slack, "right") > places.searchsorted(expected - slack)
