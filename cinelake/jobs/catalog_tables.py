@@ -36,10 +36,10 @@ def related_tables(raw: DataFrame) -> dict[str, DataFrame]:
     """The distinct movies, their genres and people, and the links between them."""
     movies = materialize(catalog.one_per_id(catalog.clean(raw)))
     genres = catalog.genre_checked(movies).withColumn("genre", F.explode(catalog.genre_set()))
-    roles = F.stack(
-        F.lit(2), F.lit("director"), catalog.director_set(), F.lit("star"), catalog.star_set()
+    roles = F.create_map(
+        F.lit("director"), catalog.director_set(), F.lit("star"), catalog.star_set()
     )
-    credited = movies.select(_key("id", "movie_key"), roles.alias("role", "people"))
+    credited = movies.select(_key("id", "movie_key"), F.explode(roles).alias("role", "people"))
     credited = credited.withColumn("person_id", F.explode("people"))
     names = people.commonest_names(people.movie_credits(raw))
     named = credited.select("person_id").distinct().join(names, "person_id", "left")

@@ -1,5 +1,8 @@
 """The jobs as they are run from the command line, on delivered CSV files."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 
 from cinelake import cli, queries
@@ -7,8 +10,8 @@ from cinelake.jobs.deliveries import RatingHistory, StoredCatalog
 from cinelake.jobs.raw_zone import landed_catalog
 from cinelake.sinks.result_tables import open_tables
 from cinelake.sources.tables import table_path
-from cinelake.streaming import casts, routing, totals
-from tests.builders import add_file, export, message, movie
+from cinelake.streaming import casts, ingest, routing, totals
+from tests.builders import add_file, at, export, message, movie
 from tests.compare import assert_matches_statement, assert_same_rows, rows_of
 
 
@@ -127,6 +130,26 @@ def test_the_cast_loader_follows_the_genre_loader(spark, run, awkward_dir, tmp_p
     assert written.count() == queries.by_name()["movie_cast"](spark, awkward_dir).count() > 0
 
 
+def test_dropped_files_are_ingested_and_a_landed_catalog_is_published(spark, run, tmp_path):
+    (tmp_path / "drop").mkdir()
+    deliver(tmp_path / "drop" / "a.csv", movie())
+    run("ingest", drop_folder=tmp_path / "drop", output=tmp_path, checkpoint=tmp_path / "at")
+    ledger = ingest.read_ingested(spark, str(tmp_path), ingest.LEDGER)
+    assert rows_of(ledger) == [("a.csv", 1, 0, 100, 7)]
+    run("land", source=tmp_path / "drop", raw_zone=tmp_path / "raw")
+    run("publish", raw_zone=tmp_path / "raw", tables=tmp_path)
+    assert open_tables(str(tmp_path)).read(spark, "credits").count() == 3
+
+
+def test_compacting_another_runs_archive_lists_its_files_and_keeps_them(run, tmp_path, capsys):
+    add_file(tmp_path, "movie_messages", [message(n, {}, sent_at=at(days=n)) for n in (0, 1)])
+    topic = table_path(str(tmp_path), "movie_messages")
+    run("stream", "archive", topic=topic, output=tmp_path, checkpoint=tmp_path / "at")
+    run("compact", output=tmp_path)
+    [replaced] = capsys.readouterr().out.split()
+    assert "sent_date=2024-02-22" in replaced and Path(urlparse(replaced).path).exists()
+
+
 def test_any_query_can_be_stored_as_a_table(spark, run, awkward_dir, tmp_path):
     run("query", "genre_pairs", data=awkward_dir, tables=tmp_path)
     stored = open_tables(str(tmp_path)).read(spark, "genre_pairs")
