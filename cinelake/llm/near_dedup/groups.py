@@ -9,7 +9,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelake.llm.corpus import KEY, keyed, working_tables
@@ -81,7 +81,9 @@ def _shared_buckets(nodes: DataFrame) -> tuple[DataFrame, list[int]]:
     entries = nodes.select("node", F.explode("buckets").alias("bucket"))
     shared = materialize(entries.groupBy("bucket").count().where(F.col("count") > 1))
     hot = hot_among(shared, ["bucket"])
-    return materialize(dimension_join(entries, shared, ["bucket"])), hot
+    members = salted_join(entries, shared, ["bucket"], spread_by="node", hot=hot)
+    mates = F.sum(F.col("count") - 1).over(Window.partitionBy("node"))
+    return materialize(members.withColumn("mates", mates)), hot
 
 
 def _sets(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:

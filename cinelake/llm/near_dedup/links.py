@@ -2,7 +2,7 @@
 
 A `node` is a distinct shingle set. Each bucket is first a star: every member is compared with
 the bucket's most typical one. That settles a family of near copies in a number of comparisons
-equal to its size. A member that this leaves outside its bucket's largest component then becomes
+equal to its size. A member that this does not tie to its bucket's leading centre then becomes
 the centre of a star of its own, so that no link is lost. Exact bounds on the difference of two
 sets rule out most such members, and most of the edges of the rest, before any set is moved.
 """
@@ -15,8 +15,8 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinelake.llm.near_dedup.components import link_components
 from cinelake.llm.near_dedup.sketches import PARITY_LONGS
-from cinelake.operators.graph.components import connected_components
 from cinelake.operators.joins import hot_keys, salted_join
 from cinelake.scratch import materialize
 
@@ -28,7 +28,7 @@ MEMBERS_PER_PART = 512
 class Candidates:
     """The nodes that share a bucket with another."""
 
-    # `bucket`, the `count` of its members, and `node`.
+    # `bucket`, the `count` of its members, `node`, and the node's `mates` in all its buckets.
     members: DataFrame
     # The buckets to salt, as `hot_among` gives them.
     hot_buckets: list[int]
@@ -38,23 +38,19 @@ class Candidates:
 
     def components(self) -> DataFrame:
         """Each linked `node` with the name of its `component`."""
-        found = materialize(_connect(self._confirm(self._star_edges())))
-        further = materialize(self._confirm(self._stray_edges(found)))
-        known = found.select("node", "component")
-        if further.isEmpty():
-            return known
-        return _connect(further.union(known)).select("node", "component")
+        linked = materialize(self._confirm(self._star_edges(), ["centre"]))
+        further = materialize(self._confirm(self._stray_edges(linked), ["node", "centre"]))
+        return link_components(linked.select("node", "centre").union(further))
 
     def _star_edges(self) -> DataFrame:
-        """Each member with its bucket's `centre`, the node that has the most bucket mates."""
-        mates = F.sum("count").over(Window.partitionBy("node"))
-        ranked = self.members.withColumn("rank", F.struct(mates.alias("mates"), "node"))
-        centres = ranked.groupBy("bucket").agg(F.max("rank")["node"].alias("centre"))
-        return self._per_bucket(self.members, centres).where(F.col("node") != F.col("centre"))
-
-    def _stray_edges(self, components: DataFrame) -> DataFrame:
-        """The edges that may link a `centre` to a bucket mate in a larger component."""
-        members = self._unsettled(components)
+        """Each member with its bucket's `centre`, the node of the highest `rank`."""
+        centres = self.members.groupBy("bucket").agg(F.max(_rank()).alias("rank"))
+        edges = self._per_bucket(self.members, centres).withColumn("centre", F.col("rank.node"))
+        return edges.where(F.col("node") != F.col("centre")).select("node", "centre", "rank")
+
+    def _stray_edges(self, linked: DataFrame) -> DataFrame:
+        """The edges that may link a `centre` to a bucket mate of higher standing."""
+        members = self._unsettled(linked)
         parts = F.ceil(F.col("count") / MEMBERS_PER_PART)
         profile = F.struct("node", "standing", "size", "private", "parity")
         strays = members.where(F.col("standing") < F.col("leading")).select(
@@ -75,18 +71,16 @@ class Candidates:
         )
         return edges.select(b["node"].alias("node"), a["node"].alias("centre"))
 
-    def _unsettled(self, components: DataFrame) -> DataFrame:
-        """The members of buckets that span several components, if they can still gain a link.
+    def _unsettled(self, linked: DataFrame) -> DataFrame:
+        """The members of buckets that one star does not span, if they can still gain a link.
 
-        `standing` orders the components by size, and `leading` is the highest in the bucket.
-        `private` counts the shingles that no other such member has.
+        A node's `standing` is the highest rank among itself and its confirmed centres, so nodes of
+        equal standing are connected. `leading` is the highest standing in the bucket, and `private`
+        counts the shingles that no other such member has.
         """
-        standing = F.struct(
-            F.coalesce("component_size", F.lit(1)).alias("size"),
-            F.coalesce("component", "node").alias("name"),
-        )
-        placed = self.members.join(components, "node", "left").select(
-            "bucket", "count", "node", standing.alias("standing")
+        best = linked.groupBy("node").agg(F.max("rank").alias("rank"))
+        placed = self.members.join(best, "node", "left").select(
+            "bucket", "count", "node", F.greatest("rank", _rank()).alias("standing")
         )
         spans = placed.groupBy("bucket").agg(
             F.max("standing").alias("leading"), F.min("standing").alias("last")
@@ -107,15 +101,16 @@ class Candidates:
         hopeful = profiles.where(self._suffices(shareable, F.col("size") + shareable))
         return materialize(members.join(hopeful, "node"))
 
-    def _confirm(self, edges: DataFrame) -> DataFrame:
+    def _confirm(self, edges: DataFrame, busy_ends: list[str]) -> DataFrame:
         """The distinct edges between `node` and `centre` whose full sets are similar enough."""
-        pairs = edges = materialize(edges.select("node", "centre").distinct())
+        pairs = edges = materialize(edges.distinct())
         for end, other in (("node", "centre"), ("centre", "node")):
             sets = self.sets.select(F.col("node").alias(end), F.col("shingles").alias(f"of_{end}"))
-            pairs = salted_join(pairs, sets, [end], spread_by=other, hot=hot_keys(edges, [end]))
+            hot = hot_keys(edges, [end]) if end in busy_ends else []
+            pairs = salted_join(pairs, sets, [end], spread_by=other, hot=hot)
         common = F.size(F.array_intersect("of_node", "of_centre")).cast("long")
         sizes = F.size("of_node").cast("long") + F.size("of_centre")
-        return pairs.where(self._suffices(common, sizes)).select("node", "centre")
+        return pairs.where(self._suffices(common, sizes)).select(edges.columns)
 
     def _suffices(self, common: Column, sizes: Column) -> Column:
         """Whether two sets, of `sizes` together, are linked if they have `common` shingles."""
@@ -126,5 +121,6 @@ class Candidates:
         return salted_join(members, facts, ["bucket"], spread_by="node", hot=self.hot_buckets)
 
 
-def _connect(links: DataFrame) -> DataFrame:
-    return connected_components(links.select(F.array(*links.columns).alias("members")))
+def _rank() -> Column:
+    """Orders nodes by how typical they are: the more bucket mates, the higher."""
+    return F.struct("mates", "node")

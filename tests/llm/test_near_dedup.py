@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from cinelake.llm import queries
-from cinelake.llm.near_dedup import links
+from cinelake.llm.near_dedup import components, links
 from cinelake.llm.near_dedup.groups import find_near_copies
 from cinelake.llm.near_dedup.sketches import Banding, parity_bits, shingle_sets
 from tests.compare import assert_same_rows
@@ -29,8 +29,8 @@ def compared_in_full(docs: dict[int, str], width: int, similarity: str) -> list[
 
 
 def test_hashed_shingles_overlap_like_the_real_ones():
-    random = Random(1)
-    texts = ["".join(random.choices("aAbÉé  \n\x0b\xa0", k=random.randint(0, 14))) for _ in range(150)]
+    random, alphabet = Random(1), "aAbÉé  \n\x0b\xa0"
+    texts = ["".join(random.choices(alphabet, k=random.randint(0, 14))) for _ in range(150)]
     hashed = [set(own.tolist()) for own in shingle_sets(pa.array(texts), 3)]
     real = [shingles(text, 3) for text in texts]
     assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in real for b in real]
@@ -58,11 +58,29 @@ def test_chains_and_strays_are_grouped_as_by_all_pairs(spark, monkeypatch, width
         texts.append(edited(random.choice(texts), random.choice([0, 1, 2, 3, 5, 8]), random))
     texts += [f"{texts[1]} {prose(100 + n, n % 25)}" for n in range(60)] + ["a b", "A\tb", "a b c"]
     random.shuffle(texts)
-    result = find_near_copies(corpus(spark, texts), shingle_words=width, similarity=float(similarity))
+    docs = corpus(spark, texts)
+    result = find_near_copies(docs, shingle_words=width, similarity=float(similarity))
     expected = compared_in_full(dict(enumerate(texts)), width, similarity)
     assert_same_rows(result.drop("text_hash"), expected)
 
 
+def test_a_graph_is_contracted_until_what_is_left_fits_the_budget(spark, monkeypatch):
+    merge, merged = components.map_partitions, []
+
+    def counting_merge(edges, *arguments):
+        merged.append(edges.count())
+        return merge(edges, *arguments)
+
+    monkeypatch.setattr(components, "MAX_LEFTOVER_EDGES", 100)
+    monkeypatch.setattr(components, "map_partitions", counting_merge)
+    chains = spark.range(997).selectExpr("id", "id + 3")
+    found = components.link_components(chains).groupBy("component").agg({"node": "collect_list"})
+    assert sorted(sorted(nodes) for _, nodes in found.collect()) == [
+        list(range(first, 1000, 3)) for first in range(3)
+    ]
+    assert 0 < sum(merged) <= 100
+
+
 def test_the_threshold_itself_links(spark):
     texts = [" ".join(words) for words in (WORDS[:22], WORDS[:19], WORDS[30:51], WORDS[30:48])]
     result = find_near_copies(corpus(spark, texts), shingle_words=3, similarity=0.85)
@@ -73,9 +91,9 @@ def test_the_threshold_itself_links(spark):
 def test_a_large_family_costs_comparisons_in_proportion_to_its_size(spark, monkeypatch):
     confirm, compared = links.Candidates._confirm, []
 
-    def counting_confirm(candidates, edges):
+    def counting_confirm(candidates, edges, busy_ends):
         compared.append(edges.select("node", "centre").distinct().count())
-        return confirm(candidates, edges)
+        return confirm(candidates, edges, busy_ends)
 
     monkeypatch.setattr(links.Candidates, "_confirm", counting_confirm)
     random, original = Random(1), prose(1, 150)
