@@ -34,12 +34,12 @@ _DIGEST = ["digest_high", "digest_low"]
 _CHUNK = "start int, end int, digest_high long, digest_low long, seen_above boolean"
 
 
-def remove_repeated_chunks(docs: DataFrame, *, radius: int = 20, min_bytes: int = 112) -> DataFrame:
+def remove_repeated_chunks(docs: DataFrame, *, radius: int = 20, min_bytes: int = 150) -> DataFrame:
     """Remove the passages that occurred before, and keep their first occurrence.
 
     A chunk is a copy if its 128-bit digest occurs earlier in the same text or under a smaller
     `doc_id`. Chunks have `2 * radius + 1` bytes on average. Runs of copied chunks are removed if
-    they reach `min_bytes`, so stock phrases stay; the defaults find passages of 50 words or more.
+    they reach `min_bytes`, so stock sentences stay. The defaults aim at passages from 50 words on.
     The two chunks in which a passage begins and ends usually stay.
 
     Returns `doc_id`, `n_bytes`, `n_repeated` (bytes in such runs, first occurrences included),

@@ -60,7 +60,7 @@ def test_passages_of_51_words_go_from_all_but_their_first_place(spark):
         for piece in chunks(text):
             marks += (b"x" if piece in seen else b".") * len(piece)
             seen.add(piece)
-        spans = [run.span() for run in re.finditer(b"x{112,}", marks)]
+        spans = [run.span() for run in re.finditer(b"x{150,}", marks)]
         assert result[n].text.encode() == without(text, spans)
 
 
