@@ -12,7 +12,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cinelake.queries import statements
-from cinelake.sources.tables import TABLES
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
@@ -24,11 +23,9 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
 def run_sql(data_dir: Path | str, select: str) -> pa.Table:
     """Run DuckDB SQL on the tables in `data_dir`."""
     with duckdb.connect() as database:
-        for name in TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         return pa.table(database.sql(select))
 
 
