@@ -4,14 +4,11 @@ import hashlib
 import re
 from random import Random
 
-import duckdb
-import pyarrow as pa
 import pytest
 
 from cinelake.llm import queries
 from cinelake.llm.exact_dedup import find_exact_copies
-from cinelake.sources.tables import table_path
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, run_sql
 from tests.llm.documents import LONG, NAMELESS, ODD_ROWS, corpus, prose
 
 
@@ -40,9 +37,7 @@ def test_groups_are_those_of_the_normalised_texts(spark, digest_bits):
 
 
 def test_the_query_returns_what_its_statement_says(spark, sample_dir):
-    with duckdb.connect() as database:
-        database.read_parquet(table_path(sample_dir, "documents")).create_view("documents")
-        expected = pa.table(database.sql(queries.EXACT_COPIES_SQL))
+    expected = run_sql(sample_dir, queries.EXACT_COPIES_SQL)
     result = queries.exact_copies(spark, sample_dir)
     assert result.columns == expected.column_names
     assert_same_rows(result, expected)
