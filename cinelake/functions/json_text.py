@@ -7,6 +7,8 @@ field of the wrong type is null and the other fields stay.
 import re
 import uuid
 from collections.abc import Iterator
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,7 +32,9 @@ _MARK = f"m{uuid.uuid4().hex}"
 # text. Such a number is therefore put in quotes beforehand.
 _FRACTIONAL = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?+(?:[eE][+-]?\d++)?+(?=\s*+[,\]}])"
 _INSIDE_STRING = r'(?:[^"\\]++|\\.)*+'
-_UP_TO_FRACTIONAL = rf'(?:"{_INSIDE_STRING}"|[^"\d-]++|-?\d++(?![.eE]))*+'
+# Integers and short, plain decimals come back as they were.
+_UNCHANGED = r"-?(?:\d{1,7}+\.(?:0|(?!000)\d{1,7}+(?<!0))|\d++)(?![\d.eE])"
+_UP_TO_FRACTIONAL = rf'(?:"{_INSIDE_STRING}"|[^"\d-]++|{_UNCHANGED})*+'
 
 
 def json_object(text: Column, schema: StructType) -> Column:
@@ -45,29 +49,35 @@ def json_object(text: Column, schema: StructType) -> Column:
     item = StructType([*schema, StructField(_MARK, BooleanType())])
     end = F.lit(f',{{"{_MARK}":true}}]}}')
     envelope = F.from_json(
-        F.concat(F.lit('{"items":['), _quoted_numbers(text, schema), end),
+        F.concat(F.lit('{"items":['), text, end),
         record(items=ArrayType(item), fault=StringType()),
         {**_STRICT, "columnNameOfCorruptRecord": "fault"},
     )
 
     def content(parsed: Column) -> Column:
         items = parsed["items"]
-        # A fault may be a wrong type or bad syntax. Only those few rows are read a second time.
+        # A fault may be a wrong type or bad syntax. Only those few rows are read a second time,
+        # and those with a number in a text field.
         sound = parsed["fault"].isNull() | F.json_object_keys(text).isNotNull()
         whole = (F.size(items) == 2) & F.get(items, 1)[_MARK] & F.is_valid_utf8(text)
-        return F.when(whole & sound, F.get(items, 0).dropFields(_MARK))
+        fields = F.get(items, 0).dropFields(_MARK)
+        if any(_text_fields(schema)):
+            again = item_fields(_quoted_numbers(text, schema), schema)
+            fields = F.when(_has_number_as_text(F.get(items, 0), schema), again).otherwise(fields)
+        return F.when(whole & sound, fields)
 
     return F.explode(F.transform(F.array(envelope), content))
 
 
 def shield_numbers(text: Column) -> Column:
-    """JSON in which each number with a fraction or exponent is a marked string."""
+    """JSON in which each number that the parser would rewrite is a marked string."""
     return F.regexp_replace(text, rf"\G({_UP_TO_FRACTIONAL})({_FRACTIONAL})", f'$1"{_MARK}$2"')
 
 
 def restore_numbers(part: Column) -> Column:
     """A part of shielded JSON, or one of its values as text, with the numbers as they were."""
-    return F.regexp_replace(part, f'"?{_MARK}([^"]*+)"?', "$1")
+    restored = F.regexp_replace(part, f'"?{_MARK}([^"]*+)"?', "$1")
+    return F.when(part.contains(_MARK), restored).otherwise(part)
 
 
 def field_types(text: Column) -> Column:
@@ -128,6 +138,16 @@ def _quoted_numbers(text: Column, schema: StructType) -> Column:
     return F.regexp_replace(text, rf'("(?:{names})"\s*+:\s*+)({_FRACTIONAL})', '$1"$2"')
 
 
+def _has_number_as_text(value: Column, kind: DataType) -> Column:
+    """Whether any text within a parsed value may be a number that the parser has rewritten."""
+    if isinstance(kind, ArrayType):
+        return F.exists(value, lambda item: _has_number_as_text(item, kind.elementType))
+    if isinstance(kind, StructType):
+        fields = [field for field in kind if any(_text_fields(StructType([field])))]
+        return reduce(or_, (_has_number_as_text(value[f.name], f.dataType) for f in fields))
+    return (value < ":") & value.rlike(r'\A(?:-?\d++\.\d|"-?Infinity)')
+
+
 def _text_fields(kind: DataType) -> Iterator[str]:
     if isinstance(kind, ArrayType):
         yield from _text_fields(kind.elementType)

@@ -57,20 +57,23 @@ class Endpoint:
 
     def verbatim(self, replies: DataFrame) -> DataFrame:
         """The usable replies with `body_id` and `item_texts`, the JSON text of each item."""
-        body, name = shield_numbers(F.col("body")), self.list_name
+        body, name = F.col("_shielded"), self.list_name
         schema = record(id=StringType(), **{name: ArrayType(StringType())})
         document = F.col("_document")
         # Read as text, a string item loses its quotes. A list that may hold one is read again.
         only_objects = F.forall(document[name], lambda item: item.isNull() | item.startswith("{"))
-        lookalikes = F.col("body").contains('"{') | F.col("body").contains('"\\u007')
+        lookalikes = body.contains('"{') | body.contains('"\\u007')
         texts = F.when(only_objects & ~lookalikes, document[name])
-        parsed = replies.where(self.accepted()).withColumn("_document", json_object(body, schema))
+        texts = texts.otherwise(mixed_list_as_json(body, name))
+        parsed = (
+            replies.where(self.accepted())
+            .withColumn("_shielded", shield_numbers(F.col("body")))
+            .withColumn("_document", json_object(body, schema))
+        )
         return parsed.where(document[name].isNotNull()).select(
             *replies.columns,
             restore_numbers(document["id"]).alias("body_id"),
-            F.transform(texts.otherwise(mixed_list_as_json(body, name)), restore_numbers).alias(
-                "item_texts"
-            ),
+            F.transform(texts, restore_numbers).alias("item_texts"),
         )
 
 

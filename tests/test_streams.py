@@ -248,6 +248,7 @@ def test_a_message_is_the_same_json_as_its_item(spark, tmp_path):
 @pytest.mark.parametrize("others", [[], ['"1.50"', "0.10"]], ids=["objects only", "mixed"])
 def test_a_message_keeps_the_text_of_its_numbers(spark, tmp_path, others):
     items = ['{"popularity":1e400,"x":[0.12345678901234567890123,-1.50],"y":"2.50\\\\"}', *others]
+    items.append('{"z":[5.0,5.00,0.001,0.0005,9999999.1234567,10000000.5,-0.0,7,1E2,7.05]}')
     page = reply(1, f'{{"id": 12345678.5, "results": [{", ".join(items)}]}}')
     sent = run_in_steps(spark, tmp_path, "pages_to_messages", [page], table="playing_pages")
     assert_same_rows(sent.select("key", "value"), [("12345678.5", item) for item in items])
