@@ -6,7 +6,7 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 
 from cinelake.llm.corpus import KEY, keyed
 from cinelake.llm.tasks import map_partitions, slices
-from cinelake.operators.joins import dimension_join
+from cinelake.operators.joins import split_join
 
 
 def merge_ranges(ranges: DataFrame, min_bytes: int = 1) -> DataFrame:
@@ -28,7 +28,8 @@ def merge_ranges(ranges: DataFrame, min_bytes: int = 1) -> DataFrame:
 
 def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """Each row's `doc_id` and `n_bytes`, the columns of `spans`, and the bytes `kept` between."""
-    joined = dimension_join(keyed(docs), spans, KEY, "left").drop(*KEY)
+    # A good part of any corpus has spans, so they are joined by shuffle and not broadcast.
+    joined = split_join(keyed(docs), spans, KEY, "left").drop(*KEY)
     joined = joined.withColumns(
         {
             "n_bytes": F.octet_length("text").cast("long"),
