@@ -4,6 +4,9 @@ Items and documents are reduced to templates, in which each such value is a type
 Windows of the templates are joined by hash. Hits at one distance between document and item form
 an alignment, which counts only if it fills the item's slots consistently: a question about one
 person is not copied by a text that has a different name in each of that person's places.
+
+A document's hits together are its `excerpt`. Each distinct excerpt is aligned once, so wording
+that many documents share with many items does not pair them all up.
 Everything here is a built-in function.
 """
 
@@ -54,8 +57,8 @@ def find_benchmark_items(
 
     A document holds an item if consistent alignments of `window` words or more cover `min_words`
     of the item's words, or all of a shorter item. Punctuation and spacing do not matter, nor does
-    writing all in one case. A name is any capitalised word. An alignment is consistent if, of its
-    distinct replacements, at least the share `min_consistency` is one to one.
+    the case of a literal copy. A name is any capitalised word. An alignment is consistent if, of
+    its distinct replacements, at least the share `min_consistency` is one to one.
 
     Returns `doc_id`, `text_hash`, `contaminated`, `n_items`, and for the item with the most
     `matched_words` (ties: the smallest id) its `item_id`, `coverage` and `changed_slots`. Null
@@ -65,12 +68,12 @@ def find_benchmark_items(
     texts = keyed(docs)
     with working_tables(docs.sparkSession) as keep:
         index = materialize(_item_windows(benchmark, window))
-        known = materialize(index.select("window").distinct())
-        windows = _windows(texts.drop("doc_id"), window).drop("n_words")
-        hits = materialize(dimension_join(windows, known, ["window"], max_bytes=MAX_INDEX_BYTES))
-        aligned = _alignments(salted_join(hits, index, ["window"], spread_by="id"))
-        matches = _matches(aligned.where(_consistency() >= min_consistency), min_words)
-        found = keep(_best_matches(matches))
+        excerpts = materialize(_excerpts(texts.drop("doc_id"), index, window))
+        hits = materialize(_excerpt_windows(texts, excerpts, window))
+        aligned = _alignments(salted_join(hits, index, ["window"], spread_by="excerpt"))
+        best = _best_matches(_matches(aligned.where(_consistency() >= min_consistency), min_words))
+        holders = excerpts.select(*KEY, "excerpt")
+        found = keep(salted_join(holders, best, ["excerpt"], spread_by="id").drop("excerpt"))
     return dimension_join(texts.drop("text"), found, KEY, "left").select(
         "doc_id",
         "text_hash",
@@ -100,29 +103,41 @@ def _is_slot(symbol: Column) -> Column:
     return symbol.between(_NAME, _UNIT)
 
 
-def _windows(rows: DataFrame, width: int) -> DataFrame:
-    """Replace `text` by its windows: their `position`, `words`, `symbols` and hash, `window`."""
-    others = rows.drop("text").columns
+def _windows(rows: DataFrame, width: int, positions: Column | None = None) -> DataFrame:
+    """Add the windows of `text` that start at `positions`, or all, with `words` and `symbols`.
+
+    A window has a row for each hash that it is found by, in `window`: that of its `template`, and
+    that of its `literal` words, which does not depend on what is capitalised.
+    """
     split = rows.withColumn("written", F.regexp_extract_all("text", F.lit(_WORD), 0))
     folded = split.withColumn("words", F.transform("written", lambda word: F.upper(word)))
-    canonical = folded.withColumn("symbols", F.zip_with("written", "words", _symbol))
-    count, position = F.size("words"), F.col("position")
-    positions = F.when(count >= width, F.sequence(F.lit(0), count - width))
-    placed = canonical.select(*others, "words", "symbols", F.explode(positions).alias("position"))
-
-    symbols = [F.get("symbols", position + offset) for offset in range(width)]
-    words = F.slice("words", position + 1, width)
-    slots = reduce(add, [_is_slot(symbol).cast("int") for symbol in symbols])
-    # A window that is mostly placeholders would fit any table of figures, so it keeps its values.
-    window = F.when(2 * slots <= width, F.xxhash64(*symbols)).otherwise(F.xxhash64(words))
-    return placed.select(
-        *others,
-        count.alias("n_words"),
-        "position",
-        window.alias("window"),
-        words.alias("words"),
-        F.slice("symbols", position + 1, width).alias("symbols"),
+    canonical = folded.withColumns(
+        {
+            "n_words": F.size("words"),
+            "symbols": F.zip_with("written", "words", _symbol),
+            "hashes": F.transform("words", lambda word: F.xxhash64(word)),
+        }
     )
+    if positions is None:
+        last = F.col("n_words") - width
+        positions = F.when(last >= 0, F.sequence(F.lit(0), last))
+    position = F.col("position")
+
+    def in_window(name: str) -> list[Column]:
+        return [F.get(name, position + offset) for offset in range(width)]
+
+    hashed = canonical.withColumn("position", F.explode(positions)).withColumns(
+        {
+            "template": F.xxhash64(*in_window("symbols")),
+            "literal": F.xxhash64(*in_window("hashes")),
+            "slots": reduce(add, [_is_slot(symbol).cast("int") for symbol in in_window("symbols")]),
+            "words": F.slice("words", position + 1, width),
+            "symbols": F.slice("symbols", position + 1, width),
+        }
+    )
+    # A template that is mostly placeholders would fit any table of figures, so it is not used.
+    both = F.when(F.col("slots").between(1, width // 2), F.array("template", "literal"))
+    return hashed.withColumn("window", F.explode(both.otherwise(F.array("literal"))))
 
 
 def _item_windows(benchmark: DataFrame, width: int) -> DataFrame:
@@ -132,7 +147,33 @@ def _item_windows(benchmark: DataFrame, width: int) -> DataFrame:
         "item_id", F.xxhash64(whole_text()).alias("item_hash"), spellings.alias("text")
     )
     renamed = {"n_words": "item_words", "position": "item_position", "words": "originals"}
-    return _windows(items, width).drop("symbols").withColumnsRenamed(renamed).distinct()
+    windows = _windows(items, width).withColumnsRenamed(renamed)
+    return windows.select(*_ITEM, "item_position", "originals", "window").distinct()
+
+
+def _excerpts(texts: DataFrame, index: DataFrame, width: int) -> DataFrame:
+    """Each document with windows in `index`: their `positions`, and their digest, `excerpt`.
+
+    Only hashes are joined and gathered, and no more for a document than it has words.
+    """
+    known = materialize(index.select("window").distinct())
+    probes = _windows(texts, width).select(*KEY, "position", "template", "literal", "window")
+    hits = dimension_join(probes, known, ["window"], max_bytes=MAX_INDEX_BYTES)
+    hit = F.struct("position", F.xxhash64("template", "literal").alias("content"))
+    listed = hits.groupBy(KEY).agg(F.sort_array(F.collect_set(hit)).alias("hits"))
+    first = F.col("hits")[0]["position"]
+    shifted = F.transform("hits", lambda own: F.xxhash64(own["position"] - first, own["content"]))
+    excerpt = F.unhex(F.md5(shifted.cast("string")))
+    return listed.select(*KEY, F.col("hits.position").alias("positions"), excerpt.alias("excerpt"))
+
+
+def _excerpt_windows(texts: DataFrame, excerpts: DataFrame, width: int) -> DataFrame:
+    """The windows of each distinct `excerpt`, read from one of the documents that hold it."""
+    one_each = excerpts.groupBy("excerpt").agg(F.min(F.struct(*KEY, "positions")).alias("holder"))
+    holders = materialize(one_each.select("excerpt", "holder.*"))
+    chosen = dimension_join(texts, holders, KEY).dropDuplicates(["excerpt"])
+    windows = _windows(chosen, width, F.col("positions"))
+    return windows.select("excerpt", "position", "window", "words", "symbols")
 
 
 def _alignments(hits: DataFrame) -> DataFrame:
@@ -141,13 +182,13 @@ def _alignments(hits: DataFrame) -> DataFrame:
     Neither list can be longer than the item.
     """
     words = hits.select(
-        *KEY,
+        "excerpt",
         *_ITEM,
         "item_position",
         (F.col("position") - F.col("item_position")).alias("distance"),
         F.posexplode(F.arrays_zip("symbols", "originals", "words")).alias("offset", "pair"),
     )
-    return words.groupBy(*KEY, *_ITEM, "distance").agg(
+    return words.groupBy("excerpt", *_ITEM, "distance").agg(
         F.collect_set(F.col("item_position") + F.col("offset")).alias("places"),
         F.collect_set(F.when(_is_slot(F.col("pair.symbols")), F.col("pair"))).alias("replacements"),
     )
@@ -168,9 +209,9 @@ def _matches(alignments: DataFrame, min_words: int) -> DataFrame:
     """The pairs of a document and an item of which it holds enough."""
     changed = F.size(F.filter("replacements", lambda pair: pair["originals"] != pair["words"]))
     places = alignments.withColumn("changed", changed).select(
-        *KEY, *_ITEM, "changed", F.explode("places").alias("place")
+        "excerpt", *_ITEM, "changed", F.explode("places").alias("place")
     )
-    covered = places.groupBy(*KEY, *_ITEM).agg(
+    covered = places.groupBy("excerpt", *_ITEM).agg(
         F.size(F.collect_set("place")).cast("long").alias("matched_words"),
         F.max("changed").cast("long").alias("changed_slots"),
     )
@@ -185,5 +226,7 @@ def _best_matches(matches: DataFrame) -> DataFrame:
         (F.col("matched_words") / F.col("item_words")).alias("coverage"),
         "changed_slots",
     )
-    best = matches.groupBy(KEY).agg(F.count("*").alias("n_items"), F.min(ranked).alias("best"))
-    return best.select(*KEY, "n_items", "best.*").drop("rank")
+    best = matches.groupBy("excerpt").agg(
+        F.count("*").alias("n_items"), F.min(ranked).alias("best")
+    )
+    return best.select("excerpt", "n_items", "best.*").drop("rank")

@@ -29,6 +29,8 @@ def test_copies_are_found_with_any_values_that_fit_together(spark, monkeypatch,
     expected = {
         ORIGINAL: (7, 28, 0),
         ORIGINAL.upper(): (7, 28, 0),
+        ORIGINAL.title(): (7, 28, 0),
+        ORIGINAL.replace(" m", " M").replace(" b", " B").replace(" w", " W"): (7, 28, 0),
         ORIGINAL.lower().replace(" ", " |\n"): (7, 28, 0),
         QUESTION.format("Zoë", "1,250.5", "km", "Raj", "Zoë", 12, "Raj", "Zoë"): (7, 28, 5),
         ORIGINAL.replace("there.", "there, as agreed."): (7, 28, 0),
@@ -51,6 +53,22 @@ def test_copies_are_found_with_any_values_that_fit_together(spark, monkeypatch,
     assert all(row.contaminated == (row.item_id is not None) for row in found)
 
 
+def test_wording_common_to_many_documents_and_items_does_not_pair_them_up(spark, monkeypatch):
+    align, joined = decontamination._alignments, []
+
+    def counting_align(hits):
+        joined.append(hits.count())
+        return align(hits)
+
+    monkeypatch.setattr(decontamination, "_alignments", counting_align)
+    opening = "which of the following statements is true of this"
+    items = [(n, f"{opening} item {prose(n, 20)}") for n in range(300)]
+    texts = [f"{prose(1000 + n, n % 50)} {opening} page {prose(5000 + n, 9)}" for n in range(2000)]
+    result = find_benchmark_items(corpus(spark, [*texts, items[7][1]]), as_benchmark(spark, items))
+    assert_same_rows(result.where("contaminated").select("doc_id", "item_id"), [(2000, 7)])
+    assert sum(joined) < 10 * len(items)
+
+
 def test_odd_rows_and_odd_items(spark):
     items = [*ITEMS, *ITEMS, (6, ORIGINAL), (None, REPEATED)]
     rows = [*ODD_ROWS, (None, ORIGINAL), (20, f"{LONG} {ORIGINAL}")]
