@@ -20,7 +20,17 @@ def link_components(links: DataFrame, seed: int = 0) -> DataFrame:
     edges = links.toDF("a", "b")
     picked = materialize(pick_parents(edges, seed))
     parents, hubs = picked.drop("count"), hot_among(picked, ["node"])
-    leftover = materialize(contract(edges, parents, hubs))
+    return merge_components(parents, contract(edges, parents, hubs), hubs, seed)
+
+
+def merge_components(
+    parents: DataFrame, bridges: DataFrame, hubs: list[int] | None = None, seed: int = 0
+) -> DataFrame:
+    """Each `node` of `parents` with its `component`, once the `bridges` between parents hold.
+
+    Both tables have two columns. `hubs` are the hot keys among the parents, if they are known.
+    """
+    parents, leftover = parents.toDF("node", "parent"), materialize(bridges.toDF("a", "b"))
     if leftover.count() > MAX_LEFTOVER_EDGES:
         merged = link_components(leftover, seed + 1)
     else:

@@ -83,7 +83,7 @@ def _shared_buckets(nodes: DataFrame) -> tuple[DataFrame, list[int]]:
     hot = hot_among(shared, ["bucket"])
     members = salted_join(entries, shared, ["bucket"], spread_by="node", hot=hot)
     mates = F.sum(F.col("count") - 1).over(Window.partitionBy("node"))
-    return materialize(members.withColumn("mates", mates)), hot
+    return materialize(members.select("bucket", "node", mates.alias("mates"))), hot
 
 
 def _sets(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:

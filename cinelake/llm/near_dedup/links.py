@@ -1,10 +1,10 @@
 """From the members of MinHash buckets to confirmed links, without listing a bucket's pairs.
 
 A `node` is a distinct shingle set. Each bucket is first a star: every member is compared with
-the bucket's most typical one. That settles a family of near copies in a number of comparisons
-equal to its size. A member that this does not tie to its bucket's leading centre then becomes
-the centre of a star of its own, so that no link is lost. Exact bounds on the difference of two
-sets rule out most such members, and most of the edges of the rest, before any set is moved.
+the bucket's most typical one. That connects a `family` of near copies in a number of comparisons
+equal to its size. Where a bucket still holds several families, each member outside the largest
+becomes the centre of a star of its own, so that no link is lost. Exact bounds on what two sets
+can share rule out most such members, and most of the edges of the rest, before any set is moved.
 """
 
 from dataclasses import dataclass
@@ -15,20 +15,27 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinelake.llm.near_dedup.components import link_components
+from cinelake.llm.near_dedup.components import link_components, merge_components
 from cinelake.llm.near_dedup.sketches import PARITY_LONGS
 from cinelake.operators.joins import hot_keys, salted_join
 from cinelake.scratch import materialize
 
 # A stray member meets a large bucket in parts of about this many members, in as many tasks.
 MEMBERS_PER_PART = 512
+# With more strays, a bucket's meetings cost more than counting its own members' shingles does.
+CROWD_OF_STRAYS = 1024
+
+# A member's shape: its number of shingles, and how many of those that it could share lie inside
+# and outside its bucket's centre. The length of the texts bounds the number of shapes in a bucket.
+_SHAPE = ["bucket", "size", "inside", "outside"]
+_MEMBER = ["bucket", "node", "family", "centre"]
 
 
 @dataclass(frozen=True)
 class Candidates:
     """The nodes that share a bucket with another."""
 
-    # `bucket`, the `count` of its members, `node`, and the node's `mates` in all its buckets.
+    # `bucket`, `node`, and the node's `mates` in all its buckets.
     members: DataFrame
     # The buckets to salt, as `hot_among` gives them.
     hot_buckets: list[int]
@@ -37,72 +44,89 @@ class Candidates:
     similarity: Fraction
 
     def components(self) -> DataFrame:
-        """Each linked `node` with the name of its `component`."""
-        linked = materialize(self._confirm(self._star_edges(), ["centre"]))
-        further = materialize(self._confirm(self._stray_edges(linked), ["node", "centre"]))
-        return link_components(linked.select("node", "centre").union(further))
+        """Each `node` with the name of its `component`."""
+        stars = materialize(self._confirm(self._star_edges(), ["centre"]))
+        connected = link_components(stars.where("is_link").select("node", "centre"))
+        nodes = self.sets.select("node").join(connected, "node", "left")
+        family = F.coalesce("component", "node").alias("family")
+        families = materialize(nodes.select("node", family))
+        hopeful = self._sift(self._unsettled(families), stars)
+        bridges = self._confirm(self._stray_edges(hopeful), ["node", "centre"]).where("is_link")
+        return merge_components(families, bridges.select("family", "centre_family").distinct())
 
     def _star_edges(self) -> DataFrame:
-        """Each member with its bucket's `centre`, the node of the highest `rank`."""
-        centres = self.members.groupBy("bucket").agg(F.max(_rank()).alias("rank"))
-        edges = self._per_bucket(self.members, centres).withColumn("centre", F.col("rank.node"))
-        return edges.where(F.col("node") != F.col("centre")).select("node", "centre", "rank")
-
-    def _stray_edges(self, linked: DataFrame) -> DataFrame:
-        """The edges that may link a `centre` to a bucket mate of higher standing."""
-        members = self._unsettled(linked)
-        parts = F.ceil(F.col("count") / MEMBERS_PER_PART)
-        profile = F.struct("node", "standing", "size", "private", "parity")
-        strays = members.where(F.col("standing") < F.col("leading")).select(
-            "bucket", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"), profile.alias("a")
-        )
-        mates = members.select(
-            "bucket", F.pmod(F.xxhash64("node"), parts).alias("part"), profile.alias("b")
-        )
+        """Each member with its bucket's `centre`."""
+        edges = self._per_bucket(self.members, self.members.groupBy("bucket").agg(_centre()))
+        return edges.where(F.col("node") != F.col("centre")).select("node", "centre")
+
+    def _unsettled(self, families: DataFrame) -> DataFrame:
+        """The members of the buckets that hold several families, with `family` and `centre`."""
+        placed = self.members.join(families, "node")
+        is_mixed = (F.min("family") != F.max("family")).alias("is_mixed")
+        mixed = placed.groupBy("bucket").agg(_centre(), is_mixed).where("is_mixed")
+        return materialize(self._per_bucket(placed, mixed).select(_MEMBER))
+
+    def _sift(self, members: DataFrame, stars: DataFrame) -> DataFrame:
+        """The members that may still gain a link. Buckets that stay crowded are sifted again."""
+        left = self._of_fitting_shapes(self._shaped(members, stars, within=[]))
+        is_crowded = F.col("count") - F.col("largest.count") > CROWD_OF_STRAYS
+        crowded = _census(left).where(is_crowded).select("bucket")
+        if crowded.isEmpty():
+            return left
+        crowds = self._per_bucket(left, crowded).select(_MEMBER)
+        thinned = self._of_fitting_shapes(self._shaped(crowds, stars, within=["bucket"]))
+        return materialize(self._per_bucket(left, crowded, "left_anti").unionByName(thinned))
+
+    def _shaped(self, members: DataFrame, stars: DataFrame, within: list[str]) -> DataFrame:
+        """The members that share enough with the others for any link, with shape and `parity`."""
+        involved = members.select(*within, F.explode(F.array("node", "centre")).alias("node"))
+        profiles = _with_shareable(self.sets.join(involved.distinct(), "node"), within)
+        shareable = F.col("shareable")
+        hopeful = profiles.where(self._suffices(shareable, F.col("size") + shareable))
+        measured = members.join(hopeful, [*within, "node"]).join(stars, ["node", "centre"], "left")
+        inside = F.coalesce("common", shareable)
+        shaped = measured.withColumns({"inside": inside, "outside": shareable - inside})
+        return materialize(shaped.select(*_MEMBER, "size", "inside", "outside", "parity"))
+
+    def _of_fitting_shapes(self, members: DataFrame) -> DataFrame:
+        """The members whose shape allows a link to some bucket mate of another family.
+
+        Two members of different families can speak for all of their shape. So huge families that
+        are just too far apart are told apart without their members ever meeting.
+        """
+        member = F.struct("family", "node")
+        ends = F.array_distinct(F.array(F.min(member), F.max(member))).alias("ends")
+        speakers = materialize(members.groupBy(_SHAPE).agg(ends).select(*_SHAPE, F.inline("ends")))
+        fits = self._meetings(speakers).where(self._shapes_fit())
+        fitting = fits.select(F.inline(F.array("a", "b"))).select(_SHAPE).distinct()
+        return materialize(salted_join(members, fitting, _SHAPE, "left_semi", spread_by="node"))
+
+    def _stray_edges(self, members: DataFrame) -> DataFrame:
+        """The edges that may link a `centre` to a bucket mate of another family."""
         a, b = F.col("a"), F.col("b")
         sizes = a["size"] + b["size"]
-        shareable = F.least(a["size"] - a["private"], b["size"] - b["private"])
         flipped = [a["parity"][i].bitwiseXOR(b["parity"][i]) for i in range(PARITY_LONGS)]
         least_difference = reduce(add, map(F.bit_count, flipped))
-        edges = strays.join(mates, ["bucket", "part"]).where(
-            self._suffices(shareable, sizes)
-            & self._suffices((sizes - least_difference) / 2, sizes)
-            & (a["standing"] < b["standing"])
+        may_link = self._shapes_fit() & self._suffices((sizes - least_difference) / 2, sizes)
+        edges = self._meetings(members).where(may_link)
+        return edges.select(
+            "b.node", "b.family", a["node"].alias("centre"), a["family"].alias("centre_family")
         )
-        return edges.select(b["node"].alias("node"), a["node"].alias("centre"))
 
-    def _unsettled(self, linked: DataFrame) -> DataFrame:
-        """The members of buckets that one star does not span, if they can still gain a link.
-
-        A node's `standing` is the highest rank among itself and its confirmed centres, so nodes of
-        equal standing are connected. `leading` is the highest standing in the bucket, and `private`
-        counts the shingles that no other such member has.
-        """
-        best = linked.groupBy("node").agg(F.max("rank").alias("rank"))
-        placed = self.members.join(best, "node", "left").select(
-            "bucket", "count", "node", F.greatest("rank", _rank()).alias("standing")
-        )
-        spans = placed.groupBy("bucket").agg(
-            F.max("standing").alias("leading"), F.min("standing").alias("last")
-        )
-        mixed = spans.where(F.col("last") < F.col("leading")).drop("last")
-        members = materialize(self._per_bucket(placed, mixed))
-
-        sets = self.sets.join(members, "node", "left_semi")
-        # A short tag stands in for the node. Nodes whose tags clash are given no private shingles.
-        tagged = sets.withColumn("tag", F.xxhash64("node"))
-        uses = tagged.select("tag", F.explode("shingles").alias("shingle")).groupBy("shingle")
-        alone = uses.agg(F.min("tag").alias("tag"), F.count("*").alias("uses")).where("uses = 1")
-        counted = tagged.drop("shingles").join(alone.groupBy("tag").count(), "tag", "left")
-        has_own_tag = F.count("*").over(Window.partitionBy("tag")) == 1
-        private = F.coalesce(F.when(has_own_tag, F.col("count")), F.lit(0))
-        profiles = counted.select("node", "size", "parity", private.alias("private"))
-        shareable = F.col("size") - F.col("private")
-        hopeful = profiles.where(self._suffices(shareable, F.col("size") + shareable))
-        return materialize(members.join(hopeful, "node"))
+    def _meetings(self, members: DataFrame) -> DataFrame:
+        """Each member `a` outside its bucket's largest family, with mates `b` of other families."""
+        placed = self._per_bucket(members, _census(members))
+        member, is_stray = F.struct(*members.columns), F.col("family") != F.col("largest.family")
+        parts = F.ceil(F.col("count") / MEMBERS_PER_PART)
+        every_part = F.explode(F.sequence(F.lit(0), parts - 1)).alias("part")
+        own_part = F.pmod(F.xxhash64("node"), parts).alias("part")
+        strays = placed.where(is_stray).select("bucket", every_part, member.alias("a"))
+        mates = placed.select("bucket", own_part, member.alias("b"), is_stray.alias("both_stray"))
+        met_once = ~F.col("both_stray") | (F.col("a.family") < F.col("b.family"))
+        return strays.join(mates, ["bucket", "part"]).where(met_once)
 
     def _confirm(self, edges: DataFrame, busy_ends: list[str]) -> DataFrame:
-        """The distinct edges between `node` and `centre` whose full sets are similar enough."""
+        """The distinct edges, with the `common` shingles of `node` and `centre`, and `is_link`."""
         pairs = edges = materialize(edges.distinct())
         for end, other in (("node", "centre"), ("centre", "node")):
             sets = self.sets.select(F.col("node").alias(end), F.col("shingles").alias(f"of_{end}"))
@@ -110,17 +134,44 @@ class Candidates:
             pairs = salted_join(pairs, sets, [end], spread_by=other, hot=hot)
         common = F.size(F.array_intersect("of_node", "of_centre")).cast("long")
         sizes = F.size("of_node").cast("long") + F.size("of_centre")
-        return pairs.where(self._suffices(common, sizes)).select(edges.columns)
+        is_link = self._suffices(F.col("common"), sizes).alias("is_link")
+        return pairs.withColumn("common", common).select(*edges.columns, "common", is_link)
+
+    def _shapes_fit(self) -> Column:
+        """Whether the shapes of the members `a` and `b` leave room for enough common shingles."""
+        most_common = F.least("a.inside", "b.inside") + F.least("a.outside", "b.outside")
+        return self._suffices(most_common, F.col("a.size") + F.col("b.size"))
 
     def _suffices(self, common: Column, sizes: Column) -> Column:
         """Whether two sets, of `sizes` together, are linked if they have `common` shingles."""
         wanted, of = self.similarity.as_integer_ratio()
         return (of + wanted) * common >= wanted * sizes
 
-    def _per_bucket(self, members: DataFrame, facts: DataFrame) -> DataFrame:
-        return salted_join(members, facts, ["bucket"], spread_by="node", hot=self.hot_buckets)
+    def _per_bucket(self, members: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:
+        return salted_join(members, facts, ["bucket"], how, spread_by="node", hot=self.hot_buckets)
+
+
+def _centre() -> Column:
+    """Aggregates a bucket to its most typical node: the one with the most bucket mates."""
+    return F.max(F.struct("mates", "node"))["node"].alias("centre")
+
+
+def _census(members: DataFrame) -> DataFrame:
+    """Each `bucket` with the `count` of its members, and its `largest` family with its count."""
+    families = members.groupBy("bucket", "family").count()
+    return families.groupBy("bucket").agg(
+        F.sum("count").alias("count"), F.max(F.struct("count", "family")).alias("largest")
+    )
 
 
-def _rank() -> Column:
-    """Orders nodes by how typical they are: the more bucket mates, the higher."""
-    return F.struct("mates", "node")
+def _with_shareable(sets: DataFrame, within: list[str]) -> DataFrame:
+    """Count each set's `shareable` shingles: those of another set that is equal in `within`."""
+    # A short tag stands in for the node. Nodes whose tags clash may share all their shingles.
+    tagged = sets.withColumn("tag", F.xxhash64(*within, "node"))
+    uses = tagged.select(*within, "tag", F.explode("shingles").alias("shingle"))
+    users = uses.groupBy(*within, "shingle").agg(F.min("tag").alias("tag"), F.count("*").alias("n"))
+    alone = users.where("n = 1").groupBy("tag").count()
+    counted = tagged.drop("shingles").join(alone, "tag", "left")
+    has_own_tag = F.count("*").over(Window.partitionBy("tag")) == 1
+    shareable = F.col("size") - F.coalesce(F.when(has_own_tag, F.col("count")), F.lit(0))
+    return counted.select(*within, "node", "size", "parity", shareable.alias("shareable"))

@@ -52,6 +52,7 @@ def test_signatures_agree_as_often_as_the_sets_do(union):
 @pytest.mark.parametrize("width, similarity", [(3, "0.85"), (5, "0.8")])
 def test_chains_and_strays_are_grouped_as_by_all_pairs(spark, monkeypatch, width, similarity):
     monkeypatch.setattr(links, "MEMBERS_PER_PART", 8)
+    monkeypatch.setattr(links, "CROWD_OF_STRAYS", 2)
     random = Random(width)
     texts = [prose(n, words) for n, words in enumerate((30, 60, 120, 400))]
     for _ in range(250):
@@ -103,6 +104,25 @@ def test_a_large_family_costs_comparisons_in_proportion_to_its_size(spark, monke
     assert sum(compared) < 10 * len(texts)
 
 
+@pytest.mark.parametrize("own_words, families", [(22, 2), (16, 1)], ids=["apart", "touching"])
+def test_two_large_families_at_the_threshold_are_not_paired_up(
+    spark, monkeypatch, own_words, families
+):
+    meetings, met = links.Candidates._meetings, []
+
+    def counting_meetings(candidates, members):
+        met.append(meetings(candidates, members).count())
+        return meetings(candidates, members)
+
+    monkeypatch.setattr(links.Candidates, "_meetings", counting_meetings)
+    monkeypatch.setattr(links, "CROWD_OF_STRAYS", 2)
+    random, originals = Random(1), [f"{prose(1, 150)} {prose(n, own_words)}" for n in (2, 3)]
+    texts = [*originals, *(edited(originals[n % 2], 1, random) for n in range(4000))]
+    result = find_near_copies(corpus(spark, texts)).select("doc_id", "component_id")
+    assert_same_rows(result, [(n, n % families) for n in range(len(texts))])
+    assert sum(met) < 10 * len(texts)
+
+
 def test_odd_rows(spark):
     rows = [*ODD_ROWS, (7, LONG + " more"), (8, NAMELESS + " more")]
     result = find_near_copies(corpus(spark, rows)).select("doc_id", "component_id", "kept")
