@@ -20,7 +20,7 @@ from cinelake.llm.corpus import KEY, keyed, whole_text, working_tables
 from cinelake.operators.joins import dimension_join, salted_join
 from cinelake.scratch import materialize
 
-# Windows of larger benchmarks are joined by shuffle. This is about 7 million of them.
+# Windows of larger benchmarks are joined by shuffle. This is about 7 million hashes.
 MAX_INDEX_BYTES = 256 * 2**20
 
 # Numbers that are written as words.
