@@ -1,5 +1,7 @@
 """The words that set a plot summary apart, by TF-IDF."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,22 +10,45 @@ from cinelake.operators.joins import dimension_join
 from cinelake.operators.ranking import top_k_per_group
 from cinelake.plans import catalog
 from cinelake.scratch import materialize
+from cinelake.session import default_parallelism
+
+# A task that counts and ranks words holds a row for each, which takes many times the space of the
+# compressed text by which Spark would size it.
+WORDS_PER_TASK = 500_000
 
 _WORD = r"[\p{L}\p{M}\p{N}]++"
 
 
 def plot_keywords(movies: DataFrame, k: int = 5) -> DataFrame:
     """Each distinct clean movie's `k` words with the highest score. Ties go by the word."""
-    words = F.regexp_extract_all(F.lower("description"), F.lit(_WORD), 0)
-    uses = materialize(
-        catalog.one_per_id(movies, ["id", "description"])
+    plots = materialize(_plots(movies)).where(F.col("length") > 0)
+    described, all_words = plots.agg(F.count("*"), F.sum("length")).first()
+    words = F.split("words", " ")
+    spread = materialize(
+        plots.select(F.explode(F.array_distinct(words)).alias("word"))
+        .groupBy("word")
+        .agg(F.count("*").alias("movies"))
+    )
+    needed = math.ceil((all_words or 0) / WORDS_PER_TASK)
+    tasks = max(needed, default_parallelism(movies.sparkSession))
+    uses = (
+        plots.repartition(tasks, "id")
         .select("id", F.explode(words).alias("word"))
         .groupBy("id", "word")
         .agg(F.count("*").alias("occurrences"))
     )
-    described = uses.select("id").distinct().count()
-    spread = materialize(uses.groupBy("word").agg(F.count("*").alias("movies")))
     score = F.col("occurrences") * F.log(described / F.col("movies"))
     scored = dimension_join(uses, spread, ["word"]).withColumn("score", score)
-    best = top_k_per_group(scored, ["id"], [comparable(F.col("score")).desc(), "word"], k)
+    # A large vocabulary is joined by word. After a broadcast, Spark skips this shuffle.
+    by_movie = scored.repartition(tasks, "id")
+    best = top_k_per_group(by_movie, ["id"], [comparable(F.col("score")).desc(), "word"], k)
     return best.select("id", "place", "word", "occurrences", "movies", "score")
+
+
+def _plots(movies: DataFrame) -> DataFrame:
+    """Each distinct movie's `words`, joined by spaces, and their number as `length`."""
+    words = F.regexp_extract_all(F.lower("description"), F.lit(_WORD), 0)
+    plots = catalog.one_per_id(movies, ["id", "description"]).select("id", words.alias("words"))
+    # Stored as lists, words compress so well that one task would read far too many of them.
+    text = F.array_join("words", " ")
+    return plots.select("id", text.alias("words"), F.size("words").alias("length"))
