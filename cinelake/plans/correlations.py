catalog_correlations: join movies with their ranks once

Symptom: catalog_correlations shuffled five to six times the size of the catalog that it read.
Evidence: On 33 MB of input it wrote 171 MB of shuffle and read 202 MB. Movies were expanded to 2.2 million rows, one per genre and pair of measures, which were ranked pair by pair and sent through two joins.
Fix: Rank each distinct value once for all its pairs, join only on a pair's finer measure, and add those ranks up per value of the other measure. No rank table is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 708 -> 438 s, shuffle 1.62 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.42 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 311 -> 172 MB; at 6 GB of input CPU 2218 -> 1159 s, shuffle 9.48 -> 3.68 GB, spill 0.00 -> 0.00 GB, read 2.16 -> 2.20 GB, longest task 23 -> 12 s, peak JVM execution memory of a task 722 -> 310 MB; with hot keys, at 1 GB of input CPU 769 -> 479 s, shuffle 1.65 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.42 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 311 -> 172 MB.

@@ -1,4 +1,9 @@
-"""How the catalog's measures go together, within each genre and overall."""
+"""How the catalog's measures go together, within each genre and overall.
+
+Pearson's coefficient is a plain aggregate. Spearman's needs the sum of each movie's two ranks
+multiplied. Movies are joined with the ranks of a pair's finer measure only. Those are added up for
+each value of the coarser measure, and each sum is multiplied by that value's rank.
+"""
 
 from itertools import combinations
 
@@ -15,50 +20,136 @@ MEASURES = ("duration", "gross_income", "rating", "votes")
 # No genre is empty, so that name is free for the group of all movies.
 _ALL_MOVIES = ""
 _COLUMNS = ("id", "genre", *MEASURES)
-_SAMPLE = ["genre", "measure_a", "measure_b"]
+# Measures are numbered from most to fewest distinct values. Any order gives the same result.
+_FINEST_FIRST = ("gross_income", "votes", "duration", "rating")
+_SAMPLE = ["genre", "finer", "coarser"]
+_VALUE = ["value", "measure", "genre"]
+# Sums of products of ranks grow with the cube of the number of movies, and nearly cancel.
+_EXACT = "decimal(38, 0)"
 _ROUNDING_NOISE = 1e-9
 
 
 def correlations(movies: DataFrame) -> DataFrame:
     """Pearson's and Spearman's coefficient for each genre (null: all) and pair of `MEASURES`."""
-    points = materialize(_points(catalog.genre_checked(catalog.one_per_id(movies, _COLUMNS))))
-    ranks = materialize(_mean_ranks(points))
-    for side in "ab":
-        own = ranks.where(F.col("side") == side).withColumnRenamed("value", side)
-        keys = [*_SAMPLE, side]
-        ranked = own.select(*keys, F.col("rank").alias(f"rank_{side}"))
-        points = salted_join(points, ranked, keys, spread_by="id", hot=hot_among(own, keys))
-    coefficients = points.groupBy(_SAMPLE).agg(
-        F.count("*").alias("movies"),
-        _coefficient("a", "b").alias("pearson"),
-        _coefficient("rank_a", "rank_b").alias("spearman"),
+    members = materialize(_members(catalog.genre_checked(catalog.one_per_id(movies, _COLUMNS))))
+    samples = _points(members).groupBy(*_SAMPLE, "measure_a", "measure_b")
+    pearson = samples.agg(F.count("*").alias("movies"), _coefficient("a", "b").alias("pearson"))
+    genre = F.nullif("genre", F.lit(_ALL_MOVIES)).alias("genre")
+    return pearson.join(_spearman(members), _SAMPLE).select(
+        genre, "measure_a", "measure_b", "movies", "pearson", "spearman"
     )
-    return coefficients.withColumn("genre", F.nullif("genre", F.lit(_ALL_MOVIES)))
 
 
-def _points(movies: DataFrame) -> DataFrame:
-    """The values `a` and `b` of each movie in each sample, if both are positive and finite."""
-    pairs = [
-        F.struct(*map(F.lit, pair), *(F.col(name).cast("double") for name in pair))
-        for pair in combinations(MEASURES, 2)
-    ]
+def _members(movies: DataFrame) -> DataFrame:
+    """Each movie once in each of its groups. Measures that are not positive and finite are null."""
+
+    def usable(name: str) -> Column:
+        value = F.col(name).cast("double")
+        return F.when((value > 0) & (value < float("inf")), value).alias(name)
+
     groups = F.array_append(catalog.genre_set(), _ALL_MOVIES)
-    points = movies.withColumn("genre", F.explode(groups)).select(
-        "id", "genre", F.inline(F.array(*pairs)).alias("measure_a", "measure_b", "a", "b")
+    return movies.select("id", F.explode(groups).alias("genre"), *map(usable, MEASURES))
+
+
+def _points(members: DataFrame) -> DataFrame:
+    """The values `a` and `b` of each movie in each sample, if it has both."""
+
+    def point(a: str, b: str) -> Column:
+        labels = [*sorted(map(_FINEST_FIRST.index, (a, b))), a, b]
+        return F.struct(*map(F.lit, labels), F.col(a).alias("a"), F.col(b).alias("b"))
+
+    points = F.inline(F.array(*[point(a, b) for a, b in combinations(MEASURES, 2)]))
+    columns = ("finer", "coarser", "measure_a", "measure_b", "a", "b")
+    return members.select("genre", points.alias(*columns)).dropna(subset=["a", "b"])
+
+
+def _spearman(members: DataFrame) -> DataFrame:
+    """Each sample's `spearman`, which is null if either measure has a single value."""
+    numbered = F.posexplode(F.array(*_FINEST_FIRST)).alias("measure", "value")
+    values = members.select("*", numbered).dropna(subset="value")
+    ranks = materialize(_mean_ranks(values))
+    by_sample = _ranks_by_sample(ranks)
+    fine, coarse = by_sample.where("measure = finer"), by_sample.where("measure = coarser")
+    # Stored, so that no task holds both the join's sorted rows and the table of sums.
+    finer_ranks = materialize(_finer_ranks(values, ranks))
+    gathered = coarse.unionByName(finer_ranks, allowMissingColumns=True)
+    summed = gathered.groupBy("value", *_SAMPLE).agg(
+        F.max("ties").alias("ties"),
+        F.max("rank").alias("rank"),
+        F.sum("finer_rank").alias("finer_ranks"),
+    )
+    samples = fine.unionByName(summed, allowMissingColumns=True).groupBy(_SAMPLE)
+    return samples.agg(_rank_coefficient().alias("spearman"))
+
+
+def _mean_ranks(values: DataFrame) -> DataFrame:
+    """Each distinct `value` of a `measure` in a group. No group is sorted in one task.
+
+    `count` movies have the value. Among those that also have the measure x, `ties_x` have it, and
+    `rank_x` is their mean rank, doubled to make it a whole number.
+    """
+    ties = {name: f"ties_{name}" for name in MEASURES}
+    counts = values.groupBy(_VALUE).agg(
+        F.count("*").alias("count"), *[F.count(name).alias(ties[name]) for name in MEASURES]
     )
-    a, b = ((F.col(side) > 0) & (F.col(side) < float("inf")) for side in "ab")
-    return points.where(a & b)
+    folds = {f"below_{name}": sum_of(F.col(ties[name])) for name in MEASURES}
+    # Cutting the counts into slices reads them twice.
+    below = with_preceding(materialize(counts), ["genre", "measure"], ["value"], folds)
+    ranks = [
+        (2 * F.col(f"below_{name}") + F.col(ties[name]) + 1).alias(f"rank_{name}")
+        for name in MEASURES
+    ]
+    return below.select(*counts.columns, *ranks)
+
+
+def _ranks_by_sample(ranks: DataFrame) -> DataFrame:
+    """Each `value` of a `measure`, with its `ties` and `rank` in each sample that it occurs in."""
+    partners = [
+        F.struct(F.lit(number), F.col(f"ties_{name}").alias("n"), F.col(f"rank_{name}").alias("r"))
+        for number, name in enumerate(_FINEST_FIRST)
+    ]
+    rows = ranks.select(*_VALUE, F.inline(F.array(*partners)).alias("partner", "ties", "rank"))
+    occurs = (F.col("partner") != F.col("measure")) & (F.col("ties") > 0)
+    return rows.where(occurs).withColumns(
+        {"finer": F.least("measure", "partner"), "coarser": F.greatest("measure", "partner")}
+    )
+
 
+def _finer_ranks(values: DataFrame, ranks: DataFrame) -> DataFrame:
+    """Each movie's `finer_rank` in each sample, beside its `value` of the coarser measure."""
+    partners, measure = dict(enumerate(_FINEST_FIRST[1:], start=1)), F.col("measure")
+    coarser = {name: F.when(measure < number, F.col(name)) for number, name in partners.items()}
+    paired = values.withColumns(coarser).dropna(how="all", subset=list(coarser))
+    own = ranks.where(measure < max(partners))
+    ranked = salted_join(paired, own, _VALUE, spread_by="id", hot=hot_among(own, _VALUE))
+    pairs = [
+        F.struct(F.lit(number), F.col(name).alias("value"), F.col(f"rank_{name}").alias("rank"))
+        for number, name in partners.items()
+    ]
+    inlined = F.inline(F.array(*pairs)).alias("coarser", "value", "finer_rank")
+    points = ranked.select("genre", measure.alias("finer"), inlined).dropna(subset="value")
+    return points.withColumn("finer_rank", F.col("finer_rank").cast("double"))
+
+
+def _rank_coefficient() -> Column:
+    """Aggregates the distinct values of both measures; only the coarser have `finer_ranks`."""
+    is_finer, rank = F.col("finer_ranks").isNull(), F.col("rank").cast(_EXACT)
+    squares, products = F.col("ties") * rank * rank, F.col("finer_ranks").cast(_EXACT) * rank
+    movies = F.sum(F.when(is_finer, F.col("ties"))).cast(_EXACT)
 
-def _mean_ranks(points: DataFrame) -> DataFrame:
-    """The `rank` of each distinct `value` of each `side`. No sample is sorted in one task."""
-    sides = F.stack(F.lit(2), F.lit("a"), "a", F.lit("b"), "b").alias("side", "value")
-    counts = points.select(*_SAMPLE, sides).groupBy(*_SAMPLE, "side", "value").count()
-    below = with_preceding(counts, [*_SAMPLE, "side"], ["value"], {"below": sum_of(F.col("count"))})
-    return below.withColumn("rank", F.col("below") + (F.col("count") + 1) / 2)
+    def centred_sum(terms: Column) -> Column:
+        # Whatever their ties, the doubled ranks of n movies have the mean n + 1.
+        return (F.sum(terms) - movies * (movies + 1) * (movies + 1)).cast("double")
+
+    spreads = centred_sum(F.when(is_finer, squares)) * centred_sum(F.when(~is_finer, squares))
+    return _without_noise(F.try_divide(centred_sum(products), F.sqrt(spreads)))
 
 
 def _coefficient(a: str, b: str) -> Column:
     varies = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
     value = F.when(varies, F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b)))
+    return _without_noise(value)
+
+
+def _without_noise(value: Column) -> Column:
     return F.when(F.abs(value) <= _ROUNDING_NOISE, 0.0).otherwise(value)
