@@ -16,7 +16,7 @@ from cinelake.llm.corpus import KEY, keyed, working_tables
 from cinelake.llm.near_dedup.links import Candidates
 from cinelake.llm.near_dedup.sketches import Banding, parity_bits, shingle_sets
 from cinelake.llm.tasks import Columns, map_texts
-from cinelake.operators.joins import dimension_join, hot_among, salted_join
+from cinelake.operators.joins import dimension_join, hot_among, may_be_hot, salted_join
 from cinelake.scratch import materialize
 
 
@@ -39,10 +39,10 @@ def find_near_copies(
     precedence = F.struct(*KEY, "row", "doc_id")
     with working_tables(docs.sparkSession) as keep:
         sketches = materialize(_sketches(texts, shingle_words, banding))
-        by_set = sketches.where(F.col("n_shingles") > 0).groupBy("node")
-        nodes = materialize(
-            by_set.agg(F.min(precedence).alias("first"), F.first("buckets").alias("buckets"))
-        )
+        by_set = sketches.where(F.col("n_shingles") > 0).groupBy("digest")
+        distinct = by_set.agg(F.min(precedence).alias("first"), F.first("buckets").alias("buckets"))
+        # A node is named in each of its buckets, so it goes by a number and not by its long digest.
+        nodes = materialize(distinct.withColumn("node", F.col("first.row")))
         members, hot_buckets = _shared_buckets(nodes)
         wanted = materialize(nodes.join(members, "node", "left_semi").select("node", "first.*"))
         sets = materialize(_sets(texts, wanted.select(*KEY, "node"), shingle_words))
@@ -50,7 +50,7 @@ def find_near_copies(
         components = Candidates(members, hot_buckets, sets, threshold).components()
 
         grouped = salted_join(
-            sketches, _leaders(nodes, components), ["node"], "left", spread_by="row"
+            sketches, _leaders(nodes, components), ["digest"], "left", spread_by="row"
         )
         leader = F.coalesce("leader", precedence)
         return keep(
@@ -65,23 +65,32 @@ def find_near_copies(
 
 
 def _sketches(texts: DataFrame, width: int, banding: Banding) -> DataFrame:
-    """Each row's `node`, which is the digest of its set, its `buckets`, and a `row` number."""
+    """Each row with the `digest` of its set, its `buckets`, and a `row` number."""
 
     def sketch(part: pa.Array) -> Columns:
         sets = shingle_sets(part, width)
         digests = [xxhash.xxh3_128_digest(shingles.tobytes()) for shingles in sets]
         return [list(map(len, sets)), digests, banding.buckets(sets)]
 
-    sketches = map_texts(texts, sketch, "n_shingles long, node binary, buckets array<long>")
+    sketches = map_texts(texts, sketch, "n_shingles long, digest binary, buckets array<long>")
     return sketches.withColumn("row", F.monotonically_increasing_id())
 
 
 def _shared_buckets(nodes: DataFrame) -> tuple[DataFrame, list[int]]:
-    """The members of the buckets that have more than one, and the buckets that need salting."""
+    """The members of the buckets that have more than one, and the buckets that need salting.
+
+    A window finds them in one shuffle, but gives a whole bucket to one task. So the few buckets
+    that may be hot are counted first, and then joined with their members.
+    """
     entries = nodes.select("node", F.explode("buckets").alias("bucket"))
-    shared = materialize(entries.groupBy("bucket").count().where(F.col("count") > 1))
+    is_suspect, is_shared = may_be_hot(entries, ["bucket"]), F.col("count") > 1
+    size = F.count("*").over(Window.partitionBy("bucket"))
+    small = entries.where(~is_suspect).withColumn("count", size).where(is_shared)
+    suspects = entries.where(is_suspect)
+    shared = materialize(suspects.groupBy("bucket").count().where(is_shared))
     hot = hot_among(shared, ["bucket"])
-    members = salted_join(entries, shared, ["bucket"], spread_by="node", hot=hot)
+    others = salted_join(suspects, shared, ["bucket"], spread_by="node", hot=hot)
+    members = small.unionByName(others)
     mates = F.sum(F.col("count") - 1).over(Window.partitionBy("node"))
     return materialize(members.select("bucket", "node", mates.alias("mates"))), hot
 
@@ -97,10 +106,10 @@ def _sets(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
 
 
 def _leaders(nodes: DataFrame, components: DataFrame) -> DataFrame:
-    """Each `node` with its `leader`: the first row of any node in its component."""
-    firsts = nodes.select("node", "first")
+    """Each node's `digest` with its `leader`: the first row of any node in its component."""
+    firsts = nodes.select("node", "digest", "first")
     linked = materialize(firsts.join(components, "node"))
     leaders = linked.groupBy("component").agg(F.min("first").alias("leader"))
     led = salted_join(linked.drop("first"), leaders, ["component"], spread_by="node")
     leader = F.coalesce("leader", "first")
-    return firsts.join(led, "node", "left").select("node", leader.alias("leader"))
+    return firsts.join(led, "digest", "left").select("digest", leader.alias("leader"))

@@ -6,11 +6,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from cinelake import scratch
 from cinelake.llm import queries
 from cinelake.llm.near_dedup import components, links
 from cinelake.llm.near_dedup.groups import find_near_copies
 from cinelake.llm.near_dedup.sketches import Banding, parity_bits, shingle_sets
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, physical_plan
 from tests.llm.brute_force import near_components, shingles
 from tests.llm.documents import LONG, NAMELESS, ODD_ROWS, WORDS, corpus, prose
 
@@ -28,6 +29,20 @@ def compared_in_full(docs: dict[int, str], width: int, similarity: str) -> list[
     return [(n, len(shingles(docs[n], width)), c, n == c) for n, c in components.items()]
 
 
+@pytest.fixture
+def stored_plans(settings, monkeypatch) -> list[str]:
+    """Collects the plan of each intermediate table, with Spark broadcasting nothing unasked."""
+    store, plans = scratch._store, []
+
+    def recording_store(rows, path):
+        plans.append(physical_plan(rows))
+        return store(rows, path)
+
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(scratch, "_store", recording_store)
+    return plans
+
+
 def test_hashed_shingles_overlap_like_the_real_ones():
     random, alphabet = Random(1), "aAbÉé  \n\x0b\xa0"
     texts = ["".join(random.choices(alphabet, k=random.randint(0, 14))) for _ in range(150)]
@@ -123,6 +138,23 @@ def test_two_large_families_at_the_threshold_are_not_paired_up(
     assert sum(met) < 10 * len(texts)
 
 
+def test_the_entries_of_all_buckets_are_shuffled_once(spark, stored_plans):
+    texts = [prose(1, 100), f"{prose(1, 100)} more", prose(2, 100)]
+    result = find_near_copies(corpus(spark, texts)).select("doc_id", "component_id")
+    assert_same_rows(result, [(0, 0), (1, 0), (2, 2)])
+    with_entries = "".join(plan for plan in stored_plans if "explode(buckets" in plan)
+    assert with_entries.count("Exchange hashpartitioning(bucket") == 1
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_odd_rows_in_a_hot_family(spark):
+    family = [(n, f"{prose(1, 100)} {WORDS[n]}") for n in range(10, 30)]
+    rows = [*family, family[0], (None, family[1][1]), (12, prose(2, 100)), (1, None), (2, "")]
+    result = find_near_copies(corpus(spark, rows)).select("doc_id", "component_id", "kept")
+    copies = [(n, 10, False) for n in (*range(10, 30), None)]
+    assert_same_rows(result, [*copies, *((n, n, True) for n in (1, 2, 10, 12))])
+
+
 def test_odd_rows(spark):
     rows = [*ODD_ROWS, (7, LONG + " more"), (8, NAMELESS + " more")]
     result = find_near_copies(corpus(spark, rows)).select("doc_id", "component_id", "kept")

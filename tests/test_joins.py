@@ -63,3 +63,12 @@ def test_a_dimension_is_broadcast_only_if_it_is_small(rows, table):
     assert "Exchange hashpartitioning" not in physical_plan(small)
     assert "Broadcast" not in physical_plan(too_large)
     assert_same_rows(small, too_large)
+
+
+def test_hot_keys_stand_out_among_many_unique_ones(spark, monkeypatch):
+    monkeypatch.setattr("cinelake.operators.joins.HOT_KEY_ROWS", 50)
+    rows = spark.range(1_000_000).selectExpr("if(id < 600, nullif(id % 3, 0), id) AS key")
+    suspects = rows.where(joins.may_be_hot(rows, ["key"]))
+    assert suspects.where("key < 3 OR key IS NULL").count() == 600
+    assert suspects.count() < 1000
+    assert rows.where(joins.may_be_hot(rows.limit(0), ["key"])).isEmpty()
