@@ -17,7 +17,7 @@ from cinelake.llm.near_dedup.links import Candidates
 from cinelake.llm.near_dedup.sketches import Banding, parity_bits, shingle_sets
 from cinelake.llm.tasks import Columns, map_texts
 from cinelake.operators.joins import dimension_join, hot_among, may_be_hot, salted_join
-from cinelake.scratch import materialize
+from cinelake.scratch import materialize, materialized_by
 
 
 def find_near_copies(
@@ -45,9 +45,10 @@ def find_near_copies(
         nodes = materialize(distinct.withColumn("node", F.col("first.row")))
         members, hot_buckets = _shared_buckets(nodes)
         wanted = materialize(nodes.join(members, "node", "left_semi").select("node", "first.*"))
-        sets = materialize(_sets(texts, wanted.select(*KEY, "node"), shingle_words))
+        sets = _sets(texts, wanted.select(*KEY, "node"), shingle_words)
         threshold = Fraction(similarity).limit_denominator(10_000)
-        components = Candidates(members, hot_buckets, sets, threshold).components()
+        with materialized_by(sets, "node") as stored:
+            components = Candidates(members, hot_buckets, stored, threshold).components()
 
         grouped = salted_join(
             sketches, _leaders(nodes, components), ["digest"], "left", spread_by="row"

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cinelake.llm.near_dedup.components import link_components, merge_components
 from cinelake.llm.near_dedup.sketches import PARITY_LONGS
-from cinelake.operators.joins import hot_keys, salted_join
+from cinelake.operators.joins import bucketed_join, hot_keys, salted_join
 from cinelake.scratch import materialize
 
 # A stray member meets a large bucket in parts of about this many members, in as many tasks.
@@ -39,7 +39,7 @@ class Candidates:
     members: DataFrame
     # The buckets to salt, as `hot_among` gives them.
     hot_buckets: list[int]
-    # `node`, with its `size`, `shingles` and `parity` bits.
+    # `node`, with its `size`, `shingles` and `parity` bits, laid out for joins on `node`.
     sets: DataFrame
     similarity: Fraction
 
@@ -128,10 +128,11 @@ class Candidates:
     def _confirm(self, edges: DataFrame, busy_ends: list[str]) -> DataFrame:
         """The distinct edges, with the `common` shingles of `node` and `centre`, and `is_link`."""
         pairs = edges = materialize(edges.distinct())
-        for end, other in (("node", "centre"), ("centre", "node")):
+        # The centre's set travels to its nodes, so that their sets do not pile up in its task.
+        for end, other in (("centre", "node"), ("node", "centre")):
             sets = self.sets.select(F.col("node").alias(end), F.col("shingles").alias(f"of_{end}"))
             hot = hot_keys(edges, [end]) if end in busy_ends else []
-            pairs = salted_join(pairs, sets, [end], spread_by=other, hot=hot)
+            pairs = bucketed_join(pairs, sets, [end], spread_by=other, hot=hot)
         common = F.size(F.array_intersect("of_node", "of_centre")).cast("long")
         sizes = F.size("of_node").cast("long") + F.size("of_centre")
         is_link = self._suffices(F.col("common"), sizes).alias("is_link")

@@ -146,6 +146,19 @@ def test_the_entries_of_all_buckets_are_shuffled_once(spark, stored_plans):
     assert with_entries.count("Exchange hashpartitioning(bucket") == 1
 
 
+def test_shingle_sets_are_joined_where_they_are_stored(spark, stored_plans):
+    find_near_copies(corpus(spark, [prose(1, 100), f"{prose(1, 100)} more"]))
+    lines = "".join(stored_plans).splitlines()
+    scans = [line for line in lines if "FileScan" in line and ",shingles:array" in line]
+    assert scans and all("Bucketed: true" in scan for scan in scans)
+    assert not spark.catalog.listTables(pattern="scratch_*")
+
+
+def test_blank_texts_alone_leave_no_sets_to_store(spark):
+    result = find_near_copies(corpus(spark, [(1, None), (2, " "), (2, " ")]))
+    assert_same_rows(result.drop("text_hash"), [(n, 0, n, True) for n in (1, 2, 2)])
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_odd_rows_in_a_hot_family(spark):
     family = [(n, f"{prose(1, 100)} {WORDS[n]}") for n in range(10, 30)]

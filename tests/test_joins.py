@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cinelake.operators import joins
+from cinelake.scratch import materialized_by
 from tests.compare import assert_same_rows, physical_plan
 
 ROWS = 60_000
@@ -72,3 +73,13 @@ def test_hot_keys_stand_out_among_many_unique_ones(spark, monkeypatch):
     assert suspects.where("key < 3 OR key IS NULL").count() == 600
     assert suspects.count() < 1000
     assert rows.where(joins.may_be_hot(rows.limit(0), ["key"])).isEmpty()
+
+
+def test_a_bucketed_table_moves_only_for_its_hot_keys(rows, table):
+    typed = rows.withColumn("key", F.col("key").cast(table.schema["key"].dataType))
+    hot = joins.hot_keys(typed.where("key = 7"), ["key"])
+    with materialized_by(table, "key") as stored:
+        joined = joins.bucketed_join(typed, stored, ["key"], spread_by="id", hot=hot)
+        # Both sides of the hot key's join, and just one side of the other.
+        assert physical_plan(joined).count("Exchange hashpartitioning") == 3
+        assert_same_rows(joined, typed.join(table, "key"))
